@@ -5,7 +5,7 @@ stored. Where a job takes a ``batch`` name, running it again under that name com
 is missing and repeats nothing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.times import joined_time
@@ -25,6 +25,16 @@ from feedlens.sources.scratch import materialize
 UNKNOWN_DAY = "unknown"
 
 
+def read_users(spark: SparkSession, path: str) -> DataFrame:
+    """The account on each valid line of a dump file, without storing anything."""
+    return loaded_lines(check_account_lines(read_lines(spark, path)))
+
+
+def read_posts(spark: SparkSession, path: str) -> DataFrame:
+    """The post on each valid line of a dump file, without storing anything."""
+    return loaded_lines(check_post_lines(read_lines(spark, path)))
+
+
 def load_accounts(store: Store, lines: DataFrame, batch: str | None = None) -> DataFrame:
     """Replace the stored accounts by a dump, and return ``(outcome, line_count)``.
 

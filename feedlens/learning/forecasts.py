@@ -6,7 +6,7 @@ Both use only the posts before a ``cutoff``.
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,9 +70,11 @@ def predict_silent_authors(posts: DataFrame, cutoff: datetime, history_days: int
     authors = habits(0)
     if not all(examples.metrics.values()):
         return authors.selectExpr("username", "post_count", f"exp(-{_WEEK_DAYS} * rate) AS p_silent")
+    training = training.select("label", array_to_vector(F.col("features")).alias("features"))
     model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(training)
-    p_silent = vector_to_array(F.col("probability"))[1]
-    return model.transform(authors).select("username", "post_count", p_silent.alias("p_silent"))
+    terms = (F.col("features")[at] * float(slope) for at, slope in enumerate(model.coefficients))
+    p_silent = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return authors.select("username", "post_count", p_silent.alias("p_silent"))
 
 
 def _habits(days: DataFrame, span: int) -> DataFrame:
@@ -90,5 +92,5 @@ def _habits(days: DataFrame, span: int) -> DataFrame:
             F.expr("double(min(ago) >= 0) AS label"),
         )
         .where("post_count > 0")
-        .withColumn("features", array_to_vector(features))
+        .withColumn("features", features)
     )

@@ -53,7 +53,8 @@ class Themes:
         texts = table.write(texts.sortWithinPartitions("words"), size=F.count("*"))
         size = table.metrics["size"]
         usable = (
-            texts.groupBy(F.explode(F.array_distinct("words")).alias("word"))
+            texts.select(F.explode(F.array_distinct("words")).alias("word"))
+            .groupBy("word")
             .count()
             .where(F.col("count").between(_MIN_TEXTS, max(_MAX_SHARE * size, _MIN_TEXTS)))
         )
