@@ -6,20 +6,22 @@ sums, so the same input gives the same communities on any cluster.
 """
 
 from collections.abc import Iterator
-from itertools import count, islice
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.graph.model import FollowGraph, messaging
+from feedlens.graph.model import FollowGraph, Send, messaging
 from feedlens.scaling.joins import lookup
 from feedlens.sources.scratch import ScratchTable, materialize
 
-# If all nodes moved at once, neighbours would keep swapping places.
-_MOVING_PERCENT = 70
-_SWEEPS_PER_LEVEL = 4
-_FINAL_SWEEPS = 2
-_MIN_LEVELS = 3
+# If all nodes moved at once, neighbours would keep swapping places. This share of them moves, and
+# it shrinks by the second factor after every sweep that did harm.
+_MOVING_SHARE = 0.7
+_BACK_OFF = 0.6
+# A level ends after this many sweeps in a row that each add less than this share of modularity.
+_IDLE_SWEEPS = 2
+_MIN_SWEEP_GAIN = 0.04
 
 
 def follow_communities(graph: FollowGraph, min_gain: float = 0.1) -> DataFrame:
@@ -30,58 +32,70 @@ def follow_communities(graph: FollowGraph, min_gain: float = 0.1) -> DataFrame:
     """
     numbered = graph.numbered()
     links = materialize(numbered.both_ways().selectExpr("src", "dst", "1L AS weight"))
-    members = links.selectExpr("src AS id", "src AS label").distinct()
     ends = links.count()
     if not ends:
-        return numbered.name_groups(members, "community")
+        return numbered.name_groups(links.selectExpr("src AS id", "src AS label"), "community")
 
     seeds = count()
-    merged, quality = links, -1.0
-    for level in count(1):
-        moves = _move_nodes(merged, None, ends, islice(seeds, _SWEEPS_PER_LEVEL))
-        candidate = materialize(_merge(merged, moves))
-        gain = _modularity(candidate, ends) - quality
-        if gain > 0:
-            members = lookup(members.toDF("id", "via"), moves.toDF("via", "label"), "via").drop("via")
-            merged, quality = candidate, quality + gain
-        if level >= _MIN_LEVELS and quality >= 0 and gain <= min_gain * quality:
+    members, quality = _move_nodes(links, None, ends, seeds)
+    merged, moves = links, members
+    while True:
+        merged, previous = materialize(_merge(merged, moves)), quality
+        moves, quality = _move_nodes(merged, None, ends, seeds)
+        members = lookup(members.toDF("id", "via"), moves.toDF("via", "label"), "via").drop("via")
+        if quality - previous <= min_gain * quality:
             break
-
-    members = materialize(members)
-    polished = _move_nodes(links, members, ends, islice(seeds, _FINAL_SWEEPS))
-    if _modularity(_merge(links, polished), ends) > quality:
-        members = polished
+    members, _ = _move_nodes(links, members, ends, seeds)
     return numbered.name_groups(members, "community")
 
 
 def _move_nodes(
     links: DataFrame, start: DataFrame | None, ends: int, seeds: Iterator[int]
-) -> DataFrame:
-    """``(id, label)`` after one sweep per seed, from ``start`` or from every node on its own."""
+) -> tuple[DataFrame, float]:
+    """The best ``(id, label)`` found from ``start``, or from every node alone, and its modularity."""
     degrees = links.groupBy(F.expr("src AS id")).agg(F.expr("sum(weight) AS degree"))
     nodes = degrees.selectExpr("*", "id AS label") if start is None else degrees.join(start, "id")
-    table = ScratchTable(links.sparkSession)
-    gain = f"weight - double(degree) * (volume - if(is_own, degree, 0)) / {ends}"
-    neighbours = lookup(links.where("src != dst"), degrees.toDF("dst", "degree"), "dst")
-    with messaging(neighbours) as send:
-        for seed in seeds:
-            volumes = nodes.groupBy("label").agg(F.expr("sum(degree) AS volume"))
-            placed = lookup(nodes, volumes, "label")
-            stay = placed.selectExpr("id", "degree", "label", "volume", "0L AS weight", "true AS is_own")
-            offers = (
-                send(placed.drop("degree"))
-                .where(f"pmod(xxhash64(dst, {seed}), 100) < {_MOVING_PERCENT}")
-                .selectExpr("dst", "degree", "label", "volume", "weight", "false")
+    kept, spare = ScratchTable(links.sparkSession), ScratchTable(links.sparkSession)
+    best_quality, share, idle = -1.0, _MOVING_SHARE, 0
+    with messaging(lookup(links.where("src != dst"), degrees.toDF("dst", "degree"), "dst")) as send:
+        while idle < _IDLE_SWEEPS and kept.metrics.get("restless") != 0:
+            seed = next(seeds)
+            trial = spare.write(
+                _wishes(nodes, send, ends, seed),
+                inside=F.sum("inside"),
+                squares=F.expr("sum(cast(degree AS DECIMAL(18)) * cast(volume AS DECIMAL(18)))"),
+                restless=F.expr("count_if(wish != label)"),
             )
-            preference = f"struct({gain}, is_own, xxhash64(label, {seed}))"
-            nodes = table.write(
-                stay.union(offers)
-                .groupBy("id", "degree", "label", "volume")
-                .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(is_own) AS is_own"))
-                .groupBy("id", "degree")
-                .agg(F.expr(f"max_by(label, {preference}) AS label"))
-            )
-    return nodes.select("id", "label")
+            quality = (spare.metrics["inside"] * ends - int(spare.metrics["squares"])) / ends**2
+            idle = idle + 1 if quality - best_quality <= _MIN_SWEEP_GAIN * abs(quality) else 0
+            if quality > best_quality:
+                best, best_quality, kept, spare = trial, quality, spare, kept
+            else:
+                share *= _BACK_OFF
+            moves = f"pmod(xxhash64(id, {seed}), 1000) < {int(1000 * share)}"
+            nodes = best.selectExpr("id", "degree", f"if({moves}, wish, label) AS label")
+    spare.discard()
+    return best.select("id", "label"), best_quality
+
+
+def _wishes(nodes: DataFrame, send: Send, ends: int, seed: int) -> DataFrame:
+    """Each node's best community as ``wish``, beside what the present modularity is made of."""
+    placed = lookup(nodes, nodes.groupBy("label").agg(F.expr("sum(degree) AS volume")), "label")
+    own = placed.selectExpr("id", "degree", "label", "volume", "0L AS weight", "true AS is_own")
+    offers = send(placed.drop("degree"))
+    gain = f"weight - double(degree) * (volume - if(is_own, degree, 0)) / {ends}"
+    return (
+        own.union(offers.selectExpr("dst", "degree", "label", "volume", "weight", "false"))
+        .groupBy("id", "degree", "label", "volume")
+        .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(is_own) AS is_own"))
+        .groupBy("id", "degree")
+        .agg(
+            F.expr(f"max_by(label, struct({gain}, is_own, xxhash64(label, {seed}))) AS wish"),
+            F.expr("max(label) FILTER (WHERE is_own) AS label"),
+            F.expr("max(volume) FILTER (WHERE is_own) AS volume"),
+            F.expr("max(weight) FILTER (WHERE is_own) AS inside"),
+        )
+    )
 
 
 def _merge(links: DataFrame, members: DataFrame) -> DataFrame:
@@ -90,12 +104,3 @@ def _merge(links: DataFrame, members: DataFrame) -> DataFrame:
         links = lookup(links, members.toDF(end, "label"), end).drop(end)
         links = links.withColumnRenamed("label", end)
     return links.groupBy("src", "dst").agg(F.expr("sum(weight) AS weight"))
-
-
-def _modularity(merged: DataFrame, ends: int) -> float:
-    communities = merged.groupBy("src").agg(
-        F.expr("sum(if(src = dst, weight, 0)) AS inside"),
-        F.expr("cast(sum(weight) AS DECIMAL(18)) AS volume"),
-    )
-    inside, squares = communities.selectExpr("sum(inside)", "sum(volume * volume)").first()
-    return (inside * ends - int(squares)) / ends**2

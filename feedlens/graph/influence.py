@@ -1,6 +1,8 @@
 """Influence as the share of time that a random walk along follows spends at each account."""
 
-from itertools import count
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,62 +16,71 @@ from feedlens.sources.scratch import ScratchTable, materialize
 DAMPING = 0.85
 
 _STEPS_PER_WRITE = 4
-_REMEMBERED = 4
+_REMEMBERED = 5
 
 
-def _with_shares(edges: DataFrame) -> DataFrame:
-    shares = edges.groupBy("src").agg(F.expr("1 / count(*) AS share"))
-    return lookup(edges, shares, "src")
+@contextmanager
+def _walking(edges: DataFrame, damping: float) -> Iterator[Callable[[DataFrame, int], list]]:
+    """Give a function from scores and a number of steps to the scores after 0, 1, 2, ... steps.
+
+    Scores are all columns but ``id``. In a step, each node passes the share ``damping`` of them to
+    its followees in equal parts. The rest is lost, and so is everything at a node without followees.
+    """
+    shares = edges.groupBy("src").agg(F.expr(f"{damping}D / count(*) AS share"))
+    with messaging(lookup(edges, shares, "src")) as send:
+
+        def walk(scores: DataFrame, steps: int) -> list[DataFrame]:
+            sums = [F.expr(f"sum(share * {c}) AS {c}") for c in scores.columns if c != "id"]
+            trail = [scores]
+            for _ in range(steps):
+                trail.append(send(trail[-1]).groupBy(F.expr("dst AS id")).agg(*sums))
+            return trail
+
+        yield walk
 
 
 def influence_rank(
     graph: FollowGraph, damping: float = DAMPING, tolerance: float = 1e-8
 ) -> DataFrame:
-    """``(username, score)``: PageRank, iterated until no score moves by over ``tolerance`` of itself.
+    """``(username, score)``: PageRank, iterated until no score moves by ``tolerance`` of itself.
 
     An account that follows nobody passes its score to everyone. That only scales the solution, so
-    the loop solves ``x = 1 + damping * received`` and the scores are normalized at the end.
+    the loop solves ``x = 1 + damping * received``, several steps at a time, and the scores are
+    normalized at the end.
 
-    Closed circles of accounts make plain iteration slow to settle. After every few steps the next
-    guess is therefore the blend of the latest results whose changes cancel best (Anderson
-    acceleration), for as long as that keeps ahead of what plain iteration guarantees.
+    Closed circles of accounts make plain iteration slow to settle. The next guess is therefore the
+    blend of the latest results whose changes cancel best (Anderson acceleration), for as long as
+    that keeps up with what plain iteration guarantees.
     """
     numbered = graph.numbered()
     table = ScratchTable(graph.nodes.sparkSession)
-    state = numbered.nodes.select("id")
-    guess, guaranteed = "1D", None
-    with messaging(_with_shares(numbered.edges)) as send:
-        for writes in count():
-            # x0 is the newest result and d0 the change that led to it; x1 and d1 the ones before.
-            older = range(min(writes, _REMEMBERED - 1))
-            history = {f"{part}{age + 1}": f"{part}{age}" for age in older for part in "xd"}
-            scores = state.selectExpr("id", f"{guess} AS x0")
-            for step in range(1, _STEPS_PER_WRITE + 1):
-                kept = {"guess": guess, **history} if step == _STEPS_PER_WRITE else {}
-                own = state.selectExpr("id", "1D AS x0", *(f"{v} AS {k}" for k, v in kept.items()))
-                received = send(scores).selectExpr("dst AS id", f"{damping}D * share * x0 AS x0")
-                scores = (
-                    own.unionByName(received, allowMissingColumns=True)
-                    .groupBy("id")
-                    .agg(*(F.expr(f"sum({name}) AS {name}") for name in ["x0", *kept]))
-                )
-            ages = range(len(older) + 1)
-            products = {
-                f"p{i}{j}": F.expr(f"sum(d{i} * d{j} / greatest(x0 * x0, 1))")
-                for i in ages
-                for j in ages[i:]
-            }
+    with _walking(numbered.edges, damping) as walk:
+        restarts = walk(numbered.nodes.selectExpr("id", "1D AS base"), _STEPS_PER_WRITE - 1)
+        base = reduce(DataFrame.union, restarts).groupBy("id").agg(F.expr("sum(base) AS base"))
+        state, guess, ages, guaranteed = table.write(base), "base", range(0), None
+        while True:
+            # x0 is the newest result and d0 the change that led to it; x1 and d1 came before.
+            ages = range(min(len(ages) + 1, _REMEMBERED))
+            history = [f"{part}{age - 1} AS {part}{age}" for age in ages[1:] for part in "xd"]
+            carried = walk(state.selectExpr("id", f"{guess} AS carried"), _STEPS_PER_WRITE)[-1]
+            result = "base + coalesce(carried, 0)"
             state = table.write(
-                scores.selectExpr("* EXCEPT (guess)", "x0 - guess AS d0"),
+                state.join(carried, "id", "left").selectExpr(
+                    "id", "base", f"{result} AS x0", f"{result} - ({guess}) AS d0", *history
+                ),
                 moving=F.expr(f"count_if(abs(d0) > {tolerance}D * x0)"),
                 moved=F.expr("sum(abs(d0))"),
                 total=F.sum("x0"),
-                **products,
+                **{
+                    f"d{i}d{j}": F.expr(f"sum(d{i} * d{j} / greatest(x0 * x0, 1))")
+                    for i in ages
+                    for j in ages[i:]
+                },
             )
             if not table.metrics["moving"]:
                 break
             moved = table.metrics["moved"]
-            guaranteed = moved if guaranteed is None else guaranteed * damping**_STEPS_PER_WRITE
+            guaranteed = guaranteed * damping**_STEPS_PER_WRITE if guaranteed else moved
             guess = _blend(table.metrics, ages) if moved <= 2 * guaranteed else "x0"
     score = F.col("x0") / F.lit(table.metrics["total"])
     return numbered.nodes.join(state, "id").select("username", score.alias("score"))
@@ -77,7 +88,7 @@ def influence_rank(
 
 def _blend(products: dict, ages: range) -> str:
     """SQL for the mix of remembered results, with weights summing to 1, whose change is least."""
-    gram = np.array([[products[f"p{min(i, j)}{max(i, j)}"] for j in ages] for i in ages])
+    gram = np.array([[products[f"d{min(i, j)}d{max(i, j)}"] for j in ages] for i in ages])
     scale = np.sqrt(np.diag(gram))
     steadied = gram / np.outer(scale, scale) + 1e-12 * np.eye(len(ages))
     weights = np.linalg.solve(steadied, 1 / scale) / scale
@@ -92,8 +103,10 @@ def topic_influence(
     """``(tag, username, score)`` for the tags with the most users, after a fixed number of steps.
 
     Each tag's walk starts at the accounts that used the tag, and returns to them at every restart
-    and from every account that follows nobody. All walks advance together, one column each.
-    Accounts that a walk never reaches are left out.
+    and from every account that follows nobody. Accounts that it never reaches are left out.
+
+    Whatever returns to the start spreads from there as the first scores did. So the start is spread
+    just once, for all tags together, and the result is a weighted sum over the ages of that spread.
     """
     numbered = graph.numbered()
     users = distinct_hashtags(posts).select("tag", "username").distinct()
@@ -102,33 +115,39 @@ def topic_influence(
     if not leading:
         return users.select("tag", "username", F.lit(0.0).alias("score"))
 
-    walks = range(len(leading))
+    tags = {f"walk{number}": row for number, row in enumerate(leading)}
     starts = [
-        F.max(F.when(F.col("tag") == tag, 1 / size)).alias(f"start{walk}")
-        for walk, (tag, size) in enumerate(leading)
+        F.max(F.when(F.col("tag") == tag, 1 / size).otherwise(0)).alias(column)
+        for column, (tag, size) in tags.items()
     ]
     homes = users.where(F.col("tag").isin([row.tag for row in leading])).groupBy("id").agg(*starts)
-    homes = materialize(homes.fillna(0.0))
-    followers = materialize(numbered.edges.selectExpr("src AS id", "true AS follows").distinct())
-    sums = [F.expr(f"sum(score{walk}) AS score{walk}") for walk in walks]
-    stranded = {f"s{walk}": F.expr(f"sum(if(follows, 0, score{walk}))") for walk in walks}
-
-    def at_homes(shares: list[float]) -> DataFrame:
-        return homes.selectExpr("id", *(f"{shares[w]!r}D * start{w} AS score{w}" for w in walks))
-
-    table = ScratchTable(posts.sparkSession)
-    parts = at_homes([1.0 for _ in walks])
-    with messaging(_with_shares(numbered.edges)) as send:
-        for _ in range(steps + 1):
-            scores = parts.unionByName(followers, allowMissingColumns=True).groupBy("id")
-            scores = table.write(scores.agg(*sums, F.expr("bool_or(follows) AS follows")), **stranded)
-            returning = [1 - damping + damping * table.metrics[f"s{walk}"] for walk in walks]
-            passed = [f"{damping}D * share * score{walk}" for walk in walks]
-            parts = at_homes(returning).union(send(scores).selectExpr("dst", *passed))
-    by_tag = [part for walk in walks for part in (F.lit(leading[walk].tag), f"score{walk}")]
+    parts = [materialize(homes.withColumn("age", F.lit(0)))]
+    with _walking(numbered.edges, damping) as walk:
+        for age in range(0, steps, _STEPS_PER_WRITE):
+            newest = parts[-1].where(f"age = {age}").drop("age")
+            trail = walk(newest, min(_STEPS_PER_WRITE, steps - age))
+            aged = [scores.withColumn("age", F.lit(n)) for n, scores in enumerate(trail, age)]
+            parts.append(materialize(reduce(DataFrame.union, aged[1:])))
+    spread = reduce(DataFrame.union, parts)
+
+    left = spread.groupBy("age").agg(*(F.sum(column).alias(column) for column in tags)).collect()
+    scores = []
+    for column, row in tags.items():
+        weights = _age_weights({total.age: total[column] for total in left}, steps)
+        score = F.sum(F.get(F.lit(weights), "age") * F.col(column))
+        scores.append(F.struct(F.lit(row.tag).alias("tag"), score.alias("score")))
     return (
-        numbered.nodes.join(scores, "id")
-        .select("username", F.stack(F.lit(len(walks)), *by_tag).alias("tag", "score"))
+        numbered.nodes.join(spread.groupBy("id").agg(F.array(scores).alias("scores")), "id")
+        .select("username", F.inline("scores"))
         .where("score > 0")
         .select("tag", "username", "score")
     )
+
+
+def _age_weights(left: dict[int, float], steps: int) -> list[float]:
+    """How much returned to the start 0, 1, 2, ... steps ago, given the share ``left`` at each age."""
+    weights = [1.0]
+    for _ in range(steps):
+        walking = sum(weight * left.get(age, 0) for age, weight in enumerate(weights, 1))
+        weights.insert(0, 1 - walking)
+    return weights

@@ -12,8 +12,8 @@ from feedlens.operators.follows import PAIR, follow_edges
 from feedlens.scaling.hot_keys import HotKeys
 from feedlens.scaling.joins import lookup
 from feedlens.scaling.ordering import with_positions
-from feedlens.session import shuffle_partitions
-from feedlens.sources.scratch import materialize
+from feedlens.session import hot_rows, shuffle_partitions
+from feedlens.sources.scratch import ScratchTable, materialize
 
 Send = Callable[[DataFrame], DataFrame]
 
@@ -91,8 +91,21 @@ def messaging(edges: DataFrame) -> Iterator[Send]:
 
     The edges are partitioned and cached once, so an iteration shuffles only node values and
     partial aggregates. The edges of a hot node are spread over several partitions, each of which
-    gets a copy of that node's row. A lost cache block is recomputed from ``edges``.
+    gets a copy of that node's row. A lost cache block is recomputed from ``edges``. A graph that
+    is only a couple of tasks' worth needs no such layout, and is left to Spark's own choice of join.
     """
+    table = ScratchTable(edges.sparkSession)
+    edges = table.write(edges, size=F.count("*"))
+    try:
+        if table.metrics["size"] <= 4 * hot_rows(edges.sparkSession):
+            yield lambda values: lookup(edges, values.withColumnRenamed("id", "src"), "src")
+        else:
+            yield from _laid_out(edges)
+    finally:
+        table.discard()
+
+
+def _laid_out(edges: DataFrame) -> Iterator[Send]:
     hot = HotKeys.of(edges, ["src"])
     keys = ["src", "_salt"] if hot else ["src"]
     if hot:

@@ -17,7 +17,8 @@ UNIT = 1_000_000_000
 
 # A cue's evidence is discounted as if it had been seen this many more times without the target.
 _SHRINKAGE = 10
-_MIN_EFFECT = 0.005
+# A cue must add this much probability to be linked with a target.
+_MIN_EFFECT = 0.01
 
 
 def learn_links(together: DataFrame, cues: DataFrame, rates: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def best_targets(
     base = rates.selectExpr("target", f"bigint(rate * {UNIT}) AS weight")
     prior = Prior(cases.select("origin").distinct(), base)
     telling = lookup(cases, links.select("via").distinct(), "via", "left_semi")
-    best = TwoSteps(telling, links).strongest(k, excluded, prior)
+    best = TwoSteps(telling, links, prior).strongest(k, excluded)
     return best.select("origin", "rnk", "target", as_score("weight"))
 
 

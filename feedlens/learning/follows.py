@@ -59,7 +59,7 @@ def predict_follows(
         f"coalesce(audience, 0) * {weight['audience']} + {weight['chance']} AS weight",
     )
     prior = Prior(grown.nodes.toDF("origin"), materialize(popularity))
-    best = TwoSteps(first, second).strongest(k, not_suggestible(grown), prior)
+    best = TwoSteps(first, second, prior).strongest(k, not_suggestible(grown))
     return best.selectExpr(
         "origin AS username", "rnk", "target AS candidate", f"weight * {unit!r}D AS score"
     )

@@ -26,14 +26,15 @@ def distinct_hashtags(posts: DataFrame) -> DataFrame:
 def _tag_uses(posts: DataFrame, prefix: str = HASHTAG_PREFIX) -> DataFrame:
     """Rows whose ``cnt`` adds up to a tag's occurrences and ``post_count`` to its posts.
 
-    Listing a post's tags twice, with and without repeats, spares a distinct count of post ids.
+    Marking the first of a tag's occurrences in each post spares a distinct count of post ids.
     """
-    listed = posts.withColumn("all_tags", tags("text", prefix)).drop("text")
+    # Before an inner explode, Spark would work out the list again just to skip the empty ones.
     return (
-        listed.selectExpr("*", "size(all_tags) AS uses")
-        .selectExpr("*", "posexplode(concat(all_tags, array_distinct(all_tags))) AS (at, tag)")
-        .selectExpr("*", "int(at < uses) AS cnt", "int(at >= uses) AS post_count")
-        .drop("all_tags", "uses", "at")
+        posts.withColumn("in_order", F.sort_array(tags("text", prefix)))
+        .selectExpr("*", "posexplode_outer(in_order) AS (at, tag)")
+        .where("tag IS NOT NULL")
+        .selectExpr("*", "1 AS cnt", "int(NOT tag <=> get(in_order, at - 1)) AS post_count")
+        .drop("text", "in_order", "at")
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.jobs.store import Store
 from feedlens.operators.posts import message_text
-from feedlens.operators.trends import hashtags
+from feedlens.operators.trends import hashtags, trend_report
 from feedlens.sources import files
 from feedlens.sources.inputs import read_table, stream_table
 from feedlens.sources.scratch import scratch_folder
@@ -70,6 +70,11 @@ def write_latest_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(files.matching(spark, job.report_path), wholetext=True).toDF("report")
 
 
+def print_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live job, which prints its leaderboard, and give the text of every minute's."""
+    return trend_report(trending_stream(spark, data_dir))
+
+
 def trending_stream_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaderboards that are published once, after two minutes of grace for late messages."""
     messages = stream_table(spark, data_dir, "post_messages")

@@ -30,6 +30,8 @@ WRITE_LATEST_TRENDS = f"""
 SELECT report || chr(10) AS report FROM ({TREND_REPORT}) ORDER BY window_end DESC LIMIT 1
 """
 
+PRINT_TRENDS = TREND_REPORT
+
 TRENDING_STREAM_ON_TIME = f"""
 WITH {MESSAGE_WINDOWS},
 clock AS (

@@ -12,7 +12,7 @@ from feedlens.session import hot_rows, shuffle_partitions
 
 
 def key_hash(keys: Sequence[str]) -> Column:
-    """Eight bytes that stand for a key. A collision only treats one more key as hot."""
+    """Eight bytes that stand for a key of any type, so that counting keys shuffles little."""
     return F.xxhash64(F.lit(0), *keys).alias("_key")
 
 

@@ -9,8 +9,9 @@ out, however many hubs there are.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -53,54 +54,60 @@ def _bits_of(signatures: DataFrame) -> DataFrame:
 
 
 def _add_up(paths: DataFrame, *keys: str) -> DataFrame:
-    return paths.groupBy(*keys).agg(F.expr("sum(weight) AS weight"), F.expr("sum(paths) AS paths"))
+    """One row per key, with the ``signature`` and ``prior`` that all its paths have in common."""
+    sums = [F.sum(name).alias(name) for name in ("weight", "paths")]
+    constants = [F.max(name).alias(name) for name in ("signature", "prior") if name not in keys]
+    return paths.groupBy(*keys).agg(*sums, *constants)
 
 
 def _leaders(
-    origins: DataFrame, weights: DataFrame, k: int, excluded: DataFrame | None
+    origins: DataFrame, shared: DataFrame, k: int, excluded: DataFrame | None
 ) -> DataFrame:
     """Weightless paths to the targets that can win on the weights that a signature shares.
 
     An origin's own paths only add weight, so these are the first ``k`` of its signature, plus one
     for each target that it excludes.
     """
-    order = [F.desc("weight"), "target"]
+    order = [F.expr("weight + prior").desc(), "target"]
     if excluded is None:
-        leaders = top_k(weights, ["signature"], order, k)
+        leaders = top_k(shared, ["signature"], order, k)
         wanted = origins.withColumn("depth", F.lit(k))
     else:
-        leaders = ranked(weights, ["signature"], order)
+        leaders = ranked(shared, ["signature"], order)
         wanted = origins.join(excluded.groupBy("origin").count(), "origin", "left")
         wanted = wanted.withColumn("depth", F.zeroifnull("count") + k)
     places = wanted.selectExpr("origin", "signature", "explode(sequence(1L, depth)) AS rnk")
     return lookup(places, leaders, ["signature", "rnk"]).selectExpr(
-        "origin", "target", "0 AS weight", "0 AS paths"
+        "origin", "signature", "target", "prior", "0 AS weight", "0 AS paths"
     )
 
 
-@dataclass(frozen=True)
-class Prior:
-    """Weights ``(target, weight)`` that hold for all ``origins (origin)``, with or without a path."""
+class Prior(NamedTuple):
+    """Base ``weights (target, weight)`` for every target, which hold for all ``origins (origin)``."""
 
     origins: DataFrame
     weights: DataFrame
 
-    def added_to(self, totals: DataFrame) -> DataFrame:
-        """The totals with their target's prior added to ``weight``. Every target must have one."""
-        both = lookup(totals, self.weights.withColumnRenamed("weight", "prior"), "target")
-        return both.withColumn("weight", F.expr("weight + prior")).drop("prior")
-
 
 class TwoSteps:
     """All paths ``origin -> via -> target``.
 
     ``first`` has distinct rows ``(origin, via)``, and ``second`` one row ``(via, target, weight)``
     per link, with a positive weight. Both are read several times.
+
+    Whatever a path needs to know about its ends, the origin's signature and the target's prior, is
+    attached to the links beforehand, because there are far fewer links than paths.
     """
 
-    def __init__(self, first: DataFrame, second: DataFrame):
-        second = second.withColumn("paths", F.lit(1))
+    def __init__(self, first: DataFrame, second: DataFrame, prior: Prior | None = None):
         hubs, other_loads = _find_hubs(first, second)
+        second = second.withColumn("paths", F.lit(1))
+        if prior is None:
+            second = second.withColumn("prior", F.lit(0))
+        else:
+            second = lookup(second, prior.weights.toDF("target", "prior"), "target")
+
+        self._prior = prior
         self._signatures = self._through_hubs = None
         if hubs:
             first, second = _with_hub_bit(first, hubs), _with_hub_bit(second, hubs)
@@ -108,41 +115,38 @@ class TwoSteps:
             hub_paths = fan_out(_bits_of(self._signatures), second.where("hub_bit > 0"), "hub_bit")
             self._through_hubs = materialize(_add_up(hub_paths, "signature", "target"))
             first, second = (side.where("hub_bit = 0").drop("hub_bit") for side in (first, second))
+            first = lookup(first, self._signatures, "origin", "left").fillna(0, ["signature"])
+        else:
+            first = first.withColumn("signature", F.lit(0))
         self._ordinary = fan_out(first, second, "via", other_loads).drop("via")
 
-    def strongest(
-        self, k: int, excluded: DataFrame | None = None, prior: Prior | None = None
-    ) -> DataFrame:
+    def strongest(self, k: int, excluded: DataFrame | None = None) -> DataFrame:
         """``(origin, target, weight, paths, rnk)``: each origin's ``k`` heaviest targets.
 
-        ``weight`` is summed over the paths, on top of the ``prior`` if there is one, and ties go
-        to the lowest target. The pairs ``(origin, target)`` in ``excluded`` take no place.
+        ``weight`` is the target's prior plus the sum over its paths, and ties go to the lowest
+        target. The pairs ``(origin, target)`` in ``excluded`` take no place.
         """
         paths = self._ordinary
         if self._signatures is not None:
-            hub_totals = prior.added_to(self._through_hubs) if prior else self._through_hubs
-            paths = paths.unionByName(_leaders(self._signatures, hub_totals, k, excluded))
-        if prior:
-            alike = [side.withColumn("signature", F.lit(0)) for side in (prior.origins, prior.weights)]
-            paths = paths.unionByName(_leaders(*alike, k, excluded))
+            paths = paths.unionByName(_leaders(self._signatures, self._through_hubs, k, excluded))
+        if self._prior is not None:
+            origins, weights = (side.withColumn("signature", F.lit(0)) for side in self._prior)
+            weights = weights.selectExpr("signature", "target", "weight AS prior", "0 AS weight")
+            paths = paths.unionByName(_leaders(origins, weights, k, excluded))
         totals = _add_up(paths, "origin", "target")
         if excluded is not None:
             totals = totals.join(excluded, ["origin", "target"], "left_anti")
         if self._signatures is not None:
-            totals = self._with_hub_totals(totals)
-        if prior:
-            totals = prior.added_to(totals)
-        totals = totals.select("origin", "target", "weight", "paths")
+            totals = self._with_hub_paths(totals)
+        totals = totals.selectExpr("origin", "target", "weight + prior AS weight", "paths")
         return top_k(totals, ["origin"], [F.desc("weight"), "target"], k)
 
     def distinct_targets(self) -> DataFrame:
         """``(origin, targets)``: how many different targets each origin with a path reaches."""
-        reached = self._ordinary.select("origin", "target").distinct()
+        reached = self._ordinary.select("signature", "origin", "target").distinct()
         if self._signatures is None:
             return reached.groupBy("origin").agg(F.expr("count(*) AS targets"))
-        beyond_hubs = lookup(
-            self._with_signature(reached), self._through_hubs, ["signature", "target"], "left_anti"
-        )
+        beyond_hubs = lookup(reached, self._through_hubs, ["signature", "target"], "left_anti")
         hub_reach = self._through_hubs.groupBy("signature").agg(F.expr("count(*) AS targets"))
         return (
             beyond_hubs.selectExpr("origin", "1L AS targets")
@@ -151,17 +155,10 @@ class TwoSteps:
             .agg(F.expr("sum(targets) AS targets"))
         )
 
-    def _with_signature(self, rows: DataFrame) -> DataFrame:
-        return lookup(rows, self._signatures, "origin", "left").fillna(0, ["signature"])
-
-    def _with_hub_totals(self, totals: DataFrame) -> DataFrame:
-        totals = self._with_signature(totals)
-        through_hubs = self._through_hubs.toDF("signature", "target", "hub_weight", "hub_paths")
-        return lookup(totals, through_hubs, ["signature", "target"], "left").selectExpr(
-            "origin",
-            "target",
-            "weight + coalesce(hub_weight, 0) AS weight",
-            "paths + coalesce(hub_paths, 0) AS paths",
+    def _with_hub_paths(self, totals: DataFrame) -> DataFrame:
+        shared = self._through_hubs.selectExpr("signature", "target", "struct(weight, paths) AS hub")
+        return lookup(totals, shared, ["signature", "target"], "left").withColumns(
+            {name: F.expr(f"{name} + coalesce(hub.{name}, 0)") for name in ("weight", "paths")}
         )
 
 
@@ -236,7 +233,7 @@ def _pairs_in_groups(members: DataFrame, loads: Sequence[Row]) -> DataFrame:
     )
 
 
-def _hub_overlap(members: DataFrame):
+def _hub_overlap(members: DataFrame) -> Callable[[str], str]:
     """A function from the SQL for a signature to the SQL for the total weight of its hubs."""
     hubs = members.where("hub_bit > 0").groupBy("hub_bit").agg(F.max("weight"))
     masks = defaultdict(int)

@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The size in bytes if ``path`` names a single file, else None."""
+    system, location = locate(spark, path)
+    return system.getFileStatus(location).getLen() if system.isFile(location) else None
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     system, location = locate(spark, pattern)

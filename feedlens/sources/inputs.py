@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.session import configure
+from feedlens.sources.files import file_size
 from feedlens.sources.schemas import INPUT_TABLES
 
+# The tables whose rows take much longer to parse than to read.
+_TEXT_TABLES = ("posts", "post_messages", "account_lines", "post_lines")
+_MIN_SPREAD_BYTES = 1 << 20
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_files(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
     """The file or folder at ``path``, read with the schema of the input table ``table``."""
@@ -29,7 +35,8 @@ def stream_files(
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The input table ``<data_dir>/<table>.parquet``."""
-    return read_files(spark, f"{data_dir}/{table}.parquet", table)
+    path = f"{data_dir}/{table}.parquet"
+    return _spread(read_files(spark, path, table), path, table)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -39,4 +46,17 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The input table ``<data_dir>/<table>.parquet`` as a stream."""
-    return stream_files(spark, f"{data_dir}/{table}.parquet", table)
+    path = f"{data_dir}/{table}.parquet"
+    return _spread(stream_files(spark, path, table), path, table)
+
+
+def _spread(rows: DataFrame, path: str, table: str) -> DataFrame:
+    """Share a text table among all cores if it is one file too small for Spark to split.
+
+    One task would otherwise parse all of it. Larger tables and folders are not shuffled.
+    """
+    spark = rows.sparkSession
+    size = file_size(spark, path) if table in _TEXT_TABLES else None
+    if size is not None and _MIN_SPREAD_BYTES < size < _ROW_GROUP_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0])
+    return rows

@@ -7,6 +7,9 @@ application ends, if not before.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -14,6 +17,8 @@ from feedlens.sources.files import locate
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scoped_tables: ContextVar[list["ScratchTable"]] = ContextVar("scoped_tables")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -42,6 +47,7 @@ class ScratchTable:
         self._spark = spark
         self._folder: str | None = None
         self.metrics: dict = {}
+        _scoped_tables.get([]).append(self)
 
     def write(self, rows: DataFrame, **metrics: Column) -> DataFrame:
         """Store the next version and return it. The previous one can't be read afterwards.
@@ -73,3 +79,19 @@ class ScratchTable:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, so that later steps read the result instead of repeating the work."""
     return ScratchTable(rows.sparkSession).write(rows)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the intermediate tables that this thread makes within the block, when it ends.
+
+    This keeps a long-running application from filling the shared folder. Results must be stored
+    or collected before the block ends.
+    """
+    token = _scoped_tables.set([])
+    try:
+        yield
+    finally:
+        for table in _scoped_tables.get():
+            table.discard()
+        _scoped_tables.reset(token)

@@ -5,8 +5,8 @@ once Spark has marked that folder as complete. A job that stops halfway therefor
 as it was, and a job may read the table that it is changing. A write whose label the table
 already has is skipped, which makes reruns and replayed micro-batches harmless.
 
-A table has one writer at a time. Nothing is ever deleted: the data files of commits before the
-newest snapshot are no longer read and can be left to a retention policy.
+A table has one writer at a time. Nothing is ever deleted: commits before the newest snapshot are
+no longer read, and :meth:`Table.superseded` lists them for a retention policy.
 """
 
 import re
@@ -73,6 +73,11 @@ class Table:
         """Rewrite the table as one snapshot, so that readers open fewer files."""
         self.replace(self.read())
 
+    def superseded(self) -> list[str]:
+        """The folders whose data files a retention policy may remove. Their markers must stay."""
+        commits = self._commits()
+        return [self._folder(commit) for commit in commits[: len(commits) - len(self._live())]]
+
     def refresh(self) -> None:
         """Pick up writes made by others; the folder is otherwise listed only once."""
         self._known_commits = None

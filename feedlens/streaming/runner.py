@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlens.sources.scratch import ScratchTable
+from feedlens.sources.scratch import ScratchTable, scratch_scope
 from feedlens.sources.tables import Table
 
 LIVE_INTERVAL = "1 second"
@@ -56,13 +56,10 @@ def run_stream(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        staged = ScratchTable(spark)
-        try:
-            rows = staged.write(batch)
+        with scratch_scope():
+            rows = ScratchTable(spark).write(batch)
             if not rows.isEmpty():
                 handle(rows, f"{stream_id}-{batch_id}")
-        finally:
-            staged.discard()
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     return (

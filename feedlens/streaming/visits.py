@@ -21,7 +21,7 @@ from feedlens.operators.visits import (
 )
 from feedlens.scaling.joins import lookup
 from feedlens.sources.scratch import materialize
-from feedlens.sources.tables import KeyedTable, Table
+from feedlens.sources.tables import KeyedTable
 from feedlens.streaming.runner import RunOptions, run_stream
 
 
@@ -70,7 +70,7 @@ class ProfileFollows:
         pair = "viewer STRING, owner_name STRING, ts TIMESTAMP"
         schema = f"request_id BIGINT, {pair}, follow_seq BIGINT, follow_ts TIMESTAMP"
         self._views = KeyedTable(spark, f"{output}/profile_views", schema, ["request_id"])
-        self._follows = Table(spark, f"{output}/seen_follows", f"seq BIGINT, {pair}")
+        self._follows = KeyedTable(spark, f"{output}/seen_follows", f"seq BIGINT, {pair}", ["seq"])
         self._within = within
 
     def start(
@@ -93,9 +93,8 @@ class ProfileFollows:
         def touched(rows: DataFrame) -> DataFrame:
             return lookup(rows.where(in_reach), pairs, VIEWED_PAIR, "left_semi")
 
-        self._follows.append(events.where("seq IS NOT NULL"), label)
-        _, latest = _reach(events, 0)
+        self._follows.upsert(events.where("seq IS NOT NULL").distinct(), label)
         new_views = events.where("request_id IS NOT NULL").drop("seq")
-        old_views = self._views.read(touched).where(F.col("ts") <= latest).select(new_views.columns)
+        old_views = self._views.read(touched).select(new_views.columns)
         views = materialize(new_views.union(old_views).distinct())
-        self._views.upsert(match_follows(views, touched(self._follows.read()), self._within), label)
+        self._views.upsert(match_follows(views, self._follows.read(touched), self._within), label)

@@ -150,21 +150,24 @@ def test_two_steps_with_more_hubs_than_signature_bits(spark, either_path, with_p
     weights = defaultdict(Counter)
     for origin, via in first:
         weights[origin].update({target: weight for v, target, weight in second if v == via})
-    steps = TwoSteps(
-        frame(spark, "origin INT, via INT", first), frame(spark, "via INT, target INT, weight INT", second)
+    links = (
+        frame(spark, "origin INT, via INT", first),
+        frame(spark, "via INT, target INT, weight INT", second),
     )
-    prior = None
     if with_prior:
-        prior = Prior(spark.range(65).toDF("origin"), frame(spark, "target INT, weight INT", priors.items()))
+        base = frame(spark, "target INT, weight INT", priors.items())
+        steps = TwoSteps(*links, Prior(spark.range(65).toDF("origin"), base))
         for origin in range(65):
             weights[origin].update(priors)
     else:
-        assert_rows(steps.distinct_targets(), [(o, len(found)) for o, found in weights.items() if found])
+        steps = TwoSteps(*links)
+        reached = [(origin, len(found)) for origin, found in weights.items() if found]
+        assert_rows(steps.distinct_targets(), reached)
     expected = []
     for origin, found in weights.items():
         allowed = sorted((-w, target) for target, w in found.items() if (origin, target) not in excluded)
         expected += [(origin, target, -w, rnk) for rnk, (w, target) in enumerate(allowed[:4], 1)]
-    best = steps.strongest(4, frame(spark, "origin INT, target INT", excluded), prior)
+    best = steps.strongest(4, frame(spark, "origin INT, target INT", excluded))
     assert_rows(best.drop("paths"), expected)
 
 
