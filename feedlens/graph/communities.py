@@ -52,9 +52,10 @@ def follow_communities(graph: FollowGraph, min_gain: float = 0.1) -> DataFrame:
 def _move_nodes(
     links: DataFrame, start: DataFrame | None, ends: int, seeds: Iterator[int]
 ) -> tuple[DataFrame, float]:
-    """The best ``(id, label)`` found from ``start``, or from every node alone, and its modularity."""
+    """The best ``(id, label)`` found from ``start``, or from scratch, and its modularity."""
     degrees = links.groupBy(F.expr("src AS id")).agg(F.expr("sum(weight) AS degree"))
     nodes = degrees.selectExpr("*", "id AS label") if start is None else degrees.join(start, "id")
+    within_nodes = links.where("src = dst").agg(F.sum("weight")).first()[0] or 0
     kept, spare = ScratchTable(links.sparkSession), ScratchTable(links.sparkSession)
     best_quality, share, idle = -1.0, _MOVING_SHARE, 0
     with messaging(lookup(links.where("src != dst"), degrees.toDF("dst", "degree"), "dst")) as send:
@@ -66,7 +67,8 @@ def _move_nodes(
                 squares=F.expr("sum(cast(degree AS DECIMAL(18)) * cast(volume AS DECIMAL(18)))"),
                 restless=F.expr("count_if(wish != label)"),
             )
-            quality = (spare.metrics["inside"] * ends - int(spare.metrics["squares"])) / ends**2
+            inside = within_nodes + spare.metrics["inside"]
+            quality = (inside * ends - int(spare.metrics["squares"])) / ends**2
             idle = idle + 1 if quality - best_quality <= _MIN_SWEEP_GAIN * abs(quality) else 0
             if quality > best_quality:
                 best, best_quality, kept, spare = trial, quality, spare, kept

@@ -11,8 +11,8 @@ from feedlens.scaling.ordering import top_k, with_positions
 from feedlens.session import shuffle_partitions
 from feedlens.sources.scratch import materialize
 
-# One dimension for each bit of a word's hash.
-DIMENSIONS = 64
+DIMENSIONS = 256
+_DIMENSIONS_PER_WORD = 8
 _CODE_BITS = 48
 
 
@@ -20,7 +20,7 @@ def tag_vectors(posts: DataFrame, min_texts: int = 5) -> DataFrame:
     """``(tag, vector)``, of length 1, for the tags that occur in at least ``min_texts`` texts.
 
     A tag is described by how much more often than by chance each word occurs with it (positive
-    pointwise mutual information, weighted by the count). A random projection, with signs from the
+    pointwise mutual information, weighted by the count). A sparse random projection, made from the
     words' hashes, shortens that description while keeping the angles between tags. Tags that are
     never used together are thus still close if they go with the same words.
     """
@@ -29,17 +29,20 @@ def tag_vectors(posts: DataFrame, min_texts: int = 5) -> DataFrame:
     counts = lookup(contexts.together, common_tags, "tag")
     counts = lookup(counts, contexts.words.toDF("word", "word_texts"), "word")
     information = f"ln(count * {contexts.texts}D / tag_texts / word_texts)"
-    weighted = counts.selectExpr(
-        "tag", "xxhash64(word) AS signs", f"bigint(1000 * count * {information}) AS weight"
+    projected = (
+        counts.selectExpr("tag", "word", f"bigint(1000 * count * {information}) AS weight")
+        .where("weight > 0")
+        .selectExpr("*", f"explode(sequence(1, {_DIMENSIONS_PER_WORD})) AS draw")
+        .selectExpr("tag", "weight", "xxhash64(word, draw) AS luck")
+        .groupBy("tag", F.expr(f"int(pmod(luck, {DIMENSIONS})) AS dimension"))
+        .agg(F.expr("double(sum(if(luck < 0, -weight, weight))) AS value"))
     )
-    sums = ", ".join(f"sum((2 * getbit(signs, {bit}) - 1) * weight)" for bit in range(DIMENSIONS))
-    return (
-        weighted.where("weight > 0")
-        .groupBy("tag")
-        .agg(F.expr(f"cast(array({sums}) AS ARRAY<DOUBLE>) AS sums"))
-        .selectExpr("tag", "sums", "sqrt(aggregate(sums, 0D, (total, x) -> total + x * x)) AS length")
-        .selectExpr("tag", "transform(sums, x -> x / greatest(length, 1)) AS vector")
+    entries = projected.groupBy("tag").agg(
+        F.expr("map_from_entries(collect_list(struct(dimension, value))) AS entries"),
+        F.expr("greatest(sqrt(sum(value * value)), 1) AS length"),
     )
+    vector = f"transform(sequence(0, {DIMENSIONS - 1}), at -> coalesce(entries[at], 0) / length)"
+    return entries.selectExpr("tag", f"cast({vector} AS ARRAY<FLOAT>) AS vector")
 
 
 def nearest_tags(
@@ -62,7 +65,7 @@ def nearest_tags(
 
     def nearest_in_block(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("tag")
-        names, points = block["tag"].to_numpy(), np.stack(block["vector"])
+        names, points = block["tag"].to_numpy(), np.stack(block["vector"]).astype(float)
         # Nine decimals hide the last bits, in which the same product differs between blocks.
         similarity = np.rint(points @ points.T * 1e9) / 1e9
         np.fill_diagonal(similarity, -np.inf)

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -17,7 +18,7 @@ from feedlens.session import shuffle_partitions
 from feedlens.sources.scratch import ScratchTable
 
 # A word in more than this share of all texts is filler, and one in fewer texts than this is noise.
-_MAX_SHARE = 0.2
+_MAX_SHARE = 0.1
 _MIN_TEXTS = 3
 _TEXTS_PER_STEP = 4096
 _LABEL_WORDS = 5
@@ -71,9 +72,7 @@ class Themes:
             subsamplingRate=min(max(_TEXTS_PER_STEP / size, 1 / steps), 1.0),
             optimizeDocConcentration=False,
         ).fit(vectorizer.transform(texts))
-        described = sorted(model.describeTopics(_LABEL_WORDS).collect())
-        labels = [" ".join(vocabulary[at] for at in row.termIndices) for row in described]
-        return cls(vectorizer, model, labels)
+        return cls(vectorizer, model, _labels(model, vocabulary))
 
     def assign(self, posts: DataFrame) -> DataFrame:
         """Add each post's ``mix`` of themes and the leading one as ``topic_id``, ``topic_label`` and ``share``.
@@ -93,6 +92,14 @@ class Themes:
         )
 
 
+def _labels(model: LDAModel, vocabulary: list[str]) -> list[str]:
+    """For each theme, the words that are frequent in it and mostly belong to it."""
+    counts = model.topicsMatrix().toArray()
+    telling = counts**2 / counts.sum(axis=1, keepdims=True)
+    best = np.argsort(-telling, axis=0)[:_LABEL_WORDS]
+    return [" ".join(vocabulary[word] for word in theme) for theme in best.T]
+
+
 def _with_words(posts: DataFrame) -> DataFrame:
     return posts.withColumn("words", or_empty(words(F.lower("text"))))
 

@@ -89,7 +89,8 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
 
 def field_census(lines: DataFrame) -> DataFrame:
     """``(field_name, json_type, line_count)`` over the top-level fields of all object lines."""
-    fields = parse_lines(lines).select(F.explode("fields").alias("field_name", "value"))
+    fields = parse_lines(lines).select(F.explode_outer("fields").alias("field_name", "value"))
+    fields = fields.where("field_name IS NOT NULL")
     return fields.groupBy("field_name", json_type("value").alias("json_type")).agg(
         F.count("*").alias("line_count")
     )

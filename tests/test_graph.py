@@ -118,6 +118,16 @@ def test_communities_do_not_depend_on_the_partitioning(spark, world_dir):
         assert_rows(queries.follow_communities(spark, world_dir), first)
 
 
+def test_communities_that_need_no_merging_or_several_levels_of_it(spark, tmp_path):
+    pair = queries.follow_communities(spark, _from_edges([("a", "b")], tmp_path))
+    assert_rows(pair, [("a", "a", 2), ("b", "a", 2)])
+
+    data_dir = _from_edges([(f"u{n}", f"u{n + 1}") for n in range(900)], tmp_path)
+    chain = graphs.undirected(graphs.followees(data_dir))
+    group = {row[0]: row[1] for row in rows_of(queries.follow_communities(spark, data_dir))}
+    assert graphs.modularity(chain, group) >= 0.9 * graphs.modularity(chain, graphs.louvain(chain))
+
+
 def test_a_cascade_is_traced_to_any_depth(spark, tmp_path):
     edges = [(f"u{n + 1}", f"u{n}") for n in range(40)]
     posts = [(n, f"u{n}", None, "#a", at(1440 * n).isoformat()) for n in range(41)]
