@@ -76,7 +76,8 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Replace the stored accounts, posts and edges by those of the input tables."""
     documents, written = read_tables(spark, args.data, "accounts", "posts")
-    Store(spark, args.store).import_accounts(documents).import_posts(written).import_follows(documents)
+    store = Store(spark, args.store)
+    store.import_accounts(documents).import_posts(written).import_follows(documents)
 
 
 @_command("bulk-load", "account-dump", "post-dump", "store")
@@ -164,14 +165,16 @@ _topic_command("bursts", trends.BurstAlerts)
 @_command("fanout", "drafts", "store", "output", "checkpoint")
 def _fanout(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Deliver each new post to the timeline of every follower."""
-    job, drafts = posts.TimelineFanout(spark, args.output), stream_files(spark, args.drafts, "post_drafts")
+    job = posts.TimelineFanout(spark, args.output)
+    drafts = stream_files(spark, args.drafts, "post_drafts")
     return job.start(drafts, _stored_accounts(spark, args), _options(args))
 
 
 @_command("recent-posts", "drafts", "store", "output", "checkpoint")
 def _recent_posts(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep each author's ten latest posts ready."""
-    job, drafts = posts.RecentPosts(spark, args.output), stream_files(spark, args.drafts, "post_drafts")
+    job = posts.RecentPosts(spark, args.output)
+    drafts = stream_files(spark, args.drafts, "post_drafts")
     return job.start(drafts, _stored_accounts(spark, args), _options(args))
 
 
@@ -217,7 +220,7 @@ def _parser() -> argparse.ArgumentParser:
         for location in locations:
             command.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
         if "checkpoint" in locations:
-            command.add_argument("--once", action="store_true", help="stop when the input is used up")
+            command.add_argument("--once", action="store_true", help="stop at the end of the input")
             command.add_argument("--interval", default=LIVE_INTERVAL, help="time between batches")
             command.add_argument("--max-lateness", help="bound the state, for example '2 hours'")
     query = commands.choices["query"]

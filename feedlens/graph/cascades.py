@@ -18,7 +18,8 @@ def hashtag_cascades(graph: FollowGraph, posts: DataFrame, within: int = DAY) ->
     The ``parent`` is the followee who last took up the tag before the account did, at most
     ``within`` seconds earlier. Following parents leads to the ``root`` in ``depth`` steps.
     """
-    firsts = hashtags(timed_posts(posts)).groupBy("tag", "username").agg(F.min("ts").alias("first_ts"))
+    uses = hashtags(timed_posts(posts))
+    firsts = uses.groupBy("tag", "username").agg(F.min("ts").alias("first_ts"))
     firsts = materialize(lookup(firsts, graph.nodes, "username", "left_semi"))
     shared = common_members(
         graph.edges.toDF("a", "b"),
@@ -39,7 +40,8 @@ def hashtag_cascades(graph: FollowGraph, posts: DataFrame, within: int = DAY) ->
 def _with_roots(parents: DataFrame) -> DataFrame:
     """Each step jumps to the ancestor's ancestor, so the steps grow with the log of the depth."""
     table = ScratchTable(parents.sparkSession)
-    chains = table.write(parents.selectExpr("tag", "username", "parent", "parent AS root", "1L AS depth"))
+    chains = parents.selectExpr("tag", "username", "parent", "parent AS root", "1L AS depth")
+    chains = table.write(chains)
     reach = 1
     while True:
         further = chains.selectExpr("tag", "username AS root", "root AS beyond", "depth AS extra")

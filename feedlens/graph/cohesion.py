@@ -40,7 +40,7 @@ def follow_triangles(graph: FollowGraph) -> DataFrame:
         graph.nodes.join(degrees, "username", "left")
         .join(corners.groupBy("username").agg(F.count("*").alias("triangles")), "username", "left")
         .fillna(0)
-        .selectExpr("*", "if(degree < 2, 0, 2 * triangles / (degree * (degree - 1D))) AS clustering")
+        .selectExpr("*", "2 * triangles / greatest(degree * (degree - 1D), 1) AS clustering")
     )
 
 
@@ -63,7 +63,8 @@ def follow_core_numbers(graph: FollowGraph) -> DataFrame:
             previous = table.metrics
             for _ in range(_STEPS_PER_WRITE):
                 levels = send(cores).groupBy("dst", "core").count().withColumn("at_least", at_least)
-                cores = levels.groupBy("dst").agg(F.expr("max(least(core, at_least))")).toDF("id", "core")
+                supported = F.expr("max(least(core, at_least)) AS core")
+                cores = levels.groupBy(F.expr("dst AS id")).agg(supported)
             cores = table.write(cores, total=F.sum("core"))
     nodes = numbered.nodes.join(degrees, "id", "left").join(cores, "id", "left")
     return nodes.select("username", "degree", "core").fillna(0)

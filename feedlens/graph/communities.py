@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.graph.model import FollowGraph, Send, messaging
+from feedlens.graph.model import FollowGraph, Send, messaging, relabel
 from feedlens.scaling.joins import lookup
 from feedlens.sources.scratch import ScratchTable, materialize
 
@@ -42,7 +42,7 @@ def follow_communities(graph: FollowGraph, min_gain: float = 0.1) -> DataFrame:
     while True:
         merged, previous = materialize(_merge(merged, moves)), quality
         moves, quality = _move_nodes(merged, None, ends, seeds)
-        members = lookup(members.toDF("id", "via"), moves.toDF("via", "label"), "via").drop("via")
+        members = relabel(members, moves)
         if quality - previous <= min_gain * quality:
             break
     members, _ = _move_nodes(links, members, ends, seeds)

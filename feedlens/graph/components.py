@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.graph.model import FollowGraph, messaging
+from feedlens.graph.model import FollowGraph, messaging, relabel
 from feedlens.scaling.joins import lookup
 from feedlens.sources.scratch import ScratchTable, materialize
 
@@ -30,11 +30,11 @@ def _lowest_ancestors(edges: DataFrame) -> DataFrame:
             labels = table.write(labels, changed=F.expr("count_if(label < before)")).drop("before")
             if not table.metrics["changed"]:
                 return labels
-            labels = lookup(labels.toDF("id", "via"), labels.toDF("via", "label"), "via").drop("via")
+            labels = relabel(labels, labels)
 
 
 def follow_components(graph: FollowGraph) -> DataFrame:
-    """``(username, component, component_size)``: the islands that no follow connects, either way."""
+    """``(username, component, component_size)``: the islands that no follow connects."""
     numbered = graph.numbered()
     return numbered.name_groups(_lowest_ancestors(materialize(numbered.both_ways())), "component")
 
@@ -52,7 +52,9 @@ def follow_strong_components(graph: FollowGraph) -> DataFrame:
     found = []
     while True:
         # Even ids form a copy of the graph and odd ids a reversed one, so one search does both.
-        doubled = edges.selectExpr("stack(2, 2 * src, 2 * dst, 2 * dst + 1, 2 * src + 1) AS (src, dst)")
+        doubled = edges.selectExpr(
+            "stack(2, 2 * src, 2 * dst, 2 * dst + 1, 2 * src + 1) AS (src, dst)"
+        )
         bounds = materialize(
             _lowest_ancestors(doubled)
             .groupBy(F.expr("id div 2 AS id"))

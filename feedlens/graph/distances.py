@@ -27,7 +27,7 @@ def hops_from_top_account(graph: FollowGraph) -> DataFrame:
             reached = table.write(reached, new=F.expr(f"count_if(hops > {hops})"))
             if not table.metrics["new"]:
                 break
-    ahead = lookup(graph.edges, reached.selectExpr("id AS followee", "hops + 1 AS hops"), "followee")
+    ahead = lookup(graph.edges, reached.toDF("followee", "hops"), "followee")
     ways = ahead.groupBy("follower").agg(F.expr("min(struct(hops, followee)) AS way"))
     return (
         graph.nodes.join(reached.toDF("username", "hops"), "username", "left")
@@ -48,8 +48,10 @@ def approx_follower_reach(graph: FollowGraph, precision: int = 11) -> DataFrame:
     with messaging(edges) as send:
         for _ in range(2):
             received = send(within[-1].toDF("id", "sketch"))
-            within.append(materialize(received.groupBy("dst").agg(F.hll_union_agg("sketch").alias("sketch"))))
-    reach = graph.nodes.join(graph.audiences().toDF("username", "follower_count"), "username", "left")
+            merged = received.groupBy("dst").agg(F.hll_union_agg("sketch").alias("sketch"))
+            within.append(materialize(merged))
+    audiences = graph.audiences().toDF("username", "follower_count")
+    reach = graph.nodes.join(audiences, "username", "left")
     for steps in (2, 3):
         estimates = within[steps - 1].select("dst", F.hll_sketch_estimate("sketch"))
         reach = reach.join(estimates.toDF("username", f"reach_{steps}"), "username")

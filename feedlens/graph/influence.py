@@ -24,7 +24,7 @@ def _walking(edges: DataFrame, damping: float) -> Iterator[Callable[[DataFrame,
     """Give a function from scores and a number of steps to the scores after 0, 1, 2, ... steps.
 
     Scores are all columns but ``id``. In a step, each node passes the share ``damping`` of them to
-    its followees in equal parts. The rest is lost, and so is everything at a node without followees.
+    its followees in equal parts. The rest is lost, as is everything at a node without followees.
     """
     shares = edges.groupBy("src").agg(F.expr(f"{damping}D / count(*) AS share"))
     with messaging(lookup(edges, shares, "src")) as send:
@@ -145,7 +145,7 @@ def topic_influence(
 
 
 def _age_weights(left: dict[int, float], steps: int) -> list[float]:
-    """How much returned to the start 0, 1, 2, ... steps ago, given the share ``left`` at each age."""
+    """How much returned to the start 0, 1, 2, ... steps ago, given what is ``left`` at each age."""
     weights = [1.0]
     for _ in range(steps):
         walking = sum(weight * left.get(age, 0) for age, weight in enumerate(weights, 1))

@@ -37,7 +37,7 @@ class FollowGraph:
         return cls(usernames(accounts), materialize(edges.select(PAIR)))
 
     def links(self) -> DataFrame:
-        """``(a, b, a_follows, b_follows)`` for each pair with an edge either way, with ``a < b``."""
+        """``(a, b, a_follows, b_follows)`` for each pair ``a < b`` with an edge either way."""
         return self.edges.groupBy(F.least(*PAIR).alias("a"), F.greatest(*PAIR).alias("b")).agg(
             F.expr("bool_or(follower < followee) AS a_follows"),
             F.expr("bool_or(follower > followee) AS b_follows"),
@@ -85,6 +85,11 @@ class NumberedGraph:
         return lookup(members, groups, "label").drop("label")
 
 
+def relabel(labels: DataFrame, changes: DataFrame) -> DataFrame:
+    """Replace each label by the label that ``changes`` gives to it. Both have ``(id, label)``."""
+    return lookup(labels.toDF("id", "via"), changes.toDF("via", "label"), "via").drop("via")
+
+
 @contextmanager
 def messaging(edges: DataFrame) -> Iterator[Send]:
     """Give a function that joins per-node rows, keyed by ``id``, to the edges leaving each node.
@@ -92,7 +97,7 @@ def messaging(edges: DataFrame) -> Iterator[Send]:
     The edges are partitioned and cached once, so an iteration shuffles only node values and
     partial aggregates. The edges of a hot node are spread over several partitions, each of which
     gets a copy of that node's row. A lost cache block is recomputed from ``edges``. A graph that
-    is only a couple of tasks' worth needs no such layout, and is left to Spark's own choice of join.
+    is only a few tasks' worth needs no such layout, and is left to Spark's own choice of join.
     """
     table = ScratchTable(edges.sparkSession)
     edges = table.write(edges, size=F.count("*"))

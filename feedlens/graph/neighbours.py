@@ -13,10 +13,11 @@ from feedlens.sources.scratch import materialize
 
 
 def go_betweens(graph: FollowGraph, pairs: DataFrame) -> DataFrame:
-    """For each pair in a two-column table, every ``member`` whom the first follows and who follows the second."""
+    """For each pair of a two-column table, every ``member`` on a path first -> member -> second."""
     first, second = pairs.columns
     sets = graph.edges.selectExpr(
-        "stack(2, concat('>', follower), followee, concat('<', followee), follower) AS (id, member)",
+        "stack(2, concat('>', follower), followee, concat('<', followee), follower)"
+        " AS (id, member)",
         "true AS value",
     )
     ids = pairs.selectExpr(f"concat('>', {first}) AS a", f"concat('<', {second}) AS b")
@@ -26,7 +27,7 @@ def go_betweens(graph: FollowGraph, pairs: DataFrame) -> DataFrame:
 
 
 def followers_you_know(graph: FollowGraph, views: DataFrame) -> DataFrame:
-    """For each ``(viewer, owner_name)`` of two accounts, the viewer's followees who follow the owner.
+    """For each ``(viewer, owner_name)`` of two nodes, the viewer's followees who follow the owner.
 
     ``follows_you`` says that the owner follows the viewer. ``known_names`` is a part of the
     viewer's own stored list, so it always fits in a row.
@@ -72,7 +73,10 @@ def similar_accounts(graph: FollowGraph, k: int = 10, min_shared: int = 2) -> Da
     for side in "ab":
         pairs = lookup(pairs, audiences.toDF(side, f"{side}_size"), side)
     scored = pairs.selectExpr(
-        "a AS username", "b AS similar_name", "shared", "shared / (a_size + b_size - shared) AS jaccard"
+        "a AS username",
+        "b AS similar_name",
+        "shared",
+        "shared / (a_size + b_size - shared) AS jaccard",
     )
     return top_k(scored, ["username"], [F.desc("jaccard"), "similar_name"], k)
 
@@ -92,7 +96,9 @@ def _best_through_hubs(overlaps: Overlaps, audiences: DataFrame, k: int) -> Data
     return pairs.where("a != b").select("a", "b", "shared")
 
 
-def lookalike_followers(graph: FollowGraph, threshold: float = 0.7, min_size: int = 10) -> DataFrame:
+def lookalike_followers(
+    graph: FollowGraph, threshold: float = 0.7, min_size: int = 10
+) -> DataFrame:
     """All pairs of accounts whose followees, at least ``min_size`` each, have that Jaccard ratio.
 
     With every list sorted from its least to its most followed name, two lists that similar must
@@ -110,18 +116,18 @@ def lookalike_followers(graph: FollowGraph, threshold: float = 0.7, min_size: in
         .where(f"size >= {min_size}")
     )
 
-    def early_names(side: str, overlap: str) -> DataFrame:
-        entries = lists.selectExpr("follower", "size", "posexplode(names) AS (pos, name)")
-        return entries.where(overlap.format(rest="(size - pos)")).selectExpr(
-            "name", f"follower AS {side}", f"size AS {side}_size", f"size - pos AS {side}_rest"
-        )
-
-    shorter = early_names("a", f"{{rest}} * {num + den} >= size * {2 * num}")
-    longer = early_names("b", f"{{rest}} * {den} >= size * {num}")
-    enough = f"* {num + den} >= (a_size + b_size) * {num}"
+    # The first name that two lists share has all their other shared names after it, so its
+    # ``rest``, counting itself, must be long enough for the overlap that the threshold demands.
+    entries = lists.selectExpr("follower", "size", "posexplode(names) AS (pos, name)")
+    entries = entries.selectExpr("name", "follower", "size", "size - pos AS rest")
+    shorter = entries.where(f"rest * {num + den} >= size * {2 * num}")
+    shorter = shorter.toDF("name", "a", "a_size", "a_rest")
+    longer = entries.where(f"rest * {den} >= size * {num}").toDF("name", "b", "b_size", "b_rest")
+    needed = f"((a_size + b_size) * {num} + {num + den - 1}) div {num + den}"
     pairs = (
         fan_out(shorter, longer, "name")
-        .where(f"(a_size < b_size OR a_size = b_size AND a < b) AND least(a_rest, b_rest) {enough}")
+        .where("a_size < b_size OR a_size = b_size AND a < b")
+        .where(f"least(a_rest, b_rest) >= {needed}")
         .select("a", "b")
         .distinct()
     )
@@ -129,7 +135,7 @@ def lookalike_followers(graph: FollowGraph, threshold: float = 0.7, min_size: in
         pairs = lookup(pairs, lists.toDF(side, f"{side}_names", f"{side}_size"), side)
     return (
         pairs.selectExpr("*", "bigint(size(array_intersect(a_names, b_names))) AS shared")
-        .where(f"shared {enough}")
+        .where(f"shared >= {needed}")
         .selectExpr(
             "least(a, b) AS username_a",
             "greatest(a, b) AS username_b",

@@ -43,7 +43,8 @@ def load_accounts(store: Store, lines: DataFrame, batch: str | None = None) -> D
     """
     checked = refuse_taken_usernames(materialize(check_account_lines(lines)))
     store.rejected_accounts.replace(rejected_lines(checked), batch)
-    store.accounts.replace(_dumped_accounts(checked).withColumnRenamed("line_no", "account_id"), batch)
+    documents = _dumped_accounts(checked).withColumnRenamed("line_no", "account_id")
+    store.accounts.replace(documents, batch)
     return _outcome_counts(checked, store.accounts.read())
 
 

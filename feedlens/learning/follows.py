@@ -66,7 +66,7 @@ def predict_follows(
 
 
 def _fit_rates(graph: FollowGraph, new_edges: DataFrame) -> dict[str, float]:
-    """Follows per unit of each cause: an additive Poisson model, fitted by expectation-maximization."""
+    """Follows per unit of each cause, by expectation-maximization for an additive Poisson model."""
     paths = go_betweens(graph, new_edges).groupBy(PAIR).agg(F.count("*").alias("paths"))
     examples = flag_matches(new_edges, graph.edges.toDF("followee", "follower"), "is_back")
     examples = lookup(examples.join(paths, PAIR, "left"), graph.audiences(), "followee", "left")
@@ -82,7 +82,7 @@ def _fit_rates(graph: FollowGraph, new_edges: DataFrame) -> dict[str, float]:
         parts = {cause: f"{cause} * {rate!r}D" for cause, rate in rates.items()}
         whole = " + ".join(parts.values())
         explained = examples.selectExpr(
-            *(f"sum(cast(count * {parts[c]} / ({whole}) AS DECIMAL(24, 6))) AS {c}" for c in _CAUSES)
+            *(f"sum(cast(count * {parts[c]} / ({whole}) AS DECIMAL(24, 6))) {c}" for c in _CAUSES)
         ).first()
         # One imagined follow per cause keeps every rate positive, even without any examples.
         rates = {cause: (float(explained[cause] or 0) + 1) / exposure[cause] for cause in _CAUSES}

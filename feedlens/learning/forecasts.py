@@ -49,7 +49,7 @@ def forecast_hashtags(
 
 
 def predict_silent_authors(posts: DataFrame, cutoff: datetime, history_days: int = 28) -> DataFrame:
-    """``(username, post_count, p_silent)``: the chance that an author won't post in the coming week.
+    """``(username, post_count, p_silent)``: the chance of no post in the coming week.
 
     A logistic regression learns from the same question asked one week earlier, whose answer is
     known. If that week shows only one kind of author, each is taken to post at a steady rate.
@@ -65,11 +65,13 @@ def predict_silent_authors(posts: DataFrame, cutoff: datetime, history_days: int
 
     examples = ScratchTable(posts.sparkSession)
     training = examples.write(
-        habits(_WEEK_DAYS), silent=F.expr("count_if(label = 1)"), active=F.expr("count_if(label = 0)")
+        habits(_WEEK_DAYS),
+        silent=F.expr("count_if(label = 1)"),
+        active=F.expr("count_if(label = 0)"),
     )
     authors = habits(0)
     if not all(examples.metrics.values()):
-        return authors.selectExpr("username", "post_count", f"exp(-{_WEEK_DAYS} * rate) AS p_silent")
+        return authors.selectExpr("username", "post_count", f"exp(-{_WEEK_DAYS} * rate) p_silent")
     training = training.select("label", array_to_vector(F.col("features")).alias("features"))
     model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(training)
     terms = (F.col("features")[at] * float(slope) for at, slope in enumerate(model.coefficients))

@@ -27,19 +27,25 @@ class TagContexts:
 
     def __init__(self, posts: DataFrame):
         table = ScratchTable(posts.sparkSession)
-        contents = posts.select(
-            F.array_distinct(words("text")).alias("word"), F.array_distinct(tags("text")).alias("tag")
+        contents = (
+            posts.select(F.array_distinct(words("text")), F.array_distinct(tags("text")))
+            .toDF("words", "tags")
+            .where("size(tags) > 0")
+            .distinct()
+            .withColumn("text_id", F.monotonically_increasing_id())
         )
-        contents = contents.where("size(tag) > 0").distinct()
-        texts = table.write(contents.withColumn("text", F.monotonically_increasing_id()), size=F.count("*"))
-        counts, recurring = {}, {}
-        for kind in ("word", "tag"):
-            uses = texts.select("text", F.explode(kind).alias(kind))
-            counts[kind] = materialize(uses.groupBy(kind).count())
-            recurring[kind] = lookup(uses, counts[kind].where("count > 1"), kind, "left_semi")
+        texts = table.write(contents, size=F.count("*"))
+        word_uses = texts.selectExpr("text_id", "explode(words) AS word")
+        tag_uses = texts.selectExpr("text_id", "explode(tags) AS tag")
         self.texts: int = table.metrics["size"]
-        self.words, self.tags = counts["word"], counts["tag"]
-        self.together = fan_out(*recurring.values(), "text").groupBy("word", "tag").count()
+        self.words = materialize(word_uses.groupBy("word").count())
+        self.tags = materialize(tag_uses.groupBy("tag").count())
+        pairs = fan_out(
+            lookup(word_uses, self.words.where("count > 1"), "word", "left_semi"),
+            lookup(tag_uses, self.tags.where("count > 1"), "tag", "left_semi"),
+            "text_id",
+        )
+        self.together = pairs.groupBy("word", "tag").count()
 
 
 def suggest_hashtags(posts: DataFrame, cutoff: datetime, k: int = 3) -> DataFrame:
@@ -51,7 +57,9 @@ def suggest_hashtags(posts: DataFrame, cutoff: datetime, k: int = 3) -> DataFram
     contexts = TagContexts(posts.where(F.col("ts") < cutoff))
     rates = contexts.tags.selectExpr("tag AS target", f"count / {max(contexts.texts, 1)} AS rate")
     links = learn_links(
-        contexts.together.toDF("via", "target", "both"), contexts.words.toDF("via", "examples"), rates
+        contexts.together.toDF("via", "target", "both"),
+        contexts.words.toDF("via", "examples"),
+        rates,
     )
     new_posts = posts.where(F.col("ts") >= cutoff)
     cases = new_posts.select("post_id", F.explode(F.array_distinct(words("text"))))

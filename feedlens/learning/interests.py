@@ -35,11 +35,12 @@ def author_interest_groups(
     coordinate = f"bigint({_UNIT_LENGTH} / sqrt(tag_count))"
     sizes = {f"g{g}": F.expr(f"count_if(group_id = {g})") for g in ids}
     sums = [F.expr(f"sum(if(group_id = {g}, {coordinate}, 0)) AS g{g}") for g in ids]
-    squares = {f"g{g}": F.expr(f"sum(cast(g{g} AS DECIMAL(18)) * cast(g{g} AS DECIMAL(18)))") for g in ids}
+    squares = {f"g{g}": F.expr(f"sum(g{g}::DECIMAL(18) * g{g}::DECIMAL(18))") for g in ids}
     members, centres = ScratchTable(spark), ScratchTable(spark)
     authors, fit = members.write(assigned, **sizes), 0.0
     for _ in range(max_steps):
-        totals = centres.write(lookup(used, authors, "username").groupBy("tag").agg(*sums), **squares)
+        totals = lookup(used, authors, "username").groupBy("tag").agg(*sums)
+        totals = centres.write(totals, **squares)
         size = {g: members.metrics[f"g{g}"] for g in ids if members.metrics[f"g{g}"]}
         square = {g: float(centres.metrics[f"g{g}"]) for g in size}
         previous, fit = fit, sum(square[g] / size[g] for g in size)

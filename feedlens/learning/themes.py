@@ -75,7 +75,7 @@ class Themes:
         return cls(vectorizer, model, _labels(model, vocabulary))
 
     def assign(self, posts: DataFrame) -> DataFrame:
-        """Add each post's ``mix`` of themes and the leading one as ``topic_id``, ``topic_label`` and ``share``.
+        """Add each post's ``mix`` of themes, and the leading theme's id, label and ``share``.
 
         All four are null for a post without any word of the vocabulary.
         """

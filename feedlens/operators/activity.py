@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.times import MICROS, WEEK, joined_month, micros_between, period_start, utc_date
+from feedlens.functions.times import (
+    MICROS,
+    WEEK,
+    joined_month,
+    micros_between,
+    period_start,
+    utc_date,
+)
 from feedlens.graph.model import FollowGraph
 from feedlens.operators.accounts import current_accounts
 from feedlens.operators.hashtags import distinct_hashtags
 from feedlens.operators.posts import timed_posts, with_time
 from feedlens.scaling.hot_keys import HotKeys
-from feedlens.scaling.joins import lookup
 from feedlens.scaling.ordering import highest, running
 
 UNKNOWN_COHORT = "unknown"

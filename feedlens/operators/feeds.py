@@ -167,7 +167,7 @@ def profile_view(
     """The profile page for each ``(viewer, owner_name)`` whose owner has an account.
 
     A page has the owner's name and ``k`` latest posts, and offers the ``action`` ``follow`` or
-    ``unfollow``, or ``none`` on one's own page. An owner without posts gives one row with ``rnk`` 0.
+    ``unfollow``, or ``none`` on one's own page. An owner without posts gets one row of ``rnk`` 0.
     """
     owners = current_accounts(accounts).selectExpr("username AS owner_name", "name AS fullname")
     latest = feed_rows(recent_posts(posts, k, order)).selectExpr(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import or_empty
 from feedlens.functions.times import DAY, MICROS, micros_between, utc_date
-from feedlens.operators.accounts import current_accounts, usernames
+from feedlens.operators.accounts import find_users, usernames
 from feedlens.operators.follows import PAIR, edge_status
 from feedlens.scaling.hot_keys import HotKeys
 from feedlens.scaling.joins import flag_matches, lookup
@@ -128,7 +128,9 @@ def changed_documents(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     effects = flag_matches(_net_effects(requests), edge_status(accounts).select(PAIR), "recorded")
     effects = materialize(
         effects.selectExpr(
-            *PAIR, "cleared AND recorded AS removed", "if(cleared OR NOT recorded, seq, NULL) AS seq"
+            *PAIR,
+            "cleared AND recorded AS removed",
+            "if(cleared OR NOT recorded, seq, NULL) AS seq",
         ).where("removed OR seq IS NOT NULL")
     )
     edits = effects.selectExpr(
@@ -137,9 +139,7 @@ def changed_documents(accounts: DataFrame, requests: DataFrame) -> DataFrame:
         "removed",
         "seq",
     )
-    documents = materialize(
-        current_accounts(accounts).join(edits.select("username").distinct(), "username", "left_semi")
-    )
+    documents = materialize(find_users(accounts, edits.select("username")))
     stored = documents.selectExpr(
         "username", "stack(2, 'following', following, 'followers', followers) AS (side, names)"
     ).selectExpr("username", "side", "posexplode(names) AS (pos, entry)")
@@ -174,7 +174,7 @@ def follow_history(edges: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def follower_growth(edges: DataFrame, requests: DataFrame) -> DataFrame:
-    """The followers that each name ``gained`` and ``lost`` per day, and its count after that day."""
+    """The followers that each name ``gained`` and ``lost`` per day, and its count afterwards."""
     changes, _ = _changes(edges, requests)
     # Stored edges have no day, so they sort first and open the running total.
     days = changes.groupBy("followee", utc_date("ts").alias("change_day")).agg(

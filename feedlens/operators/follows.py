@@ -50,7 +50,7 @@ def list_entries(documents: DataFrame) -> DataFrame:
     lists = documents.selectExpr(
         "username", "size(following) AS followees", "concat(following, followers) AS names"
     )
-    return lists.selectExpr("username", "followees", "posexplode(names) AS (pos, other)").selectExpr(
+    return lists.selectExpr("*", "posexplode(names) AS (pos, other)").selectExpr(
         "if(pos < followees, username, other) AS follower",
         "if(pos < followees, other, username) AS followee",
         "pos < followees AS in_following",

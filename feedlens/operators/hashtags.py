@@ -121,7 +121,7 @@ def hashtag_pages(posts: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
 
 
 def hashtag_reach(posts: DataFrame, accounts: DataFrame) -> DataFrame:
-    """For every tag, its posts, their ``impressions`` in home timelines and the accounts reached."""
+    """For every tag, its posts, their ``impressions`` in timelines, and the accounts reached."""
     follows = materialize(follow_edges(accounts))
     uses = materialize(distinct_hashtags(posts).groupBy("tag", "username").count())
     audiences = follows.groupBy("followee").count().toDF("username", "audience")
@@ -138,7 +138,7 @@ def hashtag_reach(posts: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def personal_trends(posts: DataFrame, accounts: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
-    """Every account's ``k`` most used tags in its own home timeline, with how many authors use each."""
+    """The ``k`` most used tags in every account's home timeline, and how many authors use each."""
     follows = follow_edges(accounts).toDF("origin", "via")
     uses = hashtags(posts.where("username IS NOT NULL")).groupBy("username", "tag").count()
     steps = TwoSteps(materialize(follows), materialize(uses.toDF("via", "target", "weight")))
@@ -156,4 +156,5 @@ def mention_counts(posts: DataFrame, accounts: DataFrame) -> DataFrame:
         .agg(*_totals())
     )
     known = lookup(mentions, usernames(accounts, "mentioned"), "mentioned", "left_semi")
-    return is_following(known.select(mentions.columns), follow_edges(accounts), "username", "mentioned")
+    edges = follow_edges(accounts)
+    return is_following(known.select(mentions.columns), edges, "username", "mentioned")

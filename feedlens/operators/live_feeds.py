@@ -139,10 +139,8 @@ def _block_subscriptions(spans: DataFrame) -> DataFrame:
         spans.selectExpr("*", "explode(sequence(0, height)) AS level")
         .selectExpr("*", "-shiftright(-start, level) AS low", "shiftright(stop, level) AS high")
         .where("low < high")
-        .selectExpr(
-            "*", "explode(array(if(low % 2 = 1, low, NULL), if(high % 2 = 1, high - 1, NULL))) AS block"
-        )
-        .where("block IS NOT NULL")
+        .selectExpr("*", "stack(2, low, low % 2, high - 1, high % 2) AS (block, sticks_out)")
+        .where("sticks_out = 1")
         .selectExpr(_block("block"), "username", "shiftleft(1L, level) AS reads")
     )
 

@@ -44,7 +44,7 @@ time_forms AS (
         coalesce(
             try_strptime(long_form.wall || ' ' || long_form.yyyy, '%b %d %H:%M:%S %Y'),
             try_cast(iso_form.yyyy || iso_form.wall AS TIMESTAMP)) AS wall_time,
-        try_cast(replace(replace(long_form.zone || iso_form.zone, ':', ''), 'Z', '0') AS INT) AS hhmm
+        try_cast(translate(long_form.zone || iso_form.zone, 'Z:', '0') AS INT) AS hhmm
     FROM time_forms
 ), timed AS (
     SELECT * EXCLUDE (long_form, iso_form, wall_time, hhmm),

@@ -22,7 +22,8 @@ def _graph(spark: SparkSession, data_dir: str) -> FollowGraph:
 
 def followers_you_know(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each viewed profile, which of the viewer's followees follow its owner."""
-    views = requested(read_table(spark, data_dir, "page_requests"), "profile", "viewer", "owner_name")
+    pages = read_table(spark, data_dir, "page_requests")
+    views = requested(pages, "profile", "viewer", "owner_name")
     return neighbours.followers_you_know(_graph(spark, data_dir), views)
 
 

@@ -54,7 +54,7 @@ GROUP BY a.follower, b.follower, a.n, b.n HAVING 10 * count(*) >= 7 * (a.n + b.n
 
 FOLLOW_TRIANGLES = f"""
 WITH {ACCOUNTS},
-links AS (SELECT follower AS a, followee AS b FROM edges UNION SELECT followee, follower FROM edges),
+links (a, b) AS (SELECT follower, followee FROM edges UNION SELECT followee, follower FROM edges),
 degrees AS (SELECT a AS username, count(*) AS d FROM links GROUP BY a),
 corners AS (
     SELECT x.a AS username, count(*) AS t

@@ -41,7 +41,8 @@ records AS (
     FROM lines LEFT JOIN records USING (source, line_no)
 ), checked AS (
     SELECT *, coalesce(fault, CASE
-        WHEN source = 'accounts' AND line_no > min(line_no) OVER (PARTITION BY source, fault, username)
+        WHEN source = 'accounts'
+            AND line_no > min(line_no) OVER (PARTITION BY source, fault, username)
         THEN 'username-taken' ELSE 'loaded' END) AS outcome
     FROM shaped
 ), dumped_accounts AS (SELECT * FROM checked WHERE source = 'accounts' AND fault IS NULL),
@@ -58,7 +59,8 @@ SELECT line_no, username, text, created_at, created_ts, created_ts::DATE AS crea
 
 REJECTED_LINES = f"""
 WITH {CHECKED_LINES}
-SELECT source, line_no, outcome AS reason, line FROM checked WHERE outcome NOT IN ('blank', 'loaded')
+SELECT source, line_no, outcome AS reason, line
+FROM checked WHERE outcome NOT IN ('blank', 'loaded')
 """
 
 DUMP_FIELD_CENSUS = f"""

@@ -10,7 +10,7 @@ from feedlens.sources.topics import FolderTopic
 
 
 def parse_created_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every post's time as an instant, in the form that is stored, and in the form that is shown."""
+    """Every post's time as an instant, in its stored form and in the form that feeds show."""
     shown = feeds.feed_rows(read_table(spark, data_dir, "posts"))
     stored_time = times.stored_time("created_ts").alias("stored_time")
     return shown.select("post_id", "created_ts", stored_time, "display_time")

@@ -83,7 +83,7 @@ def _leaders(
 
 
 class Prior(NamedTuple):
-    """Base ``weights (target, weight)`` for every target, which hold for all ``origins (origin)``."""
+    """Base ``weights (target, weight)`` of all targets, which hold for all ``origins (origin)``."""
 
     origins: DataFrame
     weights: DataFrame
@@ -156,7 +156,7 @@ class TwoSteps:
         )
 
     def _with_hub_paths(self, totals: DataFrame) -> DataFrame:
-        shared = self._through_hubs.selectExpr("signature", "target", "struct(weight, paths) AS hub")
+        shared = self._through_hubs.selectExpr("signature", "target", "struct(weight, paths) hub")
         return lookup(totals, shared, ["signature", "target"], "left").withColumns(
             {name: F.expr(f"{name} + coalesce(hub.{name}, 0)") for name in ("weight", "paths")}
         )
@@ -178,7 +178,7 @@ class Overlaps:
 
     @classmethod
     def of(cls, members: DataFrame, min_shared: int) -> "Overlaps":
-        """``members`` has distinct rows ``(via, item, weight)``: a group counts ``weight`` times."""
+        """From distinct rows ``(via, item, weight)``, in which a group counts ``weight`` times."""
         hubs, other_loads = _find_hubs(members, members)
         if not hubs:
             pairs = _pairs_in_groups(members.withColumn("signature", F.lit(0)), other_loads)

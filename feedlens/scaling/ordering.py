@@ -143,7 +143,9 @@ def with_positions(rows: DataFrame, order: Sequence[ColumnOrName], name: str) ->
     return placed.selectExpr(*rows.columns, f"_place + {shift} AS {name}")
 
 
-def ordered_lists(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+def ordered_lists(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
+) -> DataFrame:
     """One row per group, in which ``value`` is the list of its values in ascending order.
 
     This is for results that are lists by definition. A hot group is sorted slice by slice, which
@@ -151,7 +153,8 @@ def ordered_lists(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
     """
 
     def in_order(sort_by: Sequence[str]) -> Column:
-        return F.sort_array(F.collect_list(F.struct(*sort_by, F.col(value).alias("_item"))))["_item"]
+        entry = F.struct(*sort_by, F.col(value).alias("_item"))
+        return F.sort_array(F.collect_list(entry))["_item"]
 
     ordinary, sliced = _split(rows, keys, order, None)
     lists = ordinary.groupBy(*keys).agg(in_order(order).alias(value))
@@ -164,7 +167,7 @@ def ordered_lists(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
 def _split(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], hot: HotKeys | None
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups, and those of hot groups with a ``_slice`` that rises in order."""
+    """The rows of ordinary groups, and those of hot groups with a ``_slice`` rising in order."""
     if hot is None:
         hot = HotKeys.of(rows, keys)
     if not hot:

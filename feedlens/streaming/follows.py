@@ -41,13 +41,15 @@ class FollowerCounts:
         return self._counters.read()
 
     def _update(self, pairs: DataFrame, label: str) -> None:
-        before = self._edges.matching(pairs.select(PAIR)).selectExpr(*PAIR, "present AS was_present")
+        before = self._edges.matching(pairs.select(PAIR))
+        before = before.selectExpr(*PAIR, "present AS was_present")
         changes = pairs.join(before, PAIR, "left").selectExpr(
             *PAIR, "bigint(present) - bigint(was_present IS TRUE) AS change"
         )
         names = pairs.selectExpr("explode(array(follower, followee)) AS username")
+        counters = _add_up(_both_ends(changes).union(self._counters.matching(names)))
         # The counters go first, because working out their change needs the edges as they were.
-        self._counters.upsert(_add_up(_both_ends(changes).union(self._counters.matching(names))), label)
+        self._counters.upsert(counters, label)
         self._edges.upsert(pairs, label)
 
 

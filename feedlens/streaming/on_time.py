@@ -20,6 +20,8 @@ from feedlens.sources.tables import Table
 from feedlens.streaming.runner import RunOptions, run_stream
 from feedlens.streaming.trends import LEADERBOARD_SCHEMA
 
+_LATE_SCHEMA = "msg_offset BIGINT, ts TIMESTAMP, text STRING, missed_windows INT"
+_STATE_SCHEMA = "window_no BIGINT, tag STRING, cnt BIGINT"
 _BEFORE_ALL_OFFSETS = -(2**63)
 
 
@@ -44,10 +46,9 @@ class OnTimeTrends:
     ):
         if grace < 0 or grace % window.slide:
             raise ValueError("the grace period must be a multiple of the window's slide")
-        late_schema = "msg_offset BIGINT, ts TIMESTAMP, text STRING, missed_windows INT"
         self._boards = Table(spark, f"{output}/final_leaderboards", LEADERBOARD_SCHEMA)
-        self._late = Table(spark, f"{output}/late_messages", late_schema)
-        self._state = Table(spark, f"{output}/open_windows", "window_no BIGINT, tag STRING, cnt BIGINT")
+        self._late = Table(spark, f"{output}/late_messages", _LATE_SCHEMA)
+        self._state = Table(spark, f"{output}/open_windows", _STATE_SCHEMA)
         self._window = window
         self._k = k
         self._grace_panes = grace // window.slide
@@ -69,7 +70,7 @@ class OnTimeTrends:
         return self._boards.read()
 
     def late_messages(self) -> DataFrame:
-        """The messages that came after some of their windows had closed, and how many those were."""
+        """The messages that came after some of their windows had closed, and how many had."""
         return self._late.read()
 
     def _advance(self, texts: DataFrame, label: str) -> None:
@@ -110,10 +111,9 @@ class OnTimeTrends:
 
     def _deadlines(self, closers: DataFrame) -> DataFrame:
         """For each pane of the batch, the offsets at which its windows close, if they do."""
-        windows = (
-            closers.selectExpr(f"window_no + {self._grace_panes} AS pane")
-            .distinct()
-            .selectExpr("pane", f"explode(sequence(pane + 1, pane + {self._window.panes})) AS window_no")
+        panes = closers.selectExpr(f"window_no + {self._grace_panes} AS pane").distinct()
+        windows = panes.selectExpr(
+            "pane", f"explode(sequence(pane + 1, pane + {self._window.panes})) AS window_no"
         )
         deadlines = running(
             windows.unionByName(closers, allowMissingColumns=True),
@@ -121,12 +121,12 @@ class OnTimeTrends:
             [F.desc("window_no"), F.asc_nulls_first("pane")],
             deadline=lowest("closed_by"),
         )
-        return materialize(deadlines.groupBy("pane").agg(F.collect_list("deadline").alias("deadlines")))
+        return materialize(deadlines.groupBy("pane").agg(F.expr("array_agg(deadline) deadlines")))
 
     def _publish(self, counts: DataFrame, last_closed: int, label: str) -> None:
         closed = counts.where(f"window_no <= {last_closed}")
         closed = closed.select(self._window.end("window_no"), "tag", "cnt")
         self._boards.append(top_hashtags(closed, self._k), label)
-        marker = self._state.spark.range(1, numPartitions=1).selectExpr(f"{last_closed}L AS window_no")
+        marker = self._state.spark.sql(f"SELECT {last_closed}L AS window_no")
         still_open = counts.where(f"window_no > {last_closed}")
         self._state.replace(still_open.unionByName(marker, allowMissingColumns=True), label)

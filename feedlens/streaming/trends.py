@@ -68,7 +68,7 @@ class LiveCounts:
 
 
 class LiveTrends:
-    """Keeps every window's leaderboard in a table, and the newest in a text file, under ``output``."""
+    """Keeps every window's leaderboard in a table, and the newest one in a text file."""
 
     def __init__(
         self,
@@ -78,7 +78,9 @@ class LiveTrends:
         k: int = LEADERBOARD_SIZE,
     ):
         self.report_path = f"{output}/top_{k}_hashtags.txt"
-        self._boards = KeyedTable(spark, f"{output}/leaderboards", LEADERBOARD_SCHEMA, ["window_end"])
+        self._boards = KeyedTable(
+            spark, f"{output}/leaderboards", LEADERBOARD_SCHEMA, ["window_end"]
+        )
         self._window = window
         self._k = k
 
@@ -137,14 +139,17 @@ class ApproxTrends:
     def start(self, messages: DataFrame, options: RunOptions) -> StreamingQuery:
         """Start estimating, or resume from the checkpoint."""
         frequent = F.expr(f"approx_top_k(tag, {self._tracked}, {self._tracked}) AS frequent")
-        in_order = "sort_array(transform(frequent, entry -> struct(-entry.count, entry.item)))"
+        in_order = "sort_array(transform(frequent, tag -> struct(-tag.count AS negated, tag.item)))"
         boards = (
             hashtags(_texts(messages, options))
             .groupBy(self._window.grouping("ts"))
             .agg(frequent)
             .selectExpr("window", f"posexplode(slice({in_order}, 1, {self._k})) AS (pos, entry)")
             .selectExpr(
-                "window.end AS window_end", "pos + 1 AS rnk", "entry.item AS tag", "-entry.col1 AS est_cnt"
+                "window.end AS window_end",
+                "pos + 1 AS rnk",
+                "entry.item AS tag",
+                "-entry.negated AS est_cnt",
             )
         )
         return run_stream(boards, self._boards.upsert, options, "update")
@@ -183,10 +188,12 @@ class BurstAlerts:
             hashtags(_texts(messages, options))
             .withColumn("span", self._span.grouping("ts"))
             .groupBy("span", "tag")
-            .agg(F.count_if(in_last_slot).alias("cnt"), F.count_if(~in_last_slot).alias("prior_cnt"))
+            .agg(
+                F.count_if(in_last_slot).alias("cnt"), F.count_if(~in_last_slot).alias("prior_cnt")
+            )
             # A count never falls, so a slot below the minimum has no alert to withdraw.
             .where(f"cnt >= {self._min_count}")
-            .selectExpr("span.end AS slot_end", "tag", "cnt", "prior_cnt", f"{self._is_burst} AS is_burst")
+            .selectExpr("*", "span.end AS slot_end", f"{self._is_burst} AS is_burst")
         )
         return run_stream(verdicts, self._alerts.upsert, options, "update")
 

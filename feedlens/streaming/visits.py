@@ -56,7 +56,8 @@ class ViewerSessions:
 
     def _update(self, requests: DataFrame, label: str) -> None:
         earliest, _ = _reach(requests, self._gap)
-        stored = self._sessions.matching(requests.select("viewer")).where(F.col("last_ts") >= earliest)
+        stored = self._sessions.matching(requests.select("viewer"))
+        stored = stored.where(F.col("last_ts") >= earliest)
         merged = merge_sessions(single_request_sessions(requests).unionByName(stored), self._gap)
         # A session that now starts earlier leaves an empty row under its former key.
         absorbed = stored.select(self._KEY).join(merged, self._KEY, "left_anti")

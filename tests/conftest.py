@@ -16,7 +16,11 @@ def spark():
         SparkSession.builder.master("local[*]")
         .appName("feedlens tests")
         .config("spark.driver.memory", "4g")
-        .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.sql.shuffle.partitions", "3")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.ui.retainedExecutions", "1")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.buffer.pageSize", "2m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -10,7 +10,8 @@ from tests.support.frames import run_sql
 
 def followees(data_dir):
     """The follow graph of a folder of tables, as a set of followees for every account."""
-    graph = {name: set() for (name,) in run_sql(f"WITH {ACCOUNTS} SELECT username FROM account", data_dir)[1]}
+    _, names = run_sql(f"WITH {ACCOUNTS} SELECT username FROM account", data_dir)
+    graph = {name: set() for (name,) in names}
     for follower, followee in run_sql(f"WITH {ACCOUNTS} SELECT * FROM edges", data_dir)[1]:
         graph[follower].add(followee)
     return dict(sorted(graph.items()))
@@ -95,7 +96,7 @@ def louvain(neighbours):
                 pull = Counter({place[node]: 0})
                 for other, weight in others.items():
                     pull[place[other]] += weight * (other != node)
-                gains = {label: w * ends - others.total() * volume[label] for label, w in pull.items()}
+                gains = {to: w * ends - others.total() * volume[to] for to, w in pull.items()}
                 place[node] = max(gains, key=gains.get)
                 volume[place[node]] += others.total()
         if len(set(place.values())) == len(place):

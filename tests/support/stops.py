@@ -20,5 +20,5 @@ def stopped_at(table_name, after_write=False):
         if is_chosen:
             raise RuntimeError("stopped for the test")
 
-    with patch.object(Table, "_commit", stop), pytest.raises(Exception, match="stopped for the test"):
+    with patch.object(Table, "_commit", stop), pytest.raises(Exception, match="for the test"):
         yield

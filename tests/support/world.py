@@ -82,18 +82,21 @@ class _Maker:
         return " ".join(self.random.sample(pieces, len(pieces)))
 
     def instant(self, step_minutes, steps):
-        return at(step_minutes * self.random.randrange(steps), self.random.choice([0, 0, 0, 59.999]))
+        minutes = step_minutes * self.random.randrange(steps)
+        return at(minutes, self.random.choice([0, 0, 0, 59.999]))
 
     def created_at(self):
         offset = timedelta(minutes=self.random.choice([0, 0, -210, 1080, -1080]))
-        ts = self.pick([self.instant(3, 10), self.instant(360, 40)], at()).astimezone(timezone(offset))
+        ts = self.pick([self.instant(3, 10), self.instant(360, 40)], at())
+        ts = ts.astimezone(timezone(offset))
         forms = [f"{ts:%a %b %d %H:%M:%S %z %Y}", f"{ts:%a %b %d %H:%M:%S %:z %Y}", ts.isoformat()]
         return self.random.choice([*forms, *forms, self.random.choice(_BAD_TIMES)])
 
     def message(self, number):
         text = self.text()
         value = text if text is None else text.encode()[: self.random.choice([None, None, -1, 5])]
-        minute = number // 3 + (20 if number > 150 else 0) - self.random.choice([0] * 9 + [2, 6, 40])
+        lateness = self.random.choice([0] * 9 + [2, 6, 40])
+        minute = number // 3 + (20 if number > 150 else 0) - lateness
         return "tweets", 0, None, value, at(minute, self.random.choice([0, 30, 59.999]))
 
     def follow_request(self):
@@ -102,14 +105,16 @@ class _Maker:
         return *pair, op, self.pick([self.instant(5, 40)], self.instant(720, 5))
 
     def page_request(self):
-        route = self.random.choice(["home", "home", "profile", "profile", "following", "followers", "x"])
+        routes = ["home", "home", "profile", "profile", "following", "followers", "x"]
+        route = self.random.choice(routes)
         return self.pick([self.name()], "u1"), route, self.name(), self.instant(5, 60)
 
     def line(self, record):
         if self.random.random() < 0.3:
             record.pop(self.random.choice(list(record)))
             record["place"] = self.random.choice([None, 1.5, "7", [1], {"name": 3}])
-        return json.dumps(record, ensure_ascii=self.random.random() < 0.5) + self.random.choice(["", " "])
+        line = json.dumps(record, ensure_ascii=self.random.random() < 0.5)
+        return line + self.random.choice(["", " "])
 
     def numbered(self, rows):
         """Unique rising ids with gaps, some of them negative."""
@@ -146,11 +151,13 @@ def awkward_world(seed):
         "accounts": make.shuffled(make.numbered(accounts)),
         "posts": make.numbered(posts + posts[:20]),
         "post_messages": make.numbered(make.message(number) for number in range(300)),
-        "post_drafts": make.log([(make.name(), make.text(), make.instant(5, 50)) for _ in range(200)]),
+        "post_drafts": make.log(
+            [(make.name(), make.text(), make.instant(5, 50)) for _ in range(200)]
+        ),
         "follow_requests": make.log([make.follow_request() for _ in range(500)]),
         "page_requests": make.log([make.page_request() for _ in range(500)]),
         "signups": make.log(
-            [(make.pick(wishes, "new"), make.full_name(), make.instant(360, 130)) for _ in range(90)]
+            (make.pick(wishes, "new"), make.full_name(), make.instant(360, 130)) for _ in range(90)
         ),
         "account_lines": make.dump(
             {

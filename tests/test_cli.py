@@ -27,7 +27,8 @@ def test_every_query_is_listed_with_a_description(capsys):
 
 def test_a_query_is_written_to_a_new_folder_only(spark, run, world_dir, tmp_path):
     run("query hashtag_counts --data IN --output OUT/counts")
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/counts"), trends_sql.HASHTAG_COUNTS, world_dir)
+    written = spark.read.parquet(f"{tmp_path}/counts")
+    assert_matches_sql(written, trends_sql.HASHTAG_COUNTS, world_dir)
     with pytest.raises(Exception, match="already exists"):
         run("query hashtags --data IN --output OUT/counts")
 
@@ -50,8 +51,13 @@ def test_loading_and_publishing(spark, run, tmp_path):
 def test_the_live_path(spark, run, world_dir, tmp_path):
     run("import --data IN --store OUT/store")
     run("apply-follows --requests IN/follow_requests.parquet --store OUT/store --batch 1")
-    run("ingest --drafts IN/post_drafts.parquet --store OUT/store --topic OUT/topic --checkpoint OUT/c1 --once")
+    run(
+        "ingest --drafts IN/post_drafts.parquet --store OUT/store --topic OUT/topic"
+        " --checkpoint OUT/c1 --once"
+    )
     run("trends --topic OUT/topic --output OUT/trends --checkpoint OUT/c2 --once")
-    assert_matches_sql(Store(spark, f"{tmp_path}/store").edges(), follows_sql.REPLAY_FOLLOWS, world_dir)
-    assert_matches_sql(LiveTrends(spark, f"{tmp_path}/trends").read(), streams_sql.POSTS_TO_TRENDS, world_dir)
+    edges = Store(spark, f"{tmp_path}/store").edges()
+    assert_matches_sql(edges, follows_sql.REPLAY_FOLLOWS, world_dir)
+    leaderboards = LiveTrends(spark, f"{tmp_path}/trends").read()
+    assert_matches_sql(leaderboards, streams_sql.POSTS_TO_TRENDS, world_dir)
     assert (tmp_path / "trends" / "top_10_hashtags.txt").exists()

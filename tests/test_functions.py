@@ -182,13 +182,14 @@ def test_lines_are_judged_as_by_a_strict_parser(spark):
         r'{"username": "aé", "name": null, "following": ["b", null, "1"], "x": {"y": -1.5e3}}',
         r'{"username": 1, "username": "", "followers": [], "following": null, "x": [true, {}]}',
     ]
-    splinters = [*"{}[]\",:' \t\\0.e-/", "null", "NaN", '"name":', '"a"', "[1]", "\N{NO-BREAK SPACE}"]
+    splinters = [*"{}[]\",:' \t\\0.e-/", "null", "NaN", '"name":', '"a"', "[1]", "\xa0"]
     lines = ["", " \t\r"]
     for _ in range(4000):
         line = rng.choice(originals)
         for _ in range(rng.randrange(3)):
             cut = rng.randrange(len(line) + 1)
-            line = line[:cut] + rng.choice(["", *splinters]) + line[cut + rng.choice([0, 0, 1, 4, 99]) :]
+            inserted, removed = rng.choice(["", *splinters]), rng.choice([0, 0, 1, 4, 99])
+            line = line[:cut] + inserted + line[cut + removed :]
         lines.append(line)
     checked = dump_lines.check_account_lines(frame(spark, "account_lines", enumerate(lines)))
     verdicts = rows_of(checked.select("line", "outcome", "username", "following"))

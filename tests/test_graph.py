@@ -11,7 +11,10 @@ from tests.support.world import account, write_tables
 
 def _from_edges(edges, folder, **tables):
     names = sorted({name for edge in edges for name in edge})
-    accounts = [account(n, name, [b for a, b in edges if a == name]) for n, name in enumerate(names)]
+    accounts = [
+        account(number, name, [followee for follower, followee in edges if follower == name])
+        for number, name in enumerate(names)
+    ]
     return write_tables({"accounts": accounts, **tables}, folder)
 
 
@@ -69,12 +72,14 @@ def test_strong_components_of_a_long_ring_and_a_chain_of_pairs(spark, tmp_path):
     for n in range(8):
         edges += [(f"a{n}", f"b{n}"), (f"b{n}", f"a{n}"), (f"b{n}", f"a{n + 1}")]
     data_dir = _from_edges(edges, tmp_path)
-    assert_rows(queries.follow_strong_components(spark, data_dir), _groups(graphs.followees(data_dir)))
+    expected = _groups(graphs.followees(data_dir))
+    assert_rows(queries.follow_strong_components(spark, data_dir), expected)
 
 
 def test_core_numbers(spark, data_dir, graph):
     mutual = {node: others & graph[node] for node, others in graphs.reverse(graph).items()}
-    expected = [(node, len(mutual[node]), core) for node, core in graphs.core_numbers(mutual).items()]
+    cores = graphs.core_numbers(mutual)
+    expected = [(node, len(mutual[node]), cores[node]) for node in graph]
     assert_rows(queries.follow_core_numbers(spark, data_dir), expected)
 
 
@@ -83,7 +88,8 @@ def test_hops_from_top_account(spark, data_dir, graph):
     hops = graphs.distances(followers, min(graph, key=lambda node: (-len(followers[node]), node)))
 
     def next_hop(node):
-        return min((o for o in graph[node] if o in hops and hops[o] == hops[node] - 1), default=None)
+        nearer = [other for other in graph[node] if other in hops and hops[other] < hops[node]]
+        return min(nearer, default=None)
 
     expected = [(node, hops.get(node), next_hop(node)) for node in graph]
     assert_rows(queries.hops_from_top_account(spark, data_dir), expected)
@@ -92,7 +98,7 @@ def test_hops_from_top_account(spark, data_dir, graph):
 def test_follower_reach(spark, data_dir, graph):
     followers = graphs.reverse(graph)
     rows = rows_of(queries.approx_follower_reach(spark, data_dir))
-    assert_rows([row[:2] for row in rows], [(node, len(others)) for node, others in followers.items()])
+    assert_rows([row[:2] for row in rows], [(node, len(followers[node])) for node in graph])
     for node, _, *estimates in rows:
         hops = graphs.distances(followers, node).values()
         exact = [sum(distance <= steps for distance in hops) for steps in (2, 3)]
@@ -132,4 +138,5 @@ def test_a_cascade_is_traced_to_any_depth(spark, tmp_path):
     edges = [(f"u{n + 1}", f"u{n}") for n in range(40)]
     posts = [(n, f"u{n}", None, "#a", at(1440 * n).isoformat()) for n in range(41)]
     cascades = queries.hashtag_cascades(spark, _from_edges(edges, tmp_path, posts=posts))
-    assert_rows(cascades.select("username", "root", "depth"), [(f"u{n}", "u0", n) for n in range(41)])
+    expected = [(f"u{n}", "u0", n) for n in range(41)]
+    assert_rows(cascades.select("username", "root", "depth"), expected)

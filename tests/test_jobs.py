@@ -32,7 +32,7 @@ def store(spark, tmp_path):
 @pytest.fixture
 def dumps(world, tmp_path):
     for name in ("account_lines", "post_lines"):
-        (tmp_path / name).write_text("".join(f"{line}\n" for _, line in world[name]), encoding="utf-8")
+        (tmp_path / name).write_bytes("".join(f"{line}\n" for _, line in world[name]).encode())
     return f"{tmp_path}/account_lines", f"{tmp_path}/post_lines"
 
 
@@ -42,7 +42,8 @@ def test_bulk_load_replaces_both_tables_and_accounts_for_every_line(store, table
         loading.bulk_load(store(), *dumps)
     report = loading.bulk_load(store(), *dumps)
 
-    _, lines = run_sql(f"WITH {loading_sql.CHECKED_LINES} SELECT source, outcome, line FROM checked", world_dir)
+    statement = f"WITH {loading_sql.CHECKED_LINES} SELECT source, outcome, line FROM checked"
+    _, lines = run_sql(statement, world_dir)
     counts = Counter(row[:2] for row in lines)
     assert_rows(report, [(*outcome, count) for outcome, count in counts.items()])
     assert store().accounts.read().count() == counts["accounts", "loaded"]
@@ -76,7 +77,7 @@ def test_a_dump_is_appended_once(store, table, world, world_dir):
     stored = rows_of(store().posts.read().select(table("posts").columns))
     assert set(world["posts"]) < set(stored)
     assert len({row[0] for row in stored}) == len(stored)
-    rejected = f"SELECT * EXCLUDE (source) FROM ({loading_sql.REJECTED_LINES}) WHERE source = 'posts'"
+    rejected = f"SELECT * EXCLUDE (source) FROM ({loading_sql.REJECTED_LINES} AND source = 'posts')"
     assert_matches_sql(store().rejected_posts.read(), rejected, world_dir)
 
 
@@ -100,7 +101,8 @@ def test_signups_are_decided_and_inserted_once(store, table, world, world_dir):
         assert_matches_sql(decisions, accounts_sql.REGISTER_ACCOUNTS, world_dir)
 
     created = [row for row in rows_of(decisions) if row[3] == "created"]
-    expected = [row[1:] for row in world["accounts"]] + [(*row[1:3], [], [], row[4]) for row in created]
+    expected = [row[1:] for row in world["accounts"]]
+    expected += [(username, name, [], [], joined) for _, username, name, _, joined in created]
     assert_rows(store().accounts.read().select(table("accounts").columns[1:]), expected)
 
 
@@ -109,7 +111,8 @@ def test_follow_requests_are_applied_once(store, table, world_dir):
     with stopped_at("accounts", after_write=True):
         accounts.apply_follow_requests(store(), table("follow_requests"), "day1")
     accounts.apply_follow_requests(store(), table("follow_requests"), "day1")
-    documents = current_accounts(store().accounts.read()).select("username", "name", "followers", "following")
+    documents = current_accounts(store().accounts.read())
+    documents = documents.select("username", "name", "followers", "following")
     assert_matches_sql(documents, follows_sql.APPLY_FOLLOW_REQUESTS, world_dir)
 
 
@@ -137,10 +140,12 @@ def test_the_same_edge_changes_under_a_new_name_change_nothing(store, table, job
 def test_the_service_is_rebuilt_across_a_stop(spark, store, tmp_path):
     records = {
         "account_lines": [(1, '{"username": "ada", "name": "Ada"}'), (2, "{cut")],
-        "post_lines": [(1, '{"username": "ada", "text": "#old", "created_at": "2023-01-01T00:00:00Z"}')],
+        "post_lines": [
+            (1, '{"username": "ada", "text": "#old", "created_at": "2023-01-01T00:00:00Z"}')
+        ],
         "signups": [(1, "bo", "Bo", at()), (2, "ada", "Other", at())],
         "follow_requests": [(1, "bo", "ada", "follow", at())],
-        "post_drafts": [(1, "ada", "#new", at()), (1, "ada", "#new", at()), (2, "ghost", "#no", at())],
+        "post_drafts": [(1, "ada", "#new", at())] * 2 + [(2, "ghost", "#no", at())],
         "page_requests": [
             (1, "bo", "home", None, at(1)),
             (2, "bo", "profile", "ada", at(1)),

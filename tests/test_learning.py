@@ -116,16 +116,20 @@ def test_recommended_hashtags_beat_the_most_common(spark, sample_dir, past, futu
     assert proposed.keys() == used.keys()
     assert not any(proposed[author] & used[author] for author in used)
     hits = sum(len(proposed[author] & later[author]) for author in used)
-    assert hits >= 1.5 * sum(len(_best_unused(popular, used[author]) & later[author]) for author in used)
+    baseline = sum(len(_best_unused(popular, used[author]) & later[author]) for author in used)
+    assert hits >= 1.5 * baseline
 
 
 def test_forecast_beats_flat_mean_and_median(spark, sample_dir, past, future):
     leading = _most_common(Counter(tag for post in past for tag in post.tags))[:10]
-    hourly = Counter((tag, (post.ts - POST_CUTOFF) // HOUR) for post in past + future for tag in post.tags)
+    hourly = Counter(
+        (tag, (post.ts - POST_CUTOFF) // HOUR) for post in past + future for tag in post.tags
+    )
     history = np.array([[hourly[tag, hour] for hour in range(-21 * 24, 0)] for tag in leading])
     truth = np.array([[hourly[tag, hour] for hour in range(168)] for tag in leading])
     rows = {row[:2]: row[2] for row in rows_of(queries.forecast_hashtags(spark, sample_dir))}
-    forecast = np.array([[rows.pop((tag, POST_CUTOFF + h * HOUR)) for h in range(168)] for tag in leading])
+    hours = [POST_CUTOFF + hour * HOUR for hour in range(168)]
+    forecast = np.array([[rows.pop((tag, hour)) for hour in hours] for tag in leading])
     assert not rows
     for flat in (np.mean, np.median):
         assert abs(truth - forecast).sum() < abs(truth - flat(history, axis=1, keepdims=True)).sum()
@@ -133,16 +137,19 @@ def test_forecast_beats_flat_mean_and_median(spark, sample_dir, past, future):
 
 def test_silence_is_ranked_well_and_calibrated(spark, sample_dir, past, future):
     rows = rows_of(queries.predict_silent_authors(spark, sample_dir))
-    assert_rows([row[:2] for row in rows], Counter(p.author for p in past if p.author is not None).items())
+    post_counts = Counter(post.author for post in past if post.author is not None)
+    assert_rows([row[:2] for row in rows], post_counts.items())
     active = {post.author for post in future if post.ts < POST_CUTOFF + WEEK}
-    silent, chance = np.array([row[0] not in active for row in rows]), np.array([row[2] for row in rows])
+    silent = np.array([author not in active for author, _, _ in rows])
+    chance = np.array([p_silent for _, _, p_silent in rows])
     area_under_curve = (np.sign(np.subtract.outer(chance[silent], chance[~silent])).mean() + 1) / 2
     assert area_under_curve >= 0.75
     assert ((chance - silent) ** 2).mean() < 0.9 * silent.var()
 
 
 @pytest.mark.parametrize(
-    "model", [hashtags.recommend_hashtags, forecasts.forecast_hashtags, forecasts.predict_silent_authors]
+    "model",
+    [hashtags.recommend_hashtags, forecasts.forecast_hashtags, forecasts.predict_silent_authors],
 )
 def test_later_posts_do_not_leak_into_a_model(spark, world_dir, model):
     posts, cutoff = with_time(read_table(spark, world_dir, "posts")), at(8 * 1440)
@@ -153,7 +160,8 @@ def test_a_new_posts_own_tags_do_not_leak_into_its_suggestions(spark, world_dir)
     posts, cutoff = with_time(read_table(spark, world_dir, "posts")), at(5 * 1440)
     untagged = F.when(F.col("created_ts") >= cutoff, F.regexp_replace("text", "(^| )#[^ ]*", " "))
     stripped = posts.withColumn("text", F.coalesce(untagged, "text"))
-    assert_rows(hashtags.suggest_hashtags(posts, cutoff), hashtags.suggest_hashtags(stripped, cutoff))
+    with_tags = hashtags.suggest_hashtags(posts, cutoff)
+    assert_rows(hashtags.suggest_hashtags(stripped, cutoff), with_tags)
 
 
 def test_later_requests_do_not_leak_into_predicted_follows(spark, world_dir):
@@ -164,7 +172,8 @@ def test_later_requests_do_not_leak_into_predicted_follows(spark, world_dir):
 
 
 def _gain(vectors, groups):
-    between = sum((vectors[groups == g].sum(axis=0) ** 2).sum() / (groups == g).sum() for g in set(groups))
+    members = [vectors[groups == group] for group in set(groups)]
+    between = sum((part.sum(axis=0) ** 2).sum() / len(part) for part in members)
     return between - (vectors.sum(axis=0) ** 2).sum() / len(vectors)
 
 
@@ -172,7 +181,8 @@ def _plain_k_means(vectors, seed):
     centres = np.random.default_rng(seed).choice(vectors, 16, replace=False)
     previous, groups = None, np.zeros(len(vectors))
     while not np.array_equal(previous, groups):
-        previous, groups = groups, ((centres**2).sum(axis=1) - 2 * vectors @ centres.T).argmin(axis=1)
+        distances = (centres**2).sum(axis=1) - 2 * vectors @ centres.T
+        previous, groups = groups, distances.argmin(axis=1)
         for group in set(groups):
             centres[group] = vectors[groups == group].mean(axis=0)
     return groups
@@ -183,7 +193,7 @@ def test_interest_groups_match_plain_k_means_and_are_repeatable(spark, sample_di
     rows = sorted(rows_of(queries.author_interest_groups(spark, sample_dir)))
     assert_rows([row[:2] for row in rows], [(author, len(tags)) for author, tags in used.items()])
     tags = sorted(set().union(*used.values()))
-    vectors = np.array([[(tag in used[author]) / size**0.5 for tag in tags] for author, size, _ in rows])
+    vectors = np.array([[(tag in used[name]) / n**0.5 for tag in tags] for name, n, _ in rows])
     groups = np.array([row[2] for row in rows])
     assert set(groups) <= set(range(16))
     plain = np.median([_gain(vectors, _plain_k_means(vectors, seed)) for seed in range(5)])
@@ -194,7 +204,7 @@ def test_interest_groups_match_plain_k_means_and_are_repeatable(spark, sample_di
 
 @pytest.fixture
 def planted_posts(spark):
-    """Made-up posts on four subjects, each with its own words and its own tags, one tag per post."""
+    """Made-up posts with one tag each, on four subjects that have their own words and tags."""
     rng = random.Random(0)
     rows = []
     for number in range(1200):
@@ -202,18 +212,21 @@ def planted_posts(spark):
         words = [f"{subject}{rng.randrange(30)}" for _ in range(8)]
         text = " ".join(["the", *words, f"#{subject}{rng.randrange(4)}"])
         rows.append((number, "u", None, text, at(60 * (number % 4)).isoformat()))
-    return frame(spark, "posts", [*rows, (-1, None, None, None, None), (-2, "u", None, "#a0", None)])
+    wordless = [(-1, None, None, None, None), (-2, "u", None, "#a0", None)]
+    return frame(spark, "posts", rows + wordless)
 
 
 def test_themes_recover_planted_subjects(planted_posts):
     learned = themes.Themes.learn(planted_posts, themes=8)
     rows = sorted(rows_of(themes.post_topics(planted_posts, learned)))
     assert rows[:2] == [(-2, None, None, None, None), (-1, None, None, None, None)]
-    assert all(sum(mix) == pytest.approx(1) and mix[topic] == share for _, topic, _, share, mix in rows[2:])
+    for _, topic, _, share, mix in rows[2:]:
+        assert sum(mix) == pytest.approx(1) and mix[topic] == share
     assert np.mean([label[0] == "abcd"[number % 4] for number, _, label, _, _ in rows[2:]]) >= 0.95
 
     leaders = themes.trending_topics(planted_posts, learned, k=1)
-    assert_rows(leaders.selectExpr("period_start", "left(topic_label, 1)"), zip(map(at, range(0, 240, 60)), "abcd"))
+    expected = [(at(60 * hour), subject) for hour, subject in enumerate("abcd")]
+    assert_rows(leaders.selectExpr("period_start", "left(topic_label, 1)"), expected)
 
 
 def test_tags_that_never_meet_are_related_by_their_words(planted_posts):
@@ -227,7 +240,8 @@ def test_nearest_tags_are_mostly_found_across_many_blocks(spark):
     points = np.repeat(rng.normal(size=(100, tag_vectors.DIMENSIONS)), 30, axis=0)
     points += 0.5 * rng.normal(size=points.shape)
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    vectors = frame(spark, "tag STRING, vector ARRAY<DOUBLE>", [(str(n), p) for n, p in enumerate(points)])
+    rows = [(str(number), point) for number, point in enumerate(points)]
+    vectors = frame(spark, "tag STRING, vector ARRAY<DOUBLE>", rows)
     found = _proposals(tag_vectors.nearest_tags(vectors, block_size=128), 10)
     exact = np.argsort(-points @ points.T, axis=1)[:, 1:11]
     assert np.mean([len(found[str(n)] & set(map(str, row))) for n, row in enumerate(exact)]) >= 9

@@ -27,7 +27,8 @@ def test_trending_reads_two_columns_and_parses_each_time_once(spark, sample_dir)
 
 @pytest.mark.parametrize("query", [trends.trending, feeds.recent_posts, hashtags.hashtag_pages])
 def test_a_top_ten_is_cut_before_its_shuffle(spark, sample_dir, query):
-    assert re.search(r"Exchange .*\n.*WindowGroupLimit .* 10, Partial", plan_of(query(spark, sample_dir)))
+    plan = plan_of(query(spark, sample_dir))
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .* 10, Partial", plan)
 
 
 @pytest.mark.parametrize(
@@ -44,7 +45,8 @@ def test_a_dump_line_is_parsed_once(spark, sample_dir):
 def test_filters_reach_the_scan(spark, sample_dir):
     assert "EqualTo(route,following)" in plan_of(follows.following_list(spark, sample_dir))
     for lookup, table in [(find_users, "accounts"), (posts_by_author, "posts")]:
-        assert "In(username, [a,b])" in plan_of(lookup(read_table(spark, sample_dir, table), ["a", "b"]))
+        found = lookup(read_table(spark, sample_dir, table), ["a", "b"])
+        assert "In(username, [a,b])" in plan_of(found)
 
 
 def test_stored_posts_are_pruned_by_date(spark, world_dir):

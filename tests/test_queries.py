@@ -1,9 +1,10 @@
-"""Every ready-made query that SQL can state, compared with that statement run by DuckDB."""
+"""Every ready-made query, compared with its statement run by DuckDB where SQL can state it."""
 
 import pytest
 
 from feedlens.plans.catalog import all_queries
 from tests.support.frames import assert_matches_sql, plan_of, statement_for
+from tests.support.world import write_tables
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if statement_for(name)]
@@ -20,3 +21,8 @@ def test_on_sample_tables(spark, sample_dir, name):
 @pytest.mark.parametrize("name", STATED)
 def test_on_awkward_tables_with_hot_keys(spark, world_dir, all_hot, name):
     assert_matches_sql(QUERIES[name](spark, world_dir), statement_for(name), world_dir)
+
+
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATED) - {"service_replay"}))
+def test_loops_and_models_cope_with_empty_tables(spark, tmp_path, name):
+    assert QUERIES[name](spark, write_tables({}, tmp_path)).isEmpty()

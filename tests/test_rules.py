@@ -43,7 +43,8 @@ def test_report_text(texts):
 
 def test_other_windows_and_leaderboard_sizes(texts):
     leaders = trends.trending(texts, SlidingWindow(size=600, slide=300), k=1).drop("rnk")
-    assert_rows(leaders, [(at(5), "#a", 2), (at(10), "#a", 2), (at(15), "#c", 2), (at(20), "#c", 1)])
+    expected = [(at(5), "#a", 2), (at(10), "#a", 2), (at(15), "#c", 2), (at(20), "#c", 1)]
+    assert_rows(leaders, expected)
 
 
 def test_a_window_must_be_whole_slides():
@@ -106,7 +107,8 @@ def test_a_follow_after_an_unfollow_goes_to_the_end_of_the_list(spark):
     assert_rows(outcomes, enumerate(outcome for *_, outcome in steps))
     documents = follow_log.changed_documents(accounts, requests)
     assert_rows(
-        documents.select("username", "followers", "following"), [("a", [], ["c", "b"]), ("b", ["a"], [])]
+        documents.select("username", "followers", "following"),
+        [("a", [], ["c", "b"]), ("b", ["a"], [])],
     )
 
 
@@ -137,7 +139,8 @@ def test_the_whole_log_at_once_equals_one_request_at_a_time(spark, world, world_
     lists, outcomes = _one_request_at_a_time(world)
     documents = queries.apply_follow_requests(spark, world_dir).drop("name")
     assert_rows(documents, [(username, *sides) for username, sides in lists.items()])
-    assert_rows(queries.follow_outcomes(spark, world_dir).select("seq", "outcome"), outcomes.items())
+    labelled = queries.follow_outcomes(spark, world_dir)
+    assert_rows(labelled.select("seq", "outcome"), outcomes.items())
 
 
 def test_rebuilding_documents_twice_changes_nothing(spark, world):

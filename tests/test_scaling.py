@@ -124,7 +124,7 @@ def test_fan_out_equals_a_plain_join(events, either_path):
 
 def _random_links(seed, lefts, rights, count):
     rng = random.Random(seed)
-    pairs = {(int(lefts * rng.random() ** 2), int(rights * rng.random() ** 2)) for _ in range(count)}
+    pairs = {tuple(int(n * rng.random() ** 2) for n in (lefts, rights)) for _ in range(count)}
     return sorted(pairs)
 
 
@@ -165,7 +165,7 @@ def test_two_steps_with_more_hubs_than_signature_bits(spark, either_path, with_p
         assert_rows(steps.distinct_targets(), reached)
     expected = []
     for origin, found in weights.items():
-        allowed = sorted((-w, target) for target, w in found.items() if (origin, target) not in excluded)
+        allowed = sorted((-w, to) for to, w in found.items() if (origin, to) not in excluded)
         expected += [(origin, target, -w, rnk) for rnk, (w, target) in enumerate(allowed[:4], 1)]
     best = steps.strongest(4, frame(spark, "origin INT, target INT", excluded))
     assert_rows(best.drop("paths"), expected)
@@ -183,7 +183,8 @@ def test_overlaps_with_more_hubs_than_signature_bits(spark, either_path):
 def test_a_hub_with_ten_billion_paths_is_never_expanded(spark):
     ids = spark.range(100_000)
     steps = TwoSteps(
-        ids.selectExpr("id AS origin", "0 AS via"), ids.selectExpr("0 AS via", "id AS target", "1 AS weight")
+        ids.selectExpr("id AS origin", "0 AS via"),
+        ids.selectExpr("0 AS via", "id AS target", "1 AS weight"),
     )
     best = steps.strongest(2, excluded=ids.selectExpr("id AS origin", "id AS target"))
     assert_rows(best.groupBy("target").count(), [(0, 99_999), (1, 99_999), (2, 2)])

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from feedlens.operators.posts import message_text, to_messages
 from feedlens.sources.dumps import read_lines
+from feedlens.sources.files import exists
 from feedlens.sources.inputs import read_files
-from feedlens.sources.scratch import ScratchTable, scratch_folder
+from feedlens.sources.scratch import ScratchTable, materialize, scratch_folder, scratch_scope
 from feedlens.sources.tables import KeyedTable, Table
 from feedlens.sources.topics import (
     FolderTopic,
@@ -40,12 +41,14 @@ def test_a_table_takes_each_label_once(spark, tmp_path, partition_by):
 
     table().replace(table().read().where("value = 2"))
     assert_rows(table().read(), [(None, 2)])
+    assert len(table().superseded()) == 3
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, str(tmp_path), SCHEMA)
     table.replace(frame(spark, SCHEMA, [("a", 1)]))
-    failing = spark.range(100).selectExpr("if(id = 99, raise_error('stopped'), 'b') AS key", "id AS value")
+    failing = spark.range(100).selectExpr("if(id < 99, 'b', raise_error('stopped'))", "id")
+    failing = failing.toDF("key", "value")
     with pytest.raises(Exception, match="stopped"):
         table.replace(failing, "second")
     assert_rows(Table(spark, str(tmp_path), SCHEMA).read(), [("a", 1)])
@@ -84,6 +87,15 @@ def test_intermediate_tables_live_in_the_shared_folder_and_remove_only_themselve
     assert os.listdir(tmp_path) == ["someone-elses"]
 
 
+def test_a_scope_frees_only_the_tables_made_within_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        inside = materialize(outside).inputFiles()
+        assert all(exists(spark, file) for file in inside)
+    assert not any(exists(spark, file) for file in inside)
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -95,7 +107,8 @@ def test_lines_are_numbered_across_blocks_and_files(spark, tmp_path):
     (tmp_path / "a.json").write_text("\n".join(lines[:200]) + "\n")
     (tmp_path / "b.json").write_text("\n".join(lines[200:2900]))
     (tmp_path / "c.json.gz").write_bytes(gzip.compress("\n".join(lines[2900:]).encode()))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"}):
+    small = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"}
+    with settings(spark, small):
         assert_rows(read_lines(spark, str(tmp_path)), enumerate(lines, 1))
 
 
@@ -116,12 +129,15 @@ def test_a_folder_topic_holds_a_batch_once(spark, messages, tmp_path):
     topic = FolderTopic(str(tmp_path))
     for _ in range(2):
         topic.publish(messages, "first")
-    assert_rows(message_text(topic.read(spark)), [(0, at(), "hé #a"), (1, at(), ""), (2, at(), None)])
+    expected = [(0, at(), "hé #a"), (1, at(), ""), (2, at(), None)]
+    assert_rows(message_text(topic.read(spark)), expected)
 
 
 def test_kafka_records_carry_only_the_text(messages):
     records = to_kafka_records(messages)
-    assert records.dtypes == [("topic", "string"), ("partition", "int"), ("key", "binary"), ("value", "binary")]
+    assert records.schema.simpleString() == (
+        "struct<topic:string,partition:int,key:binary,value:binary>"
+    )
     assert_rows(records, [("tweets", 0, None, value) for value in ("hé #a".encode(), b"", None)])
     received = records.withColumns({"offset": F.lit(5), "timestamp": F.lit(at())})
     texts = message_text(from_kafka_records(received))

@@ -75,38 +75,41 @@ def options(tmp_path):
     return RunOptions(f"{tmp_path}/checkpoint")
 
 
-@pytest.mark.parametrize(
-    ("job_type", "inputs", "stopped_table", "statement"),
-    [
-        (LiveCounts, ["post_messages"], "counts", trends_sql.SLIDING_COUNTS),
-        (LiveTrends, ["post_messages"], "leaderboards", streams_sql.TRENDING_STREAM),
-        (BurstAlerts, ["post_messages"], "burst_alerts", streams_sql.STREAM_BURST_ALERTS),
-        (TimelineFanout, ["post_drafts", "accounts"], "deliveries", streams_sql.STREAM_TIMELINE_FANOUT),
-        (RecentPosts, ["post_drafts", "accounts"], "recent_posts", streams_sql.STREAM_RECENT_POSTS),
-        (ViewerSessions, ["page_requests"], "sessions", streams_sql.STREAM_VIEWER_SESSIONS),
-        (
-            ProfileFollows,
-            ["page_requests", "follow_requests"],
-            "seen_follows",
-            streams_sql.STREAM_PROFILE_FOLLOWS,
-        ),
-    ],
-    ids=["counts", "trends", "bursts", "fanout", "recent", "sessions", "profile_follows"],
-)
-def test_final_result(spark, world, world_dir, inbox, output, options, job_type, inputs, stopped_table, statement):
-    streamed = {table: world[table] for table in inputs if table != "accounts"}
-    if "post_messages" in streamed:
-        streamed["post_messages"] = sorted(world["post_messages"], key=lambda row: row[0] % 11)
-
-    def run():
-        sources = [inbox.stream(t) if t in streamed else read_table(spark, world_dir, t) for t in inputs]
-        return job_type(spark, output).start(*sources, options)
-
-    inbox.in_three_runs(streamed, run, stopped_at(stopped_table, after_write=True))
+# For each job: its input tables, the table at which it is stopped, and its final result.
+JOBS = {
+    LiveCounts: (["post_messages"], "counts", trends_sql.SLIDING_COUNTS),
+    LiveTrends: (["post_messages"], "leaderboards", streams_sql.TRENDING_STREAM),
+    BurstAlerts: (["post_messages"], "burst_alerts", streams_sql.STREAM_BURST_ALERTS),
+    TimelineFanout: (["post_drafts", "accounts"], "deliveries", streams_sql.STREAM_TIMELINE_FANOUT),
+    RecentPosts: (["post_drafts", "accounts"], "recent_posts", streams_sql.STREAM_RECENT_POSTS),
+    ViewerSessions: (["page_requests"], "sessions", streams_sql.STREAM_VIEWER_SESSIONS),
+    ProfileFollows: (
+        ["page_requests", "follow_requests"],
+        "seen_follows",
+        streams_sql.STREAM_PROFILE_FOLLOWS,
+    ),
+}
+
+
+@pytest.mark.parametrize("job_type", JOBS)
+def test_final_result(spark, world, world_dir, inbox, output, options, job_type):
+    inputs, stopped_table, statement = JOBS[job_type]
+    # The request logs are out of order already.
+    arrivals = {**world, "post_messages": sorted(world["post_messages"], key=lambda m: m[0] % 11)}
+    streamed = {table: arrivals[table] for table in inputs if table != "accounts"}
+
+    def source(table):
+        return inbox.stream(table) if table in streamed else read_table(spark, world_dir, table)
+
+    inbox.in_three_runs(
+        streamed,
+        lambda: job_type(spark, output).start(*map(source, inputs), options),
+        stopped_at(stopped_table, after_write=True),
+    )
     assert_matches_sql(job_type(spark, output).read(), statement, world_dir)
 
 
-def test_edges_follow_requests_that_come_out_of_order(spark, world, world_dir, inbox, output, options):
+def test_edges_when_requests_come_out_of_order(spark, world, world_dir, inbox, output, options):
     Store(spark, output).import_follows(read_table(spark, world_dir, "accounts"))
     inbox.in_three_runs(
         {"follow_requests": world["follow_requests"]},
@@ -117,21 +120,26 @@ def test_edges_follow_requests_that_come_out_of_order(spark, world, world_dir, i
     assert_matches_sql(edges, streams_sql.STREAM_FOLLOWS, world_dir)
 
 
-def test_counters_survive_a_stop_between_their_two_tables(spark, world, world_dir, inbox, output, options):
+def test_counters_survive_a_stop_between_their_two_tables(
+    spark, world, world_dir, inbox, output, options
+):
+    def job():
+        return FollowerCounts(Store(spark, output))
+
     Store(spark, output).import_follows(read_table(spark, world_dir, "accounts"))
     inbox.in_three_runs(
         {"follow_requests": world["follow_requests"]},
-        lambda: FollowerCounts(Store(spark, output)).start(inbox.stream("follow_requests"), options),
+        lambda: job().start(inbox.stream("follow_requests"), options),
         stopped_at("follows"),
     )
-    counters = FollowerCounts(Store(spark, output)).read()
-    assert_matches_sql(counters, streams_sql.STREAM_FOLLOWER_COUNTS, world_dir)
+    assert_matches_sql(job().read(), streams_sql.STREAM_FOLLOWER_COUNTS, world_dir)
 
 
 def test_posts_trend_once_after_a_stop_between_storing_and_publishing(
     spark, world, world_dir, inbox, output, options, tmp_path
 ):
     topic = FolderTopic(f"{tmp_path}/topic")
+    second_stage = RunOptions(f"{tmp_path}/second-checkpoint")
 
     def run_both_stages():
         ingest_posts(
@@ -141,9 +149,10 @@ def test_posts_trend_once_after_a_stop_between_storing_and_publishing(
             topic,
             options,
         ).awaitTermination()
-        return LiveTrends(spark, output).start(topic.subscribe(spark), RunOptions(f"{tmp_path}/trends"))
+        return LiveTrends(spark, output).start(topic.subscribe(spark), second_stage)
 
-    inbox.in_three_runs({"post_drafts": world["post_drafts"]}, run_both_stages, stopped_at("posts", after_write=True))
+    drafts = {"post_drafts": world["post_drafts"]}
+    inbox.in_three_runs(drafts, run_both_stages, stopped_at("posts", after_write=True))
     store = Store(spark, output)
     stored = store.posts.read()
     assert_matches_sql(stored.drop("created_ts", "extra"), streams_sql.INGEST_POSTS, world_dir)
@@ -153,7 +162,7 @@ def test_posts_trend_once_after_a_stop_between_storing_and_publishing(
     assert_matches_sql(LiveTrends(spark, output).read(), streams_sql.POSTS_TO_TRENDS, world_dir)
 
 
-def test_on_time_leaderboards_do_not_depend_on_the_batching(spark, world, world_dir, inbox, output, options):
+def test_on_time_leaderboards_ignore_the_batching(spark, world, world_dir, inbox, output, options):
     inbox.in_three_runs(
         {"post_messages": world["post_messages"]},
         lambda: OnTimeTrends(spark, output).start(inbox.stream(), options),
@@ -161,7 +170,8 @@ def test_on_time_leaderboards_do_not_depend_on_the_batching(spark, world, world_
     )
     for _ in range(2):
         OnTimeTrends(spark, output).close()
-    assert_matches_sql(OnTimeTrends(spark, output).read(), streams_sql.TRENDING_STREAM_ON_TIME, world_dir)
+    leaderboards = OnTimeTrends(spark, output).read()
+    assert_matches_sql(leaderboards, streams_sql.TRENDING_STREAM_ON_TIME, world_dir)
 
 
 def test_a_late_message_counts_in_its_open_windows_and_is_set_aside(spark, inbox, output, options):
@@ -192,7 +202,7 @@ def test_a_running_job_keeps_the_leaderboard_file_current(spark, inbox, output,
     assert board.read_text() == "\nTop 10 hashtags:\n(1,#c)\n\n"
 
 
-def test_an_unwritable_leaderboard_file_does_not_stop_the_job(spark, inbox, output, options, caplog):
+def test_the_job_outlives_an_unwritable_leaderboard_file(spark, inbox, output, options, caplog):
     job = LiveTrends(spark, output)
     Path(job.report_path).mkdir(parents=True)
     inbox.say((at(), "#a"))
@@ -216,13 +226,13 @@ def test_limited_lateness_bounds_the_state(spark, inbox, output, tmp_path):
 
 def test_late_history_withdraws_an_alert(spark, inbox, output, options):
     job = BurstAlerts(spark, output)
-    for ts, uses, alerts in [(at(61), 5, [(at(70), "#a", 5, 0)]), (at(0), 10, [(at(10), "#a", 10, 0)])]:
+    for ts, uses, slot_end in [(at(61), 5, at(70)), (at(0), 10, at(10))]:
         inbox.say((ts, "#a " * uses))
         job.start(inbox.stream(), options).awaitTermination()
-        assert_rows(job.read(), alerts)
+        assert_rows(job.read(), [(slot_end, "#a", uses, 0)])
 
 
-def test_estimates_hold_with_far_more_tags_than_the_sketch_tracks(spark, inbox, output, options, tmp_path):
+def test_estimates_with_far_more_tags_than_are_tracked(spark, inbox, output, options, tmp_path):
     texts = [f"#rare{n} #rarer{n} #often{int(n**0.5) % 40 * n % 23}" for n in range(9000)]
     messages = [(n, "tweets", 0, None, text.encode(), at(n % 3)) for n, text in enumerate(texts)]
     inbox.in_three_runs(
