@@ -34,15 +34,23 @@ def tag_vectors(posts: DataFrame, min_texts: int = 5) -> DataFrame:
         .where("weight > 0")
         .selectExpr("*", f"explode(sequence(1, {_DIMENSIONS_PER_WORD})) AS draw")
         .selectExpr("tag", "weight", "xxhash64(word, draw) AS luck")
-        .groupBy("tag", F.expr(f"int(pmod(luck, {DIMENSIONS})) AS dimension"))
-        .agg(F.expr("double(sum(if(luck < 0, -weight, weight))) AS value"))
+        .selectExpr("tag", f"pmod(luck, {DIMENSIONS})", "if(luck < 0, -weight, weight)")
     )
-    entries = projected.groupBy("tag").agg(
-        F.expr("map_from_entries(collect_list(struct(dimension, value))) AS entries"),
-        F.expr("greatest(sqrt(sum(value * value)), 1) AS length"),
+    zeros = common_tags.selectExpr(
+        "tag", f"explode(sequence(0L, {DIMENSIONS - 1})) AS dimension", "0L AS value"
+    )
+    return (
+        zeros.union(projected)
+        .groupBy("tag", "dimension")
+        .agg(F.expr("double(sum(value)) AS value"))
+        .groupBy("tag")
+        .agg(
+            F.expr("sort_array(collect_list(struct(dimension, value))).value AS values"),
+            F.expr("sqrt(sum(value * value)) AS length"),
+        )
+        .where("length > 0")
+        .selectExpr("tag", "transform(values, value -> float(value / length)) AS vector")
     )
-    vector = f"transform(sequence(0, {DIMENSIONS - 1}), at -> coalesce(entries[at], 0) / length)"
-    return entries.selectExpr("tag", f"cast({vector} AS ARRAY<FLOAT>) AS vector")
 
 
 def nearest_tags(

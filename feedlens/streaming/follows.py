@@ -2,7 +2,8 @@
 
 The stream's state holds each requested pair's highest ``seq``, so a request that comes late or
 twice never overrides a newer one. Both jobs take over from the edges in the store, which must not
-reflect requests newer than those still to come.
+reflect requests newer than those still to come. That state is never evicted, because a removed
+edge must be remembered for as long as an older follow can arrive.
 """
 
 from pyspark.sql import DataFrame

@@ -7,8 +7,11 @@ from pyspark.sql import SparkSession
 
 from feedlens.session import HOT_ROWS_SETTING, configure
 from tests.support.frames import settings
+from tests.support.runs import Tables
 from tests.support.world import awkward_world, write_tables
 
+_FEW_ROWS = "6"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -49,10 +52,20 @@ def world_dir(world, tmp_path_factory):
     return write_tables(world, tmp_path_factory.mktemp("world"))
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def tables(request, spark):
+    """The sample tables, then the awkward ones in a session where almost every key is hot."""
+    if request.param == "sample":
+        return Tables(spark, request.getfixturevalue("sample_dir"))
+    session = spark.newSession()
+    session.conf.set(HOT_ROWS_SETTING, _FEW_ROWS)
+    return Tables(session, request.getfixturevalue("world_dir"))
+
+
 @pytest.fixture
 def all_hot(spark):
     """Treat even small groups as hot, so that the code for skewed data is what runs."""
-    with settings(spark, {HOT_ROWS_SETTING: "6"}):
+    with settings(spark, {HOT_ROWS_SETTING: _FEW_ROWS}):
         yield
 
 

@@ -14,13 +14,13 @@ from feedlens.sources.schemas import INPUT_TABLES
 from tests.support.frames import arrow_table, at
 
 STAR = "star"
-_ODD_NAMES = ["", " ", "Star", "star ", "é", "é", "￮", "😀", ">u1", "<u1", "0 0 u1", "o'x"]
+_ODD_NAMES = ["", " ", "Star", "star ", "é", "e\u0301", "\uffee", "😀", ">u1", "<u1", "0 0 u1", "o'x"]
 _MEMBERS = [STAR, *_ODD_NAMES, *(f"u{number}" for number in range(70))]
 _STRANGERS = ["ghost", "Ghost", "u1\t", None]
 
-_ODD_TAGS = ["#", "#A", "#a,", "#a\n#b", "#ａ", "#é", "#é", "#😀", "#￮", "##", "#it's"]
+_ODD_TAGS = ["#", "#A", "#a,", "#a\n#b", "#ａ", "#é", "#e\u0301", "#😀", "#\uffee", "##", "#it's"]
 _TAGS = [*_ODD_TAGS, *(f"#t{number}" for number in range(14))]
-_WORDS = ["hi", "", "x#a", "(#b)", "so\t#a", " #a", "＃a", "@star", "@u1", "@u1,", "@", "😀" * 71]
+_WORDS = ["hi", "", "x#a", "(#b)", "so\t#a", "\xa0#a", "＃a", "@star", "@u1", "@u1,", "@", "😀" * 71]
 
 _BAD_TIMES = [
     None,

@@ -6,8 +6,20 @@ from feedlens.plans import graph as queries
 from feedlens.plans.common_sql import tagged
 from tests.support import graphs
 from tests.support.frames import assert_rows, at, rows_of, run_sql, settings
+from tests.support.runs import side_by_side
 from tests.support.world import account, write_tables
 
+ANALYSES = [
+    "influence_rank",
+    "follow_communities",
+    "topic_influence",
+    "follow_components",
+    "follow_strong_components",
+    "follow_core_numbers",
+    "hops_from_top_account",
+    "approx_follower_reach",
+]
+
 
 def _from_edges(edges, folder, **tables):
     names = sorted({name for edge in edges for name in edge})
@@ -18,17 +30,15 @@ def _from_edges(edges, folder, **tables):
     return write_tables({"accounts": accounts, **tables}, folder)
 
 
-@pytest.fixture(params=["sample", "awkward"])
-def data_dir(request):
-    if request.param == "sample":
-        return request.getfixturevalue("sample_dir")
-    request.getfixturevalue("all_hot")
-    return request.getfixturevalue("world_dir")
+@pytest.fixture(scope="module")
+def rows_from(tables):
+    with side_by_side(ANALYSES, tables) as wait_for:
+        yield lambda name: wait_for(name).rows
 
 
-@pytest.fixture
-def graph(data_dir):
-    return graphs.followees(data_dir)
+@pytest.fixture(scope="module")
+def graph(tables):
+    return graphs.followees(tables.folder)
 
 
 def _groups(graph):
@@ -37,17 +47,17 @@ def _groups(graph):
     return [(node, min(group), len(group)) for node, group in members.items()]
 
 
-def test_influence_rank(spark, data_dir, graph):
-    scores = dict(rows_of(queries.influence_rank(spark, data_dir)))
+def test_influence_rank(rows_from, graph):
+    scores = dict(rows_from("influence_rank"))
     assert scores == pytest.approx(graphs.walk_scores(graph, graph, 300), rel=1e-7)
 
 
-def test_topic_influence(spark, data_dir, graph):
+def test_topic_influence(tables, rows_from, graph):
     _, leading = run_sql(
         f"""WITH {tagged("posts")} SELECT tag, list(DISTINCT username) AS users FROM tags
             WHERE username IN (SELECT username FROM accounts)
             GROUP BY tag ORDER BY len(users) DESC, tag LIMIT 3""",
-        data_dir,
+        tables.folder,
     )
     expected = {
         (tag, node): score
@@ -55,16 +65,16 @@ def test_topic_influence(spark, data_dir, graph):
         for node, score in graphs.walk_scores(graph, users, 20).items()
         if score > 0
     }
-    scores = {row[:2]: row[2] for row in rows_of(queries.topic_influence(spark, data_dir))}
+    scores = {row[:2]: row[2] for row in rows_from("topic_influence")}
     assert scores == pytest.approx(expected, rel=1e-9)
 
 
-def test_components(spark, data_dir, graph):
-    assert_rows(queries.follow_components(spark, data_dir), _groups(graphs.undirected(graph)))
+def test_components(rows_from, graph):
+    assert_rows(rows_from("follow_components"), _groups(graphs.undirected(graph)))
 
 
-def test_strong_components(spark, data_dir, graph):
-    assert_rows(queries.follow_strong_components(spark, data_dir), _groups(graph))
+def test_strong_components(rows_from, graph):
+    assert_rows(rows_from("follow_strong_components"), _groups(graph))
 
 
 def test_strong_components_of_a_long_ring_and_a_chain_of_pairs(spark, tmp_path):
@@ -76,14 +86,14 @@ def test_strong_components_of_a_long_ring_and_a_chain_of_pairs(spark, tmp_path):
     assert_rows(queries.follow_strong_components(spark, data_dir), expected)
 
 
-def test_core_numbers(spark, data_dir, graph):
+def test_core_numbers(rows_from, graph):
     mutual = {node: others & graph[node] for node, others in graphs.reverse(graph).items()}
     cores = graphs.core_numbers(mutual)
     expected = [(node, len(mutual[node]), cores[node]) for node in graph]
-    assert_rows(queries.follow_core_numbers(spark, data_dir), expected)
+    assert_rows(rows_from("follow_core_numbers"), expected)
 
 
-def test_hops_from_top_account(spark, data_dir, graph):
+def test_hops_from_top_account(rows_from, graph):
     followers = graphs.reverse(graph)
     hops = graphs.distances(followers, min(graph, key=lambda node: (-len(followers[node]), node)))
 
@@ -92,12 +102,12 @@ def test_hops_from_top_account(spark, data_dir, graph):
         return min(nearer, default=None)
 
     expected = [(node, hops.get(node), next_hop(node)) for node in graph]
-    assert_rows(queries.hops_from_top_account(spark, data_dir), expected)
+    assert_rows(rows_from("hops_from_top_account"), expected)
 
 
-def test_follower_reach(spark, data_dir, graph):
+def test_follower_reach(rows_from, graph):
     followers = graphs.reverse(graph)
-    rows = rows_of(queries.approx_follower_reach(spark, data_dir))
+    rows = rows_from("approx_follower_reach")
     assert_rows([row[:2] for row in rows], [(node, len(followers[node])) for node in graph])
     for node, _, *estimates in rows:
         hops = graphs.distances(followers, node).values()
@@ -105,9 +115,9 @@ def test_follower_reach(spark, data_dir, graph):
         assert estimates == pytest.approx(exact, rel=0.1, abs=1)
 
 
-def test_communities_come_close_to_sequential_louvain(spark, data_dir, graph):
+def test_communities_come_close_to_sequential_louvain(rows_from, graph):
     neighbours = graphs.undirected(graph)
-    rows = rows_of(queries.follow_communities(spark, data_dir))
+    rows = rows_from("follow_communities")
     group = {node: community for node, community, _ in rows}
     assert len(rows) == len(group) == len(graph)
     for community, size in {row[1:] for row in rows}:

@@ -3,26 +3,31 @@
 import pytest
 
 from feedlens.plans.catalog import all_queries
-from tests.support.frames import assert_matches_sql, plan_of, statement_for
+from tests.support.frames import assert_rows, run_sql, statement_for
+from tests.support.runs import Tables, side_by_side
 from tests.support.world import write_tables
 
-QUERIES = all_queries()
-STATED = [name for name in QUERIES if statement_for(name)]
+STATED = [name for name in all_queries() if statement_for(name)]
+LOOPS_AND_MODELS = sorted(set(all_queries()) - set(STATED) - {"service_replay"})
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_dir, name):
-    result = QUERIES[name](spark, sample_dir)
-    assert_matches_sql(result, statement_for(name), sample_dir)
-    for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert slow_step not in plan_of(result)
+@pytest.fixture(scope="module")
+def result_of(tables):
+    with side_by_side(STATED, tables) as wait_for:
+        yield wait_for
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_with_hot_keys(spark, world_dir, all_hot, name):
-    assert_matches_sql(QUERIES[name](spark, world_dir), statement_for(name), world_dir)
+def test_query_matches_its_statement(tables, result_of, name):
+    columns, rows = run_sql(statement_for(name), tables.folder)
+    assert rows, "the input does not exercise this query"
+    result = result_of(name)
+    assert result.columns == columns
+    assert_rows(result.rows, rows)
+    for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
+        assert slow_step not in result.plan
 
 
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATED) - {"service_replay"}))
-def test_loops_and_models_cope_with_empty_tables(spark, tmp_path, name):
-    assert QUERIES[name](spark, write_tables({}, tmp_path)).isEmpty()
+def test_loops_and_models_cope_with_empty_tables(spark, tmp_path):
+    with side_by_side(LOOPS_AND_MODELS, Tables(spark, write_tables({}, tmp_path))) as result_of:
+        assert [name for name in LOOPS_AND_MODELS if result_of(name).rows] == []
