@@ -9,19 +9,21 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.functions.columns import distinct_names
 from feedlens.functions.times import display_time
-from feedlens.operators.accounts import current_accounts, find_users, named, usernames
+from feedlens.operators.accounts import current_accounts, find_users, usernames
 from feedlens.operators.follows import follow_edges, is_following
 from feedlens.operators.posts import with_time
 from feedlens.scaling.hot_keys import HotKeys
 from feedlens.scaling.joins import fan_out, lookup
 from feedlens.scaling.ordering import ranked, top_k
-from feedlens.sources.scratch import materialize
+from feedlens.sources.scratch import ScratchTable, materialize
 
 PAGE_SIZE = 10
 
 PostOrder = Literal["time", "text"]
 _SORT_COLUMNS = {"time": "created_ts", "text": "created_at"}
+_FEW_AUTHORS_BYTES = 4 << 20
 
 
 def newest_first(order: PostOrder = "time") -> list[Column]:
@@ -67,7 +69,7 @@ def recent_posts_text_order(posts: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
 
 def followed_posts(edges: DataFrame, posts: DataFrame) -> DataFrame:
     """Each post once for every ``viewer`` who follows its author."""
-    subscriptions = edges.selectExpr("follower AS viewer", "followee AS username")
+    subscriptions = edges.withColumnsRenamed({"follower": "viewer", "followee": "username"})
     return fan_out(subscriptions, posts, "username")
 
 
@@ -88,14 +90,20 @@ def home_timeline(
     viewers: DataFrame, accounts: DataFrame, posts: DataFrame, order: PostOrder = "time"
 ) -> DataFrame:
     """The full home page of each viewer who has an account. An empty timeline gives no rows."""
-    documents = materialize(find_users(accounts, viewers))
-    edges = follow_edges(documents)
-    shown = feed_rows(named(posts, edges.select("followee")))
-    shown = shown.select("post_id", "username", "display_time", "text", _SORT_COLUMNS[order])
-    names = documents.selectExpr("username AS viewer", "name AS viewer_name")
-    return lookup(order_feed(edges, materialize(shown), order), names, "viewer").select(
-        "viewer", "viewer_name", "rnk", "post_id", "username", "display_time", "text"
+    table = ScratchTable(posts.sparkSession)
+    edges = find_users(accounts, viewers).select(
+        F.col("username").alias("follower"),
+        F.col("name").alias("viewer_name"),
+        F.explode(distinct_names("following")).alias("followee"),
     )
+    edges = table.write(edges, name_bytes=F.expr("coalesce(sum(octet_length(followee) + 8), 0)"))
+    if table.metrics["name_bytes"] <= _FEW_AUTHORS_BYTES:
+        # For a handful of viewers, most posts can be dropped before they are shuffled.
+        authors = F.broadcast(edges.selectExpr("followee AS username"))
+        posts = posts.join(authors, "username", "left_semi")
+    shown = ["post_id", "username", "display_time", "text"]
+    timelines = order_feed(edges, feed_rows(posts).select(*shown, _SORT_COLUMNS[order]), order)
+    return timelines.select("viewer", "viewer_name", "rnk", *shown)
 
 
 def timeline_first_page(accounts: DataFrame, posts: DataFrame, k: int = PAGE_SIZE) -> DataFrame:

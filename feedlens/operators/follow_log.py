@@ -120,12 +120,14 @@ def follow_outcomes(accounts: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def changed_documents(accounts: DataFrame, requests: DataFrame) -> DataFrame:
-    """The documents that the log touches, with both lists as the service would leave them.
+    """The documents that the log names, with both lists as the service would leave them.
 
     An unfollow removes every copy of the name, and a follow that passes the guard appends it.
     All other entries keep their order, repeats and nulls.
     """
-    effects = flag_matches(_net_effects(requests), edge_status(accounts).select(PAIR), "recorded")
+    named = valid_requests(requests).selectExpr("explode(array(follower, followee))")
+    documents = materialize(find_users(accounts, named))
+    effects = flag_matches(_net_effects(requests), edge_status(documents).select(PAIR), "recorded")
     effects = materialize(
         effects.selectExpr(
             *PAIR,
@@ -139,7 +141,6 @@ def changed_documents(accounts: DataFrame, requests: DataFrame) -> DataFrame:
         "removed",
         "seq",
     )
-    documents = materialize(find_users(accounts, edits.select("username")))
     stored = documents.selectExpr(
         "username", "stack(2, 'following', following, 'followers', followers) AS (side, names)"
     ).selectExpr("username", "side", "posexplode(names) AS (pos, entry)")

@@ -19,12 +19,14 @@ def with_time(posts: DataFrame) -> DataFrame:
     """Add ``created_ts``, null for a post without a time. Stored posts have it already."""
     if "created_ts" in posts.columns:
         return posts
-    return posts.withColumn("created_ts", evaluated_once(parse_time("created_at")))
+    return posts.withColumn("created_ts", parse_time("created_at"))
 
 
 def timed_posts(posts: DataFrame) -> DataFrame:
     """The posts that have a time, with that time as ``ts``."""
-    return with_time(posts).withColumnRenamed("created_ts", "ts").where("ts IS NOT NULL")
+    if "created_ts" not in posts.columns:
+        posts = posts.withColumn("created_ts", evaluated_once(parse_time("created_at")))
+    return posts.withColumnRenamed("created_ts", "ts").where("ts IS NOT NULL")
 
 
 def posts_by_author(posts: DataFrame, authors: DataFrame | Collection[str]) -> DataFrame:

@@ -37,7 +37,7 @@ def order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every post in the timeline of every account."""
     accounts, posts = read_tables(spark, data_dir, "accounts", "posts")
     timed = with_time(posts).select("username", "post_id", "created_ts")
-    ordered = feeds.order_feed(materialize(follow_edges(accounts)), materialize(timed))
+    ordered = feeds.order_feed(materialize(follow_edges(accounts)), timed)
     return ordered.select("viewer", "rnk", "post_id", "created_ts")
 
 

@@ -64,3 +64,6 @@ class HotKeys:
     def with_pieces(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add ``_pieces``: into how many parts the row's group should be cut, 1 unless hot."""
         return annotate(rows, keys, {"_pieces": self.pieces}, default=1)
+
+
+NO_HOT_KEYS = HotKeys({})

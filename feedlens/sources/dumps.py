@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.scaling.hot_keys import NO_HOT_KEYS
 from feedlens.scaling.joins import lookup
 from feedlens.scaling.ordering import running, total
 from feedlens.session import configure
@@ -27,7 +28,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         )
     )
     blocks = lines.groupBy(block).agg(F.count("*").alias("size"), F.min("read_order").alias("low"))
-    shifts = running(materialize(blocks), [], block, through=total("size")).selectExpr(
-        *block, "through - size - low + 1 AS shift"
-    )
+    in_order = running(blocks, [], block, NO_HOT_KEYS, through=total("size"))
+    shifts = materialize(in_order.selectExpr(*block, "through - size - low + 1 AS shift"))
     return lookup(lines, shifts, block).selectExpr("read_order + shift AS line_no", "line")

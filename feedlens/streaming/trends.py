@@ -37,6 +37,10 @@ def _texts(messages: DataFrame, options: RunOptions) -> DataFrame:
     return options.watermarked(message_text(messages))
 
 
+def _last_window_end(counts: DataFrame) -> int | None:
+    return counts.selectExpr("unix_seconds(max(window_end))").first()[0]
+
+
 def write_latest_trends(spark: SparkSession, report: str, path: str) -> None:
     """Overwrite the leaderboard file. A failure is logged, and the next report tries again."""
     try:
@@ -83,6 +87,7 @@ class LiveTrends:
         )
         self._window = window
         self._k = k
+        self._last_end = _last_window_end(self.read()) if self._boards.exists() else None
 
     def start(self, messages: DataFrame, options: RunOptions) -> StreamingQuery:
         """Start ranking, or resume from the checkpoint."""
@@ -91,7 +96,8 @@ class LiveTrends:
 
     def close(self) -> None:
         """End the input. All windows are then over, so the very last one is reported."""
-        self._report(unfinished=0)
+        if self._last_end is not None:
+            self._report(self._last_end)
 
     def read(self) -> DataFrame:
         """``(window_end, tag, cnt, rnk)`` so far."""
@@ -104,15 +110,18 @@ class LiveTrends:
         )
         counts = contenders.groupBy("window_end", "tag").agg(F.max("cnt").alias("cnt"))
         self._boards.upsert(top_hashtags(counts, self._k), label)
-        self._report(unfinished=self._window.panes - 1)
-
-    def _report(self, unfinished: int) -> None:
-        """Write and print the newest leaderboard but for windows that reach into the future."""
-        newest_first = trend_report(self.read(), self._k).orderBy(F.desc("window_end"))
-        newest = newest_first.offset(unfinished).first()
-        if newest is not None:
-            write_latest_trends(self._boards.spark, newest.report, self.report_path)
-            print_trends(newest.report)
+        last_changed = _last_window_end(changed)
+        if self._last_end is None or last_changed > self._last_end:
+            self._last_end = last_changed
+        # Later windows reach past the newest tag, so they hold only a part of the recent past.
+        self._report(self._last_end - self._window.size + self._window.slide)
+
+    def _report(self, window_end: int) -> None:
+        is_wanted = f"window_end = timestamp_seconds({window_end})"
+        board = self._boards.read(lambda boards: boards.where(is_wanted))
+        report = trend_report(board, self._k).first().report
+        write_latest_trends(self._boards.spark, report, self.report_path)
+        print_trends(report)
 
 
 class ApproxTrends:

@@ -14,8 +14,9 @@ from feedlens.sources.schemas import INPUT_TABLES
 from tests.support.frames import arrow_table, at
 
 STAR = "star"
-_ODD_NAMES = ["", " ", "Star", "star ", "é", "e\u0301", "\uffee", "😀", ">u1", "<u1", "0 0 u1", "o'x"]
-_MEMBERS = [STAR, *_ODD_NAMES, *(f"u{number}" for number in range(70))]
+_LOOKALIKES = ["", " ", "Star", "star ", "é", "e\u0301"]
+_ODD_NAMES = ["\uffee", "😀", ">u1", "<u1", "0 0 u1", "o'x"]
+_MEMBERS = [STAR, *_LOOKALIKES, *_ODD_NAMES, *(f"u{number}" for number in range(70))]
 _STRANGERS = ["ghost", "Ghost", "u1\t", None]
 
 _ODD_TAGS = ["#", "#A", "#a,", "#a\n#b", "#ａ", "#é", "#e\u0301", "#😀", "#\uffee", "##", "#it's"]

@@ -7,7 +7,9 @@ from feedlens.operators.accounts import find_users
 from feedlens.operators.posts import posts_by_author
 from feedlens.operators.trends import SlidingWindow
 from feedlens.plans import follows as queries
-from tests.support.frames import assert_rows, at, frame, rows_of
+from feedlens.plans.feeds import home_timeline
+from feedlens.plans.feeds_sql import HOME_TIMELINE
+from tests.support.frames import assert_matches_sql, assert_rows, at, frame, rows_of
 from tests.support.world import account
 
 
@@ -84,6 +86,11 @@ def test_feeds_read_only_the_following_list(spark):
     assert_rows(follows.edge_status(accounts), [("a", "b", True, False), ("a", "c", False, True)])
 
 
+def test_timelines_for_too_many_viewers_to_broadcast(spark, world_dir, monkeypatch):
+    monkeypatch.setattr(feeds, "_FEW_AUTHORS_BYTES", 0)
+    assert_matches_sql(home_timeline(spark, world_dir), HOME_TIMELINE, world_dir)
+
+
 def test_lookups_by_a_list_of_names(spark):
     accounts = frame(spark, "accounts", [account(2, "a"), account(1, "a"), account(3, "A")])
     posts = frame(spark, "posts", [(1, "a", None, "", None), (2, "a ", None, "", None)])
