@@ -146,20 +146,39 @@ def _ingest(spark: SparkSession, args: Namespace) -> StreamingQuery:
     )
 
 
-def _topic_command(name: str, job_type: type) -> None:
-    def run(spark: SparkSession, args: Namespace) -> StreamingQuery:
-        messages = open_topic(args.topic).subscribe(spark)
-        return job_type(spark, args.output).start(messages, _options(args))
+def _follow_topic(job_type: type, spark: SparkSession, args: Namespace) -> StreamingQuery:
+    messages = open_topic(args.topic).subscribe(spark)
+    return job_type(spark, args.output).start(messages, _options(args))
 
-    run.__doc__ = job_type.__doc__
-    _command(name, "topic", "output", "checkpoint")(run)
 
+@_command("trends", "topic", "output", "checkpoint")
+def _trends(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep every minute's top ten hashtags, and the current ones in a text file."""
+    return _follow_topic(trends.LiveTrends, spark, args)
 
-_topic_command("trends", trends.LiveTrends)
-_topic_command("trends-on-time", OnTimeTrends)
-_topic_command("trends-approx", trends.ApproxTrends)
-_topic_command("counts", trends.LiveCounts)
-_topic_command("bursts", trends.BurstAlerts)
+
+@_command("trends-on-time", "topic", "output", "checkpoint")
+def _trends_on_time(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Publish each minute's top ten once, after two minutes of grace."""
+    return _follow_topic(OnTimeTrends, spark, args)
+
+
+@_command("trends-approx", "topic", "output", "checkpoint")
+def _trends_approx(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Estimate every minute's top ten with a fixed amount of state per window."""
+    return _follow_topic(trends.ApproxTrends, spark, args)
+
+
+@_command("counts", "topic", "output", "checkpoint")
+def _counts(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep every hashtag's count in every ten-minute window."""
+    return _follow_topic(trends.LiveCounts, spark, args)
+
+
+@_command("bursts", "topic", "output", "checkpoint")
+def _bursts(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Raise alerts for hashtags that are used far more than in the hour before."""
+    return _follow_topic(trends.BurstAlerts, spark, args)
 
 
 @_command("fanout", "drafts", "store", "output", "checkpoint")

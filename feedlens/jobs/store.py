@@ -31,15 +31,18 @@ class Store:
     """The tables that the jobs maintain.
 
     ``accounts`` records the ``origin`` of each document: ``stored``, ``dump`` or ``signup``.
-    ``posts`` is partitioned by date. In both, ``extra`` holds a dump line's unknown fields as JSON.
-    ``follows`` keeps removed edges with ``present`` false; :meth:`edges` reads the others.
+    ``posts`` is partitioned by date and sorted by author. In both, ``extra`` holds a dump line's
+    unknown fields as JSON. ``follows`` keeps removed edges with ``present`` false; :meth:`edges`
+    reads the others.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self.accounts = KeyedTable(spark, f"{folder}/accounts", _ACCOUNTS, ["account_id"])
-        self.posts = Table(spark, f"{folder}/posts", _POSTS, partition_by="created_date")
+        self.posts = Table(
+            spark, f"{folder}/posts", _POSTS, partition_by="created_date", sort_by="username"
+        )
         self.follows = KeyedTable(spark, f"{folder}/follows", _FOLLOWS, PAIR)
         self.follow_history = Table(spark, f"{folder}/follow_history", _FOLLOW_HISTORY)
         self.signups = Table(spark, f"{folder}/signups", _SIGNUPS)

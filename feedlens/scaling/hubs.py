@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from feedlens.scaling.hot_keys import annotate
 from feedlens.scaling.joins import fan_out, join_loads, lookup
-from feedlens.scaling.ordering import ranked, top_k
+from feedlens.scaling.ordering import ranked, top_k, with_positions
 from feedlens.session import shuffle_partitions
 from feedlens.sources.scratch import materialize
 
@@ -61,23 +61,20 @@ def _add_up(paths: DataFrame, *keys: str) -> DataFrame:
 
 
 def _leaders(
-    origins: DataFrame, shared: DataFrame, k: int, excluded: DataFrame | None
+    origins: DataFrame, ranking: DataFrame, k: int, excluded: DataFrame | None
 ) -> DataFrame:
     """Weightless paths to the targets that can win on the weights that a signature shares.
 
-    An origin's own paths only add weight, so these are the first ``k`` of its signature, plus one
-    for each target that it excludes.
+    An origin's own paths only add weight, so these are the first ``k`` in its signature's
+    ``ranking``, plus one for each target that it excludes.
     """
-    order = [F.expr("weight + prior").desc(), "target"]
     if excluded is None:
-        leaders = top_k(shared, ["signature"], order, k)
         wanted = origins.withColumn("depth", F.lit(k))
     else:
-        leaders = ranked(shared, ["signature"], order)
         wanted = origins.join(excluded.groupBy("origin").count(), "origin", "left")
         wanted = wanted.withColumn("depth", F.zeroifnull("count") + k)
     places = wanted.selectExpr("origin", "signature", "explode(sequence(1L, depth)) AS rnk")
-    return lookup(places, leaders, ["signature", "rnk"]).selectExpr(
+    return lookup(places, ranking, ["signature", "rnk"]).selectExpr(
         "origin", "signature", "target", "prior", "0 AS weight", "0 AS paths"
     )
 
@@ -128,11 +125,15 @@ class TwoSteps:
         """
         paths = self._ordinary
         if self._signatures is not None:
-            paths = paths.unionByName(_leaders(self._signatures, self._through_hubs, k, excluded))
+            shared = self._through_hubs, ["signature"], [F.expr("weight + prior").desc(), "target"]
+            ranking = top_k(*shared, k) if excluded is None else ranked(*shared)
+            paths = paths.unionByName(_leaders(self._signatures, ranking, k, excluded))
         if self._prior is not None:
             origins, weights = (side.withColumn("signature", F.lit(0)) for side in self._prior)
-            weights = weights.selectExpr("signature", "target", "weight AS prior", "0 AS weight")
-            paths = paths.unionByName(_leaders(origins, weights, k, excluded))
+            ranking = with_positions(weights, [F.desc("weight"), "target"], "position").selectExpr(
+                "signature", "target", "weight AS prior", "position + 1 AS rnk"
+            )
+            paths = paths.unionByName(_leaders(origins, ranking, k, excluded))
         totals = _add_up(paths, "origin", "target")
         if excluded is not None:
             totals = totals.join(excluded, ["origin", "target"], "left_anti")

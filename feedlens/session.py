@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 HOT_ROWS_SETTING = "spark.feedlens.hotRows"
 DEFAULT_HOT_ROWS = 100_000
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _DEFAULTS = {
     # Split a skewed join partition even when the next step then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -22,15 +23,23 @@ _DEFAULTS = {
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's defaults to a session, leaving explicit settings alone."""
-    for name, value in _DEFAULTS.items():
+    defaults = dict(_DEFAULTS)
+    if is_local(spark):
+        defaults[_PARTITIONS_SETTING] = str(spark.sparkContext.defaultParallelism)
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process rather than on a cluster."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which a shuffle spreads its rows."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_PARTITIONS_SETTING))
 
 
 def hot_rows(spark: SparkSession) -> int:

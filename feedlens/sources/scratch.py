@@ -13,6 +13,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from feedlens.session import is_local
 from feedlens.sources.files import locate
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -25,7 +26,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="feedlens-"))
     return context.getCheckpointDir()

@@ -34,15 +34,24 @@ class _Commit(NamedTuple):
 
 
 class Table:
-    """A table that can be replaced and appended to."""
+    """A table that can be replaced and appended to.
+
+    Filters on ``partition_by`` skip whole folders, and filters on ``sort_by`` parts of files.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: str | None = None,
+        sort_by: str | None = None,
     ):
         self.spark = configure(spark)
         self.path = path.rstrip("/")
         self._schema = schema
         self._partition_by = partition_by
+        self._sort_by = sort_by
         self._known_commits: list[_Commit] | None = None
 
     def read(self) -> DataFrame:
@@ -117,6 +126,9 @@ class Table:
         if self._partition_by:
             # Gives each partition few files, while a large one is still written by many tasks.
             rows = rows.hint("rebalance", self._partition_by)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*filter(None, [self._partition_by, self._sort_by]))
+        # If the write fails, only the folder can tell whether it completed.
         self.refresh()
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
             self._folder(commit), partitionBy=self._partition_by

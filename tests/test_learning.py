@@ -1,8 +1,9 @@
 """The models and estimates, scored on data that they have not seen or against exact answers."""
 
 import random
+import unicodedata
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ from feedlens.operators.posts import with_time
 from feedlens.plans import learning as queries
 from feedlens.plans.accounts import approx_posting_gaps
 from feedlens.plans.common_sql import FOLLOW_LOG, TIMED_POSTS
-from feedlens.plans.hashtags import approx_hashtag_authors
+from feedlens.plans.hashtags import approx_hashtag_authors, hashtag_variants
 from feedlens.plans.learning import FOLLOW_CUTOFF, POST_CUTOFF
 from feedlens.sources.inputs import read_table, read_tables
 from tests.support import graphs
@@ -30,7 +31,7 @@ WEEK = timedelta(days=7)
 class Post(NamedTuple):
     id: int
     author: str | None
-    ts: object
+    ts: datetime | None
     tags: list[str]
     has_words: bool
 
@@ -247,6 +248,21 @@ def test_nearest_tags_are_mostly_found_across_many_blocks(spark):
     assert np.mean([len(found[str(n)] & set(map(str, row))) for n, row in enumerate(exact)]) >= 9
 
 
+def test_spellings_over_all_posts(spark, sample_dir, all_posts):
+    counts = Counter(tag for post in all_posts for tag in post.tags)
+    punctuation = "".join(c for c in map(chr, range(0x20000)) if unicodedata.category(c)[0] == "P")
+    spellings = defaultdict(list)
+    for tag in _most_common(counts):
+        folded = unicodedata.normalize("NFKC", tag).lower()
+        spellings["#" + folded[1:].rstrip(punctuation + " \t\n\r")].append(tag)
+    expected = [
+        (base, len(tags), sum(counts[tag] for tag in tags), tags[0], counts[tags[0]])
+        for base, tags in spellings.items()
+        if len(tags) > 1
+    ]
+    assert_rows(hashtag_variants(spark, sample_dir), expected)
+
+
 def test_estimated_authors_are_close(spark, sample_dir, past, future):
     authors = defaultdict(list)
     for post in past + future:
