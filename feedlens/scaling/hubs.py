@@ -20,26 +20,55 @@ from feedlens.scaling.hot_keys import annotate
 from feedlens.scaling.joins import fan_out, join_loads, lookup
 from feedlens.scaling.ordering import ranked, top_k, with_positions
 from feedlens.session import shuffle_partitions
-from feedlens.sources.scratch import materialize
+from feedlens.sources.scratch import ScratchTable, materialize
 
 _SIGNATURE_BITS = 63
+_HUB_COUNTS = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, _SIGNATURE_BITS)
 
 
-def _find_hubs(left: DataFrame, right: DataFrame) -> tuple[list[Row], list[Row]]:
-    """The hot values of ``via``: those that get a bit, and the next ones, which get a grid."""
-    limit = _SIGNATURE_BITS + shuffle_partitions(left.sparkSession)
-    loads = join_loads(left, right, ["via"], limit)
-    return loads[:_SIGNATURE_BITS], loads[_SIGNATURE_BITS:]
+@dataclass(frozen=True)
+class _Hubs:
+    """The hot values of ``via``: the ``chosen`` ones, which get a bit each, and the ``others``."""
+
+    chosen: Sequence[Row]
+    others: Sequence[Row]
+    signatures: DataFrame | None = None
+
+    @classmethod
+    def find(
+        cls, links: DataFrame, onward: DataFrame, owner: str, cost: Callable[[int, Row], int]
+    ) -> "_Hubs":
+        """Choose as many of the hottest as saves the most work, and sign each ``owner``.
 
+        Every further hub makes more different signatures, each of which repeats the work for the
+        hubs before it. ``cost`` gives a hub's work from the number of signatures that include it.
+        """
+        spark = links.sparkSession
+        hot = join_loads(links, onward, ["via"], _SIGNATURE_BITS + shuffle_partitions(spark))
+        if not hot:
+            return cls([], [])
+        counts = sorted({min(count, len(hot)) for count in _HUB_COUNTS})
+        first_bits = {count: f"signature & {2**count - 1}L" for count in counts}
+        hub_links = cls(hot[:_SIGNATURE_BITS], []).mark(links).where("hub_bit > 0")
+        table = ScratchTable(spark)
+        signed = table.write(
+            hub_links.groupBy(owner).agg(F.expr("bit_or(hub_bit) AS signature")),
+            **{f"of{n}": F.expr(f"approx_count_distinct({first_bits[n]}, 0.2)") for n in counts},
+        )
 
-def _with_hub_bit(links: DataFrame, hubs: Sequence[Row]) -> DataFrame:
-    bits = {hub["_key"]: 1 << position for position, hub in enumerate(hubs)}
-    return annotate(links, ["via"], {"hub_bit": bits}, default=0)
+        def work(count: int) -> float:
+            different = table.metrics[f"of{count}"]
+            shared = sum(cost(min(different, hub.lefts), hub) for hub in hot[:count])
+            return shared + sum(hub.load for hub in hot[count:])
 
+        best = min(counts, key=work)
+        signed = signed.selectExpr(owner, f"{first_bits[best]} AS signature")
+        return cls(hot[:best], hot[best:], signed.where("signature > 0"))
 
-def _signatures(links: DataFrame, owner: str) -> DataFrame:
-    hub_links = links.where("hub_bit > 0")
-    return materialize(hub_links.groupBy(owner).agg(F.expr("bit_or(hub_bit) AS signature")))
+    def mark(self, links: DataFrame) -> DataFrame:
+        """Add ``hub_bit``, which is 0 unless the link's ``via`` is a chosen hub."""
+        bits = {hub["_key"]: 1 << position for position, hub in enumerate(self.chosen)}
+        return annotate(links, ["via"], {"hub_bit": bits}, default=0)
 
 
 def _bits_of(signatures: DataFrame) -> DataFrame:
@@ -97,7 +126,7 @@ class TwoSteps:
     """
 
     def __init__(self, first: DataFrame, second: DataFrame, prior: Prior | None = None):
-        hubs, other_loads = _find_hubs(first, second)
+        hubs = _Hubs.find(first, second, "origin", lambda signatures, hub: signatures * hub.rights)
         second = second.withColumn("paths", F.lit(1))
         if prior is None:
             second = second.withColumn("prior", F.lit(0))
@@ -105,17 +134,17 @@ class TwoSteps:
             second = lookup(second, prior.weights.toDF("target", "prior"), "target")
 
         self._prior = prior
-        self._signatures = self._through_hubs = None
-        if hubs:
-            first, second = _with_hub_bit(first, hubs), _with_hub_bit(second, hubs)
-            self._signatures = _signatures(first, "origin")
+        self._signatures = hubs.signatures
+        self._through_hubs = None
+        if hubs.chosen:
+            first, second = hubs.mark(first), hubs.mark(second)
             hub_paths = fan_out(_bits_of(self._signatures), second.where("hub_bit > 0"), "hub_bit")
             self._through_hubs = materialize(_add_up(hub_paths, "signature", "target"))
             first, second = (side.where("hub_bit = 0").drop("hub_bit") for side in (first, second))
             first = lookup(first, self._signatures, "origin", "left").fillna(0, ["signature"])
         else:
             first = first.withColumn("signature", F.lit(0))
-        self._ordinary = fan_out(first, second, "via", other_loads).drop("via")
+        self._ordinary = fan_out(first, second, "via", hubs.others).drop("via")
 
     def strongest(self, k: int, excluded: DataFrame | None = None) -> DataFrame:
         """``(origin, target, weight, paths, rnk)``: each origin's ``k`` heaviest targets.
@@ -180,17 +209,16 @@ class Overlaps:
     @classmethod
     def of(cls, members: DataFrame, min_shared: int) -> "Overlaps":
         """From distinct rows ``(via, item, weight)``, in which a group counts ``weight`` times."""
-        hubs, other_loads = _find_hubs(members, members)
-        if not hubs:
-            pairs = _pairs_in_groups(members.withColumn("signature", F.lit(0)), other_loads)
+        hubs = _Hubs.find(members, members, "item", lambda signatures, _: signatures**2)
+        if not hubs.chosen:
+            pairs = _pairs_in_groups(members.withColumn("signature", F.lit(0)), hubs.others)
             return cls(pairs.where(f"shared >= {min_shared}").select("a", "b", "shared"))
 
-        members = _with_hub_bit(members, hubs)
-        classes = _signatures(members, "item")
+        members, classes = hubs.mark(members), hubs.signatures
         in_hubs = _hub_overlap(members)
         ordinary = lookup(members.where("hub_bit = 0"), classes, "item", "left")
         direct = (
-            _pairs_in_groups(ordinary.fillna(0, ["signature"]), other_loads)
+            _pairs_in_groups(ordinary.fillna(0, ["signature"]), hubs.others)
             .selectExpr("a", "b", f"shared + {in_hubs('a_signature & b_signature')} AS shared")
             .where(f"shared >= {min_shared}")
         )

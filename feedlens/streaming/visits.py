@@ -25,11 +25,13 @@ from feedlens.sources.tables import KeyedTable
 from feedlens.streaming.runner import RunOptions, run_stream
 
 
-def _reach(batch: DataFrame, seconds: int) -> tuple[Column, Column]:
-    """The batch's time range, widened on both sides, as constants that a scan can skip files by."""
-    first, last = batch.selectExpr("unix_micros(min(ts))", "unix_micros(max(ts))").first()
-    margin = seconds * MICROS
-    return F.timestamp_micros(F.lit(first - margin)), F.timestamp_micros(F.lit(last + margin))
+def _time_range(batch: DataFrame) -> tuple[int, int]:
+    """The batch's first and last time in microseconds. Constants let a scan skip files."""
+    return batch.selectExpr("unix_micros(min(ts))", "unix_micros(max(ts))").first()
+
+
+def _instant(micros: int) -> Column:
+    return F.timestamp_micros(F.lit(micros))
 
 
 class ViewerSessions:
@@ -55,9 +57,9 @@ class ViewerSessions:
         return self._sessions.read().where("last_ts IS NOT NULL")
 
     def _update(self, requests: DataFrame, label: str) -> None:
-        earliest, _ = _reach(requests, self._gap)
+        first, _ = _time_range(requests)
         stored = self._sessions.matching(requests.select("viewer"))
-        stored = stored.where(F.col("last_ts") >= earliest)
+        stored = stored.where(F.col("last_ts") >= _instant(first - self._gap * MICROS))
         merged = merge_sessions(single_request_sessions(requests).unionByName(stored), self._gap)
         # A session that now starts earlier leaves an empty row under its former key.
         absorbed = stored.select(self._KEY).join(merged, self._KEY, "left_anti")
@@ -88,14 +90,18 @@ class ProfileFollows:
         return self._views.read().drop("ts")
 
     def _update(self, events: DataFrame, label: str) -> None:
-        in_reach = F.col("ts").between(*_reach(events, self._within))
+        first, last = _time_range(events)
+        margin = self._within * MICROS
         pairs = events.select(VIEWED_PAIR).distinct()
 
-        def touched(rows: DataFrame) -> DataFrame:
-            return lookup(rows.where(in_reach), pairs, VIEWED_PAIR, "left_semi")
+        def stored_until(table: KeyedTable, end: int) -> DataFrame:
+            near = F.col("ts").between(_instant(first - margin), _instant(end))
+            return table.read(lambda rows: lookup(rows.where(near), pairs, VIEWED_PAIR, "semi"))
 
         self._follows.upsert(events.where("seq IS NOT NULL").distinct(), label)
+        # Every view that a new follow could answer is matched again, with all follows in its reach.
         new_views = events.where("request_id IS NOT NULL").drop("seq")
-        old_views = self._views.read(touched).select(new_views.columns)
+        old_views = stored_until(self._views, last).select(new_views.columns)
         views = materialize(new_views.union(old_views).distinct())
-        self._views.upsert(match_follows(views, self._follows.read(touched), self._within), label)
+        follows = stored_until(self._follows, last + margin)
+        self._views.upsert(match_follows(views, follows, self._within), label)

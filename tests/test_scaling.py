@@ -188,3 +188,15 @@ def test_a_hub_with_ten_billion_paths_is_never_expanded(spark):
     )
     best = steps.strongest(2, excluded=ids.selectExpr("id AS origin", "id AS target"))
     assert_rows(best.groupBy("target").count(), [(0, 99_999), (1, 99_999), (2, 2)])
+
+
+def test_small_hubs_do_not_multiply_the_work_for_a_huge_one(spark):
+    # With all 17 hubs in its signature, every origin would need its own copy of the huge one.
+    ids = spark.range(2**16)
+    small = ids.selectExpr("id", "explode(sequence(0, 15)) AS via").where("getbit(id, via) = 1")
+    first = ids.selectExpr("id AS origin", "-1 AS via").union(small)
+    second = ids.selectExpr("-1 AS via", "id AS target", "1 AS weight")
+    second = second.union(spark.range(16).selectExpr("int(id)", "-1", "1"))
+    with settings(spark, {HOT_ROWS_SETTING: "10000"}):
+        reached = TwoSteps(first, second).distinct_targets()
+        assert_rows(reached.groupBy("targets").count(), [(2**16, 1), (2**16 + 1, 2**16 - 1)])

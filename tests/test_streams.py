@@ -232,6 +232,16 @@ def test_late_history_withdraws_an_alert(spark, inbox, output, options):
         assert_rows(job.read(), [(slot_end, "#a", uses, 0)])
 
 
+def test_an_earlier_view_leaves_a_later_match_alone(spark, inbox, output, options):
+    job = ProfileFollows(spark, output)
+    inbox.deliver("follow_requests", [(7, "a", "b", "follow", at(15))])
+    for request_id, ts in [(2, at(5)), (1, at(0))]:
+        inbox.deliver("page_requests", [(request_id, "a", "profile", "b", ts)])
+        streams = inbox.stream("page_requests"), inbox.stream("follow_requests")
+        job.start(*streams, options).awaitTermination()
+    assert_rows(job.read(), [(1, "a", "b", None, None), (2, "a", "b", 7, at(15))])
+
+
 def test_estimates_with_far_more_tags_than_are_tracked(spark, inbox, output, options, tmp_path):
     texts = [f"#rare{n} #rarer{n} #often{int(n**0.5) % 40 * n % 23}" for n in range(9000)]
     messages = [(n, "tweets", 0, None, text.encode(), at(n % 3)) for n, text in enumerate(texts)]
