@@ -163,6 +163,12 @@ def _trends_on_time(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return _follow_topic(OnTimeTrends, spark, args)
 
 
+@_command("close-on-time", "output")
+def _close_on_time(spark: SparkSession, args: Namespace) -> None:
+    """Publish the windows that a stopped trends-on-time job has left open."""
+    OnTimeTrends(spark, args.output).close()
+
+
 @_command("trends-approx", "topic", "output", "checkpoint")
 def _trends_approx(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Estimate every minute's top ten with a fixed amount of state per window."""

@@ -19,12 +19,14 @@ from feedlens.sources.tables import Table
 _DUMP = "replay-dump"
 _LOGS = "replay-logs"
 
-_SHOWN_POST = "rnk BIGINT, post_id BIGINT, display_time STRING, text STRING"
 _SERVED = {
-    "home_pages": f"viewer STRING, viewer_name STRING, username STRING, {_SHOWN_POST}",
+    "home_pages": (
+        "viewer STRING, viewer_name STRING, "
+        "rnk BIGINT, post_id BIGINT, username STRING, display_time STRING, text STRING"
+    ),
     "profile_pages": (
-        "viewer STRING, owner_name STRING, fullname STRING, "
-        f"is_following BOOLEAN, action STRING, {_SHOWN_POST}"
+        "viewer STRING, owner_name STRING, fullname STRING, is_following BOOLEAN, action STRING, "
+        "rnk BIGINT, post_id BIGINT, display_time STRING, text STRING"
     ),
     "following_pages": "username STRING, pos BIGINT, followee STRING",
     "followers_pages": "username STRING, pos BIGINT, follower STRING",

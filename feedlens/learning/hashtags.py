@@ -14,6 +14,7 @@ from feedlens.operators.posts import timed_posts
 from feedlens.operators.trends import hashtags
 from feedlens.scaling.hubs import Overlaps
 from feedlens.scaling.joins import fan_out, lookup
+from feedlens.scaling.ordering import ranked
 from feedlens.sources.scratch import ScratchTable, materialize
 
 
@@ -67,20 +68,26 @@ def suggest_hashtags(posts: DataFrame, cutoff: datetime, k: int = 3) -> DataFram
     return best.toDF("post_id", "rnk", "tag", "score")
 
 
-def recommend_hashtags(posts: DataFrame, cutoff: datetime, k: int = 10) -> DataFrame:
+def recommend_hashtags(
+    posts: DataFrame, cutoff: datetime, k: int = 10, phase_length: int = 32
+) -> DataFrame:
     """``(username, rnk, tag, score)``: ``k`` unused tags for each author who had used any.
 
-    Each of an author's tags speaks for the tags that its other authors also use.
+    Each of an author's tags speaks for the tags that others took up in the same phase of their
+    history, a phase being ``phase_length`` new tags. Most authors have just one. An account that
+    uses every tag there is has many, and so doesn't make all tags look related.
     """
     past = timed_posts(posts.where("username IS NOT NULL")).where(F.col("ts") < cutoff)
-    used = materialize(hashtags(past).select("username", "tag").distinct())
+    first_uses = materialize(hashtags(past).groupBy("username", "tag").agg(F.min("ts").alias("ts")))
+    used = first_uses.drop("ts")
     tag_authors = materialize(used.groupBy("tag").count())
     authors = used.select("username").distinct().count()
     rates = tag_authors.selectExpr("tag AS target", f"count / {max(authors, 1)} AS rate")
 
-    shared_tags = lookup(used, tag_authors.where("count > 1"), "tag", "left_semi")
-    members = shared_tags.selectExpr("username AS via", "tag AS item", "1 AS weight")
-    pairs = Overlaps.of(members, min_shared=2).pairs()
+    phases = ranked(first_uses, ["username"], ["ts", "tag"]).selectExpr(
+        f"concat((rnk - 1) div {phase_length}, ' ', username) AS via", "tag AS item", "1 AS weight"
+    )
+    pairs = Overlaps.of(materialize(phases), min_shared=2).pairs()
     together = pairs.selectExpr("stack(2, a, b, b, a) AS (via, target)", "shared AS both")
     links = learn_links(together, tag_authors.toDF("via", "examples"), rates)
     best = best_targets(used.toDF("origin", "via"), links, rates, k, used.toDF("origin", "target"))

@@ -28,6 +28,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         )
     )
     blocks = lines.groupBy(block).agg(F.count("*").alias("size"), F.min("read_order").alias("low"))
+    # There is one row per block, no more than Spark has tasks, so they need no splitting.
     in_order = running(blocks, [], block, NO_HOT_KEYS, through=total("size"))
     shifts = materialize(in_order.selectExpr(*block, "through - size - low + 1 AS shift"))
     return lookup(lines, shifts, block).selectExpr("read_order + shift AS line_no", "line")

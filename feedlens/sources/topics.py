@@ -53,11 +53,15 @@ class FolderTopic:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """All messages, old and new, as a stream."""
-        return stream_files(spark, f"{self.path}/[^_.]*", "post_messages")
+        return stream_files(spark, self._published(spark), "post_messages")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages published so far."""
-        return read_files(spark, f"{self.path}/[^_.]*", "post_messages")
+        return read_files(spark, self._published(spark), "post_messages")
+
+    def _published(self, spark: SparkSession) -> str:
+        """A folder's entries but for pending ones. A single file of messages can be read too."""
+        return f"{self.path}/[^_.]*" if files.file_size(spark, self.path) is None else self.path
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,7 @@
 """The command line, driven as an operator would drive it."""
 
+import shlex
+
 import pytest
 
 from feedlens.cli import main
@@ -15,7 +17,7 @@ from tests.support.frames import assert_matches_sql, assert_rows
 def run(spark, world_dir, tmp_path):
     """Runs a command in which ``IN`` is the folder of input tables and ``OUT`` an empty one."""
     return lambda line: main(
-        [word.replace("IN", world_dir).replace("OUT", str(tmp_path)) for word in line.split()]
+        [word.replace("IN", world_dir).replace("OUT", str(tmp_path)) for word in shlex.split(line)]
     )
 
 
@@ -61,3 +63,27 @@ def test_the_live_path(spark, run, world_dir, tmp_path):
     leaderboards = LiveTrends(spark, f"{tmp_path}/trends").read()
     assert_matches_sql(leaderboards, streams_sql.POSTS_TO_TRENDS, world_dir)
     assert (tmp_path / "trends" / "top_10_hashtags.txt").exists()
+
+
+def test_the_other_streams_fill_their_tables(run, tmp_path):
+    run("import --data IN --store OUT")
+    run("register --signups IN/signups.parquet --store OUT --batch 1")
+    topic, drafts = "--topic IN/post_messages.parquet", "--drafts IN/post_drafts.parquet"
+    pages, requests = "--pages IN/page_requests.parquet", "--requests IN/follow_requests.parquet"
+    commands = {
+        "final_leaderboards": f"trends-on-time {topic} --output OUT",
+        "estimated_leaderboards": f"trends-approx {topic} --output OUT",
+        "counts": f"counts {topic} --output OUT",
+        "burst_alerts": f"bursts {topic} --output OUT",
+        "deliveries": f"fanout {drafts} --store OUT --output OUT",
+        "recent_posts": f"recent-posts {drafts} --store OUT --output OUT",
+        "counters": f"follower-counts {requests} --store OUT",
+        "follows": f"follows {requests} --store OUT",
+        "sessions": f"sessions {pages} --output OUT",
+        "profile_views": f"profile-follows {pages} {requests} --output OUT",
+    }
+    for table, command in commands.items():
+        run(f"{command} --checkpoint OUT/checkpoints/{table} --once --max-lateness '2 hours'")
+        assert list((tmp_path / table).glob("commit=*_change_*/*.parquet")), command
+    run("close-on-time --output OUT")
+    assert list((tmp_path / "final_leaderboards").glob("commit=*close*/*.parquet"))

@@ -10,7 +10,7 @@ from feedlens.jobs import accounts, edges, loading
 from feedlens.jobs.replay import served_table
 from feedlens.jobs.store import Store
 from feedlens.operators.accounts import current_accounts
-from feedlens.plans import accounts_sql, follows_sql, loading_sql
+from feedlens.plans import accounts_sql, feeds_sql, follows_sql, loading_sql, streams_sql
 from feedlens.plans.service import service_replay
 from feedlens.sources.inputs import read_table
 from tests.support.frames import assert_matches_sql, assert_rows, at, rows_of, run_sql
@@ -176,3 +176,26 @@ def test_the_service_is_rebuilt_across_a_stop(spark, store, tmp_path):
     assert_rows(home.select("viewer_name", "rnk", "text"), [("Bo", 1, "#new"), ("Bo", 2, "#old")])
     assert_rows(served_table(store(), "followers_pages").read(), [("ada", 0, "bo")])
     assert_rows(served_table(store(), "leaderboards").read().select("tag").distinct(), [("#new",)])
+
+
+def test_the_rebuilt_service_serves_what_its_tables_hold(spark, store, world, world_dir, tmp_path):
+    service_replay(spark, world_dir, store())
+    documents = rows_of(store().accounts.read().drop("origin", "extra"))
+    posts = rows_of(store().posts.read().drop("created_ts", "extra", "created_date"))
+
+    names = {row[0] for row in run_sql(loading_sql.LOAD_ACCOUNTS, world_dir)[1]}
+    names |= {row[1] for row in world["signups"]} - {None}
+    assert sorted(row[1] for row in documents) == sorted(names)
+    written = [row[1:3] for row in run_sql(loading_sql.LOAD_POSTS, world_dir)[1]]
+    written += [row[1:3] for row in set(world["post_drafts"]) if row[1] in names]
+    assert_rows([(row[1], row[3]) for row in posts], written)
+
+    rebuilt = write_tables({**world, "accounts": documents, "posts": posts}, tmp_path)
+    for name, statement in {
+        "home_pages": feeds_sql.HOME_TIMELINE,
+        "profile_pages": feeds_sql.PROFILE_VIEW,
+        "following_pages": follows_sql.FOLLOWING_LIST,
+        "followers_pages": follows_sql.FOLLOWERS_LIST,
+        "leaderboards": streams_sql.POSTS_TO_TRENDS,
+    }.items():
+        assert_matches_sql(served_table(store(), name).read(), statement, rebuilt)
