@@ -44,6 +44,7 @@ def test_a_prefix_is_taken_literally(spark):
 
 
 def test_malformed_bytes_decode_as_in_python(spark):
+    # Made-up byte strings, most of them malformed on purpose.
     rng = random.Random(0)
     alphabet = b"a #\x80\x9f\xa0\xbf\xc0\xc3\xe0\xe3\xed\xf0\xf4\x90\xff"
     values = [bytes(rng.choices(alphabet, k=rng.randrange(8))) for _ in range(2000)]

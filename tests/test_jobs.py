@@ -138,6 +138,7 @@ def test_the_same_edge_changes_under_a_new_name_change_nothing(store, table, job
 
 
 def test_the_service_is_rebuilt_across_a_stop(spark, store, tmp_path):
+    # Made-up records, with one dump line cut short on purpose.
     records = {
         "account_lines": [(1, '{"username": "ada", "name": "Ada"}'), (2, "{cut")],
         "post_lines": [
