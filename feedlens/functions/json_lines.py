@@ -11,19 +11,26 @@ _FITTING_TYPES = {
     "array<string>": ("VOID", "ARRAY<VOID>", "ARRAY<STRING>"),
 }
 
+_SURROGATE = r"\\u[dD][89a-fA-F]\p{XDigit}{2}"
+_SURROGATE_PAIR = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
+# Steps over plain text and whole escapes, up to the next half of a pair that stands alone.
+_UP_TO_LONE_SURROGATE = rf"\G((?:[^\\]++|{_SURROGATE_PAIR}|(?!{_SURROGATE})\\.)*+){_SURROGATE}"
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse the ``line`` column, adding ``is_json`` and ``fields``.
 
     ``is_json`` says that the line is exactly one strict JSON value. ``fields`` maps the field
     names of an object to their values and is null for any other line. Of a repeated field the
-    last counts, which is a session setting that this function turns on.
+    last counts, which is a session setting that this function turns on. An escape for half a
+    character, as a text cut inside an emoji leaves behind, becomes U+FFFD.
     """
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    line = F.regexp_replace("line", _UP_TO_LONE_SURROGATE, "$1\N{REPLACEMENT CHARACTER}")
     # The parser ignores whatever follows a complete value. Within a list, the line's own hash
     # comes second only if the line holds exactly one value.
     seal = F.xxhash64("line").cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), "line", F.lit(',"'), seal, F.lit('"]')))
+    sealed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"'), seal, F.lit('"]')))
     is_json = F.try_variant_get("sealed", "$[1]", "string").eqNullSafe(seal)
     fields = F.when(is_json, F.try_variant_get("sealed", "$[0]", "map<string,variant>"))
     return (

@@ -199,6 +199,19 @@ def test_lines_are_judged_as_by_a_strict_parser(spark):
         assert tuple(verdict) == _account_by_python(line), line
 
 
+def test_half_characters_become_replacement_characters(spark):
+    # Made-up texts that were cut inside an emoji, among escapes that only look like it.
+    cases = {
+        r"a\ud83d": "a\ufffd",
+        r"\uDE00\ud83d\ud83d\ude00": "\ufffd\ufffd😀",
+        r"\\ud83d \\\ud83d": "\\ud83d \\\ufffd",
+        r"\u00e9\n" * 50_000 + r"\ud83d": "é\n" * 50_000 + "\ufffd",
+    }
+    lines = frame(spark, "post_lines", enumerate(f'{{"text": "{text}"}}' for text in cases))
+    texts = rows_of(dump_lines.check_post_lines(lines).orderBy("line_no").select("text"))
+    assert texts == [(text,) for text in cases.values()]
+
+
 def test_unknown_fields_are_kept(spark):
     lines = ['{"text": "a", "Text": 1, "photo": {"ratio": 1.5}, "gone": null}', '{"text": "a"}']
     checked = dump_lines.check_post_lines(frame(spark, "post_lines", enumerate(lines)))
