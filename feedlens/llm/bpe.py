@@ -19,9 +19,7 @@ from feedlens.llm.tasks import as_lists, prepare, text_or_empty, with_fields
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Characters after which that pattern ends a match whatever comes later: the last before white
 # space, and a digit or a Latin, kana or Han letter before punctuation.
-SAFE_BOUNDARY = (
-    r"\P{White_Space}(?=\p{White_Space})|[0-9A-Za-zぁ-ゖ一-龥](?=\p{P})"
-)
+SAFE_BOUNDARY = r"\P{White_Space}(?=\p{White_Space})|[0-9A-Za-zぁ-ゖ一-龥](?=\p{P})"
 _UNSPLIT = r"(?s).+"
 
 

@@ -27,7 +27,7 @@ _ROUNDING = 1e-9
 
 @dataclass(frozen=True)
 class ApproximationFiles:
-    """``parts`` has a row per file: its ``ids``, grid ``marks``, ``cells`` and ``exact`` vectors."""
+    """``parts`` has a row per file: ``ids``, grid ``marks``, ``cells`` and ``exact`` vectors."""
 
     parts: DataFrame
     part_count: int

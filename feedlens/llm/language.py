@@ -162,8 +162,9 @@ def _margins(text: str, weights: np.ndarray) -> np.ndarray:
 
 def _quotas(labelled: DataFrame, texts_per_language: int) -> list[Row]:
     """``(lang, last_draw, texts)`` of each language's sample, in order of name."""
-    drawn = top_k(labelled.select("lang", "draw").distinct(), ["lang"], ["draw"], texts_per_language)
-    quotas = drawn.groupBy("lang").agg(F.max("draw").alias("last_draw"), F.expr("count(*) AS texts"))
+    draws = labelled.select("lang", "draw").distinct()
+    drawn = top_k(draws, ["lang"], ["draw"], texts_per_language).groupBy("lang")
+    quotas = drawn.agg(F.max("draw").alias("last_draw"), F.count("*").alias("texts"))
     found = quotas.orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
     if len(found) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
@@ -214,7 +215,8 @@ def _reliability(sample: DataFrame, codes: np.ndarray, weights: np.ndarray) -> n
         lambda text, label: (_margins(text, shared.value) * codes[label] > 0).tolist(),
         "ARRAY<BOOLEAN>",
     )
-    bits = sample.select("label", F.posexplode_outer(are_right("text", "label")).alias("bit", "hit"))
+    outcomes = F.posexplode_outer(are_right("text", "label"))
+    bits = sample.select("label", outcomes.alias("bit", "hit"))
     hits = np.ones(codes.shape)
     for label, bit, count in bits.groupBy("label", "bit").agg(F.count_if("hit")).collect():
         hits[label, bit] += count

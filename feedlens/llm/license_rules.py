@@ -108,7 +108,8 @@ SENTENCES = {
     "as_is": "the software is provided as is without warranty of any kind",
     "no_liability": r"in no event (?:shall|will) (?:\S+ ){1,12}be (?:held )?liable for any",
     "mit_permission": (
-        "permission is hereby granted free of charge to any person obtaining a copy of this software"
+        "permission is hereby granted free of charge to any person obtaining a copy"
+        " of this software"
     ),
     "mit_notice": (
         r"the above copyright notice and this permission notice (?:\w+ ){0,4}shall be included"

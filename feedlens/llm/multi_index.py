@@ -112,7 +112,8 @@ def build_multi_index(
         return pa.array(grid.cells(vectors.as_matrix(lists, width)))
 
     assigned = ScratchTable(spark)
-    entries = assigned.write(usable.withColumns({"cell": cell_of("vector"), "draw": vectors.scatter()}))
+    placing = {"cell": cell_of("vector"), "draw": vectors.scatter()}
+    entries = assigned.write(usable.withColumns(placing))
     filled = entries.groupBy("cell").count().toArrow()
     sizes = np.zeros(len(grid.first) * len(grid.second), np.int64)
     sizes[filled["cell"].to_numpy()] = filled["count"].to_numpy()
@@ -156,7 +157,8 @@ def nearest_neighbours(
     asked = vectors.distinct_queries(_usable(queries, id_col, vector_col))
     schema = f"{asked.schema.toDDL()}, part BIGINT, cells ARRAY<INT>"
     spread = asked.repartition(shuffle_partitions(spark), "query")
-    return _rerank(index, materialize(spread.mapInArrow(route, schema)), k, tile_queries).drop("cell")
+    requests = materialize(spread.mapInArrow(route, schema))
+    return _rerank(index, requests, k, tile_queries).drop("cell")
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -187,8 +189,8 @@ def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
         if np.array_equal(owners, previous):
             break
         members = np.bincount(owners, minlength=len(centroids))[:, None]
-        sums = np.stack([np.bincount(owners, values, len(centroids)) for values in points.T], axis=1)
-        np.divide(sums, members, out=centroids, where=members > 0)
+        sums = np.array([np.bincount(owners, values, len(centroids)) for values in points.T])
+        np.divide(sums.T, members, out=centroids, where=members > 0)
         previous = owners
     return centroids
 

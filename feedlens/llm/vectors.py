@@ -63,7 +63,8 @@ def packed_part(part: int, **arrays: np.ndarray) -> pa.Table:
 
 def distinct_queries(vectors: DataFrame) -> DataFrame:
     """``(query_id, vector, query)``, where ``query`` tells different vectors of one id apart."""
-    return vectors.distinct().selectExpr("id AS query_id", "vector", "xxhash64(id, vector) AS query")
+    queries = vectors.distinct().withColumn("query", F.xxhash64("id", "vector"))
+    return queries.withColumnRenamed("id", "query_id")
 
 
 def to_every_part(queries: DataFrame, parts: int) -> DataFrame:
@@ -88,7 +89,8 @@ def search_in_tiles(
         hits = list(search(tile, {name: part[name][0].values.to_numpy() for name in names}))
         owners = np.repeat(np.arange(len(hits)), [len(found["vec_id"]) for found in hits])
         askers = {name: tile[name].take(owners) for name in ("query_id", "query")}
-        return pa.table(askers | {name: np.concatenate([h[name] for h in hits]) for name in hits[0]})
+        answers = {name: np.concatenate([found[name] for found in hits]) for name in hits[0]}
+        return pa.table(askers | answers)
 
     tiles = F.ceil(F.count("*") / tile_queries).alias("tiles")
     demand = materialize(requests.groupBy("part").agg(tiles))

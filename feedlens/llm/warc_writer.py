@@ -32,7 +32,7 @@ def write_warc(
     gzip_level: int | None = 1,
     captured_at: datetime | None = None,
 ) -> DataFrame:
-    """Write a record per row of ``(page_id, url, html)``; return ``(path, records, bytes)`` per file.
+    """Archive each row of ``(page_id, url, html)``; return ``(path, records, bytes)`` per file.
 
     Of the pages with the same payload of at least ``min_revisit_bytes``, that of smallest id is a
     response and the others are revisits of it. Shorter payloads are all responses. Each record is a
@@ -114,8 +114,9 @@ def _write_file(records: Iterator[bytes], folder: str, gzip_level: int | None) -
     count = size = 0
     with system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as output:
         for record in records:
-            stored = record if gzip_level is None else zlib.compress(record, gzip_level, GZIP_WINDOW)
-            size += output.write(stored)
+            if gzip_level is not None:
+                record = zlib.compress(record, gzip_level, GZIP_WINDOW)
+            size += output.write(record)
             count += 1
     system.move(unfinished, f"{location}/{name}")
     return pa.record_batch({"path": [f"{folder}/{name}"], "records": [count], "bytes": [size]})
