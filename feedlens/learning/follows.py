@@ -20,7 +20,8 @@ from feedlens.scaling.joins import flag_matches, lookup
 from feedlens.sources.scratch import materialize
 
 _CAUSES = ("paths", "follows_back", "audience", "chance")
-_FITTING_STEPS = 8
+# Fitting ends when a step moves less than this share of the follows from one cause to another.
+_TOLERANCE = 0.001
 # The strongest cause gets this integer weight, so that sums are exact in any order.
 _RESOLUTION = 1_000_000_000
 
@@ -78,15 +79,18 @@ def _fit_rates(graph: FollowGraph, new_edges: DataFrame) -> dict[str, float]:
     )
     exposure = _exposure(graph)
     rates = {cause: 1 / exposure[cause] for cause in _CAUSES}
-    for _ in range(_FITTING_STEPS):
+    while True:
         parts = {cause: f"{cause} * {rate!r}D" for cause, rate in rates.items()}
         whole = " + ".join(parts.values())
         explained = examples.selectExpr(
             *(f"sum(cast(count * {parts[c]} / ({whole}) AS DECIMAL(24, 6))) {c}" for c in _CAUSES)
         ).first()
         # One imagined follow per cause keeps every rate positive, even without any examples.
-        rates = {cause: (float(explained[cause] or 0) + 1) / exposure[cause] for cause in _CAUSES}
-    return rates
+        follows = {cause: float(explained[cause] or 0) + 1 for cause in _CAUSES}
+        moved = sum(abs(follows[cause] - rates[cause] * exposure[cause]) for cause in _CAUSES)
+        rates = {cause: follows[cause] / exposure[cause] for cause in _CAUSES}
+        if moved <= 2 * _TOLERANCE * sum(follows.values()):
+            return rates
 
 
 def _exposure(graph: FollowGraph) -> dict[str, float]:

@@ -9,21 +9,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import tags, words
-from feedlens.learning.associations import best_targets, learn_links
+from feedlens.learning.associations import UNIT, best_targets, learn_links
+from feedlens.learning.mixtures import Mixture, bucket_of
 from feedlens.operators.posts import timed_posts
 from feedlens.operators.trends import hashtags
-from feedlens.scaling.hubs import Overlaps
 from feedlens.scaling.joins import fan_out, lookup
-from feedlens.scaling.ordering import ranked
+from feedlens.scaling.ordering import ranked, top_k
 from feedlens.sources.scratch import ScratchTable, materialize
 
+# However many tags an author has, they say as much about taste as this many independent ones.
+_EVIDENCE = 3.5
+
 
 class TagContexts:
     """Which words occur with which hashtags, counted over the distinct texts that have a tag.
 
     ``texts`` is their number. ``words`` and ``tags`` hold each with its ``count`` of texts, and
-    ``together`` has ``(word, tag, count)`` for those of them that occur in more than one text.
-    Copies of a text count once, so a flood of them teaches nothing.
+    ``together`` has ``(word, tag, count)``. Copies of a text count once, so a flood of them teaches
+    nothing.
     """
 
     def __init__(self, posts: DataFrame):
@@ -41,12 +44,7 @@ class TagContexts:
         self.texts: int = table.metrics["size"]
         self.words = materialize(word_uses.groupBy("word").count())
         self.tags = materialize(tag_uses.groupBy("tag").count())
-        pairs = fan_out(
-            lookup(word_uses, self.words.where("count > 1"), "word", "left_semi"),
-            lookup(tag_uses, self.tags.where("count > 1"), "tag", "left_semi"),
-            "text_id",
-        )
-        self.together = pairs.groupBy("word", "tag").count()
+        self.together = fan_out(word_uses, tag_uses, "text_id").groupBy("word", "tag").count()
 
 
 def suggest_hashtags(posts: DataFrame, cutoff: datetime, k: int = 3) -> DataFrame:
@@ -69,26 +67,34 @@ def suggest_hashtags(posts: DataFrame, cutoff: datetime, k: int = 3) -> DataFram
 
 
 def recommend_hashtags(
-    posts: DataFrame, cutoff: datetime, k: int = 10, phase_length: int = 32
+    posts: DataFrame, cutoff: datetime, k: int = 10, tastes: int = 20
 ) -> DataFrame:
     """``(username, rnk, tag, score)``: ``k`` unused tags for each author who had used any.
 
-    Each of an author's tags speaks for the tags that others took up in the same phase of their
-    history, a phase being ``phase_length`` new tags. Most authors have just one. An account that
-    uses every tag there is has many, and so doesn't make all tags look related.
+    The authors' whole histories are explained as a mixture of ``tastes``, so no pairs of tags or of
+    authors are formed. An author gets the unused tags that are commonest in their leading taste,
+    and the score is the share of that taste's authors who use the tag.
     """
     past = timed_posts(posts.where("username IS NOT NULL")).where(F.col("ts") < cutoff)
-    first_uses = materialize(hashtags(past).groupBy("username", "tag").agg(F.min("ts").alias("ts")))
-    used = first_uses.drop("ts")
-    tag_authors = materialize(used.groupBy("tag").count())
-    authors = used.select("username").distinct().count()
-    rates = tag_authors.selectExpr("tag AS target", f"count / {max(authors, 1)} AS rate")
-
-    phases = ranked(first_uses, ["username"], ["ts", "tag"]).selectExpr(
-        f"concat((rnk - 1) div {phase_length}, ' ', username) AS via", "tag AS item", "1 AS weight"
+    used = materialize(hashtags(past).select("username", "tag").distinct())
+    bag = F.sort_array(F.collect_set(bucket_of("tag"))).alias("bag")
+    histories = materialize(used.groupBy("username").agg(bag, F.count("*").alias("tag_count")))
+    mix = Mixture.fit(histories, tastes, _EVIDENCE).shares(posts.sparkSession, "bag")
+    authors = materialize(histories.select("username", "tag_count", mix.alias("mix")))
+
+    def headcount(members: DataFrame, *keys: str) -> DataFrame:
+        shares = members.selectExpr(*keys, "posexplode(mix) AS (taste, share)")
+        return shares.groupBy("taste", *keys).agg(F.expr(f"sum(bigint(share * {UNIT})) AS heads"))
+
+    users = headcount(lookup(used, authors, "username"), "tag")
+    scores = lookup(users, headcount(authors).toDF("taste", "all_heads"), "taste").selectExpr(
+        "taste", "tag", "heads / greatest(all_heads, 1) AS score"
+    )
+    ranking = ranked(materialize(scores), ["taste"], [F.desc("score"), "tag"], name="place")
+    places = authors.selectExpr(
+        "username",
+        "int(array_position(mix, array_max(mix)) - 1) AS taste",
+        f"explode(sequence(1L, tag_count + {k})) AS place",
     )
-    pairs = Overlaps.of(materialize(phases), min_shared=2).pairs()
-    together = pairs.selectExpr("stack(2, a, b, b, a) AS (via, target)", "shared AS both")
-    links = learn_links(together, tag_authors.toDF("via", "examples"), rates)
-    best = best_targets(used.toDF("origin", "via"), links, rates, k, used.toDF("origin", "target"))
-    return best.toDF("username", "rnk", "tag", "score")
+    unused = lookup(places, ranking, ["taste", "place"]).join(used, used.columns, "left_anti")
+    return top_k(unused, ["username"], ["place"], k).select("username", "rnk", "tag", "score")

@@ -15,9 +15,7 @@ from feedlens.sources.scratch import ScratchTable, materialize
 _UNIT_LENGTH = 10_000
 
 
-def author_interest_groups(
-    posts: DataFrame, groups: int = 16, max_steps: int = 20, min_gain: float = 0.01
-) -> DataFrame:
+def author_interest_groups(posts: DataFrame, groups: int = 16, min_gain: float = 0.01) -> DataFrame:
     """``(username, tag_count, group_id)`` for every author who used a tag.
 
     The most widely used tags each seed a group, and authors who use none of them form the last.
@@ -38,7 +36,7 @@ def author_interest_groups(
     squares = {f"g{g}": F.expr(f"sum(g{g}::DECIMAL(18) * g{g}::DECIMAL(18))") for g in ids}
     members, centres = ScratchTable(spark), ScratchTable(spark)
     authors, fit = members.write(assigned, **sizes), 0.0
-    for _ in range(max_steps):
+    while True:
         totals = lookup(used, authors, "username").groupBy("tag").agg(*sums)
         totals = centres.write(totals, **squares)
         size = {g: members.metrics[f"g{g}"] for g in ids if members.metrics[f"g{g}"]}

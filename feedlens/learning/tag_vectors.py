@@ -1,7 +1,7 @@
 """A vector for each hashtag from the words around it, and the hashtags nearest to it."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,94 +9,118 @@ from feedlens.learning.hashtags import TagContexts
 from feedlens.scaling.joins import lookup
 from feedlens.scaling.ordering import top_k, with_positions
 from feedlens.session import shuffle_partitions
-from feedlens.sources.scratch import materialize
+from feedlens.sources.scratch import ScratchTable, materialize, scratch_scope
 
 DIMENSIONS = 256
 _DIMENSIONS_PER_WORD = 8
+# A word that is no likelier beside a tag than elsewhere still counts this little.
+_LEAST_INFORMATION = 0.01
 _CODE_BITS = 48
+_ORDERINGS_PER_PASS = 8
 
 
-def tag_vectors(posts: DataFrame, min_texts: int = 5) -> DataFrame:
-    """``(tag, vector)``, of length 1, for the tags that occur in at least ``min_texts`` texts.
+def tag_vectors(posts: DataFrame) -> DataFrame:
+    """``(tag, texts, vector)`` for every tag that has a word beside it in any of its ``texts``.
 
-    A tag is described by how much more often than by chance each word occurs with it (positive
-    pointwise mutual information, weighted by the count). A sparse random projection, made from the
-    words' hashes, shortens that description while keeping the angles between tags. Tags that are
-    never used together are thus still close if they go with the same words.
+    A tag is described by how much more often than by chance each word occurs with it (pointwise
+    mutual information, weighted by the count). A sparse random projection, made from the words'
+    hashes, shortens that description to a vector of length 1 while keeping the angles between tags.
+    Tags that are never used together are thus still close if they go with the same words.
     """
     contexts = TagContexts(posts)
-    common_tags = contexts.tags.where(f"count >= {min_texts}").toDF("tag", "tag_texts")
-    counts = lookup(contexts.together, common_tags, "tag")
+    counts = lookup(contexts.together, contexts.tags.toDF("tag", "texts"), "tag")
     counts = lookup(counts, contexts.words.toDF("word", "word_texts"), "word")
-    information = f"ln(count * {contexts.texts}D / tag_texts / word_texts)"
-    projected = (
-        counts.selectExpr("tag", "word", f"bigint(1000 * count * {information}) AS weight")
-        .where("weight > 0")
-        .selectExpr("*", f"explode(sequence(1, {_DIMENSIONS_PER_WORD})) AS draw")
-        .selectExpr("tag", "weight", "xxhash64(word, draw) AS luck")
-        .selectExpr("tag", f"pmod(luck, {DIMENSIONS})", "if(luck < 0, -weight, weight)")
-    )
-    zeros = common_tags.selectExpr(
-        "tag", f"explode(sequence(0L, {DIMENSIONS - 1})) AS dimension", "0L AS value"
-    )
+    lift = f"count * {contexts.texts}D / texts / word_texts"
+    weight = f"bigint(1000 * count * greatest(ln({lift}), {_LEAST_INFORMATION})) AS weight"
+    value_at = "float(coalesce(values[dimension], 0) / length)"
     return (
-        zeros.union(projected)
-        .groupBy("tag", "dimension")
-        .agg(F.expr("double(sum(value)) AS value"))
-        .groupBy("tag")
+        counts.selectExpr("tag", "texts", "word", weight)
+        .selectExpr("*", f"explode(sequence(1, {_DIMENSIONS_PER_WORD})) AS draw")
+        .withColumn("luck", F.xxhash64("word", "draw"))
+        .groupBy("tag", "texts", F.expr(f"pmod(luck, {DIMENSIONS}) AS dimension"))
+        .agg(F.expr("double(sum(if(luck < 0, -weight, weight))) AS value"))
+        .groupBy("tag", "texts")
         .agg(
-            F.expr("sort_array(collect_list(struct(dimension, value))).value AS values"),
-            F.expr("sqrt(sum(value * value)) AS length"),
+            F.expr("map_from_entries(collect_list(struct(dimension, value))) AS values"),
+            F.expr("greatest(sqrt(sum(value * value)), 1) AS length"),
+        )
+        .selectExpr(
+            "tag",
+            "texts",
+            f"transform(sequence(0L, {DIMENSIONS - 1}), dimension -> {value_at}) AS vector",
         )
-        .where("length > 0")
-        .selectExpr("tag", "transform(values, value -> float(value / length)) AS vector")
     )
 
 
+def related_hashtags(posts: DataFrame, k: int = 10) -> DataFrame:
+    """Each tag's ``k`` nearest, with the numbers of texts that the two vectors rest on."""
+    vectors = materialize(tag_vectors(posts))
+    support = vectors.select("tag", "texts")
+    nearest = nearest_tags(vectors, k)
+    supported = lookup(nearest, support.toDF("related_tag", "related_texts"), "related_tag")
+    return lookup(supported, support, "tag").select(*nearest.columns, "texts", "related_texts")
+
+
 def nearest_tags(
-    vectors: DataFrame, k: int = 10, orderings: int = 8, block_size: int = 2048, seed: int = 0
+    vectors: DataFrame, k: int = 10, reach: int = 256, min_change: float = 0.1, seed: int = 0
 ) -> DataFrame:
     """``(tag, rnk, related_tag, similarity)``: each tag's ``k`` nearest by cosine, approximately.
 
     Tags are sorted by which side of a series of random planes they lie on, which brings similar
-    ones together, and compared within consecutive blocks of that order. Several ``orderings`` make
-    up for neighbours that one of them separates. A task never holds more than ``block_size`` tags,
-    and with no more tags than that the result is exact.
+    ones together, and each is compared with at least ``reach`` others on either side. Passes with
+    new planes follow until one replaces no more than the share ``min_change`` of the neighbours.
     """
-    planes = np.random.default_rng(seed).normal(size=(orderings, DIMENSIONS, _CODE_BITS))
-    place_values = 1 << np.arange(_CODE_BITS, dtype=np.int64)
+    random = np.random.default_rng(seed)
+    table, nearest = ScratchTable(vectors.sparkSession), None
+    while nearest is None or table.metrics["changed"] > min_change * table.metrics["size"]:
+        with scratch_scope():
+            planes = random.normal(size=(_ORDERINGS_PER_PASS, DIMENSIONS, _CODE_BITS))
+            pairs = _close_in_order(vectors, planes, k, max(reach, k))
+            pairs = pairs.withColumn("is_new", F.lit(True))
+            if nearest is not None:
+                pairs = pairs.unionByName(nearest.drop("rnk").withColumn("is_new", F.lit(False)))
+            pairs = pairs.groupBy("tag", "related_tag").agg(
+                F.max("similarity").alias("similarity"), F.bool_and("is_new").alias("is_new")
+            )
+            best = top_k(pairs, ["tag"], [F.desc("similarity"), "related_tag"], k)
+            nearest = table.write(best, size=F.count("*"), changed=F.count_if("is_new"))
+    return nearest.select("tag", "rnk", "related_tag", "similarity")
+
+
+def _close_in_order(vectors: DataFrame, planes: np.ndarray, k: int, reach: int) -> DataFrame:
+    """Each tag's ``k`` nearest within its own and the two adjacent blocks of every ordering."""
 
-    @F.pandas_udf("array<bigint>")
-    def codes(vector: pd.Series) -> pd.Series:
-        sides = np.stack(vector) @ planes > 0
-        return pd.Series(list((sides @ place_values).T))
+    def matrix(column: pa.Array) -> np.ndarray:
+        return column.flatten().to_numpy().astype(float).reshape(-1, DIMENSIONS)
 
-    def nearest_in_block(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("tag")
-        names, points = block["tag"].to_numpy(), np.stack(block["vector"]).astype(float)
+    @F.arrow_udf("ARRAY<BIGINT>")
+    def codes(vector: pa.Array) -> pa.Array:
+        return pa.array(list(((matrix(vector) @ planes > 0) @ (1 << np.arange(_CODE_BITS))).T))
+
+    def nearest_in_block(block: pa.Table) -> pa.Table:
+        block = block.sort_by("tag")
+        points = matrix(block["vector"].combine_chunks())
+        own = np.flatnonzero(block["shift"].to_numpy() == 0)
         # Nine decimals hide the last bits, in which the same product differs between blocks.
-        similarity = np.rint(points @ points.T * 1e9) / 1e9
-        np.fill_diagonal(similarity, -np.inf)
-        nearest = np.argsort(-similarity, axis=1, kind="stable")[:, : min(k, len(names) - 1)]
-        return pd.DataFrame(
+        similarity = np.rint(points[own] @ points.T * 1e9) / 1e9
+        similarity[np.arange(len(own)), own] = -np.inf
+        nearest = np.argsort(-similarity, axis=1, kind="stable")[:, : min(k, len(points) - 1)]
+        return pa.table(
             {
-                "tag": np.repeat(names, nearest.shape[1]),
-                "related_tag": names[nearest].ravel(),
+                "tag": block["tag"].take(np.repeat(own, nearest.shape[1])),
+                "related_tag": block["tag"].take(nearest.ravel()),
                 "similarity": np.take_along_axis(similarity, nearest, axis=1).ravel(),
             }
         )
 
-    coded = materialize(vectors.withColumn("codes", codes("vector")))
-    coded = coded.select("tag", "vector", F.posexplode("codes").alias("ordering", "code"))
-    placed = with_positions(coded, ["ordering", "code", "tag"], "position")
-    tags = placed.count() // orderings
-    pairs = (
-        placed.withColumn("block", F.expr(f"(position - ordering * {tags}L) div {block_size}"))
+    coded = materialize(vectors.select("tag", codes("vector").alias("codes")))
+    coded = coded.select("tag", F.posexplode("codes").alias("ordering", "code"))
+    return (
+        with_positions(coded, ["ordering", "code", "tag"], "position")
+        .join(vectors.select("tag", "vector"), "tag")
+        .withColumn("shift", F.explode(F.lit([-1, 0, 1])))
+        .withColumn("block", F.expr(f"position div {reach} + shift"))
         .repartition(shuffle_partitions(vectors.sparkSession), "ordering", "block")
         .groupBy("ordering", "block")
-        .applyInPandas(nearest_in_block, "tag STRING, related_tag STRING, similarity DOUBLE")
-        .groupBy("tag", "related_tag")
-        .agg(F.max("similarity").alias("similarity"))
+        .applyInArrow(nearest_in_block, "tag STRING, related_tag STRING, similarity DOUBLE")
     )
-    nearest = top_k(pairs, ["tag"], [F.desc("similarity"), "related_tag"], k)
-    return nearest.select("tag", "rnk", "related_tag", "similarity")

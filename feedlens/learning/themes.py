@@ -3,105 +3,71 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import evaluated_once, or_empty
 from feedlens.functions.text import words
 from feedlens.functions.times import HOUR, period_start
+from feedlens.learning.mixtures import Mixture, bucket_of
 from feedlens.operators.posts import timed_posts
-from feedlens.scaling.ordering import top_k
+from feedlens.scaling.ordering import first_per_key, top_k
 from feedlens.session import shuffle_partitions
-from feedlens.sources.scratch import ScratchTable
+from feedlens.sources.scratch import materialize
 
-# A word in more than this share of all texts is filler, and one in fewer texts than this is noise.
-_MAX_SHARE = 0.1
-_MIN_TEXTS = 3
-_TEXTS_PER_STEP = 4096
+# However long a post is, its words say as much about its theme as this many independent ones.
+_EVIDENCE = 10
 _LABEL_WORDS = 5
 
 
 @dataclass(frozen=True)
 class Themes:
-    """A latent Dirichlet allocation model, with each theme's most telling words as its label.
+    """A mixture model of the posts' words, with each theme's most telling words as its label."""
 
-    There is no model if the texts have no recurring words.
-    """
-
-    vectorizer: CountVectorizerModel | None
-    model: LDAModel | None
+    mixture: Mixture
     labels: list[str]
 
     @classmethod
-    def learn(
-        cls,
-        posts: DataFrame,
-        themes: int = 20,
-        vocabulary_size: int = 50_000,
-        steps: int = 25,
-        seed: int = 0,
-    ) -> "Themes":
-        """Fit the model to the distinct texts, so that a flood of copies makes no theme.
-
-        The model has ``themes * vocabulary_size`` numbers at most, however many posts there are.
-        """
-        table = ScratchTable(posts.sparkSession)
-        texts = _with_words(posts).select("words").where("size(words) > 0").distinct()
-        texts = texts.repartition(shuffle_partitions(posts.sparkSession), "words")
-        texts = table.write(texts.sortWithinPartitions("words"), size=F.count("*"))
-        size = table.metrics["size"]
-        usable = (
-            texts.select(F.explode(F.array_distinct("words")).alias("word"))
-            .groupBy("word")
-            .count()
-            .where(F.col("count").between(_MIN_TEXTS, max(_MAX_SHARE * size, _MIN_TEXTS)))
-        )
-        chosen = usable.orderBy(F.desc("count"), "word").limit(vocabulary_size)
-        vocabulary = [row.word for row in chosen.collect()]
-        if not vocabulary:
-            return cls(None, None, [])
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-        model = LDA(
-            k=themes,
-            maxIter=steps,
-            seed=seed,
-            learningOffset=1.0,
-            subsamplingRate=min(max(_TEXTS_PER_STEP / size, 1 / steps), 1.0),
-            optimizeDocConcentration=False,
-        ).fit(vectorizer.transform(texts))
-        return cls(vectorizer, model, _labels(model, vocabulary))
+    def learn(cls, posts: DataFrame, themes: int = 20) -> "Themes":
+        """Fit to every word of every distinct text, so that a flood of copies makes no theme."""
+        texts = posts.select(_words().alias("words")).distinct()
+        texts = materialize(texts.repartition(shuffle_partitions(posts.sparkSession), "words"))
+        mixture = Mixture.fit(texts.select(_bag(F.col("words"))), themes, _EVIDENCE)
+        return cls(mixture, _labels(mixture, texts))
 
     def assign(self, posts: DataFrame) -> DataFrame:
         """Add each post's ``mix`` of themes, and the leading theme's id, label and ``share``.
 
-        All four are null for a post without any word of the vocabulary.
+        All four are null for a post without words, or a later one with none but unseen words.
         """
-        if self.model is None:
-            mixed = posts.withColumn("mix", F.lit(None).cast("array<double>"))
-        else:
-            inferred = self.model.transform(self.vectorizer.transform(_with_words(posts)))
-            mixed = inferred.withColumn("mix", evaluated_once(vector_to_array("topicDistribution")))
+        mix = self.mixture.shares(posts.sparkSession, _bag(_words()))
         return (
-            mixed.selectExpr(*posts.columns, "if(array_max(mix) > 0, mix, NULL) AS mix")
+            posts.withColumn("mix", evaluated_once(mix))
             .selectExpr("*", "array_max(mix) AS share")
             .selectExpr("*", "int(array_position(mix, share) - 1) AS topic_id")
             .withColumn("topic_label", F.get(F.lit(self.labels).cast("array<string>"), "topic_id"))
         )
 
 
-def _labels(model: LDAModel, vocabulary: list[str]) -> list[str]:
-    """For each theme, the words that are frequent in it and mostly belong to it."""
-    counts = model.topicsMatrix().toArray()
-    telling = counts**2 / counts.sum(axis=1, keepdims=True)
-    best = np.argsort(-telling, axis=0)[:_LABEL_WORDS]
-    return [" ".join(vocabulary[word] for word in theme) for theme in best.T]
+def _words() -> Column:
+    return or_empty(words(F.lower("text")))
+
+
+def _bag(word_list: Column) -> Column:
+    return F.transform(word_list, bucket_of).alias("bag")
 
 
-def _with_words(posts: DataFrame) -> DataFrame:
-    return posts.withColumn("words", or_empty(words(F.lower("text"))))
+def _labels(mixture: Mixture, texts: DataFrame) -> list[str]:
+    """For each theme, the commonest word of the buckets that are frequent in it and mostly its."""
+    rates = np.exp(mixture.log_rates)
+    telling = rates**3 / rates.sum(axis=1, keepdims=True) ** 2
+    best = mixture.buckets[np.argsort(-telling, axis=0)[:_LABEL_WORDS]]
+    uses = texts.select(F.explode("words").alias("word")).withColumn("bucket", bucket_of("word"))
+    is_telling = F.col("bucket").isin(best.ravel().tolist())
+    counts = uses.where(is_telling).groupBy("bucket", "word").count()
+    commonest = first_per_key(counts, ["bucket"], [F.desc("count"), "word"])
+    names = {row.bucket: row.word for row in commonest.collect()}
+    return [" ".join(names[bucket] for bucket in theme) for theme in best.T.tolist()]
 
 
 def post_topics(posts: DataFrame, themes: Themes) -> DataFrame:

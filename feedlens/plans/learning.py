@@ -70,4 +70,4 @@ def trending_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each hashtag, the ten that go with the most similar words."""
-    return tag_vectors.nearest_tags(tag_vectors.tag_vectors(read_table(spark, data_dir, "posts")))
+    return tag_vectors.related_hashtags(read_table(spark, data_dir, "posts"))

@@ -243,11 +243,53 @@ def test_nearest_tags_are_mostly_found_across_many_blocks(spark):
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     rows = [(str(number), point) for number, point in enumerate(points)]
     vectors = frame(spark, "tag STRING, vector ARRAY<DOUBLE>", rows)
-    found = _proposals(tag_vectors.nearest_tags(vectors, block_size=128), 10)
+    found = _proposals(tag_vectors.nearest_tags(vectors, reach=40), 10)
     exact = np.argsort(-points @ points.T, axis=1)[:, 1:11]
     assert np.mean([len(found[str(n)] & set(map(str, row))) for n, row in enumerate(exact)]) >= 9
 
 
+def test_every_post_with_a_word_has_a_theme_that_predicts_its_tags(spark, sample_dir, all_posts):
+    topics = dict(rows_of(queries.post_topics(spark, sample_dir).select("post_id", "topic_id")))
+    assert {post.id: post.has_words for post in all_posts} == {
+        post_id: topic is not None for post_id, topic in topics.items()
+    }
+    # The model never sees a tag, so a tag's posts share a theme only if their words do.
+    sizes, by_tag = Counter(topics.values()), defaultdict(Counter)
+    for post in all_posts:
+        for tag in set(post.tags) if post.has_words else ():
+            by_tag[tag][topics[post.id]] += 1
+    purity = np.mean([max(c.values()) / c.total() for c in by_tag.values() if c.total() >= 20])
+    assert purity >= 0.5 and max(sizes.values()) <= 0.25 * len(topics)
+
+    hourly = defaultdict(Counter)
+    for post in all_posts:
+        if post.ts and post.has_words:
+            hourly[post.ts.replace(minute=0, second=0, microsecond=0)][topics[post.id]] += 1
+    assert_rows(
+        queries.trending_topics(spark, sample_dir).drop("topic_label"),
+        [
+            (hour, topic, counts[topic], rnk)
+            for hour, counts in hourly.items()
+            for rnk, topic in enumerate(_most_common(counts)[:3], 1)
+        ],
+    )
+
+
+def test_every_tag_beside_a_word_gets_its_true_neighbours(spark, sample_dir, all_posts):
+    related = queries.related_hashtags(spark, sample_dir)
+    found = _proposals(related.drop("texts", "related_texts"), 10)
+    assert found.keys() == {tag for post in all_posts if post.has_words for tag in post.tags}
+
+    vectors = rows_of(tag_vectors.tag_vectors(read_table(spark, sample_dir, "posts")))
+    assert_rows(related.select("tag", "texts").distinct(), [row[:2] for row in vectors])
+    places = {tag: place for place, (tag, _, _) in enumerate(vectors)}
+    points = np.array([vector for _, _, vector in vectors])
+    similarity = points @ points.T
+    tenth = np.sort(similarity, axis=1)[:, -11]
+    is_true = similarity >= tenth[:, None] - 1e-6
+    assert np.mean([is_true[places[a], places[b]] for a in found for b in found[a]]) >= 0.95
+
+
 def test_spellings_over_all_posts(spark, sample_dir, all_posts):
     counts = Counter(tag for post in all_posts for tag in post.tags)
     punctuation = "".join(c for c in map(chr, range(0x20000)) if unicodedata.category(c)[0] == "P")
