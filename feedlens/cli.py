@@ -9,8 +9,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlens.jobs import accounts, edges, loading
+from feedlens.jobs import accounts, edges, loading, pages
 from feedlens.jobs.store import Store
+from feedlens.operators.feeds import requested
 from feedlens.operators.posts import to_messages
 from feedlens.plans.catalog import all_queries
 from feedlens.plans.service import service_replay
@@ -38,6 +39,8 @@ _LOCATIONS = {
     "pages": "Parquet file or folder of page requests",
     "batch": "a name for this input; running the job again under it repeats nothing",
 }
+# The streaming jobs whose state a limit on lateness can bound.
+_TAKES_LATENESS = {"ingest", "trends", "trends-approx", "counts", "bursts", "fanout", "sessions"}
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
@@ -53,8 +56,8 @@ def _options(args: Namespace) -> RunOptions:
     return RunOptions(args.checkpoint, None if args.once else args.interval, args.max_lateness)
 
 
-def _stored_accounts(spark: SparkSession, args: Namespace) -> DataFrame:
-    return Store(spark, args.store).accounts.read()
+def _stream(spark: SparkSession, args: Namespace, path: str, table: str) -> DataFrame:
+    return stream_files(spark, path, table, files_per_batch=args.batch_size)
 
 
 def _edge_store(spark: SparkSession, args: Namespace) -> Store:
@@ -82,7 +85,7 @@ def _import(spark: SparkSession, args: Namespace) -> None:
 
 @_command("bulk-load", "account-dump", "post-dump", "store")
 def _bulk_load(spark: SparkSession, args: Namespace) -> None:
-    """Replace the stored accounts and posts from two dumps, and show what became of their lines."""
+    """Replace accounts, edges and posts from two dumps, and show what became of their lines."""
     report = loading.bulk_load(Store(spark, args.store), args.account_dump, args.post_dump)
     report.orderBy("source", "outcome").show()
 
@@ -128,6 +131,21 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     open_topic(args.topic).publish(to_messages(Store(spark, args.store).posts.read()), args.batch)
 
 
+@_command("home", "pages", "store", "output")
+def _home(spark: SparkSession, args: Namespace) -> None:
+    """Write the home page of everyone who asked for it, from the current posts and follows."""
+    viewers = requested(read_files(spark, args.pages, "page_requests"), "home", "viewer")
+    pages.home_pages(_edge_store(spark, args), viewers).write.parquet(args.output)
+
+
+@_command("profile", "pages", "store", "output")
+def _profile(spark: SparkSession, args: Namespace) -> None:
+    """Write every requested profile page, from the current posts and follows."""
+    asked = read_files(spark, args.pages, "page_requests")
+    views = requested(asked, "profile", "viewer", "owner_name")
+    pages.profile_pages(_edge_store(spark, args), views).write.parquet(args.output)
+
+
 @_command("replay", "data", "store")
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the whole service from its dumps and logs, or resume doing so."""
@@ -137,17 +155,13 @@ def _replay(spark: SparkSession, args: Namespace) -> None:
 @_command("ingest", "drafts", "store", "topic", "checkpoint")
 def _ingest(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Stamp, store and publish new posts as their drafts arrive."""
-    return posts.ingest_posts(
-        stream_files(spark, args.drafts, "post_drafts"),
-        lambda: _stored_accounts(spark, args),
-        Store(spark, args.store),
-        open_topic(args.topic),
-        _options(args),
-    )
+    drafts = _stream(spark, args, args.drafts, "post_drafts")
+    store, topic = Store(spark, args.store), open_topic(args.topic)
+    return posts.ingest_posts(drafts, store, topic, _options(args))
 
 
 def _follow_topic(job_type: type, spark: SparkSession, args: Namespace) -> StreamingQuery:
-    messages = open_topic(args.topic).subscribe(spark)
+    messages = open_topic(args.topic).subscribe(spark, args.batch_size)
     return job_type(spark, args.output).start(messages, _options(args))
 
 
@@ -191,45 +205,45 @@ def _bursts(spark: SparkSession, args: Namespace) -> StreamingQuery:
 def _fanout(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Deliver each new post to the timeline of every follower."""
     job = posts.TimelineFanout(spark, args.output)
-    drafts = stream_files(spark, args.drafts, "post_drafts")
-    return job.start(drafts, _stored_accounts(spark, args), _options(args))
+    drafts = _stream(spark, args, args.drafts, "post_drafts")
+    return job.start(drafts, _edge_store(spark, args), _options(args))
 
 
 @_command("recent-posts", "drafts", "store", "output", "checkpoint")
 def _recent_posts(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep each author's ten latest posts ready."""
     job = posts.RecentPosts(spark, args.output)
-    drafts = stream_files(spark, args.drafts, "post_drafts")
-    return job.start(drafts, _stored_accounts(spark, args), _options(args))
+    drafts = _stream(spark, args, args.drafts, "post_drafts")
+    return job.start(drafts, Store(spark, args.store), _options(args))
 
 
 @_command("follows", "requests", "store", "checkpoint")
 def _follows(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep the edge table current as follow requests arrive."""
-    requests = stream_files(spark, args.requests, "follow_requests")
+    requests = _stream(spark, args, args.requests, "follow_requests")
     return follows.stream_follows(requests, _edge_store(spark, args), _options(args))
 
 
 @_command("follower-counts", "requests", "store", "checkpoint")
 def _follower_counts(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep the edge table and everyone's follower and following counters current."""
-    requests = stream_files(spark, args.requests, "follow_requests")
+    requests = _stream(spark, args, args.requests, "follow_requests")
     return follows.FollowerCounts(_edge_store(spark, args)).start(requests, _options(args))
 
 
 @_command("sessions", "pages", "output", "checkpoint")
 def _sessions(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Group page requests into each viewer's visits."""
-    pages = stream_files(spark, args.pages, "page_requests")
-    return visits.ViewerSessions(spark, args.output).start(pages, _options(args))
+    asked = _stream(spark, args, args.pages, "page_requests")
+    return visits.ViewerSessions(spark, args.output).start(asked, _options(args))
 
 
 @_command("profile-follows", "pages", "requests", "output", "checkpoint")
 def _profile_follows(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Match profile views with the follows that they lead to."""
-    pages = stream_files(spark, args.pages, "page_requests")
-    requests = stream_files(spark, args.requests, "follow_requests")
-    return visits.ProfileFollows(spark, args.output).start(pages, requests, _options(args))
+    asked = _stream(spark, args, args.pages, "page_requests")
+    requests = _stream(spark, args, args.requests, "follow_requests")
+    return visits.ProfileFollows(spark, args.output).start(asked, requests, _options(args))
 
 
 def _summary(function: Callable) -> str:
@@ -238,6 +252,7 @@ def _summary(function: Callable) -> str:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedlens", description=__doc__)
+    parser.set_defaults(max_lateness=None)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("list", help="List the ready-made queries.")
     for name, (run, locations) in _COMMANDS.items():
@@ -247,6 +262,10 @@ def _parser() -> argparse.ArgumentParser:
         if "checkpoint" in locations:
             command.add_argument("--once", action="store_true", help="stop at the end of the input")
             command.add_argument("--interval", default=LIVE_INTERVAL, help="time between batches")
+            command.add_argument(
+                "--batch-size", type=int, help="most files per batch; for Kafka, most messages"
+            )
+        if name in _TAKES_LATENESS:
             command.add_argument("--max-lateness", help="bound the state, for example '2 hours'")
     query = commands.choices["query"]
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")

@@ -2,7 +2,7 @@
 
 Each dump is parsed once. Lines that fail are set aside with their reason before the others are
 stored. Where a job takes a ``batch`` name, running it again under that name completes whatever
-is missing and repeats nothing.
+is missing and repeats nothing. A load starts its tables afresh, so earlier names are free again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,10 +41,10 @@ def load_accounts(store: Store, lines: DataFrame, batch: str | None = None) -> D
     The first valid line for a username wins. Its line number becomes the account's id, and the
     time of the load its joining time.
     """
-    checked = refuse_taken_usernames(materialize(check_account_lines(lines)))
-    store.rejected_accounts.replace(rejected_lines(checked), batch)
+    checked = _decided_accounts(lines)
+    store.rejected_accounts.load(rejected_lines(checked), batch)
     documents = _dumped_accounts(checked).withColumnRenamed("line_no", "account_id")
-    store.accounts.replace(documents, batch)
+    store.load_accounts(documents, batch)
     return _outcome_counts(checked, store.accounts.read())
 
 
@@ -54,17 +54,16 @@ def load_posts(store: Store, lines: DataFrame, batch: str | None = None) -> Data
     Every valid line becomes a post, repeats included, with its line number as its id.
     """
     checked = _checked_posts(lines)
-    store.rejected_posts.replace(rejected_lines(checked), batch)
-    store.posts.replace(loaded_lines(checked).withColumnRenamed("line_no", "post_id"), batch)
+    store.rejected_posts.load(rejected_lines(checked), batch)
+    store.posts.load(loaded_lines(checked).withColumnRenamed("line_no", "post_id"), batch)
     return _outcome_counts(checked, store.posts.read())
 
 
 def bulk_load(store: Store, accounts_path: str, posts_path: str) -> DataFrame:
-    """Replace accounts and posts from two dump files, and account for every line of both."""
-    return by_source(
-        load_accounts(store, read_lines(store.spark, accounts_path)),
-        load_posts(store, read_lines(store.spark, posts_path)),
-    )
+    """Replace accounts, edges and posts from two dump files, and account for every line of both."""
+    account_outcomes = load_accounts(store, read_lines(store.spark, accounts_path))
+    store.import_follows(store.accounts.read())
+    return by_source(account_outcomes, load_posts(store, read_lines(store.spark, posts_path)))
 
 
 def merge_account_dump(store: Store, lines: DataFrame, batch: str) -> None:
@@ -73,8 +72,7 @@ def merge_account_dump(store: Store, lines: DataFrame, batch: str) -> None:
     if store.accounts.has(label):
         return
     stored = store.accounts.read()
-    checked = refuse_taken_usernames(materialize(check_account_lines(lines)), stored)
-    checked = materialize(checked)
+    checked = _decided_accounts(lines, stored)
     store.rejected_accounts.append(rejected_lines(checked), label)
     new = with_new_ids(_dumped_accounts(checked), "line_no", stored, "account_id")
     store.accounts.upsert(new, label)
@@ -103,6 +101,10 @@ def append_posts(store: Store, lines: DataFrame, batch: str) -> DataFrame:
     )
 
 
+def _decided_accounts(lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    return materialize(refuse_taken_usernames(materialize(check_account_lines(lines)), stored))
+
+
 def _checked_posts(lines: DataFrame) -> DataFrame:
     line_if_rejected = F.expr(f"if(outcome = '{LOADED}', NULL, line)")
     return materialize(check_post_lines(lines).withColumn("line", line_if_rejected))

@@ -12,8 +12,9 @@ from feedlens.jobs.loading import load_accounts, load_posts
 from feedlens.jobs.store import Store, with_new_ids
 from feedlens.operators import feeds, follows
 from feedlens.operators.feeds import requested
-from feedlens.operators.posts import refused_drafts, stamp_posts, timed_posts
+from feedlens.operators.posts import accepted_posts, refused_drafts, timed_posts, with_authors
 from feedlens.operators.trends import trending
+from feedlens.sources.scratch import materialize
 from feedlens.sources.tables import Table
 
 _DUMP = "replay-dump"
@@ -94,10 +95,10 @@ def _apply_logs(store: Store, records: ServiceRecords) -> None:
     accounts = store.accounts.read()
     store.follows.replace(follows.follow_edges(accounts).withColumn("present", F.lit(True)), _LOGS)
 
-    drafts = records.post_drafts.distinct()
-    store.refused_drafts.append(refused_drafts(drafts, accounts), _LOGS)
+    drafts = materialize(with_authors(records.post_drafts.distinct(), accounts))
+    store.refused_drafts.append(refused_drafts(drafts), _LOGS)
     if not store.posts.has(_LOGS):
-        live = with_new_ids(stamp_posts(drafts, accounts), "post_id", store.posts.read(), "post_id")
+        live = with_new_ids(accepted_posts(drafts), "post_id", store.posts.read(), "post_id")
         store.posts.append(live, _LOGS)
 
 

@@ -15,7 +15,7 @@ _ACCOUNTS = (
 )
 _POSTS = (
     "post_id BIGINT, username STRING, name STRING, text STRING, created_at STRING, "
-    "created_ts TIMESTAMP, extra STRING, created_date DATE"
+    "created_ts TIMESTAMP, origin STRING, extra STRING, created_date DATE"
 )
 _FOLLOWS = "follower STRING, followee STRING, seq BIGINT, present BOOLEAN"
 _FOLLOW_HISTORY = (
@@ -31,19 +31,21 @@ class Store:
     """The tables that the jobs maintain.
 
     ``accounts`` records the ``origin`` of each document: ``stored``, ``dump`` or ``signup``.
-    ``posts`` is partitioned by date and sorted by author. In both, ``extra`` holds a dump line's
-    unknown fields as JSON. ``follows`` keeps removed edges with ``present`` false; :meth:`edges`
-    reads the others.
+    ``posts`` is partitioned by date and sorted by author, and its ``origin`` is ``live`` for a post
+    that came as a draft. In both, ``extra`` holds a dump line's unknown fields as JSON. ``follows``
+    keeps removed edges with ``present`` false; :meth:`edges` reads the others.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.accounts = KeyedTable(spark, f"{folder}/accounts", _ACCOUNTS, ["account_id"])
+        self.accounts = KeyedTable(
+            spark, f"{folder}/accounts", _ACCOUNTS, ["account_id"], bucket_by="username"
+        )
         self.posts = Table(
             spark, f"{folder}/posts", _POSTS, partition_by="created_date", sort_by="username"
         )
-        self.follows = KeyedTable(spark, f"{folder}/follows", _FOLLOWS, PAIR)
+        self.follows = KeyedTable(spark, f"{folder}/follows", _FOLLOWS, PAIR, bucket_by="followee")
         self.follow_history = Table(spark, f"{folder}/follow_history", _FOLLOW_HISTORY)
         self.signups = Table(spark, f"{folder}/signups", _SIGNUPS)
         self.rejected_accounts = Table(spark, f"{folder}/rejected_accounts", _REJECTED_LINES)
@@ -57,23 +59,40 @@ class Store:
 
     def import_accounts(self, accounts: DataFrame) -> "Store":
         """Replace the accounts by the rows of an ``accounts`` input table."""
-        self.accounts.replace(accounts.withColumn("origin", F.lit("stored")))
+        self.load_accounts(accounts.withColumn("origin", F.lit("stored")))
         return self
 
+    def load_accounts(self, documents: DataFrame, batch: str | None = None) -> None:
+        """Start the accounts afresh, and forget the signups that were decided against the old."""
+        if self.signups.exists() and not (batch and self.accounts.has(batch)):
+            self.signups.load(self.signups.read().limit(0))
+        self.accounts.load(documents, batch)
+
     def import_posts(self, posts: DataFrame) -> "Store":
         """Replace the posts by the rows of a ``posts`` input table."""
-        self.posts.replace(with_time(posts).withColumn("created_date", utc_date("created_ts")))
+        self.posts.load(with_time(posts).withColumn("created_date", utc_date("created_ts")))
         return self
 
     def import_follows(self, accounts: DataFrame) -> "Store":
         """Replace the edges by those in the accounts' ``following`` lists."""
-        self.follows.replace(follow_edges(accounts).withColumn("present", F.lit(True)))
+        self.follows.load(follow_edges(accounts).withColumn("present", F.lit(True)))
         return self
 
     def edges(self) -> DataFrame:
         """``(follower, followee, seq)`` for the present edges. Imported ones have no ``seq``."""
         return self.follows.read().where("present").drop("present")
 
+    def accounts_of(self, rows: DataFrame) -> DataFrame:
+        """The documents, as of now, of each ``username`` in ``rows``, read from their buckets."""
+        self.accounts.refresh()
+        return self.accounts.matching(rows.select("username"))
+
+    def edges_to(self, rows: DataFrame) -> DataFrame:
+        """``(follower, followee)``: in the same way, the present edges to each ``username``."""
+        self.follows.refresh()
+        edges = self.follows.matching(rows.selectExpr("username AS followee"))
+        return edges.where("present").select(PAIR)
+
 
 def with_new_ids(rows: DataFrame, order: str, stored: DataFrame, name: str) -> DataFrame:
     """Add ids called ``name`` that lie above all stored ones and rise with the number ``order``."""

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import distinct_names
 from feedlens.functions.times import display_time
-from feedlens.operators.accounts import current_accounts, find_users, usernames
-from feedlens.operators.follows import follow_edges, is_following
-from feedlens.operators.posts import with_time
+from feedlens.operators.accounts import current_accounts, find_users, named, usernames
+from feedlens.operators.follows import PAIR, follow_edges, is_following
+from feedlens.operators.posts import LIVE, with_time
 from feedlens.scaling.hot_keys import HotKeys
-from feedlens.scaling.joins import fan_out, lookup
+from feedlens.scaling.joins import counted_loads, fan_out, lookup
 from feedlens.scaling.ordering import ranked, top_k
 from feedlens.sources.scratch import ScratchTable, materialize
 
@@ -77,35 +77,76 @@ def _posts_per_edge(edges: DataFrame, posts: DataFrame) -> DataFrame:
     return lookup(edges, posts.groupBy("username").count().toDF("followee", "posts"), "followee")
 
 
+def _timelines(edges: DataFrame, posts: DataFrame, order: list[Column]) -> DataFrame:
+    """One count of posts per author reveals long timelines and hot authors before any is built."""
+    table = ScratchTable(posts.sparkSession)
+    name_bytes = F.expr("coalesce(sum(octet_length(followee) + 8), 0)")
+    edges = table.write(_posts_per_edge(edges, posts), name_bytes=name_bytes)
+    edges = edges.withColumnsRenamed({"follower": "viewer", "followee": "username"})
+    if table.metrics["name_bytes"] <= _FEW_AUTHORS_BYTES:
+        # For a handful of viewers, most posts can be dropped before they are shuffled.
+        posts = posts.join(F.broadcast(edges.select("username")), "username", "left_semi")
+    hot_authors = counted_loads(edges, ["username"], "posts")
+    delivered = fan_out(edges.drop("posts"), posts, "username", hot_authors)
+    return ranked(delivered, ["viewer"], order, HotKeys.of(edges, ["viewer"], weight="posts"))
+
+
 def order_feed(edges: DataFrame, posts: DataFrame, order: PostOrder = "time") -> DataFrame:
-    """The whole timeline of every follower in ``edges``, numbered by ``rnk``.
+    """The whole timeline of every follower in ``edges``, numbered by ``rnk``."""
+    return _timelines(edges, posts, newest_first(order))
 
-    Very long timelines are recognized from the authors' post counts, before any is built.
-    """
-    hot = HotKeys.of(_posts_per_edge(edges, posts), ["follower"], weight="posts")
-    return ranked(followed_posts(edges, posts), ["viewer"], newest_first(order), hot)
+
+def _followed_by(viewers: DataFrame, accounts: DataFrame, edges: DataFrame | None) -> DataFrame:
+    """``(follower, viewer_name, followee)`` for those of the viewers who have an account."""
+    documents = find_users(accounts, viewers)
+    names = [F.col("username").alias("follower"), F.col("name").alias("viewer_name")]
+    if edges is None:
+        return documents.select(*names, F.explode(distinct_names("following")).alias("followee"))
+    return lookup(edges.select(PAIR), documents.select(names), "follower")
 
 
 def home_timeline(
-    viewers: DataFrame, accounts: DataFrame, posts: DataFrame, order: PostOrder = "time"
+    viewers: DataFrame,
+    accounts: DataFrame,
+    posts: DataFrame,
+    order: PostOrder = "time",
+    edges: DataFrame | None = None,
 ) -> DataFrame:
-    """The full home page of each viewer who has an account. An empty timeline gives no rows."""
-    table = ScratchTable(posts.sparkSession)
-    edges = find_users(accounts, viewers).select(
-        F.col("username").alias("follower"),
-        F.col("name").alias("viewer_name"),
-        F.explode(distinct_names("following")).alias("followee"),
-    )
-    edges = table.write(edges, name_bytes=F.expr("coalesce(sum(octet_length(followee) + 8), 0)"))
-    if table.metrics["name_bytes"] <= _FEW_AUTHORS_BYTES:
-        # For a handful of viewers, most posts can be dropped before they are shuffled.
-        authors = F.broadcast(edges.selectExpr("followee AS username"))
-        posts = posts.join(authors, "username", "left_semi")
+    """The full home page of each viewer who has an account. An empty timeline gives no rows.
+
+    Follows come from ``edges`` if it is given, and else from the accounts' own lists.
+    """
     shown = ["post_id", "username", "display_time", "text"]
-    timelines = order_feed(edges, feed_rows(posts).select(*shown, _SORT_COLUMNS[order]), order)
+    posts = feed_rows(posts).select(*shown, _SORT_COLUMNS[order])
+    timelines = order_feed(_followed_by(viewers, accounts, edges), posts, order)
     return timelines.select("viewer", "viewer_name", "rnk", *shown)
 
 
+def account_pages(
+    accounts: DataFrame, edges: DataFrame, posts: DataFrame, k: int = PAGE_SIZE
+) -> DataFrame:
+    """A row for each post on the ``home`` and the ``profile`` page of every account.
+
+    ``posts`` are those of a store. A live post is placed by its time string, which has whole
+    seconds, and comes before a stored post of the same time and id.
+    """
+    whole_seconds = "timestamp_seconds(unix_seconds(created_ts))"
+    posts = posts.selectExpr(
+        "coalesce(origin, 'stored') AS origin",
+        "post_id",
+        "username",
+        f"if(origin = '{LIVE}', {whole_seconds}, created_ts) AS created_ts",
+        "text",
+    )
+    order = [*newest_first(), F.asc("origin")]
+    edges = lookup(edges.select(PAIR), usernames(accounts, "follower"), "follower", "left_semi")
+    home = _timelines(edges, posts, order)
+    profile = top_k(named(posts, usernames(accounts)), ["username"], order, k)
+    return home.selectExpr("viewer AS owner_name", "'home' AS page", "rnk", *posts.columns).union(
+        profile.selectExpr("username", "'profile'", "rnk", *posts.columns)
+    )
+
+
 def timeline_first_page(accounts: DataFrame, posts: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
     """The ``k`` newest posts of every account's timeline, without building the timelines.
 
@@ -171,18 +212,23 @@ def profile_view(
     posts: DataFrame,
     k: int = PAGE_SIZE,
     order: PostOrder = "time",
+    edges: DataFrame | None = None,
 ) -> DataFrame:
     """The profile page for each ``(viewer, owner_name)`` whose owner has an account.
 
     A page has the owner's name and ``k`` latest posts, and offers the ``action`` ``follow`` or
     ``unfollow``, or ``none`` on one's own page. An owner without posts gets one row of ``rnk`` 0.
+    Follows come from ``edges`` if it is given, and else from the accounts' own lists. Only the
+    owners' posts are ranked, and only the viewers' lists are opened.
     """
-    owners = current_accounts(accounts).selectExpr("username AS owner_name", "name AS fullname")
-    latest = feed_rows(recent_posts(posts, k, order)).selectExpr(
+    asked = views.select("owner_name")
+    owners = find_users(accounts, asked).selectExpr("username AS owner_name", "name AS fullname")
+    latest = feed_rows(recent_posts(named(posts, asked), k, order)).selectExpr(
         "username AS owner_name", "rnk", "post_id", "display_time", "text"
     )
     pages = owners.join(latest, "owner_name", "left")
-    views = is_following(views, follow_edges(accounts), "viewer", "owner_name")
+    followed = _followed_by(views.select("viewer"), accounts, edges)
+    views = is_following(views, followed, "viewer", "owner_name")
     return lookup(views, pages, "owner_name").selectExpr(
         "viewer",
         "owner_name",

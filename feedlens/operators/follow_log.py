@@ -5,16 +5,16 @@ the log is never replayed step by step: a pair's fate follows from aggregates an
 own requests. A request that was delivered twice counts once.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import or_empty
 from feedlens.functions.times import DAY, MICROS, micros_between, utc_date
 from feedlens.operators.accounts import find_users, usernames
-from feedlens.operators.follows import PAIR, edge_status
+from feedlens.operators.follows import PAIR, edge_status, list_entries
 from feedlens.scaling.hot_keys import HotKeys
 from feedlens.scaling.joins import flag_matches, lookup
-from feedlens.scaling.ordering import highest, ordered_lists, running, total
+from feedlens.scaling.ordering import highest, running, total
 from feedlens.sources.scratch import materialize
 
 _IS_VALID = "follower IS NOT NULL AND followee IS NOT NULL AND op IN ('follow', 'unfollow')"
@@ -123,38 +123,40 @@ def changed_documents(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     """The documents that the log names, with both lists as the service would leave them.
 
     An unfollow removes every copy of the name, and a follow that passes the guard appends it.
-    All other entries keep their order, repeats and nulls.
+    All other entries keep their order, repeats and nulls. Only the edits are sorted and gathered;
+    they are applied to each list where it lies.
     """
     named = valid_requests(requests).selectExpr("explode(array(follower, followee))")
     documents = materialize(find_users(accounts, named))
-    effects = flag_matches(_net_effects(requests), edge_status(documents).select(PAIR), "recorded")
-    effects = materialize(
-        effects.selectExpr(
-            *PAIR,
-            "cleared AND recorded AS removed",
-            "if(cleared OR NOT recorded, seq, NULL) AS seq",
-        ).where("removed OR seq IS NOT NULL")
+    places = F.expr("collect_list(struct(in_following, pos)) AS places")
+    recorded = list_entries(documents).dropna(subset=PAIR).groupBy(PAIR).agg(places)
+    edits = (
+        _net_effects(requests)
+        .join(recorded, PAIR, "left")
+        .selectExpr(
+            "stack(2, follower, true, followee, followee, false, follower)"
+            " AS (username, is_own, entry)",
+            "if(cleared, places, NULL) AS removed",
+            "if(cleared OR places IS NULL, seq, NULL) AS seq",
+        )
+        .where("removed IS NOT NULL OR seq IS NOT NULL")
     )
-    edits = effects.selectExpr(
-        "stack(2, follower, 'following', followee, followee, 'followers', follower)"
-        " AS (username, side, entry)",
-        "removed",
-        "seq",
+    gained = "sort_array(collect_list(if({} AND seq IS NOT NULL, struct(seq, entry), NULL))).entry"
+    edits = edits.groupBy("username").agg(
+        F.expr("flatten(collect_list(filter(removed, p -> p.in_following = is_own).pos)) AS gone"),
+        F.expr(gained.format("is_own")).alias("new_following"),
+        F.expr(gained.format("NOT is_own")).alias("new_followers"),
     )
-    stored = documents.selectExpr(
-        "username", "stack(2, 'following', following, 'followers', followers) AS (side, names)"
-    ).selectExpr("username", "side", "posexplode(names) AS (pos, entry)")
-    kept = lookup(stored, edits.where("removed"), ["username", "side", "entry"], "left_anti")
-    appended = edits.where("seq IS NOT NULL").drop("removed")
-    entries = materialize(kept.unionByName(appended, allowMissingColumns=True))
-    # Stored entries have no seq, so they sort before the appended ones.
-    lists = ordered_lists(entries, ["username", "side"], ["seq", "pos"], "entry")
-    sides = ["followers", "following"]
-    edited = lists.groupBy("username").pivot("side", sides).agg(F.first("entry"))
+
+    def edited(side: str, first_pos: str) -> Column:
+        kept = f"array_except(transform({side}, (entry, at) -> at + {first_pos}), gone)"
+        remaining = f"transform({kept}, pos -> {side}[pos - {first_pos}])"
+        return F.concat(F.expr(f"if(size(gone) > 0, {remaining}, {side})"), or_empty(f"new_{side}"))
+
+    starts = {"following": "0", "followers": "size(following)"}
     return (
-        documents.drop(*sides)
-        .join(edited, "username", "left")
-        .withColumns({side: or_empty(side) for side in sides})
+        documents.join(edits, "username", "left")
+        .withColumns({side: edited(side, first_pos) for side, first_pos in starts.items()})
         .select(accounts.columns)
     )
 

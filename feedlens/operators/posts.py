@@ -13,6 +13,7 @@ from feedlens.scaling.joins import lookup
 from feedlens.sources.topics import POST_PARTITION, POST_TOPIC
 
 MAX_POST_LENGTH = 140
+LIVE = "live"
 
 
 def with_time(posts: DataFrame) -> DataFrame:
@@ -48,27 +49,37 @@ def accepted_drafts(drafts: DataFrame, accounts: DataFrame) -> DataFrame:
     return named(drafts, usernames(accounts))
 
 
-def refused_drafts(drafts: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The other drafts, with the ``reason`` ``not_logged_in`` or ``unknown_user``."""
-    refused = lookup(drafts, usernames(accounts), "username", "left_anti")
+def with_authors(drafts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add the sender's ``name``, and ``is_accepted``: whether the sender has an account."""
+    authors = current_accounts(accounts).selectExpr("username", "name", "true AS is_accepted")
+    return lookup(drafts, authors, "username", "left").fillna(False, ["is_accepted"])
+
+
+def refused_drafts(judged: DataFrame) -> DataFrame:
+    """The drafts that :func:`with_authors` refused, as ``not_logged_in`` or ``unknown_user``."""
     reason = F.when(F.isnull("username"), "not_logged_in").otherwise("unknown_user")
-    return refused.withColumn("reason", reason)
+    return judged.where("NOT is_accepted").drop("name", "is_accepted").withColumn("reason", reason)
 
 
-def stamp_posts(drafts: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Turn each accepted draft into a post that carries its author's name and its time."""
-    authors = current_accounts(accounts).select("username", "name")
-    return lookup(drafts, authors, "username").select(
+def accepted_posts(judged: DataFrame) -> DataFrame:
+    """The drafts that it accepted, as posts with their author's name, time and ``origin``."""
+    return judged.where("is_accepted").select(
         F.col("draft_id").alias("post_id"),
         "username",
         "name",
         "text",
         stored_time("ts").alias("created_at"),
         F.col("ts").alias("created_ts"),
+        F.lit(LIVE).alias("origin"),
         utc_date("ts").alias("created_date"),
     )
 
 
+def stamp_posts(drafts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Turn each accepted draft into a post that carries its author's name and its time."""
+    return accepted_posts(with_authors(drafts, accounts)).drop("origin")
+
+
 def to_messages(posts: DataFrame) -> DataFrame:
     """The message for each post: its bare text in UTF-8, without a key.
 

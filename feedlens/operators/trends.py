@@ -78,9 +78,13 @@ def _ages(panes: DataFrame, oldest: int) -> DataFrame:
     return aged.selectExpr("*", "pane + age AS window_no")
 
 
-def _window_counts(texts: DataFrame, window: SlidingWindow) -> DataFrame:
-    aged = _ages(_panes_by_tag(texts, window), window.panes)
-    return aged.groupBy("tag", "window_no").agg(F.sum("cnt").alias("cnt"))
+def _window_counts(panes: DataFrame, window: SlidingWindow) -> DataFrame:
+    return _ages(panes, window.panes).groupBy("tag", "window_no").agg(F.sum("cnt").alias("cnt"))
+
+
+def sum_panes(panes: DataFrame, window: SlidingWindow = TREND_WINDOW) -> DataFrame:
+    """``(window_end, tag, cnt)`` from ``(tag, pane, cnt)``."""
+    return _window_counts(panes, window).select(window.end("window_no"), "tag", "cnt")
 
 
 def sliding_counts(texts: DataFrame, window: SlidingWindow = TREND_WINDOW) -> DataFrame:
@@ -88,7 +92,7 @@ def sliding_counts(texts: DataFrame, window: SlidingWindow = TREND_WINDOW) -> Da
     if texts.isStreaming:
         counts = hashtags(texts).groupBy(window.grouping("ts"), "tag").count()
         return counts.selectExpr("window.end AS window_end", "tag", "count AS cnt")
-    return _window_counts(texts, window).select(window.end("window_no"), "tag", "cnt")
+    return sum_panes(_panes_by_tag(texts, window), window)
 
 
 def incremental_counts(texts: DataFrame, window: SlidingWindow = TREND_WINDOW) -> DataFrame:
@@ -114,7 +118,7 @@ def counts_with_expired(texts: DataFrame, window: SlidingWindow = TREND_WINDOW)
     after_last = hashtags(texts).agg(F.max(window.pane("ts")) + window.panes + 1).scalar()
     next_count = F.lead("window_no").over(Window.partitionBy("tag").orderBy("window_no"))
     return (
-        _window_counts(texts, window)
+        _window_counts(_panes_by_tag(texts, window), window)
         .withColumn("until", next_count)
         .withColumn("until", F.coalesce("until", after_last))
         .selectExpr("*", "explode(sequence(window_no, until - 1)) AS shown_in")
@@ -139,11 +143,16 @@ def trending(
     return top_hashtags(sliding_counts(texts, window), k)
 
 
+def report_heading(k: int = LEADERBOARD_SIZE) -> str:
+    """How every report begins, and all that there is to one of a window without tags."""
+    return f"\nTop {k} hashtags:\n"
+
+
 def trend_report(leaderboards: DataFrame, k: int = LEADERBOARD_SIZE) -> DataFrame:
     """``(window_end, report)``: a blank line, a heading, and a line ``(count,tag)`` per tag."""
     line = F.format_string("(%s,%s)\n", "cnt", "tag").alias("line")
     lines = F.sort_array(F.collect_list(F.struct("rnk", line)))["line"]
-    report = F.concat(F.lit(f"\nTop {k} hashtags:\n"), F.array_join(lines, ""))
+    report = F.concat(F.lit(report_heading(k)), F.array_join(lines, ""))
     return leaderboards.where(f"rnk <= {k}").groupBy("window_end").agg(report.alias("report"))
 
 

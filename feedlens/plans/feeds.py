@@ -6,7 +6,6 @@ from feedlens.operators import feeds, live_feeds
 from feedlens.operators.follows import follow_edges
 from feedlens.operators.posts import with_time
 from feedlens.sources.inputs import read_table, read_tables
-from feedlens.sources.scratch import materialize
 
 
 def feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +36,7 @@ def order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every post in the timeline of every account."""
     accounts, posts = read_tables(spark, data_dir, "accounts", "posts")
     timed = with_time(posts).select("username", "post_id", "created_ts")
-    ordered = feeds.order_feed(materialize(follow_edges(accounts)), timed)
+    ordered = feeds.order_feed(follow_edges(accounts), timed)
     return ordered.select("viewer", "rnk", "post_id", "created_ts")
 
 

@@ -7,6 +7,7 @@ from feedlens.jobs.store import Store
 from feedlens.operators import dump_lines
 from feedlens.operators.accounts import current_accounts
 from feedlens.sources.inputs import read_table, read_tables
+from feedlens.sources.scratch import materialize
 
 
 def read_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +25,9 @@ def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of both dumps that a load sets aside, each with its reason."""
     account_lines, post_lines = read_tables(spark, data_dir, "account_lines", "post_lines")
-    accounts = dump_lines.refuse_taken_usernames(dump_lines.check_account_lines(account_lines))
+    checked = dump_lines.check_account_lines(account_lines)
+    checked = materialize(checked.select("line_no", "line", "outcome", "username"))
+    accounts = dump_lines.refuse_taken_usernames(checked)
     posts = dump_lines.check_post_lines(post_lines)
     return dump_lines.by_source(*map(dump_lines.rejected_lines, (accounts, posts)))
 
@@ -38,7 +41,7 @@ def dump_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts as read back from a stored table that is partitioned by date."""
     store = Store.temporary(spark).import_posts(read_table(spark, data_dir, "posts"))
-    return store.posts.read().drop("extra")
+    return store.posts.read().drop("origin", "extra")
 
 
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +65,8 @@ def load_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the posts dump into a table, keeping repeats and deriving each post's time."""
     store = Store.temporary(spark)
     loading.load_posts(store, read_table(spark, data_dir, "post_lines"))
-    return store.posts.read().withColumnRenamed("post_id", "line_no").drop("name", "extra")
+    stored = store.posts.read().drop("name", "origin", "extra")
+    return stored.withColumnRenamed("post_id", "line_no")
 
 
 def append_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlens.jobs.pages import all_pages
 from feedlens.jobs.store import Store
 from feedlens.operators.posts import message_text
 from feedlens.operators.trends import hashtags, trend_report
 from feedlens.sources import files
-from feedlens.sources.inputs import read_table, stream_table
+from feedlens.sources.inputs import read_table, read_tables, stream_table
 from feedlens.sources.scratch import scratch_folder
 from feedlens.sources.topics import FolderTopic
 from feedlens.streaming import follows, posts
@@ -20,19 +21,23 @@ def _fresh_run(spark: SparkSession) -> RunOptions:
     return RunOptions(checkpoint=scratch_folder(spark))
 
 
-def _final_result(spark: SparkSession, job_type: type, *inputs: DataFrame) -> DataFrame:
+def _final_result(spark: SparkSession, job_type: type, *inputs: DataFrame | Store) -> DataFrame:
     job = job_type(spark, scratch_folder(spark))
     job.start(*inputs, _fresh_run(spark)).awaitTermination()
     return job.read()
 
 
-def _closed_trends(spark: SparkSession, job_type: type, messages: DataFrame):
-    job = job_type(spark, scratch_folder(spark))
-    job.start(messages, _fresh_run(spark)).awaitTermination()
-    job.close()
+def _live_trends(messages: DataFrame) -> LiveTrends:
+    job = LiveTrends(messages.sparkSession, scratch_folder(messages.sparkSession))
+    job.start(messages, _fresh_run(messages.sparkSession)).awaitTermination()
     return job
 
 
+def _store_of_authors(spark: SparkSession, data_dir: str) -> Store:
+    authors = read_table(spark, data_dir, "accounts").select("account_id", "username", "name")
+    return Store.temporary(spark).import_accounts(authors)
+
+
 def _archived(stream: DataFrame) -> DataFrame:
     spark = stream.sparkSession
     table, query = archive_stream(stream, scratch_folder(spark), _fresh_run(spark))
@@ -41,11 +46,9 @@ def _archived(stream: DataFrame) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, data_dir: str) -> tuple[Store, FolderTopic]:
-    store, topic = Store.temporary(spark), FolderTopic(scratch_folder(spark))
+    store, topic = _store_of_authors(spark, data_dir), FolderTopic(scratch_folder(spark))
     drafts = stream_table(spark, data_dir, "post_drafts")
-    posts.ingest_posts(
-        drafts, lambda: read_table(spark, data_dir, "accounts"), store, topic, _fresh_run(spark)
-    ).awaitTermination()
+    posts.ingest_posts(drafts, store, topic, _fresh_run(spark)).awaitTermination()
     return store, topic
 
 
@@ -61,12 +64,12 @@ def run_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trending_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live top ten hashtags of the last ten minutes, for every minute."""
-    return _closed_trends(spark, LiveTrends, stream_table(spark, data_dir, "post_messages")).read()
+    return _live_trends(stream_table(spark, data_dir, "post_messages")).read()
 
 
 def write_latest_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaderboard file that the live job leaves behind once the whole topic has passed."""
-    job = _closed_trends(spark, LiveTrends, stream_table(spark, data_dir, "post_messages"))
+    job = _live_trends(stream_table(spark, data_dir, "post_messages"))
     return spark.read.text(files.matching(spark, job.report_path), wholetext=True).toDF("report")
 
 
@@ -78,7 +81,10 @@ def print_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def trending_stream_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaderboards that are published once, after two minutes of grace for late messages."""
     messages = stream_table(spark, data_dir, "post_messages")
-    return _closed_trends(spark, OnTimeTrends, messages).read()
+    job = OnTimeTrends(spark, scratch_folder(spark))
+    job.start(messages, _fresh_run(spark)).awaitTermination()
+    job.close()
+    return job.read()
 
 
 def approx_trending_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,26 +100,27 @@ def stream_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that are stamped, stored and published as their drafts arrive."""
     store, _ = _ingest(spark, data_dir)
-    return store.posts.read().drop("created_ts", "extra")
+    return store.posts.read().drop("created_ts", "origin", "extra")
 
 
 def posts_to_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaderboards at the end of the live path: draft, store, topic, trends."""
     _, topic = _ingest(spark, data_dir)
-    return _closed_trends(spark, LiveTrends, topic.subscribe(spark)).read()
+    return _live_trends(topic.subscribe(spark)).read()
 
 
 def stream_timeline_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new post, delivered to the timeline of every follower."""
     drafts = stream_table(spark, data_dir, "post_drafts")
     accounts = read_table(spark, data_dir, "accounts")
-    return _final_result(spark, posts.TimelineFanout, drafts, accounts)
+    store = _store_of_authors(spark, data_dir).import_follows(accounts)
+    return _final_result(spark, posts.TimelineFanout, drafts, store)
 
 
 def stream_recent_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's ten latest live posts."""
     drafts = stream_table(spark, data_dir, "post_drafts")
-    return _final_result(spark, posts.RecentPosts, drafts, read_table(spark, data_dir, "accounts"))
+    return _final_result(spark, posts.RecentPosts, drafts, _store_of_authors(spark, data_dir))
 
 
 def stream_follows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +140,21 @@ def stream_follower_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
+def live_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's home and profile page, after posts and follows have arrived side by side."""
+    accounts, stored = read_tables(spark, data_dir, "accounts", "posts")
+    store = _store_of_authors(spark, data_dir).import_posts(stored).import_follows(accounts)
+    drafts = stream_table(spark, data_dir, "post_drafts")
+    requests = stream_table(spark, data_dir, "follow_requests")
+    streams = [
+        posts.ingest_posts(drafts, store, FolderTopic(scratch_folder(spark)), _fresh_run(spark)),
+        follows.stream_follows(requests, store, _fresh_run(spark)),
+    ]
+    for stream in streams:
+        stream.awaitTermination()
+    return all_pages(store)
+
+
 def stream_viewer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream of page requests, grouped into each viewer's visits."""
     return _final_result(spark, ViewerSessions, stream_table(spark, data_dir, "page_requests"))

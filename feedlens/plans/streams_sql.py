@@ -5,6 +5,7 @@ from feedlens.plans.common_sql import (
     FOLLOW_LOG,
     LIVE_POSTS,
     MESSAGE_WINDOWS,
+    TIMED_POSTS,
     WINDOWS,
     log,
     tagged,
@@ -27,7 +28,13 @@ RUN_STREAM = f"WITH {MESSAGE_WINDOWS} SELECT msg_offset, ts, tag FROM tags"
 TRENDING_STREAM = TOP_HASHTAGS
 
 WRITE_LATEST_TRENDS = f"""
-SELECT report || chr(10) AS report FROM ({TREND_REPORT}) ORDER BY window_end DESC LIMIT 1
+WITH {log("post_messages", "messages")},
+shown AS (
+    SELECT date_trunc('minute', max(ts)) + INTERVAL 1 MINUTE AS window_end
+    FROM messages WHERE epoch(ts) <= epoch(now())
+)
+SELECT coalesce(report, chr(10) || 'Top 10 hashtags:' || chr(10)) || chr(10) AS report
+FROM shown LEFT JOIN ({TREND_REPORT}) USING (window_end)
 """
 
 PRINT_TRENDS = TREND_REPORT
@@ -83,6 +90,23 @@ SELECT username,
 FROM names
 """
 
+LIVE_FEEDS = f"""
+WITH {_PAIRS}, {LIVE_POSTS}, {TIMED_POSTS},
+written AS (
+    SELECT 'stored' AS origin, post_id, username, created_ts, text FROM timed
+    UNION ALL SELECT 'live', draft_id, username, date_trunc('second', ts), text FROM live
+), shown AS (
+    SELECT follower AS owner_name, 'home' AS page, written.*
+    FROM pairs JOIN written ON present AND followee = username
+    UNION ALL SELECT username, 'profile', * FROM written
+)
+SELECT owner_name, page,
+    row_number() OVER (PARTITION BY owner_name, page
+        ORDER BY created_ts DESC NULLS LAST, post_id DESC, origin) AS rnk,
+    origin, post_id, username, created_ts, text
+FROM shown WHERE owner_name IN (SELECT username FROM accounts) QUALIFY page = 'home' OR rnk <= 10
+"""
+
 STREAM_VIEWER_SESSIONS = f"""
 WITH {log("page_requests", "asked")},
 pauses AS (

@@ -47,6 +47,14 @@ def join_loads(left: DataFrame, right: DataFrame, keys: Sequence[str], limit: in
     return heaviest(sizes.selectExpr("*", "double(lefts) * rights AS load"), limit)
 
 
+def counted_loads(left: DataFrame, keys: Sequence[str], matches: str) -> list[Row]:
+    """The same without reading the right side, if a column of ``left`` counts its ``matches``."""
+    sizes = left.groupBy(key_hash(keys)).agg(
+        F.count("*").alias("lefts"), F.max(matches).alias("rights"), F.sum(matches).alias("load")
+    )
+    return heaviest(sizes, shuffle_partitions(left.sparkSession))
+
+
 def fan_out(
     left: DataFrame,
     right: DataFrame,

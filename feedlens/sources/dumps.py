@@ -13,11 +13,12 @@ from feedlens.sources.scratch import materialize
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(line_no, line)`` for a text file, or for a folder's files in the order of their names.
 
-    Lines count from 1. A large file is read in parallel blocks: a first pass counts the lines of
-    each block, which tells the second where each block's numbers start.
+    Lines count from 1. A large file is read in parallel blocks, whose line counts tell where each
+    block's numbers start. Spark may cut a file differently each time it reads it, so the dump is
+    scanned once, and both counts and numbers come from a stored copy.
     """
     block = ["file", "block_start"]
-    lines = (
+    lines = materialize(
         configure(spark)
         .read.text(path, lineSep="\n")
         .selectExpr(
@@ -30,5 +31,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     blocks = lines.groupBy(block).agg(F.count("*").alias("size"), F.min("read_order").alias("low"))
     # There is one row per block, no more than Spark has tasks, so they need no splitting.
     in_order = running(blocks, [], block, NO_HOT_KEYS, through=total("size"))
-    shifts = materialize(in_order.selectExpr(*block, "through - size - low + 1 AS shift"))
-    return lookup(lines, shifts, block).selectExpr("read_order + shift AS line_no", "line")
+    shifts = in_order.selectExpr(*block, "through - size - low + 1 AS shift")
+    return lookup(lines, materialize(shifts), block).selectExpr(
+        "read_order + shift AS line_no", "line"
+    )

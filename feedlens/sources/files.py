@@ -21,6 +21,12 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return system.getFileStatus(location).getLen() if system.isFile(location) else None
 
 
+def folder_size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under ``path``."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     system, location = locate(spark, pattern)

@@ -1,42 +1,60 @@
 """Parquet tables that a job can change safely: all or nothing, and at most once.
 
-Every write goes to a new folder, ``commit=<number>_<kind>_<attempt>_<label>``, and counts only
-once Spark has marked that folder as complete. A job that stops halfway therefore leaves the table
-as it was, and a job may read the table that it is changing. A write whose label the table
-already has is skipped, which makes reruns and replayed micro-batches harmless.
+Every write goes to a new ``commit=...`` folder and counts only once Spark has marked that folder as
+complete. A job that stops halfway therefore leaves the table as it was, and a job may read the
+table that it is changing. A write whose label the table already has is skipped, which makes reruns
+and replayed micro-batches harmless.
 
-A table has one writer at a time. Nothing is ever deleted: commits before the newest snapshot are
-no longer read, and :meth:`Table.superseded` lists them for a retention policy.
+A table has one writer at a time. Nothing is ever deleted: commits that a later one stands in for
+are no longer read, and :meth:`Table.superseded` lists them for a retention policy.
 """
 
+import math
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedlens.session import configure
+from feedlens.session import configure, shuffle_partitions
 from feedlens.sources import files
 
+_LOAD = "load"
 _SNAPSHOT = "snapshot"
 _CHANGE = "change"
+_MERGE = "merge"
 _LABEL = re.compile(r"[A-Za-z0-9._-]+")
+_MAX_BUCKETS = 1 << 16
+_BUCKET_BYTES = 32 << 20
 
 
 class _Commit(NamedTuple):
-    number: str
+    """A write, which stands in for all commits from number ``since`` on."""
+
+    number: int
+    since: int
+    buckets: int
     kind: str
     attempt: str
     label: str
 
+    @classmethod
+    def parse(cls, name: str) -> "_Commit":
+        parts = name.removeprefix("commit=").split("_", 5)
+        return cls(*map(int, parts[:3]), *parts[3:])
+
+    def __str__(self) -> str:
+        return "_".join([f"commit={self.number:010d}", *map(str, self[1:])])
+
 
 class Table:
     """A table that can be replaced and appended to.
 
-    Filters on ``partition_by`` skip whole folders, and filters on ``sort_by`` parts of files.
+    Filters on ``partition_by`` skip whole folders, and filters on ``sort_by`` parts of files. Every
+    ``merge_after`` appends are merged into one commit, so a reader has few folders to open.
     """
 
     def __init__(
@@ -46,86 +64,130 @@ class Table:
         schema: str,
         partition_by: str | None = None,
         sort_by: str | None = None,
+        merge_after: int = 16,
     ):
         self.spark = configure(spark)
         self.path = path.rstrip("/")
         self._schema = schema
         self._partition_by = partition_by
         self._sort_by = sort_by
+        self._merge_after = merge_after
         self._known_commits: list[_Commit] | None = None
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing has been written."""
-        return self._scan(self._live()).drop("commit")
+        return self._current(self._live())
 
     def written_by(self, label: str) -> DataFrame:
         """The rows of the write with this label."""
-        return self._scan([c for c in self._commits() if c.label == label]).drop("commit")
+        return self._scan([c for c in self._since_load() if c.label == label]).drop("commit")
 
     def exists(self) -> bool:
         """Whether any write has completed."""
         return bool(self._commits())
 
     def has(self, label: str) -> bool:
-        """Whether the write with this label has completed."""
-        return any(commit.label == label for commit in self._commits())
+        """Whether the write with this label has completed since the last load."""
+        return any(commit.label == label for commit in self._since_load())
+
+    def load_label(self) -> str | None:
+        """The label of the last load, by which a derived table can tell that it is out of date."""
+        return next((c.label for c in self._since_load() if c.kind == _LOAD), None)
+
+    def load(self, rows: DataFrame, label: str | None = None) -> None:
+        """Start afresh with ``rows``. The labels of earlier writes become free again."""
+        self._commit(rows, _LOAD, label, 0, shuffle_partitions(self.spark))
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(rows, _SNAPSHOT, label or uuid.uuid4().hex)
+        """Make ``rows`` the whole table. Earlier writes still count as done."""
+        self._commit(rows, _SNAPSHOT, label, 0, shuffle_partitions(self.spark))
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows``, leaving the stored ones untouched."""
-        self._commit(rows, _CHANGE, label)
+        self._commit(rows, _CHANGE, label, None, 1)
+        if sum(commit.kind == _CHANGE for commit in self._live()) >= self._merge_after:
+            self._merge_newest()
 
     def compact(self) -> None:
         """Rewrite the table as one snapshot, so that readers open fewer files."""
         self.replace(self.read())
 
     def superseded(self) -> list[str]:
-        """The folders whose data files a retention policy may remove. Their markers must stay."""
-        commits = self._commits()
-        return [self._folder(commit) for commit in commits[: len(commits) - len(self._live())]]
+        """The folders that a retention policy may empty, or remove once their label can't recur."""
+        live = set(self._live())
+        return [self._folder(commit) for commit in self._commits() if commit not in live]
 
     def refresh(self) -> None:
         """Pick up writes made by others; the folder is otherwise listed only once."""
         self._known_commits = None
 
     def _commits(self) -> list[_Commit]:
-        if self._known_commits is None:
+        commits = self._known_commits
+        if commits is None:
             markers = files.matching(self.spark, f"{self.path}/commit=*/_SUCCESS")
-            names = [marker.split("/")[-2].removeprefix("commit=") for marker in markers]
-            self._known_commits = [_Commit(*name.split("_", 3)) for name in names]
-        return self._known_commits
+            commits = self._known_commits = [_Commit.parse(m.split("/")[-2]) for m in markers]
+        return commits
 
-    def _live(self) -> list[_Commit]:
+    def _since_load(self) -> list[_Commit]:
         commits = self._commits()
-        start = max((at for at, c in enumerate(commits) if c.kind == _SNAPSHOT), default=0)
-        return commits[start:]
+        return commits[max((at for at, c in enumerate(commits) if c.kind == _LOAD), default=0) :]
+
+    def _live(self) -> list[_Commit]:
+        live: list[_Commit] = []
+        for commit in reversed(self._commits()):
+            if not live or commit.number < live[0].since:
+                live.insert(0, commit)
+        return live
+
+    def _merge_newest(self) -> None:
+        """Merge the appends, and each older commit that is no larger than all newer ones together.
+
+        A row is thus rewritten only when its commit at least doubles, however large the table is.
+        """
+        merged, total = [], 0
+        for commit in reversed(self._live()):
+            size = files.folder_size(self.spark, self._folder(commit))
+            if commit.kind != _CHANGE and size > total:
+                break
+            merged.insert(0, commit)
+            total += size
+        buckets = max(math.ceil(total / _BUCKET_BYTES), 1)
+        self._commit(self._current(merged), _MERGE, None, merged[0].since, buckets)
 
     def _folder(self, commit: _Commit) -> str:
-        return f"{self.path}/commit={'_'.join(commit)}"
+        return f"{self.path}/{commit}"
+
+    def _current(self, commits: list[_Commit]) -> DataFrame:
+        return self._scan(commits).drop("commit")
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
+        return self._scan_folders(list(map(self._folder, commits)))
+
+    def _scan_folders(self, folders: list[str]) -> DataFrame:
         schema = StructType.fromDDL(f"{self._schema}, commit STRING")
-        if not commits:
+        if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, commits)).select(schema.names)
+        return reader.parquet(*folders).select(schema.names)
+
+    def _partitioned(self, rows: DataFrame, buckets: int) -> DataFrame:
+        # Gives each partition few files, while a large one is still written by many tasks.
+        return rows.hint("rebalance", self._partition_by) if self._partition_by else rows
 
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
+    def _commit(
+        self, rows: DataFrame, kind: str, label: str | None, since: int | None, buckets: int
+    ) -> None:
+        label = uuid.uuid4().hex if label is None else label
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label may hold letters, digits, '.', '_' and '-', not {label!r}")
         if self.has(label):
             return
         commits = self._commits()
-        number = int(commits[-1].number) + 1 if commits else 0
-        commit = _Commit(f"{number:010d}", kind, uuid.uuid4().hex[:8], label)
-        rows = rows.to(StructType.fromDDL(self._schema))
-        if self._partition_by:
-            # Gives each partition few files, while a large one is still written by many tasks.
-            rows = rows.hint("rebalance", self._partition_by)
+        number = commits[-1].number + 1 if commits else 0
+        since = number if since is None else since
+        commit = _Commit(number, since, buckets, kind, uuid.uuid4().hex[:8], label)
+        rows = self._partitioned(rows.to(StructType.fromDDL(self._schema)), buckets)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*filter(None, [self._partition_by, self._sort_by]))
         # If the write fails, only the folder can tell whether it completed.
@@ -139,9 +201,10 @@ class Table:
 class KeyedTable(Table):
     """A table in which the rows written for a key replace all earlier rows of that key.
 
-    An upsert writes only the changed rows and readers merge them over the snapshot, so its cost
-    follows the change rather than the table. Key columns must not be null, and a key should have
-    few rows.
+    An upsert writes only the changed rows, and readers merge them over the older ones. Snapshots
+    and merged commits are divided into folders by a hash of ``bucket_by``, by default the first key
+    column, so a lookup opens only the buckets of its keys. Key columns must not be null, a key
+    should have few rows, and its ``bucket_by`` must never change.
     """
 
     def __init__(
@@ -150,33 +213,57 @@ class KeyedTable(Table):
         path: str,
         schema: str,
         key: Sequence[str],
-        compact_after: int = 32,
+        bucket_by: str | None = None,
+        merge_after: int = 16,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, partition_by="bucket", merge_after=merge_after)
         self._key = list(key)
-        self._compact_after = compact_after
-
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. ``narrow`` picks keys before the merge, which then shuffles less."""
-        live = self._live()
-        snapshots = [commit for commit in live if commit.kind == _SNAPSHOT]
-        changes = [commit for commit in live if commit.kind == _CHANGE]
-        rows = narrow(self._scan(changes or snapshots))
-        if len(changes) > 1:
-            age = F.rank().over(Window.partitionBy(self._key).orderBy(F.desc("commit")))
-            rows = rows.withColumn("_age", age).where("_age = 1").drop("_age")
-        if changes and snapshots:
-            changed_keys = narrow(self._scan(changes)).select(self._key)
-            untouched = narrow(self._scan(snapshots)).join(changed_keys, self._key, "left_anti")
-            rows = rows.unionByName(untouched)
-        return rows.drop("commit")
+        self._bucket_by = bucket_by or key[0]
+
+    def matching(self, keys: DataFrame, condition: Column | str = "true") -> DataFrame:
+        """The current rows that match a row of ``keys``, whose columns include ``bucket_by``.
 
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The current rows whose key columns match a row of ``keys``, which may have fewer."""
-        return self.read(lambda rows: rows.join(keys.distinct(), keys.columns, "left_semi"))
+        ``condition`` reaches the scan, so it may test only what never changes for a key.
+        """
+        live, hashes = self._live(), [0]
+        if any(commit.buckets > 1 for commit in live):
+            hashes = [row[0] for row in keys.select(self._short_hash()).distinct().collect()]
+
+        def scan(commits: list[_Commit]) -> DataFrame:
+            folders = [folder for commit in commits for folder in self._buckets(commit, hashes)]
+            rows = self._scan_folders(folders).where(condition)
+            return rows.join(keys.distinct(), keys.columns, "left_semi").select(rows.columns)
+
+        return self._current(live, scan)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
-        """Replace the rows of every key in ``rows``, and compact when changes have piled up."""
+        """Replace the rows of every key in ``rows``."""
         self.append(rows, label)
-        if len(self._live()) > self._compact_after:
-            self.compact()
+
+    def _short_hash(self) -> Column:
+        """A hash with few enough values that all those of a batch can be collected."""
+        return F.pmod(F.xxhash64(self._bucket_by), F.lit(_MAX_BUCKETS))
+
+    def _buckets(self, commit: _Commit, hashes: Collection[int]) -> list[str]:
+        numbers = ",".join({str(value % commit.buckets) for value in hashes})
+        return files.matching(self.spark, f"{self._folder(commit)}/bucket={{{numbers}}}")
+
+    def _partitioned(self, rows: DataFrame, buckets: int) -> DataFrame:
+        if buckets == 1:
+            return rows.withColumn("bucket", F.lit(0))
+        bucketed = rows.withColumn("bucket", self._short_hash() % buckets)
+        return super()._partitioned(bucketed, buckets)
+
+    def _current(
+        self, commits: list[_Commit], scan: Callable[[list[_Commit]], DataFrame] | None = None
+    ) -> DataFrame:
+        scan = scan or self._scan
+        oldest, changes = scan(commits[:1]), commits[1:]
+        if not changes:
+            return oldest.drop("commit")
+        newest = changed = scan(changes)
+        if len(changes) > 1:
+            age = F.rank().over(Window.partitionBy(self._key).orderBy(F.desc("commit")))
+            newest = changed.withColumn("_age", age).where("_age = 1").drop("_age")
+        untouched = oldest.join(changed.select(self._key), self._key, "left_anti")
+        return newest.unionByName(untouched).drop("commit")

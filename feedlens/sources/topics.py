@@ -28,8 +28,8 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame, label: str) -> None:
         """Send a batch of messages, each at least once. ``label`` names the batch."""
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        """All messages, old and new, as a stream."""
+    def subscribe(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
+        """All messages, old and new, as a stream whose batches may be limited in size."""
 
 
 @dataclass(frozen=True)
@@ -51,9 +51,10 @@ class FolderTopic:
             messages.withColumnRenamed("post_id", "msg_offset").write.parquet(pending)
             files.rename(spark, pending, target)
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        """All messages, old and new, as a stream."""
-        return stream_files(spark, self._published(spark), "post_messages")
+    def subscribe(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
+        """All messages, old and new, as a stream of at most ``batch_size`` files per batch."""
+        published = self._published(spark)
+        return stream_files(spark, published, "post_messages", files_per_batch=batch_size)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages published so far."""
@@ -77,10 +78,12 @@ class KafkaTopic:
         writer = to_kafka_records(messages).write.format("kafka").option("topic", self.name)
         writer.options(**self._connection()).save()
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        """All messages, old and new, as a stream."""
+    def subscribe(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
+        """All messages, old and new, as a stream of at most ``batch_size`` messages per batch."""
         reader = configure(spark).readStream.format("kafka")
         reader = reader.options(subscribe=self.name, startingOffsets="earliest")
+        if batch_size is not None:
+            reader = reader.option("maxOffsetsPerTrigger", batch_size)
         return from_kafka_records(reader.options(**self._connection()).load())
 
     def _connection(self) -> dict[str, str]:

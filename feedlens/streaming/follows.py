@@ -19,7 +19,8 @@ from feedlens.streaming.runner import RunOptions, run_stream
 
 def stream_follows(requests: DataFrame, store: Store, options: RunOptions) -> StreamingQuery:
     """Keep the store's edge table current. A batch writes its pairs without reading the table."""
-    return run_stream(latest_requests(requests), store.follows.upsert, options, "update")
+    pairs = latest_requests(requests)
+    return run_stream(pairs, store.follows.upsert, options.without_lateness(), "update")
 
 
 class FollowerCounts:
@@ -31,10 +32,11 @@ class FollowerCounts:
         self._edges = store.follows
 
     def start(self, requests: DataFrame, options: RunOptions) -> StreamingQuery:
-        """Count the stored edges if this is the first run, then follow the stream."""
-        if not self._counters.exists():
+        """Count the stored edges on the first run after their load, then follow the stream."""
+        options, loaded = options.without_lateness(), f"edges-{self._edges.load_label()}"
+        if not self._counters.has(loaded):
             stored = self._edges.read().selectExpr(*PAIR, "bigint(present) AS change")
-            self._counters.replace(_add_up(_both_ends(stored)))
+            self._counters.load(_add_up(_both_ends(stored)), loaded)
         return run_stream(latest_requests(requests), self._update, options, "update")
 
     def read(self) -> DataFrame:

@@ -1,49 +1,76 @@
-"""Jobs on the stream of new posts: storing and publishing them, and keeping feeds ready."""
+"""Jobs on the stream of new posts: storing and publishing them, and keeping feeds ready.
+
+Every micro-batch looks up just its own authors in the store, so a new account can post at once and
+a new follow takes effect at once.
+"""
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedlens.functions.times import utc_date
 from feedlens.jobs.store import Store
-from feedlens.operators.accounts import usernames
 from feedlens.operators.feeds import PAGE_SIZE, followed_posts
-from feedlens.operators.follows import follow_edges
-from feedlens.operators.posts import accepted_drafts, refused_drafts, stamp_posts, to_messages
-from feedlens.scaling.joins import lookup
+from feedlens.operators.posts import (
+    accepted_drafts,
+    accepted_posts,
+    refused_drafts,
+    to_messages,
+    with_authors,
+)
 from feedlens.scaling.ordering import top_k
-from feedlens.sources.scratch import materialize
+from feedlens.sources.scratch import ScratchTable, materialize
 from feedlens.sources.tables import KeyedTable, Table
 from feedlens.sources.topics import Topic
-from feedlens.streaming.runner import RunOptions, run_stream
+from feedlens.streaming.runner import RunOptions, run_stream, time_range
 
 _log = logging.getLogger(__name__)
 
 
 def ingest_posts(
-    drafts: DataFrame,
-    accounts: Callable[[], DataFrame],
-    store: Store,
-    topic: Topic,
-    options: RunOptions,
+    drafts: DataFrame, store: Store, topic: Topic, options: RunOptions
 ) -> StreamingQuery:
     """Stamp and store each accepted draft once, then publish its text.
 
     What is published is read back from the store, so a message never precedes its post, and a
     restart between the two steps publishes what was stored. Refused drafts go to their own table.
-    ``accounts`` is called for every micro-batch, so that new accounts can post at once.
+
+    ``max_lateness`` bounds the state but loses no draft: one that is too late for the state to know
+    is looked up in the store, and handled like any other if it is new.
     """
 
     def store_and_publish(batch: DataFrame, label: str) -> None:
-        authors = accounts()
-        store.refused_drafts.append(refused_drafts(batch, authors), label)
-        store.posts.append(stamp_posts(batch, authors), label)
+        if options.max_lateness:
+            batch = _unhandled_drafts(batch, store)
+        judged = materialize(with_authors(batch, store.accounts_of(batch)))
+        store.refused_drafts.append(refused_drafts(judged), label)
+        store.posts.append(accepted_posts(judged), label)
         topic.publish(to_messages(store.posts.written_by(label)), label)
         _log.info("stored and published batch %s", label)
 
-    return run_stream(options.once_each(drafts, "draft_id"), store_and_publish, options)
+    stream = options.once_each(drafts, "draft_id")
+    if options.max_lateness:
+        deliveries = drafts.withColumn("is_first", F.lit(False))
+        stream = stream.withColumn("is_first", F.lit(True)).union(deliveries)
+    return run_stream(stream, store_and_publish, options)
+
+
+def _unhandled_drafts(batch: DataFrame, store: Store) -> DataFrame:
+    """The drafts that the state let pass, and those of the others that the store has never seen."""
+    key = ["draft_id", "ts"]
+    passed = batch.where("is_first").drop("is_first")
+    table = ScratchTable(store.spark)
+    doubtful = batch.drop("is_first").distinct().join(passed, key, "left_anti")
+    doubtful = table.write(doubtful, **time_range())
+    if table.metrics["first"] is None:
+        return passed
+    first, last = (F.timestamp_micros(F.lit(table.metrics[end])) for end in ("first", "last"))
+    posts = store.posts.read().where(F.col("created_date").between(utc_date(first), utc_date(last)))
+    seen = store.refused_drafts.read().select(key).union(posts.select("post_id", "created_ts"))
+    missed = doubtful.join(seen.where(F.col("ts").between(first, last)), key, "left_anti")
+    return passed.unionByName(missed)
 
 
 class TimelineFanout:
@@ -53,14 +80,13 @@ class TimelineFanout:
         schema = "viewer STRING, draft_id BIGINT, username STRING, ts TIMESTAMP"
         self._deliveries = Table(spark, f"{output}/deliveries", schema)
 
-    def start(self, drafts: DataFrame, accounts: DataFrame, options: RunOptions) -> StreamingQuery:
-        """Start or resume delivering, by the follows that ``accounts`` holds at this moment."""
-        authors = usernames(accounts, "followee")
-        edges = materialize(lookup(follow_edges(accounts), authors, "followee", "left_semi"))
+    def start(self, drafts: DataFrame, store: Store, options: RunOptions) -> StreamingQuery:
+        """Start or resume delivering, by the edges that the store holds when a post arrives."""
 
         def deliver(batch: DataFrame, label: str) -> None:
-            posting = lookup(edges, usernames(batch, "followee"), "followee", "left_semi")
-            self._deliveries.append(followed_posts(posting, batch), label)
+            edges = materialize(store.edges_to(batch))
+            accepted = materialize(accepted_drafts(batch, store.accounts_of(batch)))
+            self._deliveries.append(followed_posts(edges, accepted), label)
 
         return run_stream(options.once_each(drafts.drop("text"), "draft_id"), deliver, options)
 
@@ -81,16 +107,16 @@ class RecentPosts:
         self._lists = KeyedTable(spark, f"{output}/recent_posts", schema, ["username"])
         self._k = k
 
-    def start(self, drafts: DataFrame, accounts: DataFrame, options: RunOptions) -> StreamingQuery:
-        """Start or resume, accepting the authors that ``accounts`` holds at this moment."""
+    def start(self, drafts: DataFrame, store: Store, options: RunOptions) -> StreamingQuery:
+        """Start or resume, accepting the authors who have an account in the store."""
 
         def update(batch: DataFrame, label: str) -> None:
             listed = self._lists.matching(batch.select("username")).drop("rnk")
-            posts = accepted_drafts(batch, accounts).unionByName(listed).distinct()
+            posts = accepted_drafts(batch, store.accounts_of(batch)).unionByName(listed).distinct()
             newest_first = [F.desc("ts"), F.desc("draft_id")]
             self._lists.upsert(top_k(posts, ["username"], newest_first, self._k), label)
 
-        return run_stream(drafts, update, options)
+        return run_stream(drafts, update, options.without_lateness())
 
     def read(self) -> DataFrame:
         """``(username, rnk, draft_id, ts, text)`` so far."""

@@ -7,7 +7,8 @@ restart. The batch's label, which the stored tables remember, makes that replay
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlens.sources.scratch import ScratchTable, scratch_scope
@@ -15,7 +16,7 @@ from feedlens.sources.tables import Table
 
 LIVE_INTERVAL = "1 second"
 
-BatchHandler = Callable[[DataFrame, str], None]
+BatchHandler = Callable[..., None]
 
 
 @dataclass(frozen=True)
@@ -38,28 +39,45 @@ class RunOptions:
         """The stream with a watermark on ``ts``, if lateness is limited."""
         return stream.withWatermark("ts", self.max_lateness) if self.max_lateness else stream
 
+    def without_lateness(self) -> "RunOptions":
+        """These options, for a job that has no state which a limit on lateness could bound."""
+        if self.max_lateness:
+            raise ValueError("this job counts rows however late they are; leave max_lateness unset")
+        return self
+
     def once_each(self, stream: DataFrame, id_column: str) -> DataFrame:
         """The first delivery of each row of an at-least-once log."""
         return self.watermarked(stream).dropDuplicates([id_column, "ts"])
 
 
+def time_range() -> dict[str, Column]:
+    """Metrics for the ``first`` and ``last`` ``ts`` in microseconds, by which scans skip files."""
+    return {"first": F.unix_micros(F.min("ts")), "last": F.unix_micros(F.max("ts"))}
+
+
 def run_stream(
-    stream: DataFrame, handle: BatchHandler, options: RunOptions, output_mode: str = "append"
+    stream: DataFrame,
+    handle: BatchHandler,
+    options: RunOptions,
+    output_mode: str = "append",
+    **metrics: Column,
 ) -> StreamingQuery:
     """Start the stream and call ``handle(rows, label)`` for each micro-batch that has rows.
 
     The batch is first written to an intermediate table. The stream's state is thus updated exactly
     once however often the handler reads the rows, and the handler's joins run with adaptive
-    execution, which Spark turns off for a stateful stream itself.
+    execution, which Spark turns off for a stateful stream itself. The aggregates in ``metrics`` are
+    measured during that write, and passed to the handler by name.
     """
     spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
-            rows = ScratchTable(spark).write(batch)
-            if not rows.isEmpty():
-                handle(rows, f"{stream_id}-{batch_id}")
+            table = ScratchTable(spark)
+            rows = table.write(batch, batch_rows=F.count("*"), **metrics)
+            if table.metrics.pop("batch_rows"):
+                handle(rows, f"{stream_id}-{batch_id}", **table.metrics)
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     return (

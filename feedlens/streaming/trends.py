@@ -1,10 +1,13 @@
 """Live hashtag counts, leaderboards and alerts from the post topic.
 
-The windows' counts live in the stream's checkpointed state. Each micro-batch hands over only the
+The counts live in the stream's checkpointed state. Each micro-batch hands over only the
 counts that it changed, late messages included, and these are upserted into a stored table.
 """
 
 import logging
+import threading
+import time
+from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedlens.functions.text import tags
 from feedlens.functions.times import MICROS, MINUTE, micros_between
 from feedlens.operators.posts import message_text
 from feedlens.operators.trends import (
@@ -19,7 +23,9 @@ from feedlens.operators.trends import (
     TREND_WINDOW,
     SlidingWindow,
     hashtags,
+    report_heading,
     sliding_counts,
+    sum_panes,
     top_hashtags,
     trend_report,
 )
@@ -30,6 +36,8 @@ from feedlens.streaming.runner import RunOptions, run_stream
 COUNTS_SCHEMA = "window_end TIMESTAMP, tag STRING, cnt BIGINT"
 LEADERBOARD_SCHEMA = f"{COUNTS_SCHEMA}, rnk BIGINT"
 
+_CLOCK_CHECK_SECONDS = 0.2
+
 _log = logging.getLogger(__name__)
 
 
@@ -37,10 +45,6 @@ def _texts(messages: DataFrame, options: RunOptions) -> DataFrame:
     return options.watermarked(message_text(messages))
 
 
-def _last_window_end(counts: DataFrame) -> int | None:
-    return counts.selectExpr("unix_seconds(max(window_end))").first()[0]
-
-
 def write_latest_trends(spark: SparkSession, report: str, path: str) -> None:
     """Overwrite the leaderboard file. A failure is logged, and the next report tries again."""
     try:
@@ -72,7 +76,15 @@ class LiveCounts:
 
 
 class LiveTrends:
-    """Keeps every window's leaderboard in a table, and the newest one in a text file."""
+    """Keeps every tag's count per pane in a table, and the current leaderboard in a text file.
+
+    An occurrence is counted once, in its pane, and a leaderboard is the sum of its window's panes.
+
+    A job that runs at an interval shows the window that ends at the last whole slide of ``clock``,
+    and moves on with the clock whether or not messages come. A job that runs once is a replay: its
+    window ends at the first slide after the newest message, tagged or not. A message that is dated
+    in the future is counted, but does not move the window.
+    """
 
     def __init__(
         self,
@@ -80,48 +92,75 @@ class LiveTrends:
         output: str,
         window: SlidingWindow = TREND_WINDOW,
         k: int = LEADERBOARD_SIZE,
+        clock: Callable[[], float] = time.time,
     ):
         self.report_path = f"{output}/top_{k}_hashtags.txt"
-        self._boards = KeyedTable(
-            spark, f"{output}/leaderboards", LEADERBOARD_SCHEMA, ["window_end"]
-        )
+        schema = "pane BIGINT, tag STRING, cnt BIGINT, first_ts TIMESTAMP"
+        self._panes = KeyedTable(spark, f"{output}/panes", schema, ["pane", "tag"])
         self._window = window
         self._k = k
-        self._last_end = _last_window_end(self.read()) if self._boards.exists() else None
+        self._clock = clock
+        self._shown: int | None = None
+        self._reporting = threading.RLock()
 
     def start(self, messages: DataFrame, options: RunOptions) -> StreamingQuery:
         """Start ranking, or resume from the checkpoint."""
-        counts = sliding_counts(_texts(messages, options), self._window)
-        return run_stream(counts, self._update, options, "update")
-
-    def close(self) -> None:
-        """End the input. All windows are then over, so the very last one is reported."""
-        if self._last_end is not None:
-            self._report(self._last_end)
+        # Untagged messages are counted under the empty tag, because they too tell the time.
+        panes = (
+            _texts(messages, options)
+            .select("ts", F.explode_outer(tags("text")).alias("tag"))
+            .fillna("", ["tag"])
+            .groupBy(F.window("ts", f"{self._window.slide} seconds"), "tag")
+            .agg(F.count("*").alias("cnt"), F.min("ts").alias("first_ts"))
+            .select(self._window.pane("window.start"), "tag", "cnt", "first_ts")
+        )
+        if options.interval:
+            query = run_stream(panes, self._update_live, options, "update", oldest=F.min("pane"))
+            threading.Thread(target=self._follow_clock, args=[query], daemon=True).start()
+            return query
+        newest = F.expr("max(if(first_ts <= current_timestamp(), pane, NULL)) + 1")
+        self._show(self._panes.read().agg(newest).first()[0] if self._panes.exists() else None)
+        return run_stream(panes, self._update_replay, options, "update", newest=newest)
 
     def read(self) -> DataFrame:
-        """``(window_end, tag, cnt, rnk)`` so far."""
-        return self._boards.read()
-
-    def _update(self, changed: DataFrame, label: str) -> None:
-        # Counts only grow, so a new leader was a leader before or is among the best changed tags.
-        contenders = top_hashtags(changed, self._k).unionByName(
-            self._boards.matching(changed.select("window_end"))
-        )
-        counts = contenders.groupBy("window_end", "tag").agg(F.max("cnt").alias("cnt"))
-        self._boards.upsert(top_hashtags(counts, self._k), label)
-        last_changed = _last_window_end(changed)
-        if self._last_end is None or last_changed > self._last_end:
-            self._last_end = last_changed
-        # Later windows reach past the newest tag, so they hold only a part of the recent past.
-        self._report(self._last_end - self._window.size + self._window.slide)
-
-    def _report(self, window_end: int) -> None:
-        is_wanted = f"window_end = timestamp_seconds({window_end})"
-        board = self._boards.read(lambda boards: boards.where(is_wanted))
-        report = trend_report(board, self._k).first().report
-        write_latest_trends(self._boards.spark, report, self.report_path)
-        print_trends(report)
+        """``(window_end, tag, cnt, rnk)``: the leaderboard of every window so far."""
+        return top_hashtags(sum_panes(self._panes.read().where("tag != ''"), self._window), self._k)
+
+    def _update_live(self, changed: DataFrame, label: str, oldest: int) -> None:
+        with self._reporting:
+            self._panes.upsert(changed, label)
+            if self._shown is not None and oldest < self._shown:
+                self._show(self._shown)
+
+    def _update_replay(self, changed: DataFrame, label: str, newest: int | None) -> None:
+        self._panes.upsert(changed, label)
+        self._show(max({self._shown, newest} - {None}, default=None))
+
+    def _follow_clock(self, query: StreamingQuery) -> None:
+        while query.isActive:
+            current = int(self._clock() // self._window.slide)
+            try:
+                if current != self._shown:
+                    self._show(current)
+            except (Py4JJavaError, PySparkException) as error:
+                _log.error("could not rank the current window: %s", error)
+            time.sleep(_CLOCK_CHECK_SECONDS)
+
+    def _show(self, window_no: int | None) -> None:
+        with self._reporting:
+            self._shown = window_no
+            reports = [] if window_no is None else self._report(window_no).collect()
+            report = reports[0].report if reports else report_heading(self._k)
+            write_latest_trends(self._panes.spark, report, self.report_path)
+            print_trends(report)
+
+    def _report(self, window_no: int) -> DataFrame:
+        first = window_no - self._window.panes
+        wanted = self._panes.spark.range(first, window_no, numPartitions=1).toDF("pane")
+        panes = self._panes.matching(wanted, f"pane >= {first} AND tag != ''")
+        end = self._window.end(F.lit(window_no).cast("long"))
+        counts = panes.groupBy(end, "tag").agg(F.sum("cnt").alias("cnt"))
+        return trend_report(top_hashtags(counts, self._k), self._k)
 
 
 class ApproxTrends:

@@ -19,15 +19,9 @@ from feedlens.operators.visits import (
     profile_views,
     single_request_sessions,
 )
-from feedlens.scaling.joins import lookup
 from feedlens.sources.scratch import materialize
 from feedlens.sources.tables import KeyedTable
-from feedlens.streaming.runner import RunOptions, run_stream
-
-
-def _time_range(batch: DataFrame) -> tuple[int, int]:
-    """The batch's first and last time in microseconds. Constants let a scan skip files."""
-    return batch.selectExpr("unix_micros(min(ts))", "unix_micros(max(ts))").first()
+from feedlens.streaming.runner import RunOptions, run_stream, time_range
 
 
 def _instant(micros: int) -> Column:
@@ -50,14 +44,14 @@ class ViewerSessions:
     def start(self, page_requests: DataFrame, options: RunOptions) -> StreamingQuery:
         """Start grouping, or resume from the checkpoint."""
         requests = page_requests.where("viewer IS NOT NULL").drop("owner_name")
-        return run_stream(options.once_each(requests, "request_id"), self._update, options)
+        requests = options.once_each(requests, "request_id")
+        return run_stream(requests, self._update, options, first=time_range()["first"])
 
     def read(self) -> DataFrame:
         """Every session so far, with its first and last time and its numbers of requests."""
         return self._sessions.read().where("last_ts IS NOT NULL")
 
-    def _update(self, requests: DataFrame, label: str) -> None:
-        first, _ = _time_range(requests)
+    def _update(self, requests: DataFrame, label: str, first: int) -> None:
         stored = self._sessions.matching(requests.select("viewer"))
         stored = stored.where(F.col("last_ts") >= _instant(first - self._gap * MICROS))
         merged = merge_sessions(single_request_sessions(requests).unionByName(stored), self._gap)
@@ -72,8 +66,12 @@ class ProfileFollows:
     def __init__(self, spark: SparkSession, output: str, within: int = FOLLOW_DELAY):
         pair = "viewer STRING, owner_name STRING, ts TIMESTAMP"
         schema = f"request_id BIGINT, {pair}, follow_seq BIGINT, follow_ts TIMESTAMP"
-        self._views = KeyedTable(spark, f"{output}/profile_views", schema, ["request_id"])
-        self._follows = KeyedTable(spark, f"{output}/seen_follows", f"seq BIGINT, {pair}", ["seq"])
+        self._views = KeyedTable(
+            spark, f"{output}/profile_views", schema, ["request_id"], bucket_by="viewer"
+        )
+        self._follows = KeyedTable(
+            spark, f"{output}/seen_follows", f"seq BIGINT, {pair}", ["seq"], bucket_by="viewer"
+        )
         self._within = within
 
     def start(
@@ -83,20 +81,18 @@ class ProfileFollows:
         events = profile_views(page_requests).unionByName(
             follows_by_viewers(follow_requests), allowMissingColumns=True
         )
-        return run_stream(events, self._update, options)
+        return run_stream(events, self._update, options.without_lateness(), **time_range())
 
     def read(self) -> DataFrame:
         """Every view so far, with ``follow_seq`` and ``follow_ts`` null if no follow matches."""
         return self._views.read().drop("ts")
 
-    def _update(self, events: DataFrame, label: str) -> None:
-        first, last = _time_range(events)
+    def _update(self, events: DataFrame, label: str, first: int, last: int) -> None:
         margin = self._within * MICROS
-        pairs = events.select(VIEWED_PAIR).distinct()
 
         def stored_until(table: KeyedTable, end: int) -> DataFrame:
             near = F.col("ts").between(_instant(first - margin), _instant(end))
-            return table.read(lambda rows: lookup(rows.where(near), pairs, VIEWED_PAIR, "semi"))
+            return table.matching(events.select(VIEWED_PAIR), near)
 
         self._follows.upsert(events.where("seq IS NOT NULL").distinct(), label)
         # Every view that a new follow could answer is matched again, with all follows in its reach.

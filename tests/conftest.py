@@ -38,6 +38,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """The sample tables, at a size where models have enough to learn from."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -6,6 +6,9 @@ On small tables a query's time is mostly planning, which leaves all cores but on
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import NamedTuple
+from unittest.mock import patch
+
+from pyspark.sql import DataFrameWriter
 
 from feedlens.plans.catalog import all_queries
 from tests.support.frames import plan_of, rows_of
@@ -33,6 +36,20 @@ def _run(name, tables):
     return Result(result.columns, rows_of(result), plan_of(result))
 
 
+@contextmanager
+def writes_without(steps):
+    """Fail every write of a stored or intermediate table whose plan has one of these steps."""
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer, *arguments, **options):
+        plan = plan_of(writer._df)
+        assert not any(step in plan for step in steps), plan
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", checked_write):
+        yield
+
+
 @contextmanager
 def side_by_side(names, tables):
     """Start the queries, and give a function that waits for the result of one by its name."""

@@ -6,11 +6,20 @@ import pytest
 
 from feedlens.cli import main
 from feedlens.jobs.store import Store
-from feedlens.plans import follows_sql, streams_sql, trends_sql
+from feedlens.plans import accounts_sql, feeds_sql, follows_sql, streams_sql, trends_sql
 from feedlens.plans.catalog import all_queries
 from feedlens.sources.topics import FolderTopic
-from feedlens.streaming.trends import LiveTrends
-from tests.support.frames import assert_matches_sql, assert_rows
+from feedlens.streaming.follows import FollowerCounts
+from feedlens.streaming.on_time import OnTimeTrends
+from feedlens.streaming.posts import RecentPosts, TimelineFanout
+from feedlens.streaming.trends import ApproxTrends, BurstAlerts, LiveCounts, LiveTrends
+from feedlens.streaming.visits import ProfileFollows, ViewerSessions
+from tests.support.frames import assert_matches_sql, assert_rows, run_sql
+
+TOPIC, DRAFTS = "--topic IN/post_messages.parquet", "--drafts IN/post_drafts.parquet --store OUT"
+PAGES, REQUESTS = "--pages IN/page_requests.parquet", "--requests IN/follow_requests.parquet"
+# With so few tags, the estimates are exact.
+ESTIMATES = f"SELECT window_end, rnk, tag, cnt AS est_cnt FROM ({trends_sql.TOP_HASHTAGS})"
 
 
 @pytest.fixture
@@ -62,28 +71,66 @@ def test_the_live_path(spark, run, world_dir, tmp_path):
     assert_matches_sql(edges, follows_sql.REPLAY_FOLLOWS, world_dir)
     leaderboards = LiveTrends(spark, f"{tmp_path}/trends").read()
     assert_matches_sql(leaderboards, streams_sql.POSTS_TO_TRENDS, world_dir)
-    assert (tmp_path / "trends" / "top_10_hashtags.txt").exists()
 
 
-def test_the_other_streams_fill_their_tables(run, tmp_path):
-    run("import --data IN --store OUT")
+def test_a_replay_leaves_the_report_of_its_last_ten_minutes(run, world_dir, tmp_path):
+    run(f"trends {TOPIC} --output OUT --checkpoint OUT/checkpoint --once")
+    report = (tmp_path / "top_10_hashtags.txt").read_bytes().decode()
+    assert [(report,)] == run_sql(streams_sql.WRITE_LATEST_TRENDS, world_dir)[1]
+
+
+@pytest.mark.parametrize(
+    "command, job_type, statement",
+    [
+        (f"trends-on-time {TOPIC}", OnTimeTrends, streams_sql.TRENDING_STREAM_ON_TIME),
+        (f"trends-approx {TOPIC}", ApproxTrends, ESTIMATES),
+        (f"counts {TOPIC} --max-lateness '2 hours'", LiveCounts, trends_sql.SLIDING_COUNTS),
+        (f"bursts {TOPIC}", BurstAlerts, streams_sql.STREAM_BURST_ALERTS),
+        (f"fanout {DRAFTS}", TimelineFanout, streams_sql.STREAM_TIMELINE_FANOUT),
+        (f"recent-posts {DRAFTS}", RecentPosts, streams_sql.STREAM_RECENT_POSTS),
+        (f"sessions {PAGES}", ViewerSessions, streams_sql.STREAM_VIEWER_SESSIONS),
+        (f"profile-follows {PAGES} {REQUESTS}", ProfileFollows, streams_sql.STREAM_PROFILE_FOLLOWS),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_stream_fills_its_table(spark, run, world_dir, tmp_path, command, job_type, statement):
+    if "--store" in command:
+        run("import --data IN --store OUT")
+    run(f"{command} --output OUT --checkpoint OUT/checkpoint --once")
+    if job_type is OnTimeTrends:
+        run("close-on-time --output OUT")
+    assert_matches_sql(job_type(spark, str(tmp_path)).read(), statement, world_dir)
+
+
+def test_follow_streams_and_signups_change_the_store(spark, run, world_dir, tmp_path):
+    for command in ("follows", "follower-counts"):
+        run("import --data IN --store OUT")
+        run(f"{command} {REQUESTS} --store OUT --checkpoint OUT/checkpoints/{command} --once")
+        edges = Store(spark, str(tmp_path)).edges().withColumnRenamed("seq", "last_seq")
+        assert_matches_sql(edges, streams_sql.STREAM_FOLLOWS, world_dir)
     run("register --signups IN/signups.parquet --store OUT --batch 1")
-    topic, drafts = "--topic IN/post_messages.parquet", "--drafts IN/post_drafts.parquet"
-    pages, requests = "--pages IN/page_requests.parquet", "--requests IN/follow_requests.parquet"
-    commands = {
-        "final_leaderboards": f"trends-on-time {topic} --output OUT",
-        "estimated_leaderboards": f"trends-approx {topic} --output OUT",
-        "counts": f"counts {topic} --output OUT",
-        "burst_alerts": f"bursts {topic} --output OUT",
-        "deliveries": f"fanout {drafts} --store OUT --output OUT",
-        "recent_posts": f"recent-posts {drafts} --store OUT --output OUT",
-        "counters": f"follower-counts {requests} --store OUT",
-        "follows": f"follows {requests} --store OUT",
-        "sessions": f"sessions {pages} --output OUT",
-        "profile_views": f"profile-follows {pages} {requests} --output OUT",
-    }
-    for table, command in commands.items():
-        run(f"{command} --checkpoint OUT/checkpoints/{table} --once --max-lateness '2 hours'")
-        assert list((tmp_path / table).glob("commit=*_change_*/*.parquet")), command
-    run("close-on-time --output OUT")
-    assert list((tmp_path / "final_leaderboards").glob("commit=*close*/*.parquet"))
+    store = Store(spark, str(tmp_path))
+    assert_matches_sql(FollowerCounts(store).read(), streams_sql.STREAM_FOLLOWER_COUNTS, world_dir)
+    assert_matches_sql(store.signups.read(), accounts_sql.REGISTER_ACCOUNTS, world_dir)
+
+
+def test_pages_are_rendered_from_a_store(spark, run, world_dir, tmp_path):
+    run("import --data IN --store OUT")
+    for page, statement in [("home", feeds_sql.HOME_TIMELINE), ("profile", feeds_sql.PROFILE_VIEW)]:
+        run(f"{page} {PAGES} --store OUT --output OUT/{page}")
+        assert_matches_sql(spark.read.parquet(f"{tmp_path}/{page}"), statement, world_dir)
+
+
+def test_a_backlog_is_taken_in_batches_of_the_given_size(spark, run, world_dir, tmp_path):
+    backlog = spark.read.parquet(f"{world_dir}/post_messages.parquet").repartition(3)
+    backlog.write.parquet(f"{tmp_path}/topic")
+    run("counts --topic OUT/topic --output OUT --checkpoint OUT/checkpoint --once --batch-size 1")
+    assert len(list((tmp_path / "counts").iterdir())) == 3
+    counts = LiveCounts(spark, str(tmp_path)).read()
+    assert_matches_sql(counts, trends_sql.SLIDING_COUNTS, world_dir)
+
+
+def test_a_limit_on_lateness_is_refused_where_it_would_do_nothing(run, capsys):
+    with pytest.raises(SystemExit):
+        run(f"follows {REQUESTS} --store OUT --checkpoint OUT/c --max-lateness '2 hours'")
+    assert "unrecognized arguments: --max-lateness" in capsys.readouterr().err

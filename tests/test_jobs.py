@@ -13,7 +13,7 @@ from feedlens.operators.accounts import current_accounts
 from feedlens.plans import accounts_sql, feeds_sql, follows_sql, loading_sql, streams_sql
 from feedlens.plans.service import service_replay
 from feedlens.sources.inputs import read_table
-from tests.support.frames import assert_matches_sql, assert_rows, at, rows_of, run_sql
+from tests.support.frames import assert_matches_sql, assert_rows, at, frame, rows_of, run_sql
 from tests.support.stops import stopped_at
 from tests.support.world import write_tables
 
@@ -56,6 +56,31 @@ def test_bulk_load_replaces_both_tables_and_accounts_for_every_line(store, table
     assert re.fullmatch(r"\w+ \d+\w\w \d{4}, \d+:\d\d:\d\d [ap]m", twice.joined)
 
 
+@pytest.mark.parametrize("stop", ["follows", "posts"])
+def test_a_reload_replaces_the_edges_and_frees_batch_names(spark, store, tmp_path, stop):
+    def load(follower, followee):
+        # Made-up dumps of one record each.
+        (tmp_path / "a").write_text(json.dumps({"username": follower, "following": [followee]}))
+        (tmp_path / "p").write_text('{"text": "loaded"}')
+        loading.bulk_load(store(), f"{tmp_path}/a", f"{tmp_path}/p")
+
+    def add_day():
+        loading.append_posts(store(), frame(spark, "post_lines", [(1, '{"text": "new"}')]), "day1")
+        accounts.register_accounts(store(), frame(spark, "signups", [(1, "a", "A", at())]), "day1")
+
+    load("a", "b")
+    add_day()
+    with stopped_at(stop):
+        load("x", "y")
+    load("x", "y")
+    assert_rows(store().edges(), [("x", "y", None)])
+    for _ in range(2):
+        add_day()
+        store().posts.compact()
+    assert_rows(store().posts.read().select("text"), [("loaded",), ("new",)])
+    assert_rows(store().accounts.read().select("username"), [("x",), ("a",)])
+
+
 def test_dumps_can_be_read_without_storing_them(spark, dumps, world_dir):
     for read, path, statement in [
         (loading.read_users, dumps[0], loading_sql.READ_USERS),
@@ -182,7 +207,7 @@ def test_the_service_is_rebuilt_across_a_stop(spark, store, tmp_path):
 def test_the_rebuilt_service_serves_what_its_tables_hold(spark, store, world, world_dir, tmp_path):
     service_replay(spark, world_dir, store())
     documents = rows_of(store().accounts.read().drop("origin", "extra"))
-    posts = rows_of(store().posts.read().drop("created_ts", "extra", "created_date"))
+    posts = rows_of(store().posts.read().drop("created_ts", "origin", "extra", "created_date"))
 
     names = {row[0] for row in run_sql(loading_sql.LOAD_ACCOUNTS, world_dir)[1]}
     names |= {row[1] for row in world["signups"]} - {None}

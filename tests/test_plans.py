@@ -1,6 +1,7 @@
 """The shape of the physical plans that matter most at scale."""
 
 import re
+from itertools import pairwise
 
 import pytest
 
@@ -38,6 +39,17 @@ def test_row_by_row_work_has_no_shuffle(spark, sample_dir, query):
     assert "Exchange" not in plan_of(query(spark, sample_dir))
 
 
+def test_profile_requests_narrow_posts_and_lists_first(spark, sample_dir):
+    plan = feeds.profile_view(spark, sample_dir)._jdf.queryExecution().optimizedPlan().toString()
+    steps = re.findall(r"WindowGroupLimit|Generate explode|Join \w+|Relation", plan)
+    assert "Generate explode" in steps
+    for above, below in pairwise(steps):
+        if above == "WindowGroupLimit":
+            assert below == "Join LeftSemi"
+        if above == "Generate explode":
+            assert below == "WindowGroupLimit"
+
+
 def test_a_dump_line_is_parsed_once(spark, sample_dir):
     assert plan_of(loading.read_posts(spark, sample_dir)).count("parseJson") == 1
 

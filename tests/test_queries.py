@@ -3,17 +3,19 @@
 import pytest
 
 from feedlens.plans.catalog import all_queries
+from feedlens.sources.scratch import materialize
 from tests.support.frames import assert_rows, run_sql, statement_for
-from tests.support.runs import Tables, side_by_side
+from tests.support.runs import Tables, side_by_side, writes_without
 from tests.support.world import write_tables
 
 STATED = [name for name in all_queries() if statement_for(name)]
 LOOPS_AND_MODELS = sorted(set(all_queries()) - set(STATED) - {"service_replay"})
+SLOW_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
 @pytest.fixture(scope="module")
 def result_of(tables):
-    with side_by_side(STATED, tables) as wait_for:
+    with writes_without(SLOW_STEPS), side_by_side(STATED, tables) as wait_for:
         yield wait_for
 
 
@@ -24,10 +26,15 @@ def test_query_matches_its_statement(tables, result_of, name):
     result = result_of(name)
     assert result.columns == columns
     assert_rows(result.rows, rows)
-    for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
+    for slow_step in SLOW_STEPS:
         assert slow_step not in result.plan
 
 
+def test_a_slow_step_in_an_intermediate_table_is_noticed(spark):
+    with writes_without(SLOW_STEPS), pytest.raises(AssertionError, match="NestedLoopJoin"):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+
+
 def test_loops_and_models_cope_with_empty_tables(spark, tmp_path):
     with side_by_side(LOOPS_AND_MODELS, Tables(spark, write_tables({}, tmp_path))) as result_of:
         assert [name for name in LOOPS_AND_MODELS if result_of(name).rows] == []

@@ -63,7 +63,7 @@ def test_a_label_cannot_leave_the_folder(spark, tmp_path):
 
 
 def test_upserts_replace_all_rows_of_a_key_across_compactions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=3)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], merge_after=3)
     expected = {}
     for step, keys in enumerate(["abc", "a", "bd", "ab", "e", "ae", "c"]):
         change = {key: [(key, 10 * step + n) for n in range(1 + step % 2)] for key in keys}
@@ -73,6 +73,35 @@ def test_upserts_replace_all_rows_of_a_key_across_compactions(spark, tmp_path):
         assert_rows(table.matching(frame(spark, "key STRING", "aaz")), expected["a"])
 
 
+def test_many_small_changes_neither_read_nor_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        table.load(spark.range(50_000).selectExpr("string(id) AS key", "-1L AS value"))
+    loaded = set(table.read().inputFiles())
+    for step in range(40):
+        table.upsert(frame(spark, SCHEMA, [(str(step % 25), step)]), f"step{step}")
+
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    current = set(table.read().inputFiles())
+    assert loaded < current and len(current - loaded) < 16
+    assert spark.read.parquet(*current - loaded).count() <= 40
+    found = table.matching(frame(spark, "key STRING", [("3",), ("20",), ("777",), ("none",)]))
+    assert_rows(found, [("3", 28), ("20", 20), ("777", -1)])
+    assert len(loaded) == 16 and len(loaded.intersection(found.inputFiles())) <= 4
+    assert_rows(table.matching(frame(spark, "key STRING", [])), [])
+    assert table.read().count() == 50_000
+
+
+def test_appends_are_merged_and_keep_their_labels(spark, tmp_path):
+    table = Table(spark, str(tmp_path), SCHEMA, partition_by="key", merge_after=3)
+    rows = [("ab"[step % 2], step) for step in range(13)]
+    for step, row in [*enumerate(rows)] * 2:
+        table.append(frame(spark, SCHEMA, [row]), f"step{step}")
+    assert_rows(table.read(), rows)
+    assert_rows(table.written_by("step4"), [rows[4]])
+    assert len(os.listdir(tmp_path)) - len(table.superseded()) <= 3
+
+
 def test_intermediate_tables_live_in_the_shared_folder_and_remove_only_themselves(spark, tmp_path):
     (tmp_path / "someone-elses").mkdir()
     shared = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
@@ -112,6 +141,16 @@ def test_lines_are_numbered_across_blocks_and_files(spark, tmp_path):
         assert_rows(read_lines(spark, str(tmp_path)), enumerate(lines, 1))
 
 
+def test_no_line_is_lost_when_the_parallelism_changes(spark, tmp_path):
+    lines = [f"line {number}" for number in range(5000)]
+    (tmp_path / "dump.json").write_text("\n".join(lines))
+    parallelism = "spark.sql.leafNodeDefaultParallelism"
+    with settings(spark, {"spark.sql.files.openCostInBytes": "1", parallelism: "4"}):
+        numbered = read_lines(spark, str(tmp_path))
+        with settings(spark, {parallelism: "3"}):
+            assert_rows(numbered, enumerate(lines, 1))
+
+
 @pytest.mark.parametrize("fmt", ["json", "orc"])
 def test_input_tables_in_other_formats(spark, world, tmp_path, fmt):
     frame(spark, "accounts", world["accounts"]).write.format(fmt).save(f"{tmp_path}/accounts")

@@ -1,12 +1,15 @@
 """The streaming jobs give the batch answer whatever the batching, arrival order and restarts."""
 
 import logging
+import time
 from collections import defaultdict
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from feedlens.jobs.pages import home_pages, profile_pages
 from feedlens.jobs.store import Store
 from feedlens.operators.posts import message_text
 from feedlens.plans import streams_sql, trends_sql
@@ -18,7 +21,15 @@ from feedlens.streaming.posts import RecentPosts, TimelineFanout, ingest_posts
 from feedlens.streaming.runner import LIVE_INTERVAL, RunOptions
 from feedlens.streaming.trends import ApproxTrends, BurstAlerts, LiveCounts, LiveTrends
 from feedlens.streaming.visits import ProfileFollows, ViewerSessions
-from tests.support.frames import arrow_table, assert_matches_sql, assert_rows, at, rows_of, run_sql
+from tests.support.frames import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    frame,
+    rows_of,
+    run_sql,
+)
 from tests.support.stops import stopped_at
 from tests.support.world import write_tables
 
@@ -78,7 +89,7 @@ def options(tmp_path):
 # For each job: its input tables, the table at which it is stopped, and its final result.
 JOBS = {
     LiveCounts: (["post_messages"], "counts", trends_sql.SLIDING_COUNTS),
-    LiveTrends: (["post_messages"], "leaderboards", streams_sql.TRENDING_STREAM),
+    LiveTrends: (["post_messages"], "panes", streams_sql.TRENDING_STREAM),
     BurstAlerts: (["post_messages"], "burst_alerts", streams_sql.STREAM_BURST_ALERTS),
     TimelineFanout: (["post_drafts", "accounts"], "deliveries", streams_sql.STREAM_TIMELINE_FANOUT),
     RecentPosts: (["post_drafts", "accounts"], "recent_posts", streams_sql.STREAM_RECENT_POSTS),
@@ -99,7 +110,10 @@ def test_final_result(spark, world, world_dir, inbox, output, options, job_type)
     streamed = {table: arrivals[table] for table in inputs if table != "accounts"}
 
     def source(table):
-        return inbox.stream(table) if table in streamed else read_table(spark, world_dir, table)
+        if table in streamed:
+            return inbox.stream(table)
+        accounts = read_table(spark, world_dir, table)
+        return Store.temporary(spark).import_accounts(accounts).import_follows(accounts)
 
     inbox.in_three_runs(
         streamed,
@@ -142,19 +156,15 @@ def test_posts_trend_once_after_a_stop_between_storing_and_publishing(
     second_stage = RunOptions(f"{tmp_path}/second-checkpoint")
 
     def run_both_stages():
-        ingest_posts(
-            inbox.stream("post_drafts"),
-            lambda: read_table(spark, world_dir, "accounts"),
-            Store(spark, output),
-            topic,
-            options,
-        ).awaitTermination()
+        arriving = inbox.stream("post_drafts")
+        ingest_posts(arriving, Store(spark, output), topic, options).awaitTermination()
         return LiveTrends(spark, output).start(topic.subscribe(spark), second_stage)
 
+    Store(spark, output).import_accounts(read_table(spark, world_dir, "accounts"))
     drafts = {"post_drafts": world["post_drafts"]}
     inbox.in_three_runs(drafts, run_both_stages, stopped_at("posts", after_write=True))
     store = Store(spark, output)
-    stored = store.posts.read()
+    stored = store.posts.read().drop("origin")
     assert_matches_sql(stored.drop("created_ts", "extra"), streams_sql.INGEST_POSTS, world_dir)
     assert_rows(message_text(topic.read(spark)), stored.select("post_id", "created_ts", "text"))
     handled = stored.select("post_id").union(store.refused_drafts.read().select("draft_id"))
@@ -162,6 +172,80 @@ def test_posts_trend_once_after_a_stop_between_storing_and_publishing(
     assert_matches_sql(LiveTrends(spark, output).read(), streams_sql.POSTS_TO_TRENDS, world_dir)
 
 
+def test_a_draft_that_is_too_late_for_the_state_is_still_handled_once(
+    spark, inbox, output, tmp_path
+):
+    options = RunOptions(f"{tmp_path}/checkpoint", max_lateness="1 minute")
+    store = Store(spark, output).import_accounts(frame(spark, "accounts", [_account(1, "a")]))
+    early = [(1, "a", "first", at(0)), (2, "ghost", "refused", at(0))]
+    late = [(4, "a", "late", at(1)), (5, None, "refused", at(1))]
+    for drafts in (early * 2, [(3, "a", "newest", at(3000))], early + late * 2, late):
+        inbox.deliver("post_drafts", drafts)
+        topic = FolderTopic(f"{tmp_path}/topic")
+        query = ingest_posts(inbox.stream("post_drafts"), store, topic, options)
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert_rows(store.posts.read().select("post_id"), [(1,), (3,), (4,)])
+    assert_rows(store.refused_drafts.read().select("draft_id"), [(2,), (5,)])
+
+
+def test_a_job_that_cannot_limit_lateness_refuses_to(spark, inbox, output, tmp_path):
+    inbox.deliver("follow_requests", [])
+    options = RunOptions(f"{tmp_path}/checkpoint", max_lateness="1 minute")
+    with pytest.raises(ValueError, match="max_lateness"):
+        stream_follows(inbox.stream("follow_requests"), Store(spark, output), options)
+
+
+def _account(number, username, following=()):
+    return number, username, username.upper(), [], list(following), ""
+
+
+def test_live_follows_change_pages_and_deliveries(spark, inbox, output, tmp_path):
+    def store():
+        return Store(spark, output)
+
+    def running(name):
+        return RunOptions(f"{tmp_path}/{name}", "0 seconds")
+
+    def pages_after(table, row):
+        inbox.deliver(table, [row])
+        for query in queries:
+            query.processAllAvailable()
+        home = home_pages(store(), frame(spark, "viewer STRING", "a")).orderBy("rnk").collect()
+        profile = profile_pages(store(), frame(spark, "viewer STRING, owner_name STRING", ["ab"]))
+        return [post.text for post in home], profile.first().action
+
+    store().import_accounts(frame(spark, "accounts", [_account(1, "a"), _account(2, "b")]))
+    store().import_posts(frame(spark, "posts", [(1, "b", None, "old", None)]))
+    for table in ("post_drafts", "follow_requests"):
+        inbox.deliver(table, [])
+    fanout, topic = TimelineFanout(spark, output), FolderTopic(f"{tmp_path}/topic")
+    queries = [
+        stream_follows(inbox.stream("follow_requests"), store(), running("follows")),
+        ingest_posts(inbox.stream("post_drafts"), store(), topic, running("ingest")),
+        fanout.start(inbox.stream("post_drafts"), store(), running("fanout")),
+    ]
+    follow, unfollow = (1, "a", "b", "follow", at()), (2, "a", "b", "unfollow", at(2))
+    try:
+        assert pages_after("follow_requests", follow) == (["old"], "unfollow")
+        assert pages_after("post_drafts", (7, "b", "new", at(1))) == (["new", "old"], "unfollow")
+        assert pages_after("follow_requests", unfollow) == ([], "follow")
+        assert pages_after("post_drafts", (8, "b", "unseen", at(3))) == ([], "follow")
+    finally:
+        for query in queries:
+            query.stop()
+    assert_rows(fanout.read(), [("a", 7, "b", at(1))])
+
+
+def test_counters_start_afresh_when_the_edges_are_reloaded(spark, inbox, output, options):
+    inbox.deliver("follow_requests", [])
+    for follower, followee in ("ab", "xy"):
+        accounts = frame(spark, "accounts", [_account(1, follower, followee)])
+        job = FollowerCounts(Store(spark, output).import_follows(accounts))
+        job.start(inbox.stream("follow_requests"), options).awaitTermination()
+        assert_rows(job.read(), [(follower, 0, 1), (followee, 1, 0)])
+
+
 def test_on_time_leaderboards_ignore_the_batching(spark, world, world_dir, inbox, output, options):
     inbox.in_three_runs(
         {"post_messages": world["post_messages"]},
@@ -184,22 +268,50 @@ def test_a_late_message_counts_in_its_open_windows_and_is_set_aside(spark, inbox
     assert_rows(job.read(), [(at(minute), "#late", 1, 1) for minute in range(6, 11)])
 
 
-def test_a_running_job_keeps_the_leaderboard_file_current(spark, inbox, output, tmp_path, capsys):
-    job = LiveTrends(spark, output)
+def _report(lines):
+    return f"\nTop 10 hashtags:\n{lines}\n"
+
+
+def _wait_for(path, text):
+    deadline = time.monotonic() + 60
+    while not (path.exists() and path.read_text() == text):
+        assert time.monotonic() < deadline, path.read_text()
+        time.sleep(0.05)
+
+
+def test_a_running_job_moves_the_leaderboard_with_the_clock(spark, inbox, output, tmp_path):
+    now = at(1, 5)
+    job = LiveTrends(spark, output, clock=lambda: now.timestamp())
     board = Path(output, "top_10_hashtags.txt")
-    inbox.say((at(0), "#a #a #b"))
+    inbox.say((at(0), "#a #a #b"), (at(500_000), "#future"))
     query = job.start(inbox.stream(), RunOptions(f"{tmp_path}/checkpoint", LIVE_INTERVAL))
     try:
-        query.processAllAvailable()
-        assert board.read_text() == "\nTop 10 hashtags:\n(2,#a)\n(1,#b)\n\n"
-        inbox.say((at(5), "#b #c"), (at(10), "#c"))
-        query.processAllAvailable()
+        _wait_for(board, _report("(2,#a)\n(1,#b)\n"))
+        inbox.say((at(0, 50), "#c"), (at(5), "#b #c"), (at(10), "#c"))
+        _wait_for(board, _report("(2,#a)\n(1,#b)\n(1,#c)\n"))
+        now = at(11, 59)
+        _wait_for(board, _report("(2,#c)\n(1,#b)\n"))
+        now = at(21)
+        _wait_for(board, _report(""))
     finally:
         query.stop()
-    assert board.read_text() == "\nTop 10 hashtags:\n(2,#c)\n(1,#b)\n\n"
-    assert capsys.readouterr().out.endswith(board.read_text())
-    job.close()
-    assert board.read_text() == "\nTop 10 hashtags:\n(1,#c)\n\n"
+
+
+def test_a_replay_reports_up_to_its_newest_message(spark, inbox, output, options, capsys):
+    next_year = datetime.now(UTC) + timedelta(days=365)
+    for messages, lines in [
+        ([], ""),
+        ([(at(0), "#old")], "(1,#old)\n"),
+        ([(at(60), "no tag")], ""),
+        ([(next_year, "#future")], ""),
+        ([(at(61), "#now #now")], "(2,#now)\n"),
+        ([(at(52), "#late"), (at(51, 59), "#gone")], "(2,#now)\n(1,#late)\n"),
+        ([], "(2,#now)\n(1,#late)\n"),
+    ]:
+        inbox.say(*messages)
+        LiveTrends(spark, output).start(inbox.stream(), options).awaitTermination()
+        assert Path(output, "top_10_hashtags.txt").read_text() == _report(lines)
+        assert capsys.readouterr().out.endswith(_report(lines))
 
 
 def test_the_job_outlives_an_unwritable_leaderboard_file(spark, inbox, output, options, caplog):
