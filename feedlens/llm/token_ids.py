@@ -1,15 +1,19 @@
 """Token ids from a ``tokenizers`` file, with each distinct word encoded only once."""
 
 import json
+import os
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 _MEMORY_BYTES = 24 << 20
-_WORDS_PER_CALL = 4096
+_WORDS_PER_PHRASE = 64
+_TEXTS_PER_CALL = 64
+_ID_LISTS = pa.list_(pa.uint32())
 
 # Which first bytes of a UTF-8 character rule out white space.
 _STARTS_WORD = np.arange(256) > 0x20
@@ -25,67 +29,107 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str):
+        # Spark already runs a task on every core, so more threads would only compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
         self._splits_at_words = _splits_at_words(json.loads(definition))
-        self.id_count = max(self._tokenizer.get_vocab().values()) + 1
+        vocabulary = self._tokenizer.get_vocab()
+        self.id_count = max(vocabulary.values()) + 1
+        self._token_bytes = np.zeros(self.id_count, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._ids = pa.array([], _ID_LISTS)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text. There must be no nulls."""
-        words, first_words = self._cut(texts.cast(pa.large_string()))
-        coded = words.dictionary_encode()
-        ids = self._look_up(coded.dictionary).take(coded.indices)
-        bounds = ids.offsets.to_numpy()[first_words]
+        if self._splits_at_words:
+            words, first_words = _cut(texts.cast(pa.large_string()))
+            coded = words.dictionary_encode()
+            ids = self._look_up(coded.dictionary).take(coded.indices)
+            bounds = ids.offsets.to_numpy()[first_words]
+        else:
+            ids = self._tokenize(texts)
+            bounds = ids.offsets.to_numpy()
         return np.split(ids.values.to_numpy(), bounds)[1:-1]
 
-    def _cut(self, texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
-        """The words, as a view of the same bytes, and where each text begins and ends in them."""
-        _, offsets, content = texts.buffers()
-        bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
-        data = np.frombuffer(content, np.uint8, bounds[-1])
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._splits_at_words:
-            spaces = np.flatnonzero(data[:-1] == 0x20)
-            is_cut[spaces] = _STARTS_WORD[data[spaces + 1]]
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
-        return words, np.searchsorted(cuts, bounds)
-
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
+    def _look_up(self, words: pa.LargeStringArray) -> pa.ListArray:
         # The words met first are mostly the frequent ones, so the later half is forgotten.
         while self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
             half = len(self._words) // 2
             self._words, self._ids = self._words[:half], self._ids[:half]
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         is_new = places < 0
-        new_words = words.filter(is_new)
-        places[is_new] = len(self._words) + np.arange(len(new_words))
-        parts = [self._ids]
-        for start in range(0, len(new_words), _WORDS_PER_CALL):
-            batch = new_words[start : start + _WORDS_PER_CALL].to_pylist()
-            encoded = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            parts.append(pa.array([word.ids for word in encoded], self._ids.type))
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays(parts)
+        if is_new.any():
+            new_words = words.filter(is_new)
+            places[is_new] = len(self._words) + np.arange(len(new_words))
+            self._ids = pa.concat_arrays([self._ids, self._tokenize_words(new_words)])
+            self._words = pa.concat_arrays([self._words, new_words])
         return self._ids.take(places)
 
+    def _tokenize_words(self, words: pa.LargeStringArray) -> pa.ListArray:
+        """Words are passed as phrases, which costs less, and told apart by their tokens' bytes."""
+        data, bounds = _buffers(words)
+        is_cut = ~_word_starts(data)[bounds]
+        is_cut[::_WORDS_PER_PHRASE] = True
+        ids = self._tokenize(_view(data, bounds[is_cut])).values
+        token_ends = np.cumsum(self._token_bytes[ids.to_numpy()])
+        first_ids = np.searchsorted(token_ends, bounds - bounds[0], "right")
+        return pa.ListArray.from_arrays(first_ids.astype(np.int32), ids)
+
+    def _tokenize(self, texts: pa.Array) -> pa.ListArray:
+        parts = [pa.array([], _ID_LISTS)]
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            batch = texts[start : start + _TEXTS_PER_CALL].to_pylist()
+            encoded = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+            parts.append(pa.array([text.ids for text in encoded], _ID_LISTS))
+        return pa.concat_arrays(parts)
+
 
 def _splits_at_words(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether texts are split by the byte-level pattern alone, and tokens spell all their bytes."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and definition.get("normalizer") is None
         and all(token["special"] for token in definition.get("added_tokens", []))
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
     )
 
 
+def _cut(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """The words of all texts, and where each text begins and ends among them."""
+    data, bounds = _buffers(texts)
+    is_cut = _word_starts(data)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return _view(data, cuts), np.searchsorted(cuts, bounds)
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For each offset up to the end, whether a space and a visible character begin there."""
+    is_start = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == 0x20)
+    is_start[spaces] = _STARTS_WORD[data[spaces + 1]]
+    return is_start
+
+
+def _buffers(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a string column, and the offsets between its strings."""
+    _, offsets, content = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    return np.frombuffer(content, np.uint8, bounds[-1]), bounds
+
+
+def _view(data: np.ndarray, bounds: np.ndarray) -> pa.LargeStringArray:
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, *map(pa.py_buffer, (bounds, data)))
+
+
 @lru_cache(maxsize=1)
 def word_encoder(definition: str) -> WordEncoder:
     """The encoder for the content of a tokenizer file, shared by all tasks of a Python worker."""
