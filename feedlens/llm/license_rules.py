@@ -64,7 +64,7 @@ def _creative_commons_names() -> dict[str, str]:
     sharing = {"-SA": " (?:sa|share ?alike)", "-ND": r" (?:nd|no ?deriv\w+(?: works)?)", "": ""}
     versions = {f"-{v}": f"(?: license)?{_version(v)}" for v in ("1.0", "2.0", "2.5", "3.0", "4.0")}
     versions[""] = ""
-    start = "(?:cc|creative commons)(?: cc)? (?:by|attribution)"
+    start = "(?:cc|creative commons|creativecommons org licenses)(?: cc)? (?:by|attribution)"
     return {
         f"CC-BY{c}{s}{v}": start + commerce[c] + sharing[s] + versions[v]
         for c, s, v in product(commerce, sharing, versions)
@@ -90,7 +90,7 @@ NAMES = {
     "MPL-1.1": f"(?:mozilla public license|mpl){_version('1.1')}",
     "EPL-2.0": f"(?:eclipse public license|epl){_version('2.0')}",
     "EPL-1.0": f"(?:eclipse public license|epl){_version('1.0')}",
-    "CC0-1.0": "(?:(?:creative commons )?cc0|creative commons zero)",
+    "CC0-1.0": "(?:creative commons )?cc0|creative ?commons (?:org publicdomain )?zero",
     **_gnu_names(),
     **_creative_commons_names(),
 }
@@ -104,7 +104,11 @@ SENTENCES = {
     ),
     "copyright": r"copyright (?:c |copyright )?\d{4}",
     "rights_reserved": "all rights reserved",
-    "public_domain": "(?:released|placed|dedicated) (?:in|into|to) the public domain",
+    "public_domain": (
+        "(?:released|placed|dedicated|this (?:work|file|code|text) is) (?:in|into|to)"
+        " the public domain"
+    ),
+    "commons_link": "(?=creativecommons org (?:licenses|publicdomain) )",
     "as_is": "the software is provided as is without warranty of any kind",
     "no_liability": r"in no event (?:shall|will) (?:\S+ ){1,12}be (?:held )?liable for any",
     "mit_permission": (
@@ -151,12 +155,14 @@ SENTENCES = {
 }
 
 # The sentences that are followed by the name of their licence.
-NAMING_SENTENCES = ("grant", "gnu_title")
+NAMING_SENTENCES = ("grant", "commons_link", "gnu_title")
 
 # The rules, tried in this order: a licence and its sentences, of which those with "?" may be left
-# out. A rule without a licence stands for the one that its first sentence names.
+# out. A rule without a licence stands for the one that its first sentence names. Besides the
+# sentences above there are "spdx_tag", and "title" for one that is nothing but a licence's name.
 RULES = (
     (None, "spdx_tag"),
+    (None, "title"),
     (
         "BSD-4-Clause",
         "bsd_permission bsd_source bsd_binary bsd_advertising bsd_endorsement no_liability?",
@@ -175,6 +181,7 @@ RULES = (
     (None, "grant apache_compliance apache_copy? apache_as_is? apache_details?"),
     (None, "grant gnu_as_is gnu_details? gnu_copy?"),
     (None, "grant mpl_copy?"),
+    (None, "commons_link"),
     (PUBLIC_DOMAIN, "public_domain"),
     (ALL_RIGHTS_RESERVED, "copyright? rights_reserved"),
 )

@@ -120,6 +120,8 @@ def _identify(sentence: str) -> Iterator[tuple[str, list[str]]]:
         yield "spdx_tag", re.findall(r"\w[\w.-]*\w\+?", expression) or [rules.UNKNOWN_LICENSE]
         return
     words = normalise(sentence)
+    if "license" in words and (title := _NAME.fullmatch(words)):
+        yield "title", [_LICENSES[title.lastindex - 1]]
     for match in _KNOWN.finditer(words):
         identifier, start = match.lastgroup, match.start()
         is_grant = identifier in ("grant", "public_domain")

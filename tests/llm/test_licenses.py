@@ -59,6 +59,10 @@ CASES = {
     "It is subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
     "Dual-licenced under the MIT licence or GPLv2+": ["MIT", "GPL-2.0-or-later"],
     "Available under a Creative Commons Attribution-ShareAlike 3.0 License.": ["CC-BY-SA-3.0"],
+    "See https://creativecommons.org/licenses/by-nc-nd/4.0/ for more.": ["CC-BY-NC-ND-4.0"],
+    "The MIT License.": ["MIT"],
+    "License: BSD-3-Clause": ["BSD-3-Clause"],
+    "This work is in the public domain.": [license_rules.PUBLIC_DOMAIN],
     "Licensed under the Frobnicator Community License.": [UNKNOWN_LICENSE],
     " ".join([BSD[2], BSD[1], BSD[0]]): [UNKNOWN_LICENSE] * 3,
     f"{MIT[0]} Yes. One. Two. Three. Four. {MIT[1]}": [UNKNOWN_LICENSE] * 2,
@@ -93,7 +97,7 @@ def test_a_statement_has_its_span_and_sentences():
 
 def test_rules_use_exactly_the_known_sentences():
     used = {step.rstrip("?") for _, steps in license_rules.RULES for step in steps.split()}
-    assert used == {*license_rules.SENTENCES, "spdx_tag"}
+    assert used == {*license_rules.SENTENCES, "spdx_tag", "title"}
 
 
 def test_the_licence_lines_of_the_sample_are_found_and_nothing_else(spark, sample_dir):
