@@ -13,21 +13,22 @@ LOOPS_AND_MODELS = sorted(set(all_queries()) - set(STATED) - {"service_replay"})
 SLOW_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="class")
 def result_of(tables):
     with writes_without(SLOW_STEPS), side_by_side(STATED, tables) as wait_for:
         yield wait_for
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(tables, result_of, name):
-    columns, rows = run_sql(statement_for(name), tables.folder)
-    assert rows, "the input does not exercise this query"
-    result = result_of(name)
-    assert result.columns == columns
-    assert_rows(result.rows, rows)
-    for slow_step in SLOW_STEPS:
-        assert slow_step not in result.plan
+class TestStatedQueries:
+    @pytest.mark.parametrize("name", STATED)
+    def test_query_matches_its_statement(self, tables, result_of, name):
+        columns, rows = run_sql(statement_for(name), tables.folder)
+        assert rows, "the input does not exercise this query"
+        result = result_of(name)
+        assert result.columns == columns
+        assert_rows(result.rows, rows)
+        for slow_step in SLOW_STEPS:
+            assert slow_step not in result.plan
 
 
 def test_a_slow_step_in_an_intermediate_table_is_noticed(spark):
