@@ -17,7 +17,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.tasks import batched, prepare, text_or_empty, with_fields
@@ -31,6 +31,7 @@ _BUCKET_BITS = 17
 # Odd multipliers, one for each place in an n-gram and for each length of n-gram.
 _MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 _CHARS_AT_A_TIME = 1 << 18
+_TEXTS_PER_LANE = 10
 _TEXTS_PER_LEARNER = 1000
 _MAX_LEARNERS = 8
 _EPOCHS = 3
@@ -93,14 +94,16 @@ def fit_language_model(
         .select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
         .withColumn("draw", F.xxhash64("text"))
     )
-    quotas = _quotas(labelled, texts_per_language)
-    languages = tuple(quota.lang for quota in quotas)
-    codes = codewords(len(languages))
-    if len(languages) < 2:
-        return LanguageModel(languages, codes, codes, np.zeros((1 << _BUCKET_BITS, 0), np.float32))
     with scratch_scope():
-        sample = materialize(_sample(labelled, quotas))
-        weights = _train(sample, codes, np.array([quota.texts for quota in quotas]))
+        chosen = materialize(_choose(labelled, texts_per_language))
+        sizes = dict(chosen.groupBy("lang").count().sort("lang").take(MAX_LANGUAGES + 1))
+        if len(sizes) > MAX_LANGUAGES:
+            raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
+        languages, codes = tuple(sizes), codewords(len(sizes))
+        if len(languages) < 2:
+            return LanguageModel(languages, codes, codes, np.zeros((1 << _BUCKET_BITS, 0)))
+        sample = materialize(_texts_of(chosen, labelled, languages))
+        weights = _train(sample, codes, np.array(list(sizes.values())))
         return LanguageModel(languages, codes, _reliability(sample, codes, weights), weights)
 
 
@@ -160,23 +163,22 @@ def _margins(text: str, weights: np.ndarray) -> np.ndarray:
     return (values @ weights.take(buckets, axis=0)).astype(np.float64)
 
 
-def _quotas(labelled: DataFrame, texts_per_language: int) -> list[Row]:
-    """``(lang, last_draw, texts)`` of each language's sample, in order of name."""
+def _choose(labelled: DataFrame, texts_per_language: int) -> DataFrame:
+    """``(lang, draw)`` of the sample. A language's quota is split over many lanes."""
+    lanes = math.ceil(texts_per_language / _TEXTS_PER_LANE)
     draws = labelled.select("lang", "draw").distinct()
-    drawn = top_k(draws, ["lang"], ["draw"], texts_per_language).groupBy("lang")
-    quotas = drawn.agg(F.max("draw").alias("last_draw"), F.count("*").alias("texts"))
-    found = quotas.orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
-    if len(found) > MAX_LANGUAGES:
-        raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
-    return found
-
-
-def _sample(labelled: DataFrame, quotas: list[Row]) -> DataFrame:
-    numbered = [quota.asDict() | {"label": label} for label, quota in enumerate(quotas)]
-    limits = labelled.sparkSession.createDataFrame(pa.Table.from_pylist(numbered))
-    drawn = labelled.join(F.broadcast(limits), "lang").where("draw <= last_draw")
-    distinct = first_per_key(drawn, ["label", "draw"], ["draw"])
-    return distinct.select("label", "draw", text_or_empty("text").alias("text"))
+    in_lanes = draws.withColumn("lane", F.pmod("draw", F.lit(lanes)))
+    lowest = top_k(in_lanes, ["lang", "lane"], ["draw"], texts_per_language // lanes)
+    return lowest.select(draws.columns)
+
+
+def _texts_of(chosen: DataFrame, labelled: DataFrame, languages: tuple[str, ...]) -> DataFrame:
+    """The sample's texts. The languages have been counted, which bounds the broadcast."""
+    drawn = labelled.join(F.broadcast(chosen), chosen.columns, "left_semi")
+    label = F.array_position(F.lit(list(languages)), F.col("lang")) - 1
+    return first_per_key(drawn, chosen.columns, ["draw"]).select(
+        label.alias("label"), "draw", text_or_empty("text").alias("text")
+    )
 
 
 def _train(sample: DataFrame, codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
