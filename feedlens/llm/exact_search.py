@@ -7,7 +7,6 @@ performance study for similarity-search methods in high-dimensional spaces", 199
 here is the negated score, so its lower bound is the score's upper bound.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -50,7 +49,7 @@ def build_approximation_files(
     prepare(rows.sparkSession)
     scaled = _scaled(rows, scale, id_col, vector_col)
     count, width = vectors.measure(scaled)
-    part_count = max(math.ceil(count / (part_rows or vectors.default_part_rows(width))), 1)
+    part_count = vectors.part_count(count, width, part_rows)
 
     def build(part: pa.Table) -> pa.Table:
         exact = vectors.as_matrix(part["vector"], width)

@@ -117,7 +117,7 @@ def build_multi_index(
     filled = entries.groupBy("cell").count().toArrow()
     sizes = np.zeros(len(grid.first) * len(grid.second), np.int64)
     sizes[filled["cell"].to_numpy()] = filled["count"].to_numpy()
-    part_rows = part_rows or vectors.default_part_rows(width)
+    part_rows = max(math.ceil(count / vectors.part_count(count, width, part_rows)), 1)
     parts = materialize(_in_parts(entries, sizes, width, part_rows))
     assigned.discard()
     index = MultiIndex(grid, sizes, parts, part_rows, probe_entries=count)

@@ -4,6 +4,7 @@ Neither the index nor the queries are broadcast or collected, since both grow wi
 holds one part and one tile of queries at a time.
 """
 
+import math
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -35,9 +36,9 @@ def measure(vectors: DataFrame) -> tuple[int, int]:
     return count, width or 1
 
 
-def default_part_rows(width: int) -> int:
-    """How many vectors of this length make a part of a few megabytes."""
-    return max(_VALUES_PER_PART // width, 1024)
+def part_count(count: int, width: int, part_rows: int | None) -> int:
+    """How many parts hold ``count`` vectors, at ``part_rows`` or else a few megabytes each."""
+    return max(math.ceil(count / (part_rows or max(_VALUES_PER_PART // width, 1024))), 1)
 
 
 def scatter() -> Column:
