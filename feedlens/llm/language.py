@@ -30,6 +30,7 @@ MAX_LANGUAGES = 1024
 _BUCKET_BITS = 17
 # Odd multipliers, one for each place in an n-gram and for each length of n-gram.
 _MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
+_CONTEXT = len(_MULTIPLIERS) - 1
 _CHARS_AT_A_TIME = 1 << 18
 _TEXTS_PER_LANE = 10
 _TEXTS_PER_LEARNER = 1000
@@ -125,10 +126,7 @@ def codewords(languages: int) -> np.ndarray:
 
 def ngram_profile(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of a text's 1- to 4-grams, and the square roots of their frequencies."""
-    overlap = len(_MULTIPLIERS) - 1
-    padded = f" {text}{' ' * overlap}"
-    windows = range(0, len(text) + 1, _CHARS_AT_A_TIME)
-    parts = (_ngram_counts(padded[at : at + _CHARS_AT_A_TIME + overlap]) for at in windows)
+    parts = map(_ngram_counts, _letter_windows(text + " "))
     buckets, counts = next(parts)
     for more_buckets, more_counts in parts:
         buckets, places = np.unique(np.concatenate([buckets, more_buckets]), return_inverse=True)
@@ -136,18 +134,23 @@ def ngram_profile(text: str) -> tuple[np.ndarray, np.ndarray]:
     return buckets, np.sqrt(counts / counts.sum(), dtype=np.float32)
 
 
-def _ngram_counts(window: str) -> tuple[np.ndarray, np.ndarray]:
-    letters = _letter_codes().take(np.frombuffer(window.encode("utf-32-le"), "<u4"))
-    starts = len(letters) - len(_MULTIPLIERS) + 1
-    hashes = np.empty((len(_MULTIPLIERS), starts), np.uint32)
-    running = np.zeros(starts, np.uint32)
-    for place, multiplier in enumerate(_MULTIPLIERS):
-        running += letters[place : place + starts] * multiplier
-        hashes[place] = running * multiplier
-    buckets, counts = np.unique(hashes >> (32 - _BUCKET_BITS), return_counts=True)
-    # N-grams without any letter all fall into bucket 0, and say nothing about the language.
-    skip = int(buckets[0] == 0)
-    return buckets[skip:], counts[skip:]
+def _letter_windows(text: str) -> Iterator[np.ndarray]:
+    """The text's letters, with one 0 for anything between them. Windows overlap by the context."""
+    window = np.zeros(_CONTEXT, np.uint32)
+    for at in range(0, len(text), _CHARS_AT_A_TIME):
+        characters = np.frombuffer(text[at : at + _CHARS_AT_A_TIME].encode("utf-32-le"), "<u4")
+        codes = np.concatenate([window[-1:], _letter_codes().take(characters)])
+        window = np.concatenate([window[-_CONTEXT:], codes[1:][(codes[1:] | codes[:-1]) > 0]])
+        yield window
+
+
+def _ngram_counts(window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    hashes = np.empty((len(_MULTIPLIERS), len(window) - _CONTEXT), np.uint32)
+    running = np.zeros(len(window) - _CONTEXT, np.uint32)
+    for back, multiplier in enumerate(_MULTIPLIERS):
+        running += window[_CONTEXT - back : len(window) - back] * multiplier
+        hashes[back] = running * multiplier
+    return np.unique(hashes >> (32 - _BUCKET_BITS), return_counts=True)
 
 
 @cache

@@ -77,17 +77,23 @@ def test_a_long_text_has_the_same_profile_in_windows(monkeypatch):
     np.testing.assert_allclose(language.ngram_profile(prose(1, 500)), whole)
 
 
+def test_case_digits_and_punctuation_do_not_change_a_profile(monkeypatch):
+    monkeypatch.setattr(language, "_CHARS_AT_A_TIME", 5)
+    shouted = prose(1, 50).upper().replace(" ", "!!! 12345678 ")
+    np.testing.assert_allclose(*map(language.ngram_profile, (shouted, prose(1, 50))))
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     assert model.languages == tuple(ALPHABETS)
     judged = identify_languages(with_clashes(documents(spark, odd_rows()), "score", "lang"), model)
     assert judged.columns[2:] == ["lang", "a.b c", "lang_pred", "score", "ambiguous", "rejected"]
     rows = rows_of(judged)
     assert_rows([row[:2] for row in rows], odd_rows())
-    for _, text, _, _, *verdict in rows:
+    for _, text, _, _, *outcome in rows:
         if any(map(str.isalpha, text or "")):
-            assert verdict[0] in ALPHABETS
+            assert outcome[0] in ALPHABETS
         else:
-            assert verdict == ["und", 0, False, True]
+            assert outcome == ["und", 0, False, True]
 
 
 def test_copies_and_partitioning_do_not_change_the_model(spark, model):
