@@ -22,6 +22,7 @@ from feedlens.sources.scratch import materialize
 _CELLS = 128
 _QUERIES_PER_SCAN = 64
 _ROUNDING = 1e-9
+_MAX_SCORE = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -42,9 +43,9 @@ def build_approximation_files(
 ) -> ApproximationFiles:
     """Store every vector, with each component x as the integer floor(``scale`` * x).
 
-    Rows with a null id, a null vector or a null or non-finite component take no part, nor do
-    vectors so large that their own inner product exceeds 63 bits. A short or empty vector counts
-    as padded with zeros. Every copy of a repeated row is stored, and other columns are ignored.
+    Rows with a null id, a null vector or a null or non-finite component take no part. A short or
+    empty vector counts as padded with zeros, and a component or score beyond 64 bits as the nearest
+    number that fits. Every copy of a repeated row is stored, and other columns are ignored.
     """
     prepare(rows.sparkSession)
     scaled = _scaled(rows, scale, id_col, vector_col)
@@ -84,8 +85,12 @@ def top_inner_products(
         width = exact.shape[1]
         asked = vectors.as_matrix(tile["vector"], width)[:, :width]
         marks, cells = part["marks"].reshape(-1, width), part["cells"].reshape(-1, width)
+        largest = np.abs(marks.astype(np.float64)).max(axis=0)
         scans = zip(tile["query_id"].to_numpy(), asked, score_bounds(asked, marks, cells))
         for query_id, query, (lower, upper) in scans:
+            if 2 * np.abs(query * largest).sum() > _MAX_SCORE:
+                # Python's integers cannot overflow.
+                query = query.astype(object)
             candidates = promising(np.flatnonzero(ids != query_id), lower, upper, k)
             scores = read_until_certain(query, exact, candidates, upper, k)
             read = ids[candidates[: len(scores)]]
@@ -112,14 +117,15 @@ def score_bounds(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each query, the lowest and highest score that any point of each row's cell can have."""
     dimensions = np.arange(cells.shape[1])
-    low, high = marks[:-1], marks[1:]
+    low, high = marks[:-1].astype(np.float64), marks[1:].astype(np.float64)
     centres = ((low + high) / 2)[cells, dimensions]
     # Cells are widened by a trace, so that floating-point rounding cannot tighten a bound.
     radii = ((high - low) / 2 + _ROUNDING * (np.abs(low) + np.abs(high)))[cells, dimensions]
     for start in range(0, len(queries), _QUERIES_PER_SCAN):
         block = queries[start : start + _QUERIES_PER_SCAN].astype(np.float64)
         middle, slack = block @ centres.T, np.abs(block) @ radii.T
-        yield from zip(middle - slack, middle + slack, strict=True)
+        bounds = (np.clip(middle + side * slack, -_MAX_SCORE, _MAX_SCORE) for side in (-1, 1))
+        yield from zip(*bounds, strict=True)
 
 
 def promising(rows: np.ndarray, lower: np.ndarray, upper: np.ndarray, k: int) -> np.ndarray:
@@ -133,18 +139,18 @@ def read_until_certain(
     query: np.ndarray, exact: np.ndarray, candidates: np.ndarray, upper: np.ndarray, k: int
 ) -> np.ndarray:
     """The exact scores of the first candidates, until the next can't even tie with the kth best."""
-    scores = exact[candidates[:k]] @ query
+
+    def score(rows: np.ndarray) -> np.ndarray:
+        return np.clip(exact[rows] @ query, -_MAX_SCORE, _MAX_SCORE).astype(np.int64)
+
+    scores = score(candidates[:k])
     while (read := len(scores)) < len(candidates):
         if upper[candidates[read]] < np.partition(scores, -k)[-k]:
             break
-        scores = np.concatenate([scores, exact[candidates[read : read + read // 4 + 1]] @ query])
+        scores = np.concatenate([scores, score(candidates[read : read + read // 4 + 1])])
     return scores
 
 
 def _scaled(rows: DataFrame, scale: int, id_col: str, vector_col: str) -> DataFrame:
-    squares = f"aggregate(vector, 0D, (total, x) -> total + pow(abs(x) * {scale} + 1, 2))"
-    return (
-        vectors.finite_vectors(rows, id_col, vector_col)
-        .where(f"{squares} < pow(2, 63)")
-        .withColumn("vector", F.expr(f"transform(vector, x -> floor(x * {scale}))"))
-    )
+    scaled = F.expr(f"transform(vector, x -> floor(x * {scale}))")
+    return vectors.finite_vectors(rows, id_col, vector_col).withColumn("vector", scaled)

@@ -13,16 +13,20 @@ from tests.support.frames import assert_rows, frame
 VECTORS = "vec_id BIGINT, embedding ARRAY<DOUBLE>"
 
 
+def _fitted(number, lowest=1 - 2**63):
+    return max(lowest, min(number, 2**63 - 1))
+
+
 def _brute_force(rows, k):
     scaled = [
-        (vec_id, tuple(math.floor(1024 * x) for x in vector))
+        (vec_id, tuple(_fitted(math.floor(1024 * x), -(2**63)) for x in vector))
         for vec_id, vector in rows
         if None not in (vec_id, vector) and all(x is not None and math.isfinite(x) for x in vector)
     ]
     results = []
     for query_id, query in {row for row in scaled if row[0] % 100 == 0}:
         losses = sorted(
-            (-sum(a * b for a, b in zip(query, vector, strict=False)), vec_id)
+            (-_fitted(sum(a * b for a, b in zip(query, vector, strict=False))), vec_id)
             for vec_id, vector in scaled
             if vec_id != query_id
         )
@@ -40,7 +44,8 @@ def test_the_sample_matches_its_statement(spark, sample_dir):
 def test_odd_rows_and_clashing_columns(spark, part_rows, tile_queries, k):
     # The scores of the last two differ by less than a double can tell.
     rows = [*odd_vectors(), (1000, [1e6, 1 / 1024]), (2, [1e6, 0.0]), (3, [1e6, 1 / 1024])]
-    table = with_clashes(frame(spark, VECTORS, [*rows, (1100, [1e30])]), "id", "vector", "score")
+    rows += [(1100, [1e30]), (1200, [-1e30, 1e8]), (4, [0.0, 1e8])]
+    table = with_clashes(frame(spark, VECTORS, rows), "id", "vector", "score")
     files = build_approximation_files(table, part_rows=part_rows)
     found = top_inner_products(files, table.where("vec_id % 100 = 0"), k, tile_queries)
     assert_rows(found, _brute_force(rows, k))
