@@ -50,6 +50,13 @@ class _Commit(NamedTuple):
         return "_".join([f"commit={self.number:010d}", *map(str, self[1:])])
 
 
+def _numbers_above(number: int) -> str:
+    """A glob pattern for how any higher commit number begins."""
+    digits = f"{number:010d}"
+    starts = (f"{digits[:at]}[{int(d) + 1}-9]" for at, d in enumerate(digits) if d != "9")
+    return f"{{{','.join(starts)}}}"
+
+
 class Table:
     """A table that can be replaced and appended to.
 
@@ -118,16 +125,21 @@ class Table:
         return [self._folder(commit) for commit in self._commits() if commit not in live]
 
     def refresh(self) -> None:
-        """Pick up writes made by others; the folder is otherwise listed only once."""
-        self._known_commits = None
+        """Pick up writes made by others, without looking into the known commits again."""
+        known = self._commits()
+        newer = f"{_numbers_above(known[-1].number)}*" if known else "*"
+        self._known_commits = known + self._completed(newer)
 
     def _commits(self) -> list[_Commit]:
         commits = self._known_commits
         if commits is None:
-            markers = files.matching(self.spark, f"{self.path}/commit=*/_SUCCESS")
-            commits = self._known_commits = [_Commit.parse(m.split("/")[-2]) for m in markers]
+            commits = self._known_commits = self._completed("*")
         return commits
 
+    def _completed(self, pattern: str) -> list[_Commit]:
+        markers = files.matching(self.spark, f"{self.path}/commit={pattern}/_SUCCESS")
+        return [_Commit.parse(marker.split("/")[-2]) for marker in markers]
+
     def _since_load(self) -> list[_Commit]:
         commits = self._commits()
         return commits[max((at for at, c in enumerate(commits) if c.kind == _LOAD), default=0) :]
@@ -191,7 +203,7 @@ class Table:
         if self._sort_by:
             rows = rows.sortWithinPartitions(*filter(None, [self._partition_by, self._sort_by]))
         # If the write fails, only the folder can tell whether it completed.
-        self.refresh()
+        self._known_commits = None
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
             self._folder(commit), partitionBy=self._partition_by
         )

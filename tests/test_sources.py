@@ -102,6 +102,16 @@ def test_appends_are_merged_and_keep_their_labels(spark, tmp_path):
     assert len(os.listdir(tmp_path)) - len(table.superseded()) <= 3
 
 
+def test_a_reader_picks_up_later_writes_when_refreshed(spark, tmp_path):
+    writer, reader = (Table(spark, str(tmp_path), SCHEMA, merge_after=4) for _ in range(2))
+    for step in range(11):
+        writer.append(frame(spark, SCHEMA, [("a", step)]), f"step{step}")
+        if step in (0, 1, 6, 10):
+            reader.refresh()
+            reader.refresh()
+            assert_rows(reader.read(), [("a", number) for number in range(step + 1)])
+
+
 def test_intermediate_tables_live_in_the_shared_folder_and_remove_only_themselves(spark, tmp_path):
     (tmp_path / "someone-elses").mkdir()
     shared = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
