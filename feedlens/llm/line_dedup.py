@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from feedlens.llm.suffix_array import repeated_runs
-from feedlens.llm.tasks import batched, document_key, prepare
+from feedlens.llm.tasks import batched, document_key, prepare, text_bytes
 from feedlens.scaling.joins import lookup
 from feedlens.scaling.ordering import first_per_key
 from feedlens.sources.scratch import materialize
@@ -27,8 +27,9 @@ def dedup_lines(
     A run is deleted if the same lines also start earlier, in a document of smaller id or in the
     same one, and if it has ``min_lines`` lines and ``min_bytes`` bytes when extended as far as it
     repeats. A short line such as a closing brace thus goes with a copied block but stays elsewhere.
-    The first occurrence of a line always stays. Lines are compared without the ASCII white space
-    around them; blank ones are skipped, and go only from the inside of a deleted run.
+    The first occurrence of a line always stays. Lines of any length are compared whole, by a
+    128-bit hash, without the ASCII white space around them. Blank ones are skipped, and go only
+    from the inside of a deleted run.
 
     ``removed_lines`` counts the deleted lines and ``removed_spans`` gives their ranges, counted
     from 0; both replace any columns of those names. Null and empty texts stay as they are, and a
@@ -40,13 +41,13 @@ def dedup_lines(
         document_key(id_col, text_col).alias("key"), F.struct("*").alias("doc")
     )
     text = F.col("doc")[text_col]
-    digests = batched(_line_digests, "ARRAY<BINARY>")(text.cast("binary"))
+    digests = batched(_line_digests, "ARRAY<BINARY>")(text_bytes(text))
     runs = _runs_by_document(rows.select("key", digests.alias("digests")))
     delete = batched(
         lambda content, found: _delete(content, found, min_bytes, min_lines),
         f"text BINARY, lines INT, spans {_SPANS}",
     )
-    change = delete(F.when(F.isnotnull("runs"), text.cast("binary")), "runs")
+    change = delete(F.when(F.isnotnull("runs"), text_bytes(text)), "runs")
     changed = lookup(rows, runs, "key", "left").select("doc", change.alias("change"))
     new_text = F.coalesce(F.col("change.text").cast("string"), text)
     return changed.select(

@@ -1,6 +1,7 @@
 """Near-duplicate detection by SimHash fingerprints of word shingles."""
 
-from itertools import islice, repeat
+import re
+from itertools import chain, islice, repeat, tee
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -9,13 +10,15 @@ from xxhash import xxh64_intdigest
 
 from feedlens.llm.anchors import spanning_links
 from feedlens.llm.components import component_labels
-from feedlens.llm.tasks import batched, document_key, prepare
+from feedlens.llm.tasks import batched, document_key, prepare, text_bytes
 from feedlens.scaling.joins import lookup
 from feedlens.scaling.ordering import first_per_key
 from feedlens.sources.scratch import materialize
 
 _SEED = 42
 _SHINGLES_AT_A_TIME = (1 << 16) - 1
+# About a megabyte of whole words, so that a long text is never split all at once.
+_STRETCH = re.compile(rb".{1,1000000}\S*", re.DOTALL)
 
 
 def fingerprint(text: bytes | None, shingle_words: int) -> int:
@@ -24,8 +27,10 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
     Words lie between ASCII white space, with A to Z in lower case. Repeated shingles all count. A
     text of fewer words than a shingle is one shingle, and one without words gives 0.
     """
-    words = (text or b"").lower().split()
-    shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
+    words = chain.from_iterable(part[0].lower().split() for part in _STRETCH.finditer(text or b""))
+    opening = list(islice(words, shingle_words))
+    streams = tee(chain(opening, words), len(opening))
+    shifted = (islice(stream, skip, None) for skip, stream in enumerate(streams))
     hashes = map(xxh64_intdigest, map(b" ".join, zip(*shifted, strict=False)), repeat(_SEED))
     votes, shingles = np.zeros(64, np.int64), 0
     while (block := np.fromiter(islice(hashes, _SHINGLES_AT_A_TIME), np.uint64)).size:
@@ -44,7 +49,8 @@ def near_duplicates(
     """The id, ``fingerprint`` and ``component_id`` of every row.
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and a
-    component goes by the smallest id that links can reach. No link is missed.
+    component goes by the smallest id that links can reach. Texts of any length are read whole, and
+    no link is missed.
 
     Null and empty texts have fingerprint 0 and are linked like any other. A repeated row comes out
     as often as it went in. A row with a null id is linked too, but never names its component, which
@@ -64,7 +70,11 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Exactly one whole row of each component of :func:`near_duplicates`: that of smallest id."""
+    """Exactly one row, with all its columns, of each component of :func:`near_duplicates`.
+
+    It is that of smallest id. Null ids come last, equal ids are ordered by a hash of the text, and
+    of rows with equal id and text any one stays.
+    """
     members = _grouped(docs, shingle_words, max_distance, id_col, text_col)
     kept = first_per_key(members, ["label"], [F.asc_nulls_last("key.id"), "key.content"])
     rows = docs.select(document_key(id_col, text_col).alias("key"), F.struct("*").alias("doc"))
@@ -83,7 +93,7 @@ def _grouped(
     rows = materialize(
         docs.select(
             document_key(id_col, text_col).alias("key"),
-            of_text(F.col(text_col).cast("binary")).alias("fingerprint"),
+            of_text(text_bytes(text_col)).alias("fingerprint"),
         )
     )
     links = spanning_links(materialize(rows.select("fingerprint").distinct()), max_distance)

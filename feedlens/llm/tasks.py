@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from feedlens.functions.columns import ColumnOrName, as_column
 from feedlens.session import configure
 from feedlens.sources.files import locate
 from feedlens.sources.scratch import scratch_folder
@@ -69,6 +70,11 @@ def text_or_empty(text_col: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(text_col).cast("string"), F.lit("")))
 
 
+def text_bytes(text: ColumnOrName) -> Column:
+    """A text as its UTF-8 bytes, or null."""
+    return as_column(text).cast("string").cast("binary")
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have their names.
 

@@ -23,9 +23,9 @@ _STARTS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 class WordEncoder:
     """Gives the ids that the tokenizer gives to whole texts, without special tokens.
 
-    A byte-level tokenizer always splits before a space that is followed by a visible character.
-    Texts are cut there, and the ids of the words are remembered in a bounded table. Any other kind
-    of tokenizer gets the texts uncut. The spelling of a special token is ordinary text.
+    A byte-level tokenizer always splits before a space or line break that is followed by a visible
+    character. Texts are cut there, and the words' ids are remembered in a bounded table. Any other
+    kind of tokenizer gets the texts uncut. The spelling of a special token is ordinary text.
     """
 
     def __init__(self, definition: str):
@@ -112,9 +112,9 @@ def _cut(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """For each offset up to the end, whether a space and a visible character begin there."""
+    """For each offset up to the end, whether it has a space or line break before a word."""
     is_start = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == 0x20)
+    spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     is_start[spaces] = _STARTS_WORD[data[spaces + 1]]
     return is_start
 

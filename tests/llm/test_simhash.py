@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 from feedlens.llm import queries
 from feedlens.llm.anchors import anchor_moves, spanning_links
 from feedlens.llm.components import component_labels
-from feedlens.llm.simhash import drop_near_duplicates, near_duplicates
+from feedlens.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates
 from tests.llm.support import documents, odd_rows, prose, sample_rows, with_clashes
 from tests.support.frames import assert_rows, frame, rows_of
 
@@ -65,6 +65,11 @@ def test_odd_rows_and_clashing_columns(spark, tmp_path):
     assert_rows(kept.select("doc_id", "text"), set(rows) - gone)
 
 
+def test_a_text_of_several_megabytes_is_fingerprinted_whole():
+    text = prose(1, 400_000)
+    assert fingerprint(text.encode(), 4) % 2**64 == _fingerprint(text)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert_rows(near_duplicates(documents(spark, [])), [])
 
