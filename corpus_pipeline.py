@@ -5,12 +5,14 @@ works on everything that the stage before it kept. All but the last return the c
 ``documents``. An empty table passes through every stage as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.language import fit_language_model, identify_languages
 from feedlens.llm.line_dedup import dedup_lines
-from feedlens.llm.packing import pack_documents
+from feedlens.llm.packing import assemble_sequences, pack_documents
 from feedlens.llm.queries import PACKING_TOKENIZER, tokenizer_file
 from feedlens.llm.simhash import drop_near_duplicates
 from feedlens.sources.scratch import ScratchTable, scratch_scope
@@ -71,3 +73,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope():
             docs = result.write(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the padded sequences")
+    args = parser.parse_args()
+    session = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    assemble_sequences(run(session, args.data)).write.parquet(args.output)

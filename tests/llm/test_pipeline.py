@@ -1,5 +1,7 @@
 """The corpus pipeline, stage by stage, on documents that are made up for the tests."""
 
+import runpy
+
 import corpus_pipeline
 from tests.llm.support import odd_rows, prose, sample_rows, with_clashes
 from tests.support.frames import assert_rows, frame, rows_of
@@ -50,6 +52,15 @@ def test_the_sample_keeps_most_documents_and_no_copies(spark, sample_dir):
     assert len(kept) == len(set(kept)) >= 0.9 * len(set(texts.values()))
 
 
+def test_the_script_writes_padded_sequences(spark, tmp_path, monkeypatch):
+    docs = frame(spark, DOCUMENTS, [(1, "hello world", "en", "s", 11)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr("sys.argv", ["", "--data", str(tmp_path), "--output", f"{tmp_path}/out"])
+    runpy.run_path(corpus_pipeline.__file__, run_name="__main__")
+    sequences = spark.read.parquet(f"{tmp_path}/out")
+    assert_rows(sequences.selectExpr("sequence_id", "tokens", "length(ids)"), [(0, 3, 4 * 1024)])
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert_rows(corpus_pipeline.run(spark, str(tmp_path)), [])
