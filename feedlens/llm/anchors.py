@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.tasks import batched
 from feedlens.scaling.joins import lookup
+from feedlens.session import shuffle_partitions
 from feedlens.sources.scratch import materialize
 
 MAX_DISTANCE = 7
@@ -41,10 +42,12 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, tile_size: int =
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
-    halves = _halves(fingerprints)
-    tiles = materialize(_resident_tiles(halves, max_distance, tile_size))
+    spark = fingerprints.sparkSession
+    tiles = materialize(_resident_tiles(_halves(fingerprints), max_distance, tile_size))
     # The table of moves depends only on the distance: 6,018 rows at 4, and 82,898 at most.
-    moves = F.broadcast(fingerprints.sparkSession.createDataFrame(anchor_moves(max_distance)))
+    moves = F.broadcast(spark.createDataFrame(anchor_moves(max_distance)))
+    # Fingerprints are small and their copies many, so they are spread before they multiply.
+    halves = _halves(fingerprints.repartition(shuffle_partitions(spark), "fingerprint"))
     visitors = halves.join(moves, ["half", "syndrome"]).selectExpr(
         "word ^ flips AS anchor", "fingerprint"
     )
