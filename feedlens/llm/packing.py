@@ -63,6 +63,8 @@ def pack_documents(
             "doc_tokens": [len(ids) + 1 for ids in documents],
             "ids": [ids.astype(stored_type).tobytes() + separator for ids in documents],
         }
+        # The worker lives on to serve other stages, and Arrow would keep its freed memory.
+        pa.default_memory_pool().release_unused()
         return pa.record_batch(fields).to_struct_array()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

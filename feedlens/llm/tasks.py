@@ -19,7 +19,7 @@ from feedlens.sources.files import locate
 from feedlens.sources.scratch import scratch_folder
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 _ARCHIVE = "feedlens-code.zip"
 
 _shipping = threading.Lock()
