@@ -5,6 +5,9 @@ stored. Where a job takes a ``batch`` name, running it again under that name com
 is missing and repeats nothing. A load starts its tables afresh, so earlier names are free again.
 """
 
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,10 +63,20 @@ def load_posts(store: Store, lines: DataFrame, batch: str | None = None) -> Data
 
 
 def bulk_load(store: Store, accounts_path: str, posts_path: str) -> DataFrame:
-    """Replace accounts, edges and posts from two dump files, and account for every line of both."""
-    account_outcomes = load_accounts(store, read_lines(store.spark, accounts_path))
-    store.import_follows(store.accounts.read())
-    return by_source(account_outcomes, load_posts(store, read_lines(store.spark, posts_path)))
+    """Replace accounts, edges and posts from two dump files, and account for every line of both.
+
+    The two dumps go to different tables, so they are loaded side by side.
+    """
+
+    def load_post_dump() -> DataFrame:
+        return load_posts(store, read_lines(store.spark, posts_path))
+
+    with ThreadPoolExecutor(1) as pool:
+        # The copied context keeps that thread's intermediate tables in the caller's scratch scope.
+        post_outcomes = pool.submit(copy_context().run, load_post_dump)
+        account_outcomes = load_accounts(store, read_lines(store.spark, accounts_path))
+        store.import_follows(store.accounts.read())
+        return by_source(account_outcomes, post_outcomes.result())
 
 
 def merge_account_dump(store: Store, lines: DataFrame, batch: str) -> None:
