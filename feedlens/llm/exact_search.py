@@ -98,7 +98,7 @@ def top_inner_products(
             yield {"vec_id": read[best], "score": scores[best]}
 
     asked = materialize(vectors.distinct_queries(_scaled(queries, files.scale, id_col, vector_col)))
-    requests = vectors.to_every_part(asked, files.part_count)
+    requests = asked.selectExpr("*", f"explode(sequence(0L, {files.part_count - 1}L)) AS part")
     fields = "vec_id BIGINT, score BIGINT"
     hits = vectors.search_in_tiles(files.parts, requests, search, fields, tile_queries)
     return vectors.best_hits(hits, F.desc("score"), k)

@@ -9,6 +9,7 @@ import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from feedlens.llm import vectors
 from feedlens.llm.tasks import as_lists, prepare
+from feedlens.scaling.ordering import top_k
 from feedlens.session import shuffle_partitions
 from feedlens.sources.scratch import ScratchTable, materialize
 
@@ -26,7 +28,7 @@ MAX_CENTROIDS = 1024
 _ENTRIES_PER_CELL = 8
 _MAX_KMEANS_STEPS = 25
 _ROWS_AT_A_TIME = 2048
-_TILE_QUERIES = 4096
+_HIT = "vec_id BIGINT, score DOUBLE, cell BIGINT"
 
 
 @dataclass(frozen=True)
@@ -121,14 +123,15 @@ def build_multi_index(
     parts = materialize(_in_parts(entries, sizes, width, part_rows))
     assigned.discard()
     index = MultiIndex(grid, sizes, parts, part_rows, probe_entries=count)
-    return replace(index, probe_entries=_probes_needed(index, sample[:trial_queries], k, recall))
+    trials = sample.take(np.arange(min(trial_queries, len(sample))))
+    return replace(index, probe_entries=_probes_needed(index, trials, k, recall))
 
 
 def nearest_neighbours(
     index: MultiIndex,
     queries: DataFrame,
     k: int = 10,
-    tile_queries: int = _TILE_QUERIES,
+    tile_queries: int = 4096,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
@@ -158,7 +161,8 @@ def nearest_neighbours(
     schema = f"{asked.schema.toDDL()}, part BIGINT, cells ARRAY<INT>"
     spread = asked.repartition(shuffle_partitions(spark), "query")
     requests = materialize(spread.mapInArrow(route, schema))
-    return _rerank(index, requests, k, tile_queries).drop("cell")
+    hits = vectors.search_in_tiles(index.parts, requests, partial(_rerank, k=k), _HIT, tile_queries)
+    return vectors.best_hits(hits.drop("cell"), F.asc("score"), k)
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -216,15 +220,16 @@ def _in_parts(entries: DataFrame, sizes: np.ndarray, width: int, part_rows: int)
 
 def _probes_needed(index: MultiIndex, trials: pa.Table, k: int, recall: float) -> int:
     """How many entries a search must probe to reach the share ``recall`` of true neighbours."""
-    asked = vectors.distinct_queries(index.parts.sparkSession.createDataFrame(trials))
-    requests = vectors.to_every_part(asked, math.ceil(index.cell_sizes.sum() / index.part_rows))
-    truth = _rerank(index, requests, k, _TILE_QUERIES).toArrow()
-    query_ids, cells = truth["query_id"].to_numpy(), truth["cell"].to_numpy()
+    tile = pa.table(
+        {"query_id": trials["id"], "query": np.arange(len(trials)), "vector": trials["vector"]}
+    )
+    hits = vectors.search_everywhere(index.parts, tile, partial(_rerank, k=k), _HIT)
+    truth = top_k(hits, ["query"], ["score", "vec_id"], k).toArrow()
+    askers, cells = truth["query"].to_numpy(), truth["cell"].to_numpy()
     passed = []
-    matrix = vectors.as_matrix(trials["vector"], index.grid.width)
-    for query_id, vector in zip(trials["id"].to_pylist(), matrix, strict=True):
+    for number, vector in enumerate(vectors.as_matrix(trials["vector"], index.grid.width)):
         summed = np.add.outer(*index.grid.distances(vector)).ravel()
-        passed += [index.cell_sizes @ (summed < summed[c]) for c in cells[query_ids == query_id]]
+        passed += [index.cell_sizes @ (summed < summed[cell]) for cell in cells[askers == number]]
     return int(np.quantile(passed or [0], recall, method="higher")) + 1
 
 
@@ -248,25 +253,19 @@ def _by_part(cells: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> tuple[
     return pa.array(parts), as_lists([cells[start:end] for start, end in bounds], np.int32)
 
 
-def _rerank(index: MultiIndex, requests: DataFrame, k: int, tile_queries: int) -> DataFrame:
-    """The nearest entries of the requested ``cells``; without that column, of the whole parts."""
-
-    def search(tile: pa.Table, part: dict[str, np.ndarray]) -> Iterator[dict[str, np.ndarray]]:
-        ids, cells = part["ids"], part["cells"]
-        exact = part["exact"].reshape(len(ids), -1)
-        asked = vectors.as_matrix(tile["vector"], exact.shape[1])
-        exact = np.pad(exact, [(0, 0), (0, asked.shape[1] - exact.shape[1])])
-        for row, query_id in enumerate(tile["query_id"].to_pylist()):
-            is_candidate = ids != query_id
-            if "cells" in tile.column_names:
-                is_candidate &= np.isin(cells, tile["cells"][row].values.to_numpy())
-            rows = np.flatnonzero(is_candidate)
-            gaps = exact.take(rows, axis=0)
-            gaps -= asked[row]
-            scores = np.sqrt(np.square(gaps, out=gaps).sum(axis=1))
-            best = np.lexsort((ids[rows], scores))[:k]
-            yield {"vec_id": ids[rows[best]], "score": scores[best], "cell": cells[rows[best]]}
-
-    fields = "vec_id BIGINT, score DOUBLE, cell BIGINT"
-    hits = vectors.search_in_tiles(index.parts, requests, search, fields, tile_queries)
-    return vectors.best_hits(hits, F.asc("score"), k)
+def _rerank(tile: pa.Table, part: dict[str, np.ndarray], k: int) -> Iterator[dict[str, np.ndarray]]:
+    """Each query's nearest entries in its ``cells``; without that column, in the whole part."""
+    ids, cells = part["ids"], part["cells"]
+    exact = part["exact"].reshape(len(ids), -1)
+    asked = vectors.as_matrix(tile["vector"], exact.shape[1])
+    exact = np.pad(exact, [(0, 0), (0, asked.shape[1] - exact.shape[1])])
+    for row, query_id in enumerate(tile["query_id"].to_pylist()):
+        is_candidate = ids != query_id
+        if "cells" in tile.column_names:
+            is_candidate &= np.isin(cells, tile["cells"][row].values.to_numpy())
+        rows = np.flatnonzero(is_candidate)
+        gaps = exact.take(rows, axis=0)
+        gaps -= asked[row]
+        scores = np.sqrt(np.square(gaps, out=gaps).sum(axis=1))
+        best = np.lexsort((ids[rows], scores))[:k]
+        yield {"vec_id": ids[rows[best]], "score": scores[best], "cell": cells[rows[best]]}

@@ -5,7 +5,7 @@ holds one part and one tile of queries at a time.
 """
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from feedlens.scaling.ordering import top_k
 from feedlens.sources.scratch import materialize
 
 _VALUES_PER_PART = 1 << 19
+_QUERY = "query_id BIGINT, query BIGINT"
 
 Search = Callable[[pa.Table, dict[str, np.ndarray]], Iterable[dict[str, np.ndarray]]]
 
@@ -68,11 +69,6 @@ def distinct_queries(vectors: DataFrame) -> DataFrame:
     return queries.withColumnRenamed("id", "query_id")
 
 
-def to_every_part(queries: DataFrame, parts: int) -> DataFrame:
-    """A request for each query and part."""
-    return queries.withColumn("part", F.expr(f"explode(sequence(0L, {max(parts, 1) - 1}L))"))
-
-
 def search_in_tiles(
     parts: DataFrame, requests: DataFrame, search: Search, fields: str, tile_queries: int
 ) -> DataFrame:
@@ -82,17 +78,6 @@ def search_in_tiles(
     the part, so a popular part is searched by many tasks. ``search`` takes a tile and the part's
     arrays, and gives the hits of each request in turn, as an array per field.
     """
-
-    def answer(tile: pa.Table, part: pa.Table) -> pa.Table:
-        if not tile.num_rows or not part.num_rows:
-            return pa.table({})
-        names = part.drop_columns(["part", "tile"]).column_names
-        hits = list(search(tile, {name: part[name][0].values.to_numpy() for name in names}))
-        owners = np.repeat(np.arange(len(hits)), [len(found["vec_id"]) for found in hits])
-        askers = {name: tile[name].take(owners) for name in ("query_id", "query")}
-        answers = {name: np.concatenate([found[name] for found in hits]) for name in hits[0]}
-        return pa.table(askers | answers)
-
     tiles = F.ceil(F.count("*") / tile_queries).alias("tiles")
     demand = materialize(requests.groupBy("part").agg(tiles))
     asked = lookup(requests, demand, "part").withColumn("tile", F.pmod("query", "tiles"))
@@ -100,7 +85,30 @@ def search_in_tiles(
         *parts.columns, "explode(sequence(0L, copies - 1)) AS tile"
     )
     pairs = asked.groupBy("part", "tile").cogroup(copies.groupBy("part", "tile"))
-    return pairs.applyInArrow(answer, f"query_id BIGINT, query BIGINT, {fields}")
+    return pairs.applyInArrow(lambda tile, part: _hits(tile, part, search), f"{_QUERY}, {fields}")
+
+
+def search_everywhere(parts: DataFrame, tile: pa.Table, search: Search, fields: str) -> DataFrame:
+    """The same for one tile of bounded size, which goes to all parts where they lie."""
+    shared = parts.sparkSession.sparkContext.broadcast(tile)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                yield from _hits(shared.value, batch[row:], search).to_batches()
+
+    return parts.mapInArrow(scan, f"{_QUERY}, {fields}")
+
+
+def _hits(tile: pa.Table, part: pa.Table | pa.RecordBatch, search: Search) -> pa.Table:
+    if not tile.num_rows or not part.num_rows:
+        return pa.table({})
+    lists = [field.name for field in part.schema if pa.types.is_list(field.type)]
+    hits = list(search(tile, {name: part[name][0].values.to_numpy() for name in lists}))
+    owners = np.repeat(np.arange(len(hits)), [len(found["vec_id"]) for found in hits])
+    askers = {name: tile[name].take(owners) for name in ("query_id", "query")}
+    answers = {name: np.concatenate([found[name] for found in hits]) for name in hits[0]}
+    return pa.table(askers | answers)
 
 
 def best_hits(hits: DataFrame, best_first: Column, k: int) -> DataFrame:
