@@ -5,8 +5,9 @@ a new follow takes effect at once.
 """
 
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,7 +25,9 @@ from feedlens.scaling.ordering import top_k
 from feedlens.sources.scratch import ScratchTable, materialize
 from feedlens.sources.tables import KeyedTable, Table
 from feedlens.sources.topics import Topic
-from feedlens.streaming.runner import RunOptions, run_stream, time_range
+from feedlens.streaming.runner import BatchHandler, RunOptions, run_stream, time_range
+
+_DRAFT = ["draft_id", "ts"]
 
 _log = logging.getLogger(__name__)
 
@@ -36,41 +39,51 @@ def ingest_posts(
 
     What is published is read back from the store, so a message never precedes its post, and a
     restart between the two steps publishes what was stored. Refused drafts go to their own table.
-
-    ``max_lateness`` bounds the state but loses no draft: one that is too late for the state to know
-    is looked up in the store, and handled like any other if it is new.
     """
 
     def store_and_publish(batch: DataFrame, label: str) -> None:
-        if options.max_lateness:
-            batch = _unhandled_drafts(batch, store)
         judged = materialize(with_authors(batch, store.accounts_of(batch)))
         store.refused_drafts.append(refused_drafts(judged), label)
         store.posts.append(accepted_posts(judged), label)
         topic.publish(to_messages(store.posts.written_by(label)), label)
         _log.info("stored and published batch %s", label)
 
-    stream = options.once_each(drafts, "draft_id")
-    if options.max_lateness:
-        deliveries = drafts.withColumn("is_first", F.lit(False))
-        stream = stream.withColumn("is_first", F.lit(True)).union(deliveries)
-    return run_stream(stream, store_and_publish, options)
-
-
-def _unhandled_drafts(batch: DataFrame, store: Store) -> DataFrame:
-    """The drafts that the state let pass, and those of the others that the store has never seen."""
-    key = ["draft_id", "ts"]
-    passed = batch.where("is_first").drop("is_first")
-    table = ScratchTable(store.spark)
-    doubtful = batch.drop("is_first").distinct().join(passed, key, "left_anti")
-    doubtful = table.write(doubtful, **time_range())
-    if table.metrics["first"] is None:
-        return passed
-    first, last = (F.timestamp_micros(F.lit(table.metrics[end])) for end in ("first", "last"))
-    posts = store.posts.read().where(F.col("created_date").between(utc_date(first), utc_date(last)))
-    seen = store.refused_drafts.read().select(key).union(posts.select("post_id", "created_ts"))
-    missed = doubtful.join(seen.where(F.col("ts").between(first, last)), key, "left_anti")
-    return passed.unionByName(missed)
+    def handled(first: Column, last: Column) -> DataFrame:
+        on_those_days = F.col("created_date").between(utc_date(first), utc_date(last))
+        posts = store.posts.read().where(on_those_days).select("post_id", "created_ts")
+        return store.refused_drafts.read().select(_DRAFT).union(posts)
+
+    return _run_on_new_drafts(drafts, store_and_publish, handled, options)
+
+
+def _run_on_new_drafts(
+    drafts: DataFrame,
+    handle: BatchHandler,
+    handled: Callable[[Column, Column], DataFrame],
+    options: RunOptions,
+) -> StreamingQuery:
+    """Give each draft to ``handle`` once, however often and however late it is delivered.
+
+    With ``max_lateness`` the state can't tell a very late draft from a repeat. So what it holds
+    back is looked up among the drafts that were ``handled`` between two instants.
+    """
+    firsts = options.once_each(drafts, "draft_id")
+    if not options.max_lateness:
+        return run_stream(firsts, handle, options)
+
+    def with_missed(batch: DataFrame, label: str) -> None:
+        new = batch.where("is_first").drop("is_first")
+        table = ScratchTable(batch.sparkSession)
+        held_back = batch.drop("is_first").distinct().join(new, _DRAFT, "left_anti")
+        held_back = table.write(held_back, **time_range())
+        if table.metrics["first"] is not None:
+            first, last = (F.timestamp_micros(F.lit(table.metrics[e])) for e in ("first", "last"))
+            seen = handled(first, last).where(F.col("ts").between(first, last))
+            new = materialize(new.unionByName(held_back.join(seen, _DRAFT, "left_anti")))
+        handle(new, label)
+
+    marked = firsts.selectExpr("*", "true AS is_first").union(drafts.selectExpr("*", "false"))
+    return run_stream(marked, with_missed, options)
 
 
 class TimelineFanout:
@@ -88,7 +101,7 @@ class TimelineFanout:
             accepted = materialize(accepted_drafts(batch, store.accounts_of(batch)))
             self._deliveries.append(followed_posts(edges, accepted), label)
 
-        return run_stream(options.once_each(drafts.drop("text"), "draft_id"), deliver, options)
+        return _run_on_new_drafts(drafts.drop("text"), deliver, lambda *_: self.read(), options)
 
     def read(self) -> DataFrame:
         """``(viewer, draft_id, username, ts)`` so far."""

@@ -3,6 +3,7 @@
 import logging
 import time
 from collections import defaultdict
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -176,7 +177,9 @@ def test_a_draft_that_is_too_late_for_the_state_is_still_handled_once(
     spark, inbox, output, tmp_path
 ):
     options = RunOptions(f"{tmp_path}/checkpoint", max_lateness="1 minute")
-    store = Store(spark, output).import_accounts(frame(spark, "accounts", [_account(1, "a")]))
+    accounts = frame(spark, "accounts", [_account(1, "a", following="a")])
+    store = Store(spark, output).import_accounts(accounts).import_follows(accounts)
+    fanout, delivering = TimelineFanout(spark, output), replace(options, checkpoint=f"{tmp_path}/c")
     early = [(1, "a", "first", at(0)), (2, "ghost", "refused", at(0))]
     late = [(4, "a", "late", at(1)), (5, None, "refused", at(1))]
     for drafts in (early * 2, [(3, "a", "newest", at(3000))], early + late * 2, late):
@@ -184,7 +187,9 @@ def test_a_draft_that_is_too_late_for_the_state_is_still_handled_once(
         topic = FolderTopic(f"{tmp_path}/topic")
         query = ingest_posts(inbox.stream("post_drafts"), store, topic, options)
         query.awaitTermination()
+        fanout.start(inbox.stream("post_drafts"), store, delivering).awaitTermination()
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert_rows(fanout.read().select("draft_id"), [(1,), (3,), (4,)])
     assert_rows(store.posts.read().select("post_id"), [(1,), (3,), (4,)])
     assert_rows(store.refused_drafts.read().select("draft_id"), [(2,), (5,)])
 
