@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from feedlens.functions.columns import evaluated_once
 from feedlens.llm.suffix_array import repeated_runs
 from feedlens.llm.tasks import batched, document_key, prepare, text_bytes
 from feedlens.scaling.joins import lookup
@@ -47,7 +48,7 @@ def dedup_lines(
         lambda content, found: _delete(content, found, min_bytes, min_lines),
         f"text BINARY, lines INT, spans {_SPANS}",
     )
-    change = delete(F.when(F.isnotnull("runs"), text_bytes(text)), "runs")
+    change = evaluated_once(delete(F.when(F.isnotnull("runs"), text_bytes(text)), "runs"))
     changed = lookup(rows, runs, "key", "left").select("doc", change.alias("change"))
     new_text = F.coalesce(F.col("change.text").cast("string"), text)
     return changed.select(

@@ -11,7 +11,7 @@ from feedlens.llm import queries, suffix_array
 from feedlens.llm.line_dedup import dedup_lines
 from feedlens.sources.scratch import materialize
 from tests.llm.support import documents, odd_rows, prose, sample_rows, with_clashes
-from tests.support.frames import assert_rows, frame, rows_of, settings
+from tests.support.frames import assert_rows, frame, plan_of, rows_of, settings
 
 
 def _deduplicated(rows, min_bytes, min_lines):
@@ -90,6 +90,11 @@ def test_a_short_line_goes_only_with_a_copied_block(spark):
     )
 
 
+def test_a_filter_on_the_result_does_not_repeat_the_deleting(spark):
+    changed = dedup_lines(documents(spark, [(1, "a\na")])).where("removed_lines > 0")
+    assert plan_of(changed).count("EvalPython") == 1
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "nothing\nrepeats"), (2, None)]])
 def test_tables_without_repeats(spark, rows):
     assert_rows(dedup_lines(documents(spark, rows)), [(*row, 0, []) for row in rows])
