@@ -86,8 +86,8 @@ def top_inner_products(
         asked = vectors.as_matrix(tile["vector"], width)[:, :width]
         marks, cells = part["marks"].reshape(-1, width), part["cells"].reshape(-1, width)
         largest = np.abs(marks.astype(np.float64)).max(axis=0)
-        scans = zip(tile["query_id"].to_numpy(), asked, score_bounds(asked, marks, cells))
-        for query_id, query, (lower, upper) in scans:
+        query_ids, bounds = tile["query_id"].to_numpy(), score_bounds(asked, marks, cells)
+        for query_id, query, (lower, upper) in zip(query_ids, asked, bounds, strict=True):
             if 2 * np.abs(query * largest).sum() > _MAX_SCORE:
                 # Python's integers cannot overflow.
                 query = query.astype(object)
@@ -108,7 +108,7 @@ def approximate(exact: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Marks that cut each dimension into equally filled cells, and the cell of each component."""
     places = np.linspace(0, len(exact) - 1, _CELLS + 1).round().astype(int)
     marks = np.sort(exact, axis=0)[places]
-    cells = [np.searchsorted(cuts, values) for cuts, values in zip(marks[1:].T, exact.T)]
+    cells = list(map(np.searchsorted, marks[1:].T, exact.T))
     return marks, np.stack(cells, axis=1).astype(np.int8)
 
 

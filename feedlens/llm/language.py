@@ -64,7 +64,8 @@ def identify_languages(
     next by less than ``min_lead``, as with mixed languages or an unknown script; exact ties go to
     the first language by name. A text that is null or has no letter is ``und`` with score 0. Both
     kinds are rejected. A model of no languages calls all texts ``und``, but has no ground to reject
-    those with letters. Columns of these four names are replaced; rows stay as they are.
+    those with letters. Columns of these four names are replaced. Rows are judged one by one,
+    without a shuffle, so repeated rows stay and an empty table stays empty.
     """
     shared = prepare(docs.sparkSession).sparkContext.broadcast(model)
 

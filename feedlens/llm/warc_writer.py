@@ -38,9 +38,10 @@ def write_warc(
     response and the others are revisits of it. Shorter payloads are all responses. Each record is a
     gzip member, or plain if ``gzip_level`` is None. ``folder`` must be new or empty.
 
-    A null html is an empty payload, and a null or empty URL is ``about:blank``. A null id comes
-    last and is left out of its record. Equal ids are ordered by URL, and every copy of a repeated
-    row gets a record. Other columns are ignored; an empty table gives no files.
+    A payload of any length is stored whole, and a null html is an empty one. A null or empty URL is
+    ``about:blank``. A null id comes last and is left out of its record. Equal ids are ordered by
+    URL, and every copy of a repeated row gets a record. Other columns are ignored; an empty table
+    gives no files.
 
     A task gives its file its name only when it is complete, and a retry writes the same name, so
     readers see every record once.
