@@ -51,13 +51,13 @@ def pack_documents(
         raise ValueError("sequence_length must be positive, and dimensions from 2 to 63")
     prepare(docs.sparkSession)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    highest_id = max(word_encoder(definition).id_count - 1, separator_id)
-    stored_type = np.dtype("<u2" if highest_id < 1 << 16 else "<u4")
-    separator = np.array([separator_id], stored_type).tobytes()
 
     @F.arrow_udf("curve_key BIGINT, doc_tokens BIGINT, ids BINARY")
     def tokenize(texts: pa.Array) -> pa.Array:
-        documents = word_encoder(definition).encode(texts)
+        encoder = word_encoder(definition)
+        documents = encoder.encode(texts)
+        stored_type = "<u2" if max(encoder.id_count - 1, separator_id) < 1 << 16 else "<u4"
+        separator = np.array([separator_id], stored_type).tobytes()
         fields = {
             "curve_key": curve_keys(documents, dimensions, seed),
             "doc_tokens": [len(ids) + 1 for ids in documents],
@@ -68,7 +68,7 @@ def pack_documents(
         return pa.record_batch(fields).to_struct_array()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_pieces(batch, sequence_length, stored_type) for batch in batches)
+        return (_pieces(batch, sequence_length) for batch in batches)
 
     tokenized = materialize(
         docs.select(
@@ -79,7 +79,7 @@ def pack_documents(
     )
     curve = sorted_slices(tokenized.drop("ids"), ["curve_key", "id", "content"])
     positions = with_prefix_sums(curve, "doc_tokens").select("row", "before")
-    placed = tokenized.join(positions, "row").select("id", "curve_key", "before", "ids")
+    placed = tokenized.join(positions, "row").drop("row", "content")
     numbers = ", ".join(f"{name} BIGINT" for name in _PIECE_FIELDS)
     schema = f"{placed.select('id', 'curve_key').schema.toDDL()}, {numbers}, ids BINARY"
     return placed.mapInArrow(cut, schema).withColumnRenamed("id", id_col)
@@ -99,12 +99,12 @@ def curve_keys(documents: Sequence[np.ndarray], dimensions: int, seed: int) -> n
     return hilbert_keys(np.rint(shares * ((1 << bits) - 1)), bits)
 
 
-def _pieces(placed: pa.RecordBatch, sequence_length: int, stored_type: np.dtype) -> pa.RecordBatch:
+def _pieces(placed: pa.RecordBatch, sequence_length: int) -> pa.RecordBatch:
     """Cut documents, each with ``before`` ids ahead of it in the stream, where sequences end."""
     owners, numbers, contents = [], [], []
-    documents = zip(placed["before"].to_pylist(), placed["ids"].to_pylist(), strict=True)
-    for owner, (before, stored) in enumerate(documents):
-        ids = np.frombuffer(stored, stored_type).astype("<u4")
+    for owner, document in enumerate(placed.select(["before", "doc_tokens", "ids"]).to_pylist()):
+        before, doc_tokens, stored = document.values()
+        ids = np.frombuffer(stored, f"<u{len(stored) // doc_tokens}").astype("<u4")
         start = 0
         while start < len(ids):
             sequence_id, offset = divmod(before + start, sequence_length)
