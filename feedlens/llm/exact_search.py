@@ -5,10 +5,16 @@ Scanning the cells bounds every score from both sides. Exact vectors are then re
 bound first, until no unread one can enter the result (Weber et al., "A quantitative analysis and
 performance study for similarity-search methods in high-dimensional spaces", 1998). The distance
 here is the negated score, so its lower bound is the score's upper bound.
+
+Only the cells meet every query. Their bounds give each query a *floor*, a score that its kth best
+in the whole table is sure to reach, and it visits the exact vectors of just those files that can
+reach it too. Ties aside, these are a few times k files however many there are.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm import vectors
-from feedlens.llm.tasks import prepare
+from feedlens.llm.tasks import as_lists, prepare
+from feedlens.scaling.joins import lookup
+from feedlens.scaling.ordering import top_k
+from feedlens.session import shuffle_partitions
 from feedlens.sources.scratch import materialize
 
 _CELLS = 128
+_FILES_PER_BAND = 32
 _QUERIES_PER_SCAN = 64
 _ROUNDING = 1e-9
 _MAX_SCORE = 2**63 - 1
@@ -78,36 +88,109 @@ def top_inner_products(
     candidates, and ties go to the smaller id. A repeated query is answered once; different vectors
     under one id each get a list. If either side is empty, so is the result.
     """
-
-    def search(tile: pa.Table, part: dict[str, np.ndarray]) -> Iterator[dict[str, np.ndarray]]:
-        ids = part["ids"]
-        exact = part["exact"].reshape(len(ids), -1)
-        width = exact.shape[1]
-        asked = vectors.as_matrix(tile["vector"], width)[:, :width]
-        marks, cells = part["marks"].reshape(-1, width), part["cells"].reshape(-1, width)
-        largest = np.abs(marks.astype(np.float64)).max(axis=0)
-        query_ids, bounds = tile["query_id"].to_numpy(), score_bounds(asked, marks, cells)
-        for query_id, query, (lower, upper) in zip(query_ids, asked, bounds, strict=True):
-            if 2 * np.abs(query * largest).sum() > _MAX_SCORE:
-                # Python's integers cannot overflow.
-                query = query.astype(object)
-            candidates = promising(np.flatnonzero(ids != query_id), lower, upper, k)
-            scores = read_until_certain(query, exact, candidates, upper, k)
-            read = ids[candidates[: len(scores)]]
-            best = np.lexsort((read, -scores))[:k]
-            yield {"vec_id": read[best], "score": scores[best]}
-
     asked = materialize(vectors.distinct_queries(_scaled(queries, files.scale, id_col, vector_col)))
-    requests = asked.selectExpr("*", f"explode(sequence(0L, {files.part_count - 1}L)) AS part")
-    fields = "vec_id BIGINT, score BIGINT"
-    hits = vectors.search_in_tiles(files.parts, requests, search, fields, tile_queries)
+    requests = materialize(lookup(shortlist_files(files, asked, k, tile_queries), asked, "query"))
+    read, fields = partial(_read_file, k=k), "vec_id BIGINT, score BIGINT"
+    hits = vectors.search_in_tiles(files.parts, requests, read, fields, tile_queries)
     return vectors.best_hits(hits, F.desc("score"), k)
 
 
+def shortlist_files(
+    files: ApproximationFiles, asked: DataFrame, k: int, tile_queries: int
+) -> DataFrame:
+    """``(query, part, floor)`` for each file that may hold one of a scaled query's ``k`` best.
+
+    Each task scans the cells of one band of files for one tile of queries. No exact vector is read.
+    """
+    tasks = shuffle_partitions(asked.sparkSession)
+    tiles = max(math.ceil(asked.count() / tile_queries), 1)
+    bands = min(max(math.ceil(files.part_count / _FILES_PER_BAND), tasks), files.part_count)
+    in_tiles = asked.selectExpr(
+        "*", f"pmod(query, {tiles}) AS tile", f"explode(sequence(0L, {bands - 1})) AS band"
+    )
+    in_bands = files.parts.drop("exact").selectExpr(
+        "*", f"explode(sequence(0L, {tiles - 1})) AS tile", f"pmod(part, {bands}) AS band"
+    )
+    # These rows are small beside their work, so their partitions must not be merged.
+    left, right = (
+        side.repartition(tasks, "tile", "band").groupBy("tile", "band")
+        for side in (in_tiles, in_bands)
+    )
+    schema = "query BIGINT, lowers ARRAY<DOUBLE>, parts ARRAY<BIGINT>, uppers ARRAY<DOUBLE>"
+    bounds = materialize(
+        left.cogroup(right).applyInArrow(lambda tile, band: _scan_band(tile, band, k), schema)
+    )
+    lowers = bounds.select("query", F.explode("lowers").alias("floor"))
+    floors = top_k(lowers, ["query"], [F.desc("floor")], k).where(f"rnk = {k}")
+    reaches = bounds.selectExpr("query", "inline(arrays_zip(parts, uppers)) AS (part, upper)")
+    return lookup(reaches, floors, "query").where("upper >= floor").select("query", "part", "floor")
+
+
+def _scan_band(tile: pa.Table, band: pa.Table, k: int) -> pa.Table:
+    """Each query's ``k`` highest lower bounds, and the files whose upper bounds reach the last."""
+    if not tile.num_rows or not band.num_rows:
+        return pa.table({})
+    lowers = np.full((len(tile), k), -np.inf)
+    uppers = np.empty((len(tile), len(band)))
+    for number in range(len(band)):
+        file = vectors.part_arrays(band, number)
+        for row, (_, is_candidate, lower, upper) in enumerate(_scan_file(tile, file)):
+            higher = lower[is_candidate & (lower > lowers[row, 0])]
+            lowers[row] = np.partition(np.concatenate([lowers[row], higher]), -k)[-k:]
+            uppers[row, number] = upper[is_candidate].max(initial=-np.inf)
+    parts, reached = band["part"].to_numpy(), uppers >= lowers[:, :1]
+    return pa.table(
+        {
+            "query": tile["query"],
+            "lowers": as_lists(lowers, np.float64),
+            "parts": as_lists([parts[kept] for kept in reached], np.int64),
+            "uppers": as_lists(list(map(np.compress, reached, uppers)), np.float64),
+        }
+    )
+
+
+def _read_file(
+    tile: pa.Table, file: dict[str, np.ndarray], k: int
+) -> Iterator[dict[str, np.ndarray]]:
+    """Each query's best rows of a file, among those whose bounds reach its ``floor``.
+
+    The bounds are computed again, as a list of such rows could be as long as a group of copies.
+    """
+    ids = file["ids"]
+    exact = file["exact"].reshape(len(ids), -1)
+    largest = np.abs(file["marks"].astype(np.float64)).reshape(_CELLS + 1, -1).max(axis=0)
+    scans = zip(tile["floor"].to_numpy(), _scan_file(tile, file), strict=True)
+    for floor, (query, is_candidate, _, upper) in scans:
+        if 2 * np.abs(query * largest).sum() > _MAX_SCORE:
+            # Python's integers cannot overflow.
+            query = query.astype(object)
+        read, scores = read_until_certain(query, exact, is_candidate & (upper >= floor), upper, k)
+        best = np.lexsort((ids[read], -scores))[:k]
+        yield {"vec_id": ids[read[best]], "score": scores[best]}
+
+
+def _scan_file(tile: pa.Table, file: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each query: its vector, which rows are its candidates, and both bounds of every row."""
+    marks = file["marks"].reshape(_CELLS + 1, -1)
+    width = marks.shape[1]
+    asked = vectors.as_matrix(tile["vector"], width)[:, :width]
+    bounds = score_bounds(asked, marks, file["cells"].reshape(-1, width))
+    for query_id, query, both in zip(tile["query_id"].to_numpy(), asked, bounds, strict=True):
+        yield query, file["ids"] != query_id, *both
+
+
 def approximate(exact: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Marks that cut each dimension into equally filled cells, and the cell of each component."""
-    places = np.linspace(0, len(exact) - 1, _CELLS + 1).round().astype(int)
-    marks = np.sort(exact, axis=0)[places]
+    """Marks that cut each dimension into cells, and the cell of each component.
+
+    Half of the marks are quantiles, which an outlier cannot spread. The others are evenly spaced,
+    which keeps the cells narrow in the tails, where the highest scores come from.
+    """
+    places = np.linspace(0, len(exact) - 1, _CELLS // 2 + 1).round().astype(int)
+    quantiles = np.sort(exact, axis=0)[places]
+    # The ends are kept within what converts back from a double.
+    ends = quantiles[[0, -1]].clip(-(2**62), 2**62)
+    spaced = np.linspace(*ends, _CELLS // 2 + 2)[1:-1].astype(np.int64)
+    marks = np.sort(np.concatenate([quantiles, spaced]), axis=0)
     cells = list(map(np.searchsorted, marks[1:].T, exact.T))
     return marks, np.stack(cells, axis=1).astype(np.int8)
 
@@ -128,27 +211,22 @@ def score_bounds(
         yield from zip(*bounds, strict=True)
 
 
-def promising(rows: np.ndarray, lower: np.ndarray, upper: np.ndarray, k: int) -> np.ndarray:
-    """Those of ``rows`` that ``k`` others are not sure to beat, highest upper bound first."""
-    if len(rows) > k:
-        rows = rows[upper[rows] >= np.partition(lower[rows], -k)[-k]]
-    return rows[np.argsort(-upper[rows])]
-
-
 def read_until_certain(
-    query: np.ndarray, exact: np.ndarray, candidates: np.ndarray, upper: np.ndarray, k: int
-) -> np.ndarray:
-    """The exact scores of the first candidates, until the next can't even tie with the kth best."""
+    query: np.ndarray, exact: np.ndarray, is_candidate: np.ndarray, upper: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and their exact scores, highest bound first, until the next can't tie with the kth."""
 
     def score(rows: np.ndarray) -> np.ndarray:
         return np.clip(exact[rows] @ query, -_MAX_SCORE, _MAX_SCORE).astype(np.int64)
 
+    candidates = np.flatnonzero(is_candidate)
+    candidates = candidates[np.argsort(-upper[candidates])]
     scores = score(candidates[:k])
     while (read := len(scores)) < len(candidates):
         if upper[candidates[read]] < np.partition(scores, -k)[-k]:
             break
         scores = np.concatenate([scores, score(candidates[read : read + read // 4 + 1])])
-    return scores
+    return candidates[: len(scores)], scores
 
 
 def _scaled(rows: DataFrame, scale: int, id_col: str, vector_col: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """What both vector searches share: an index stored in parts, and queries that meet it in tiles.
 
 Neither the index nor the queries are broadcast or collected, since both grow with the data. A task
-holds one part and one tile of queries at a time.
+holds one tile of queries at a time, and a bounded number of parts.
 """
 
 import math
@@ -63,6 +63,12 @@ def packed_part(part: int, **arrays: np.ndarray) -> pa.Table:
     return pa.table({"part": [part], **lists})
 
 
+def part_arrays(parts: pa.Table | pa.RecordBatch, row: int) -> dict[str, np.ndarray]:
+    """The flat arrays of one packed part."""
+    lists = [field.name for field in parts.schema if pa.types.is_list(field.type)]
+    return {name: parts[name][row].values.to_numpy() for name in lists}
+
+
 def distinct_queries(vectors: DataFrame) -> DataFrame:
     """``(query_id, vector, query)``, where ``query`` tells different vectors of one id apart."""
     queries = vectors.distinct().withColumn("query", F.xxhash64("id", "vector"))
@@ -103,8 +109,7 @@ def search_everywhere(parts: DataFrame, tile: pa.Table, search: Search, fields:
 def _hits(tile: pa.Table, part: pa.Table | pa.RecordBatch, search: Search) -> pa.Table:
     if not tile.num_rows or not part.num_rows:
         return pa.table({})
-    lists = [field.name for field in part.schema if pa.types.is_list(field.type)]
-    hits = list(search(tile, {name: part[name][0].values.to_numpy() for name in lists}))
+    hits = list(search(tile, part_arrays(part, 0)))
     owners = np.repeat(np.arange(len(hits)), [len(found["vec_id"]) for found in hits])
     askers = {name: tile[name].take(owners) for name in ("query_id", "query")}
     answers = {name: np.concatenate([found[name] for found in hits]) for name in hits[0]}

@@ -1,6 +1,7 @@
 """Exact top-k search, compared with brute force."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -58,13 +59,26 @@ def test_bounds_hold_and_spare_most_exact_reads():
     for query, (lower, upper) in zip(exact[:70], bounds, strict=True):
         truth = exact @ query
         assert (lower <= truth).all() and (truth <= upper).all()
-        candidates = exact_search.promising(np.arange(len(exact)), lower, upper, 10)
-        scores = exact_search.read_until_certain(query, exact, candidates, upper, 10)
-        assert sorted(scores)[-10:] == sorted(truth)[-10:]
-        shortlisted, read = shortlisted + len(candidates), read + len(scores)
+        is_candidate = upper >= np.sort(lower)[-10]
+        rows, scores = exact_search.read_until_certain(query, exact, is_candidate, upper, 10)
+        assert (scores == truth[rows]).all() and sorted(scores)[-10:] == sorted(truth)[-10:]
+        shortlisted, read = shortlisted + is_candidate.sum(), read + len(scores)
     assert read < shortlisted and read < 0.02 * 70 * len(exact)
 
 
+def test_a_query_visits_few_of_many_files(spark):
+    rows = list(enumerate(np.random.default_rng(0).normal(size=(6000, 8)).tolist()))
+    table = frame(spark, VECTORS, rows)
+    files, asked = build_approximation_files(table, part_rows=50), table.where("vec_id % 100 = 0")
+    assert_rows(top_inner_products(files, asked, k=3, tile_queries=25), _brute_force(rows, 3))
+
+    vector = "transform(embedding, x -> floor(1024 * x)) AS vector"
+    scaled = asked.selectExpr("vec_id AS query_id", "vec_id AS query", vector)
+    only_cells = replace(files, parts=files.parts.drop("exact"))
+    visits = exact_search.shortlist_files(only_cells, scaled, 3, 25).count()
+    assert files.part_count == 120 and 60 <= visits <= 60 * 2 * 3
+
+
 @pytest.mark.parametrize("rows", [[], [(0, None)], [(0, [1.0])]])
 def test_no_candidates_give_no_rows(spark, rows):
     table = frame(spark, VECTORS, rows)
