@@ -7,7 +7,8 @@ visitors with its residents misses no link (Afrati et al., "Fuzzy joins using Ma
 
 A code over all 64 bits would need a vast number of copies. The code is therefore applied to each
 half, and the halves share the threshold: fingerprints within 4 bits are within 2 in the lower half
-or within 1 in the upper. That takes 188 copies on average, among 2**28 anchors.
+or within 1 in the upper. That makes 188 copies on average, among 2**28 anchors. Two neighbours
+would meet at both of their homes, so only the copies at or above their own home are shuffled.
 """
 
 from functools import reduce
@@ -31,6 +32,9 @@ MAX_DISTANCE = 7
 _HALF_BITS = 32
 _COVERING_RADIUS = 1
 _PARITY_MASKS = [sum(1 << at for at in range(_HALF_BITS) if at >> bit & 1) for bit in range(5)]
+_HOME = "if(syndrome = 0, word, word ^ shiftleft(1L, int(syndrome)))"
+# An anchor has 33 bits, and its tiles are numbered in the 30 below them.
+_FIRST_TILE = "shiftleft(anchor, 30)"
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int, tile_size: int = 1024) -> DataFrame:
@@ -48,16 +52,20 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, tile_size: int =
     moves = F.broadcast(spark.createDataFrame(anchor_moves(max_distance)))
     # Fingerprints are small and their copies many, so they are spread before they multiply.
     halves = _halves(fingerprints.repartition(shuffle_partitions(spark), "fingerprint"))
-    visitors = halves.join(moves, ["half", "syndrome"]).selectExpr(
-        "word ^ flips AS anchor", "fingerprint"
+    visitors = (
+        halves.join(moves, ["half", "syndrome"])
+        .where(f"word ^ flips >= {_HOME}")
+        .selectExpr("word ^ flips AS anchor", "fingerprint")
     )
-    inhabited = tiles.select("anchor", "tiles").distinct()
-    visits = lookup(visitors, inhabited, "anchor").selectExpr(
-        "anchor", "explode(sequence(0L, tiles - 1)) AS tile", "fingerprint"
+    # Once stored, this has a size by which Spark can choose to join it without a shuffle.
+    crowded = materialize(tiles.where("tiles > 1").select("anchor", "tiles").distinct())
+    its_tiles = f"sequence({_FIRST_TILE}, {_FIRST_TILE} + coalesce(tiles, 1) - 1)"
+    visits = lookup(visitors, crowded, "anchor", "left").selectExpr(
+        f"explode({its_tiles}) AS tile", "fingerprint"
     )
-    is_close = f"r <= fingerprint AND bit_count(r ^ fingerprint) <= {max_distance}"
+    is_close = f"bit_count(r ^ fingerprint) <= {max_distance}"
     met = f"zip_with(residents, leaders, (r, leader) -> if({is_close}, leader, fingerprint))"
-    return lookup(visits, tiles, ["anchor", "tile"]).selectExpr(
+    return lookup(visits, tiles, "tile").selectExpr(
         "fingerprint AS a", f"explode(array_except({met}, array(fingerprint))) AS b"
     )
 
@@ -86,13 +94,13 @@ def _halves(fingerprints: DataFrame) -> DataFrame:
 
 def _resident_tiles(halves: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
     """``(anchor, tiles, tile, residents, leaders)``, with a leader for each resident."""
-    home = "if(syndrome = 0, word, word ^ shiftleft(1L, int(syndrome))) AS anchor"
-    residents = halves.selectExpr(home, "fingerprint")
+    residents = halves.selectExpr(f"{_HOME} AS anchor", "fingerprint")
+    tile = f"{_FIRST_TILE} + pmod(xxhash64(fingerprint), tiles) AS tile"
     sizes = residents.groupBy("anchor").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     leaders = batched(lambda members: _leaders(members, max_distance), "ARRAY<BIGINT>")
     return (
         lookup(residents, sizes, "anchor")
-        .groupBy("anchor", "tiles", F.expr("pmod(xxhash64(fingerprint), tiles) AS tile"))
+        .groupBy("anchor", "tiles", F.expr(tile))
         .agg(F.sort_array(F.collect_list("fingerprint")).alias("residents"))
         .withColumn("leaders", leaders("residents"))
     )
