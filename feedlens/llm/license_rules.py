@@ -17,7 +17,7 @@ CUES = (
     "©",
     "rights",
     "permission",
-    "redistribut",
+    "distribut",
     "warrant",
     "liable",
     "misrepresent",
@@ -29,7 +29,10 @@ CUES = (
     "cc by",
     "cc-by",
     "cc0",
-    "under ",
+    "under",
+    "terms",
+    "governed",
+    "covered",
 )
 
 

@@ -83,6 +83,28 @@ def test_sentence_sequences(text, expected):
     assert _licenses(textwrap.indent(textwrap.fill(text, 31), " * ")) == expected
 
 
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        ("Released under MIT.", "MIT"),
+        ("Available under CC BY 4.0.", "CC-BY-4.0"),
+        ("This file is subject to the terms of the MPL 2.0.", "MPL-2.0"),
+        ("Its use is governed by the EPL 2.0.", "EPL-2.0"),
+        ("The code is covered by Apache 2.0.", "Apache-2.0"),
+    ],
+)
+def test_a_grant_needs_no_word_for_licence_and_may_wrap_anywhere(text, expected):
+    assert _licenses(text) == _licenses(text.replace(" ", "\n")) == [expected]
+
+
+def test_both_sentences_of_the_mozilla_notice_are_evidence():
+    (statement,) = find_statements(
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a"
+        " copy of the MPL was not distributed with this file, You can obtain one at example.org."
+    )
+    assert statement.sentences == ["grant", "mpl_copy"]
+
+
 def test_a_tag_names_each_licence_of_its_expression():
     tag = "/* SPDX-License-Identifier: (MIT OR GPL-2.0-only WITH Some-exception) */\nint x;"
     assert _licenses(tag) == ["MIT", "GPL-2.0-only"]
