@@ -25,6 +25,7 @@ CUES = (
     "notice",
     "domain",
     "commons",
+    "apache",
     "gpl",
     "cc by",
     "cc-by",
@@ -32,7 +33,6 @@ CUES = (
     "under",
     "terms",
     "governed",
-    "covered",
 )
 
 

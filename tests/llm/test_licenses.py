@@ -69,6 +69,7 @@ CASES = {
     "She studied the GPL and the MIT License at MIT.": [],
     "This file is not licensed under the GPL. It isn't released under the MIT License.": [],
     "The suspect was released under supervision.": [],
+    "The story was covered by MIT News.": [],
 }
 
 
