@@ -15,6 +15,8 @@ GZIP_WINDOW = 16 + zlib.MAX_WBITS
 
 _VERSIONS = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 _BLANK_LINE = b"\r\n\r\n"
+# Archives keep HTTP messages as they were sent, and some servers end lines with a bare line feed.
+_HTTP_HEAD_END = re.compile(rb"\n\r?\n|\Z")
 _MAX_HEADER_LINES = 256
 _INFLATE_BYTES = 4096
 _BUFFER_BYTES = 1 << 20
@@ -88,7 +90,7 @@ def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes] | None]:
             yield None
             return
         is_http = fields.get("content-type", "").startswith("application/http")
-        yield fields, block.partition(_BLANK_LINE)[2] if is_http else block
+        yield fields, block[_HTTP_HEAD_END.search(block).end() :] if is_http else block
 
 
 def _read_header(stream: BinaryIO) -> dict[str, str] | None:

@@ -92,6 +92,20 @@ def test_payloads_come_back_exactly(spark, tmp_path, gzip_level):
         write_warc(frame(spark, PAGES, rows), str(tmp_path))
 
 
+def test_http_heads_with_any_line_ends_and_files_of_lost_tasks(spark, tmp_path):
+    body = b"one\r\n\r\ntwo\n\nthree"
+    heads = [b"HTTP/1.0 200 OK%sServer: x%s%s" % (end, end, end) for end in (b"\r\n", b"\n")]
+    blocks = [head + body for head in heads] + [b"HTTP/1.0 204 No Content"]
+    content = b"".join(
+        record_bytes({"WARC-Page-ID": number, "Content-Type": "application/http"}, block)
+        for number, block in enumerate(blocks)
+    )
+    for name in ("part-000000.warc", ".part-000000.warc.7.open"):
+        (tmp_path / name).write_bytes(content)
+    found = read_warc(spark, str(tmp_path)).select("page_id", "payload")
+    assert_rows(found, [(0, body), (1, body), (2, b"")])
+
+
 def test_revisits_nulls_repeated_rows_and_clashing_columns(spark, tmp_path):
     long, short = "é" * 50, "x" * 99
     rows = [(3, "u", long)] * 2 + [(n, None, long) for n in (None, 9, 4)]
