@@ -19,8 +19,10 @@ from feedlens.llm.tasks import batched, prepare, text_or_empty, with_fields
 # How many other sentences, such as list numbers or addresses, may lie between two of a rule.
 _MAX_GAP = 3
 
-_TAG = re.compile(r"SPDX-License-Identifier:([\w.+() \t-]*)", re.IGNORECASE)
-_SENTENCE_END = re.compile(r"(?<!\bv)[.!?]+(?=\s)|\n[^\w\n]*\n|\n(?=[^\w\n]*[Ll]icen[cs]e:)")
+_TAG_NAME = r"[ \t(]*[\w.+-]+(?:[ \t]*\))*"
+_TAG_OPERATOR = r"[ \t]+(?:AND|OR|WITH|(?:and|or|with)(?=[ \t(]+[A-Z\d]))(?=[ \t(])"
+_TAG = re.compile(rf"(?i:SPDX-License-Identifier):({_TAG_NAME}(?:{_TAG_OPERATOR}{_TAG_NAME})*|)")
+_SENTENCE_END = re.compile(r"(?<!\bv)[.!?](?=\s)|\n[^\w\n]*\n|\n(?=[^\w\n]*[Ll]icen[cs]e:)")
 _WORD = re.compile(r"[^\W_]+(?:(?<=\d)\.\d+)*\+?")
 _KNOWN = re.compile(
     r"\b(?:" + "|".join(f"(?P<{name}>{words})" for name, words in rules.SENTENCES.items()) + r")\b"
@@ -116,7 +118,7 @@ def _has_cue(text: str) -> bool:
 
 def _identify(sentence: str) -> Iterator[tuple[str, list[str]]]:
     if tag := _TAG.match(sentence):
-        expression = re.sub(r"\b(?:WITH\s+\S+|AND|OR)\b", " ", tag[1])
+        expression = re.sub(r"(?i)\s(?:with\s+\S+|(?:and|or)(?=[\s(]))", " ", tag[1])
         yield "spdx_tag", re.findall(r"\w[\w.-]*\w\+?", expression) or [rules.UNKNOWN_LICENSE]
         return
     words = normalise(sentence)

@@ -1,6 +1,7 @@
 """The licence scan. Notices are made up for the tests, from the wording of the public licences."""
 
 import textwrap
+import time
 
 import pytest
 
@@ -111,6 +112,25 @@ def test_a_tag_names_each_licence_of_its_expression():
     assert _licenses(tag) == ["MIT", "GPL-2.0-only"]
 
 
+@pytest.mark.parametrize(
+    "rest, expected",
+    [
+        ("Apache-2.0 Copyright 2020 Example Inc", ["Apache-2.0"]),
+        ("MIT and then the page goes on. Licensed under the GPL.", ["MIT", "GPL"]),
+        ("GPL-2.0-or-later or ( MIT AND 0BSD ) int x", ["GPL-2.0-or-later", "MIT", "0BSD"]),
+        ("\nMIT", [UNKNOWN_LICENSE]),
+    ],
+)
+def test_a_tag_ends_with_its_expression(rest, expected):
+    assert _licenses(f"SPDX-License-Identifier: {rest}") == expected
+
+
+def test_a_long_run_of_punctuation_takes_linear_time():
+    began = time.process_time()
+    assert _licenses(f"{'.!?' * 10_000}x. Released under the MIT License.") == ["MIT"]
+    assert time.process_time() - began < 1
+
+
 def test_a_statement_has_its_span_and_sentences():
     text = f"Ünïcode comes first. {MIT[0]} {MIT[1]} And this comes after."
     (statement,) = find_statements(text)
