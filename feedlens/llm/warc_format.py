@@ -17,6 +17,9 @@ _VERSIONS = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 _BLANK_LINE = b"\r\n\r\n"
 # Archives keep HTTP messages as they were sent, and some servers end lines with a bare line feed.
 _HTTP_HEAD_END = re.compile(rb"\n\r?\n|\Z")
+_IS_CHUNKED = re.compile(rb"\ntransfer-encoding:[ \t]*chunked[ \t]*\r?\n", re.IGNORECASE)
+_CHUNK_SIZE = re.compile(rb"\r?\n([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\n]*|\r?)\n")
+_TRAILERS = re.compile(rb"(?:[\w-]+:[^\n]*\n)*\r?\n")
 _MAX_HEADER_LINES = 256
 _INFLATE_BYTES = 4096
 _BUFFER_BYTES = 1 << 20
@@ -77,8 +80,8 @@ def gzip_record_end(stream: BinaryIO, file_size: int) -> int | None:
 def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes] | None]:
     """The fields, by lower-case name, and the payload of each record in plain bytes or a member.
 
-    The payload of an HTTP message is what follows its headers. A last None stands for bytes that
-    are no whole record.
+    The payload of an HTTP message is its body. A last None stands for bytes that are no whole
+    record.
     """
     if data.startswith(GZIP_MAGIC):
         data = zlib.decompress(data, GZIP_WINDOW)
@@ -90,7 +93,27 @@ def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes] | None]:
             yield None
             return
         is_http = fields.get("content-type", "").startswith("application/http")
-        yield fields, block[_HTTP_HEAD_END.search(block).end() :] if is_http else block
+        yield fields, _http_body(block) if is_http else block
+
+
+def _http_body(message: bytes) -> bytes:
+    """What follows the headers, without the framing if it was sent in chunks.
+
+    Some crawlers join the chunks but keep the header, or cut a download short. A body that is not
+    a complete series of chunks therefore stays as it is.
+    """
+    start = _HTTP_HEAD_END.search(message).end()
+    if _IS_CHUNKED.search(message, 0, start):
+        # Every size follows a line end, and the first one follows that of the headers.
+        chunks, at = [], start - 1
+        while line := _CHUNK_SIZE.match(message, at):
+            size = int(line[1], 16)
+            if not size:
+                is_complete = _TRAILERS.fullmatch(message, line.end())
+                return b"".join(chunks) if is_complete else message[start:]
+            at = line.end() + size
+            chunks.append(message[line.end() : at])
+    return message[start:]
 
 
 def _read_header(stream: BinaryIO) -> dict[str, str] | None:

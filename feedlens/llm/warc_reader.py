@@ -48,7 +48,8 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 4 << 20) -> Dat
 
     A row has the file's ``path``, the record's ``offset``, its ``page_id``, ``record_type``,
     ``record_id``, ``date``, ``url``, ``refers_to`` and ``payload_digest`` (null where the header
-    has none), and its ``payload``. A record may be longer than a split.
+    has none), and its ``payload``, which for HTTP is the body with any chunks joined. A record may
+    be longer than a split.
 
     Where a file's chain breaks, one row of type ``damaged`` gives the offset; nothing after it can
     be verified. Empty files and folders give no rows. Payloads are not shuffled.

@@ -7,13 +7,15 @@ from pathlib import Path
 import pytest
 
 from feedlens.llm import queries, queries_sql
-from feedlens.llm.warc_format import record_bytes
+from feedlens.llm.warc_format import parse_records, record_bytes
 from feedlens.llm.warc_reader import read_warc
 from feedlens.llm.warc_writer import write_warc
 from tests.llm.support import ODD_TEXTS, prose, sql_rows, with_clashes
 from tests.support.frames import assert_rows, frame
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
+CHUNKED = b"Transfer-Encoding: chunked"
+JOINED = b"one\r\n0\r\n\r\ntwo"
 
 
 def _resource(number, block):
@@ -106,6 +108,24 @@ def test_http_heads_with_any_line_ends_and_files_of_lost_tasks(spark, tmp_path):
     assert_rows(found, [(0, body), (1, body), (2, b"")])
 
 
+@pytest.mark.parametrize(
+    "header, body, payload",
+    [
+        (CHUNKED, b"3\r\none\r\nA;x=y\r\n\r\n0\r\n\r\ntwo\r\n0\r\nTrailer: z\r\n\r\n", JOINED),
+        (CHUNKED.upper(), b"d\n%s\n0\n\n" % JOINED, JOINED),
+        (CHUNKED, b"0\r\n\r\n", b""),
+        (CHUNKED, b"stored without its chunks", None),
+        (CHUNKED, b"3\r\none\r\nffffffffffffffffff\r\ncut short", None),
+        (CHUNKED, b"0\r\nis the first line", None),
+        (b"X-Original-" + CHUNKED, b"3\r\none\r\n0\r\n\r\n", None),
+    ],
+)
+def test_chunked_bodies_are_joined_and_any_others_stay_whole(header, body, payload):
+    block = b"HTTP/1.1 200 OK\r\n%s\r\n\r\n%s" % (header, body)
+    ((_, found),) = parse_records(record_bytes({"Content-Type": "application/http"}, block))
+    assert found == (body if payload is None else payload)
+
+
 def test_revisits_nulls_repeated_rows_and_clashing_columns(spark, tmp_path):
     long, short = "é" * 50, "x" * 99
     rows = [(3, "u", long)] * 2 + [(n, None, long) for n in (None, 9, 4)]
