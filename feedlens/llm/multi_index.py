@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from feedlens.llm import vectors
 from feedlens.llm.tasks import as_lists, prepare
+from feedlens.scaling.joins import lookup
 from feedlens.scaling.ordering import top_k
 from feedlens.session import shuffle_partitions
 from feedlens.sources.scratch import ScratchTable, materialize
@@ -152,15 +153,18 @@ def nearest_neighbours(
         first_parts, last_parts = (ends - sizes) // part_rows, (ends - 1) // part_rows
         for batch in batches:
             for row, vector in enumerate(vectors.as_matrix(batch["vector"], grid.width)):
-                cells = _probed_cells(grid.traverse(vector), size_list, wanted)
+                repeats = batch["repeats"][row].as_py() or 0
+                cells = _probed_cells(grid.traverse(vector), size_list, wanted + repeats)
                 parts, lists = _by_part(cells, first_parts[cells], last_parts[cells])
                 copies = batch.take(np.full(len(parts), row))
                 yield copies.append_column("part", parts).append_column("cells", lists)
 
     asked = vectors.distinct_queries(_usable(queries, id_col, vector_col))
+    # Further entries under a query's own id are no candidates, so they must not use up its probes.
+    asked = lookup(asked, _repeated_ids(index.parts), "query_id", "left")
     schema = f"{asked.schema.toDDL()}, part BIGINT, cells ARRAY<INT>"
     spread = asked.repartition(shuffle_partitions(spark), "query")
-    requests = materialize(spread.mapInArrow(route, schema))
+    requests = materialize(spread.mapInArrow(route, schema).drop("repeats"))
     hits = vectors.search_in_tiles(index.parts, requests, partial(_rerank, k=k), _HIT, tile_queries)
     return vectors.best_hits(hits.drop("cell"), F.asc("score"), k)
 
@@ -169,6 +173,12 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return vectors.finite_vectors(rows, id_col, vector_col).where("exists(vector, x -> x != 0)")
 
 
+def _repeated_ids(parts: DataFrame) -> DataFrame:
+    """``(query_id, repeats)``: how many entries an id has beyond its first, if any."""
+    counts = parts.selectExpr("explode(ids) AS query_id").groupBy("query_id").count()
+    return counts.where("count > 1").selectExpr("query_id", "count - 1 AS repeats")
+
+
 def _sample(usable: DataFrame, count: int, size: int) -> pa.Table:
     """The distinct vectors of lowest hash. A first filter keeps the sort from seeing all rows."""
     draw = F.pmod(F.xxhash64("vector"), F.lit(1 << 53))

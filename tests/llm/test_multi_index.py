@@ -90,6 +90,14 @@ def test_odd_rows_a_crowded_cell_and_clashing_columns(spark):
     )
 
 
+def test_a_query_looks_beyond_the_copies_of_its_own_row(spark):
+    others = list(enumerate(np.random.default_rng(0).normal(size=(99, 4)).tolist(), 1))
+    rows = others + [(0, [9.0] * 4)] * 50
+    table = frame(spark, VECTORS, rows)
+    index = replace(build_multi_index(table), probe_entries=1)
+    assert _recall(nearest_neighbours(index, table.where("vec_id = 0")), rows) >= 0.9
+
+
 @pytest.mark.parametrize(
     "rows, expected",
     [
