@@ -18,7 +18,7 @@ _SPANS = "ARRAY<STRUCT<first_line: INT, last_line: INT>>"
 
 def dedup_lines(
     docs: DataFrame,
-    min_bytes: int = 40,
+    min_bytes: int = 0,
     min_lines: int = 1,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -26,11 +26,13 @@ def dedup_lines(
     """Every row, with later copies of repeated line runs deleted from its text.
 
     A run is deleted if the same lines also start earlier, in a document of smaller id or in the
-    same one, and if it has ``min_lines`` lines and ``min_bytes`` bytes when extended as far as it
-    repeats. A short line such as a closing brace thus goes with a copied block but stays elsewhere.
-    The first occurrence of a line always stays. Lines of any length are compared whole, by a
-    128-bit hash, without the ASCII white space around them. Blank ones are skipped, and go only
-    from the inside of a deleted run.
+    same one, however short it is. The first occurrence of a line always stays. Lines of any length
+    are compared whole, by a 128-bit hash, without the ASCII white space around them. Blank ones are
+    skipped, and go only from the inside of a deleted run.
+
+    For source code, a caller can spare the runs that have under ``min_lines`` lines or
+    ``min_bytes`` bytes when extended as far as they repeat. A closing brace then goes with a copied
+    block but stays elsewhere. By default no run is spared.
 
     ``removed_lines`` counts the deleted lines and ``removed_spans`` gives their ranges, counted
     from 0; both replace any columns of those names. Null and empty texts stay as they are, and a

@@ -33,7 +33,7 @@ def _deduplicated(rows, min_bytes, min_lines):
 
 
 def test_the_sample_matches_brute_force(spark, sample_dir):
-    expected = _deduplicated(sample_rows(sample_dir, "documents", "doc_id", "text"), 40, 1)
+    expected = _deduplicated(sample_rows(sample_dir, "documents", "doc_id", "text"), 0, 1)
     assert 0 < sum(removed > 0 for *_, removed in expected) < len(expected)
     assert_rows(queries.line_dedup(spark, sample_dir).drop("removed_spans"), expected)
 
@@ -79,11 +79,19 @@ def test_odd_rows_and_clashing_columns(spark, min_bytes, min_lines):
     assert_rows(result.select("doc_id", "text", "removed_lines"), expected)
 
 
-def test_a_short_line_goes_only_with_a_copied_block(spark):
+@pytest.mark.parametrize("line", ["Subscribe to our mailing list.", "}"])
+def test_a_short_line_that_hundreds_of_documents_share_stays_only_in_the_first(spark, line):
+    # The pages and their boilerplate are made up for the test.
+    rows = [(n, f"head {n}\n{line}\ntail {n}") for n in range(300)]
+    expected = [(*rows[0], 0)] + [(n, f"head {n}\ntail {n}", 1) for n in range(1, 300)]
+    assert_rows(dedup_lines(documents(spark, rows)).drop("removed_spans"), expected)
+
+
+def test_with_a_floor_a_short_line_goes_only_with_a_copied_block(spark):
     block = f"{prose(1, 10)}\n\n}}"
     rows = [(3, block), (2, f"own\n{block}\nend\n}}"), (1, f"first\n{block}")]
     assert_rows(
-        dedup_lines(documents(spark, rows)).selectExpr(
+        dedup_lines(documents(spark, rows), min_bytes=40).selectExpr(
             "doc_id", "text", "removed_spans.first_line", "removed_spans.last_line"
         ),
         [(1, f"first\n{block}", [], []), (2, "own\nend\n}", [1], [3]), (3, "", [0], [2])],

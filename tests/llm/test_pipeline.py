@@ -45,6 +45,16 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert_rows(pieces.where("start = 0").select("doc_id"), [row[:1] for row in rows])
 
 
+def test_the_line_stage_deletes_short_boilerplate(spark, tmp_path):
+    def rows(texts):
+        return [(n, text, "en", "s", len(text)) for n, text in enumerate(texts)]
+
+    texts = [f"head {n}\nSubscribe to our mailing list.\ntail {n}" for n in range(300)]
+    docs = frame(spark, DOCUMENTS, rows(texts))
+    expected = rows([texts[0], *(f"head {n}\ntail {n}" for n in range(1, 300))])
+    assert_rows(corpus_pipeline.delete_repeated_lines(spark, docs, str(tmp_path)), expected)
+
+
 def test_the_sample_keeps_most_documents_and_no_copies(spark, sample_dir):
     texts = dict(sample_rows(sample_dir, "documents", "doc_id", "text"))
     pieces = corpus_pipeline.run(spark, sample_dir)
