@@ -1,7 +1,10 @@
 """A vector for each hashtag from the words around it, and the hashtags nearest to it."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,9 @@ _DIMENSIONS_PER_WORD = 8
 _LEAST_INFORMATION = 0.01
 _CODE_BITS = 48
 _ORDERINGS_PER_PASS = 8
+# This bounds the memory of a task. A search that needs to look further makes more passes.
+_WIDEST_BLOCK = 4096
+_ROWS_AT_A_TIME = 128
 
 
 def tag_vectors(posts: DataFrame) -> DataFrame:
@@ -62,31 +68,75 @@ def related_hashtags(posts: DataFrame, k: int = 10) -> DataFrame:
 
 
 def nearest_tags(
-    vectors: DataFrame, k: int = 10, reach: int = 256, min_change: float = 0.1, seed: int = 0
+    vectors: DataFrame,
+    k: int = 10,
+    reach: int = 256,
+    recall: float = 0.98,
+    seed: int = 0,
+    trial_tags: int = 1024,
 ) -> DataFrame:
     """``(tag, rnk, related_tag, similarity)``: each tag's ``k`` nearest by cosine, approximately.
 
     Tags are sorted by which side of a series of random planes they lie on, which brings similar
-    ones together, and each is compared with at least ``reach`` others on either side. Passes with
-    new planes follow until one replaces no more than the share ``min_change`` of the neighbours.
+    ones together, and each is compared with at least ``reach`` others on either side.
+
+    How far a search must go depends on the data, so it is measured: the ``trial_tags`` tags of
+    lowest hash are compared with all others, and passes with new planes and a growing reach follow
+    until the share ``recall`` of their true neighbours is found. Trial tags are searched like any
+    others, so that share is an estimate for all tags. Equally similar neighbours count alike.
     """
+    if not 0 <= recall <= 1 or trial_tags < 1:
+        raise ValueError("recall must be between 0 and 1, and trial_tags at least 1")
     random = np.random.default_rng(seed)
-    table, nearest = ScratchTable(vectors.sparkSession), None
-    while nearest is None or table.metrics["changed"] > min_change * table.metrics["size"]:
+    truth, table = (ScratchTable(vectors.sparkSession) for _ in range(2))
+    floors = truth.write(_exact_floors(vectors, trial_tags, k), size=F.sum("neighbours"))
+    wanted = recall * (truth.metrics["size"] or 0)
+    nearest, reach = None, max(reach, k)
+    while nearest is None or _true_neighbours(nearest, floors) < wanted:
         with scratch_scope():
             planes = random.normal(size=(_ORDERINGS_PER_PASS, DIMENSIONS, _CODE_BITS))
-            pairs = _close_in_order(vectors, planes, k, max(reach, k))
-            pairs = pairs.withColumn("is_new", F.lit(True))
+            pairs = _close_in_order(vectors, planes, k, reach)
             if nearest is not None:
-                pairs = pairs.unionByName(nearest.drop("rnk").withColumn("is_new", F.lit(False)))
-            pairs = pairs.groupBy("tag", "related_tag").agg(
-                F.max("similarity").alias("similarity"), F.bool_and("is_new").alias("is_new")
-            )
-            best = top_k(pairs, ["tag"], [F.desc("similarity"), "related_tag"], k)
-            nearest = table.write(best, size=F.count("*"), changed=F.count_if("is_new"))
+                pairs = pairs.unionByName(nearest.drop("rnk"))
+            pairs = pairs.groupBy("tag", "related_tag").agg(F.max("similarity").alias("similarity"))
+            nearest = table.write(top_k(pairs, ["tag"], [F.desc("similarity"), "related_tag"], k))
+        if 2 * reach <= _WIDEST_BLOCK:
+            reach *= 2
+    truth.discard()
     return nearest.select("tag", "rnk", "related_tag", "similarity")
 
 
+def _exact_floors(vectors: DataFrame, trial_tags: int, k: int) -> DataFrame:
+    """``(tag, neighbours, floor)``: the number and least similarity of a trial tag's nearest."""
+    vectors = vectors.select("tag", "vector")
+    trials = vectors.orderBy(F.xxhash64("tag"), "tag").limit(trial_tags).collect()
+    tags = pa.array([trial.tag for trial in trials], pa.string())
+    asked = np.array([trial.vector for trial in trials]).reshape(-1, DIMENSIONS)
+
+    def highest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = np.full((len(tags), k), -np.inf)
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_AT_A_TIME):
+                rows = batch.slice(start, _ROWS_AT_A_TIME)
+                similarity = asked @ rows["vector"].flatten().to_numpy().reshape(-1, DIMENSIONS).T
+                own = pc.index_in(rows["tag"], tags).fill_null(-1).to_numpy()
+                similarity[own[own >= 0], own >= 0] = -np.inf
+                best = np.partition(np.hstack([best, similarity]), -k, axis=1)[:, -k:]
+        is_found = best > -np.inf
+        yield pa.record_batch({"tag": tags.take(is_found.nonzero()[0]), "score": best[is_found]})
+
+    scores = vectors.mapInArrow(highest, "tag STRING, score DOUBLE")
+    nearest = top_k(scores, ["tag"], [F.desc("score")], k)
+    return nearest.groupBy("tag").agg(
+        F.count("*").alias("neighbours"), F.min("score").alias("floor")
+    )
+
+
+def _true_neighbours(nearest: DataFrame, floors: DataFrame) -> int:
+    """How many of the trial tags' neighbours reach their floor, allowing for the rounding."""
+    return nearest.join(F.broadcast(floors), "tag").where("similarity >= floor - 1e-9").count()
+
+
 def _close_in_order(vectors: DataFrame, planes: np.ndarray, k: int, reach: int) -> DataFrame:
     """Each tag's ``k`` nearest within its own and the two adjacent blocks of every ordering."""
 
@@ -101,15 +151,22 @@ def _close_in_order(vectors: DataFrame, planes: np.ndarray, k: int, reach: int)
         block = block.sort_by("tag")
         points = matrix(block["vector"].combine_chunks())
         own = np.flatnonzero(block["shift"].to_numpy() == 0)
-        # Nine decimals hide the last bits, in which the same product differs between blocks.
-        similarity = np.rint(points[own] @ points.T * 1e9) / 1e9
-        similarity[np.arange(len(own)), own] = -np.inf
-        nearest = np.argsort(-similarity, axis=1, kind="stable")[:, : min(k, len(points) - 1)]
+        count = min(k, len(points) - 1)
+        nearest, similarity = np.empty((len(own), count), int), np.empty((len(own), count))
+        for start in range(0, len(own), _ROWS_AT_A_TIME):
+            rows = slice(start, start + _ROWS_AT_A_TIME)
+            # Nine decimals hide the last bits, in which the same product differs between blocks.
+            scores = np.rint(points[own[rows]] @ points.T * 1e9)
+            scores[np.arange(len(scores)), own[rows]] = -np.inf
+            # The scores are whole numbers, so the fraction only gives ties to the smaller tag.
+            order = np.arange(len(points)) / len(points) - scores
+            nearest[rows] = np.argpartition(order, count, axis=1)[:, :count]
+            similarity[rows] = np.take_along_axis(scores, nearest[rows], axis=1) / 1e9
         return pa.table(
             {
-                "tag": block["tag"].take(np.repeat(own, nearest.shape[1])),
+                "tag": block["tag"].take(np.repeat(own, count)),
                 "related_tag": block["tag"].take(nearest.ravel()),
-                "similarity": np.take_along_axis(similarity, nearest, axis=1).ravel(),
+                "similarity": similarity.ravel(),
             }
         )
 

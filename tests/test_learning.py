@@ -248,6 +248,25 @@ def test_nearest_tags_are_mostly_found_across_many_blocks(spark):
     assert np.mean([len(found[str(n)] & set(map(str, row))) for n, row in enumerate(exact)]) >= 9
 
 
+def test_nearest_tags_are_found_among_far_more_than_one_pass_covers(spark):
+    # Without clusters the orderings help little, and the first pass meets at most 480 of the tags.
+    points = np.random.default_rng(0).normal(size=(5000, tag_vectors.DIMENSIONS))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    rows = [(str(number), point) for number, point in enumerate(points)]
+    vectors = frame(spark, "tag STRING, vector ARRAY<DOUBLE>", rows)
+    found = _proposals(tag_vectors.nearest_tags(vectors, reach=20), 10)
+    exact = np.argsort(-points @ points.T, axis=1)[:, 1:11]
+    assert np.mean([len(found[str(n)] & set(map(str, row))) for n, row in enumerate(exact)]) >= 9.7
+
+
+@pytest.mark.parametrize("tags", ["", "a", "ab", "abcde"])
+def test_nearest_tags_end_with_few_or_equal_vectors(spark, tags):
+    point = np.eye(tag_vectors.DIMENSIONS)[0]
+    vectors = frame(spark, "tag STRING, vector ARRAY<DOUBLE>", [(tag, point) for tag in tags])
+    expected = [(a, rnk, b, 1.0) for a in tags for rnk, b in enumerate(tags.replace(a, "")[:2], 1)]
+    assert_rows(tag_vectors.nearest_tags(vectors, k=2, recall=1), expected)
+
+
 def test_every_post_with_a_word_has_a_theme_that_predicts_its_tags(spark, sample_dir, all_posts):
     topics = dict(rows_of(queries.post_topics(spark, sample_dir).select("post_id", "topic_id")))
     assert {post.id: post.has_words for post in all_posts} == {
