@@ -20,7 +20,6 @@ _HTTP_HEAD_END = re.compile(rb"\n\r?\n|\Z")
 _IS_CHUNKED = re.compile(rb"\ntransfer-encoding:[ \t]*chunked[ \t]*\r?\n", re.IGNORECASE)
 _CHUNK_SIZE = re.compile(rb"\r?\n([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\n]*|\r?)\n")
 _TRAILERS = re.compile(rb"(?:[\w-]+:[^\n]*\n)*\r?\n")
-_MAX_HEADER_LINES = 256
 _INFLATE_BYTES = 4096
 _BUFFER_BYTES = 1 << 20
 
@@ -53,6 +52,12 @@ def header_safe(url: str) -> str:
 
 def plain_record_end(stream: BinaryIO, file_size: int) -> int | None:
     """Where the record at the stream's position ends, or None if no whole record begins there."""
+    # Every record but the first follows a blank line. A header also ends at one, so no header
+    # line is read for two candidates, however many versions a payload quotes.
+    if start := stream.tell():
+        stream.seek(max(start - len(_BLANK_LINE), 0))
+        if stream.read(len(_BLANK_LINE)) != _BLANK_LINE:
+            return None
     fields = _read_header(stream)
     if fields is None:
         return None
@@ -119,17 +124,17 @@ def _http_body(message: bytes) -> bytes:
 def _read_header(stream: BinaryIO) -> dict[str, str] | None:
     if stream.read(len(_VERSIONS[0])) not in _VERSIONS:
         return None
-    fields, name = {}, None
-    for _ in range(_MAX_HEADER_LINES):
-        line = stream.readline().decode(errors="replace")
+    parts, name = {}, None
+    while line := stream.readline().decode(errors="replace"):
         if line == "\r\n":
+            fields = {field: " ".join(values) for field, values in parts.items()}
             return fields if re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")) else None
         if name and line.startswith((" ", "\t")):
-            fields[name] += " " + line.strip(" \t\r\n")
+            parts[name].append(line.strip(" \t\r\n"))
             continue
         name, colon, value = line.partition(":")
         if not colon:
             return None
         name = name.lower()
-        fields[name] = value.strip(" \t\r\n")
+        parts[name] = [value.strip(" \t\r\n")]
     return None

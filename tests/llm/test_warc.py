@@ -2,12 +2,13 @@
 
 import gzip
 import hashlib
+import io
 from pathlib import Path
 
 import pytest
 
 from feedlens.llm import queries, queries_sql
-from feedlens.llm.warc_format import parse_records, record_bytes
+from feedlens.llm.warc_format import parse_records, plain_record_end, record_bytes
 from feedlens.llm.warc_reader import read_warc
 from feedlens.llm.warc_writer import write_warc
 from tests.llm.support import ODD_TEXTS, prose, sql_rows, with_clashes
@@ -45,6 +46,23 @@ def test_records_inside_payloads_are_rejected(spark, tmp_path, suffix, wrap):
         assert_rows(found.select("page_id", "offset", "payload"), expected)
 
 
+@pytest.mark.parametrize("suffix, wrap", [("warc", bytes), ("warc.gz", _stored_member)])
+def test_headers_of_any_length_are_read(spark, tmp_path, suffix, wrap):
+    extras = [{}, {f"X-Note-{n}": n for n in range(1000)}, {"X-Note": "a\r\n " * 1000 + "b"}, {}]
+    records = [record_bytes(extra | {"WARC-Page-ID": n}, b"body") for n, extra in enumerate(extras)]
+    (tmp_path / f"long.{suffix}").write_bytes(b"".join(map(wrap, records)))
+    found = read_warc(spark, str(tmp_path), 1 << 13).select("page_id", "payload")
+    assert_rows(found, [(n, b"body") for n in range(len(extras))])
+
+
+def test_a_version_quoted_in_a_header_is_rejected_without_reading_on():
+    record = record_bytes({f"X-Note-{n}": "WARC/1.1" for n in range(1000)}, b"")
+    stream = io.BytesIO(record)
+    assert plain_record_end(stream, len(record)) == len(record)
+    quoted = stream.seek(record.index(b"WARC/1.1", 1))
+    assert plain_record_end(stream, len(record)) is None and stream.tell() == quoted
+
+
 @pytest.mark.parametrize("split_bytes", [50, 1 << 20])
 def test_a_broken_chain_is_reported(spark, tmp_path, split_bytes):
     record = _resource(1, b"whole")
