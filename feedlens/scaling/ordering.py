@@ -76,14 +76,14 @@ def running(
     # Hot groups and slices each number at most the shuffle partitions, so this is small.
     carried = summaries.select(
         place,
-        *(scan.aggregate(name).over(earlier).alias(f"_{name}") for name, scan in scans.items()),
+        *(s.aggregate(name).over(earlier).alias(f"_before_{name}") for name, s in scans.items()),
     )
     within = Window.partitionBy(*keys, "_slice").orderBy(*order)
     corrected = (
         sliced.select("*", place)
         .join(F.broadcast(carried), "_place")
         .withColumns(
-            {name: s.combine(s.over(within), F.col(f"_{name}")) for name, s in scans.items()}
+            {name: s.combine(s.over(within), F.col(f"_before_{name}")) for name, s in scans.items()}
         )
     )
     return result.unionByName(corrected.select(result.columns))
