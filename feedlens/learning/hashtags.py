@@ -15,6 +15,7 @@ from feedlens.operators.posts import timed_posts
 from feedlens.operators.trends import hashtags
 from feedlens.scaling.joins import fan_out, lookup
 from feedlens.scaling.ordering import ranked, top_k
+from feedlens.session import hot_rows
 from feedlens.sources.scratch import ScratchTable, materialize
 
 # However many tags an author has, they say as much about taste as this many independent ones.
@@ -38,13 +39,18 @@ class TagContexts:
             .distinct()
             .withColumn("text_id", F.monotonically_increasing_id())
         )
-        texts = table.write(contents, size=F.count("*"))
-        word_uses = texts.selectExpr("text_id", "explode(words) AS word")
-        tag_uses = texts.selectExpr("text_id", "explode(tags) AS tag")
+        is_huge = F.expr(f"bigint(size(words)) * size(tags) > {hot_rows(posts.sparkSession)}")
+        texts = table.write(contents, size=F.count("*"), huge=F.count_if(is_huge))
+        word, tag = F.explode("words").alias("word"), F.explode("tags").alias("tag")
         self.texts: int = table.metrics["size"]
-        self.words = materialize(word_uses.groupBy("word").count())
-        self.tags = materialize(tag_uses.groupBy("tag").count())
-        self.together = fan_out(word_uses, tag_uses, "text_id").groupBy("word", "tag").count()
+        self.words = materialize(texts.select(word).groupBy("word").count())
+        self.tags = materialize(texts.select(tag).groupBy("tag").count())
+        pairs = texts.where(~is_huge).select("words", tag).select(word, "tag")
+        if table.metrics["huge"]:
+            # Only a text with more pairs than one task's share is shuffled to form them.
+            sides = (texts.where(is_huge).select("text_id", side) for side in (word, tag))
+            pairs = pairs.union(fan_out(*sides, "text_id").select("word", "tag"))
+        self.together = pairs.groupBy("word", "tag").count()
 
 
 def suggest_hashtags(posts: DataFrame, cutoff: datetime, k: int = 3) -> DataFrame:

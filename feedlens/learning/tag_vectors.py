@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedlens.learning.hashtags import TagContexts
 from feedlens.scaling.joins import lookup
 from feedlens.scaling.ordering import top_k, with_positions
-from feedlens.session import shuffle_partitions
+from feedlens.session import partitions_for
 from feedlens.sources.scratch import ScratchTable, materialize, scratch_scope
 
 DIMENSIONS = 256
@@ -23,6 +23,12 @@ _ORDERINGS_PER_PASS = 8
 # This bounds the memory of a task. A search that needs to look further makes more passes.
 _WIDEST_BLOCK = 4096
 _ROWS_AT_A_TIME = 128
+# A task takes this many consecutive blocks, so only the two at its ends are copied to another.
+_BLOCKS_PER_SPAN = 16
+# Single precision misses the product of two vectors of length 1 by less than this.
+_ROUNDING = 1e-4
+# A vector takes as much memory as this many narrow rows.
+_ROWS_PER_VECTOR = 16
 
 
 def tag_vectors(posts: DataFrame) -> DataFrame:
@@ -34,8 +40,10 @@ def tag_vectors(posts: DataFrame) -> DataFrame:
     Tags that are never used together are thus still close if they go with the same words.
     """
     contexts = TagContexts(posts)
-    counts = lookup(contexts.together, contexts.tags.toDF("tag", "texts"), "tag")
-    counts = lookup(counts, contexts.words.toDF("word", "word_texts"), "word")
+    counts = lookup(contexts.together, contexts.words.toDF("word", "word_texts"), "word")
+    # A tag has at most a row per word. Once those are together, its vector needs no more shuffles.
+    tasks = partitions_for(posts.sparkSession, contexts.tags.count() * DIMENSIONS)
+    counts = counts.repartition(tasks, "tag").join(contexts.tags.toDF("tag", "texts"), "tag")
     lift = f"count * {contexts.texts}D / texts / word_texts"
     weight = f"bigint(1000 * count * greatest(ln({lift}), {_LEAST_INFORMATION})) AS weight"
     value_at = "float(coalesce(values[dimension], 0) / length)"
@@ -91,13 +99,16 @@ def nearest_tags(
     truth, table = (ScratchTable(vectors.sparkSession) for _ in range(2))
     floors = truth.write(_exact_floors(vectors, trial_tags, k), size=F.sum("neighbours"))
     wanted = recall * (truth.metrics["size"] or 0)
+    copies = vectors.count() * _ORDERINGS_PER_PASS
+    tasks = partitions_for(vectors.sparkSession, copies * _ROWS_PER_VECTOR)
     nearest, reach = None, max(reach, k)
     while nearest is None or _true_neighbours(nearest, floors) < wanted:
         with scratch_scope():
             planes = random.normal(size=(_ORDERINGS_PER_PASS, DIMENSIONS, _CODE_BITS))
-            pairs = _close_in_order(vectors, planes, k, reach)
+            pairs = _close_in_order(_with_bars(vectors, nearest, k), planes, k, reach, tasks)
             if nearest is not None:
                 pairs = pairs.unionByName(nearest.drop("rnk"))
+            pairs = pairs.repartition(tasks, "tag")
             pairs = pairs.groupBy("tag", "related_tag").agg(F.max("similarity").alias("similarity"))
             nearest = table.write(top_k(pairs, ["tag"], [F.desc("similarity"), "related_tag"], k))
         if 2 * reach <= _WIDEST_BLOCK:
@@ -137,47 +148,73 @@ def _true_neighbours(nearest: DataFrame, floors: DataFrame) -> int:
     return nearest.join(F.broadcast(floors), "tag").where("similarity >= floor - 1e-9").count()
 
 
-def _close_in_order(vectors: DataFrame, planes: np.ndarray, k: int, reach: int) -> DataFrame:
-    """Each tag's ``k`` nearest within its own and the two adjacent blocks of every ordering."""
+def _with_bars(vectors: DataFrame, nearest: DataFrame | None, k: int) -> DataFrame:
+    """``(tag, vector, bar, last_tag)``: what a new neighbour must beat, once a tag has ``k``."""
+    vectors = vectors.select("tag", "vector")
+    if nearest is None:
+        return vectors.selectExpr("*", "double(NULL) AS bar", "string(NULL) AS last_tag")
+    lasts = nearest.where(f"rnk = {k}").groupBy("tag")
+    bars = lasts.agg(F.max("similarity").alias("bar"), F.max("related_tag").alias("last_tag"))
+    return vectors.join(bars, "tag", "left")
+
+
+def _close_in_order(
+    vectors: DataFrame, planes: np.ndarray, k: int, reach: int, tasks: int
+) -> DataFrame:
+    """Each tag's ``k`` nearest within its own and the two adjacent blocks of every ordering.
+
+    Those that don't beat the tag's ``bar`` are left out, as they would change nothing.
+    """
 
     def matrix(column: pa.Array) -> np.ndarray:
-        return column.flatten().to_numpy().astype(float).reshape(-1, DIMENSIONS)
+        return column.flatten().to_numpy().reshape(-1, DIMENSIONS)
 
     @F.arrow_udf("ARRAY<BIGINT>")
     def codes(vector: pa.Array) -> pa.Array:
         return pa.array(list(((matrix(vector) @ planes > 0) @ (1 << np.arange(_CODE_BITS))).T))
 
-    def nearest_in_block(block: pa.Table) -> pa.Table:
-        block = block.sort_by("tag")
+    def nearest_in_block(block: pa.Table, number: int) -> Iterator[pa.Table]:
         points = matrix(block["vector"].combine_chunks())
-        own = np.flatnonzero(block["shift"].to_numpy() == 0)
-        count = min(k, len(points) - 1)
-        nearest, similarity = np.empty((len(own), count), int), np.empty((len(own), count))
+        rough_points = points.astype(np.float32, copy=False)
+        bars = block["bar"].fill_null(-np.inf).to_numpy()
+        rough_bars = (bars - _ROUNDING).astype(np.float32)
+        own = np.flatnonzero(block["block"].to_numpy() == number)
         for start in range(0, len(own), _ROWS_AT_A_TIME):
-            rows = slice(start, start + _ROWS_AT_A_TIME)
+            rows = own[start : start + _ROWS_AT_A_TIME]
+            is_close = rough_points[rows] @ rough_points.T >= rough_bars[rows, None]
+            close = np.union1d(np.flatnonzero(is_close.any(axis=0)), rows)
             # Nine decimals hide the last bits, in which the same product differs between blocks.
-            scores = np.rint(points[own[rows]] @ points.T * 1e9)
-            scores[np.arange(len(scores)), own[rows]] = -np.inf
+            scores = np.rint(points[rows].astype(float) @ points[close].astype(float).T * 1e9)
+            scores[np.arange(len(rows)), np.searchsorted(close, rows)] = -np.inf
             # The scores are whole numbers, so the fraction only gives ties to the smaller tag.
-            order = np.arange(len(points)) / len(points) - scores
-            nearest[rows] = np.argpartition(order, count, axis=1)[:, :count]
-            similarity[rows] = np.take_along_axis(scores, nearest[rows], axis=1) / 1e9
-        return pa.table(
-            {
-                "tag": block["tag"].take(np.repeat(own, count)),
-                "related_tag": block["tag"].take(nearest.ravel()),
-                "similarity": similarity.ravel(),
-            }
-        )
+            order, count = close / len(points) - scores, min(k, len(close) - 1)
+            nearest = np.argpartition(order, count, axis=1)[:, :count]
+            pairs = block.select(["tag", "bar", "last_tag"]).take(np.repeat(rows, count))
+            pairs = pairs.append_column("related_tag", block["tag"].take(close[nearest.ravel()]))
+            similarity = np.take_along_axis(scores, nearest, axis=1).ravel() / 1e9
+            yield pairs.append_column("similarity", pa.array(similarity))
+
+    def nearest_in_span(span: pa.Table) -> pa.Table:
+        by_tag = pc.sort_indices(span["tag"]).to_numpy()
+        span, numbers = span.combine_chunks(), span["block"].to_numpy()[by_tag]
+        names = ["tag", "bar", "last_tag", "related_tag", "similarity"]
+        found = [span.select(["tag", "bar", "last_tag", "tag", "bar"])[:0].rename_columns(names)]
+        for number in np.unique(numbers[numbers // _BLOCKS_PER_SPAN == span["span"][0].as_py()]):
+            found.extend(nearest_in_block(span.take(by_tag[abs(numbers - number) <= 1]), number))
+        return pa.concat_tables(found).combine_chunks()
 
     coded = materialize(vectors.select("tag", codes("vector").alias("codes")))
     coded = coded.select("tag", F.posexplode("codes").alias("ordering", "code"))
+    spans = ", ".join(f"(block + {shift}) div {_BLOCKS_PER_SPAN}" for shift in (-1, 0, 1))
+    schema = "tag STRING, bar DOUBLE, last_tag STRING, related_tag STRING, similarity DOUBLE"
     return (
         with_positions(coded, ["ordering", "code", "tag"], "position")
-        .join(vectors.select("tag", "vector"), "tag")
-        .withColumn("shift", F.explode(F.lit([-1, 0, 1])))
-        .withColumn("block", F.expr(f"position div {reach} + shift"))
-        .repartition(shuffle_partitions(vectors.sparkSession), "ordering", "block")
-        .groupBy("ordering", "block")
-        .applyInArrow(nearest_in_block, "tag STRING, related_tag STRING, similarity DOUBLE")
+        .selectExpr("tag", "ordering", f"position div {reach} AS block")
+        .join(vectors, "tag")
+        .withColumn("span", F.expr(f"explode(array_distinct(array({spans})))"))
+        .repartition(tasks, "ordering", "span")
+        .groupBy("ordering", "span")
+        .applyInArrow(nearest_in_span, schema)
+        .where("bar IS NULL OR similarity > bar OR (similarity = bar AND related_tag < last_tag)")
+        .drop("bar", "last_tag")
     )

@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 HOT_ROWS_SETTING = "spark.feedlens.hotRows"
 DEFAULT_HOT_ROWS = 100_000
 
+_ROWS_PER_TASK = 1_000_000
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _DEFAULTS = {
     # Split a skewed join partition even when the next step then needs its own shuffle.
@@ -42,6 +43,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_PARTITIONS_SETTING))
 
 
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks, and no fewer than usual, to sort this many narrow rows without spilling."""
+    return max(shuffle_partitions(spark), rows // _ROWS_PER_TASK + 1)
+
+
 def hot_rows(spark: SparkSession) -> int:
     """The number of rows beyond which one key's work is split over several tasks."""
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
