@@ -47,9 +47,13 @@ class FollowGraph:
         """``(followee, audience)``: the number of followers of each node that has any."""
         return self.edges.groupBy("followee").agg(F.count("*").alias("audience"))
 
-    def numbered(self) -> "NumberedGraph":
-        """The same graph with integers for names, which is cheaper to iterate over."""
-        nodes = with_positions(self.nodes, [F.xxhash64("username"), "username"], "id")
+    def numbered(self, by_name: bool = False) -> "NumberedGraph":
+        """The same graph with integers for names, which is cheaper to iterate over.
+
+        With ``by_name`` the ids are in the order of the names, and so break ties as those do.
+        """
+        order = ["username"] if by_name else [F.xxhash64("username"), "username"]
+        nodes = with_positions(self.nodes, order, "id")
         edges = lookup(self.edges, nodes.toDF("follower", "src"), "follower")
         edges = lookup(edges, nodes.toDF("followee", "dst"), "followee")
         return NumberedGraph(nodes, materialize(edges.select("src", "dst")))
@@ -59,8 +63,8 @@ class FollowGraph:
 class NumberedGraph:
     """``nodes (username, id)`` and ``edges (src, dst)``.
 
-    Ids follow a hash of the names, so they depend only on the input, yet are in random order along
-    any path.
+    By default ids follow a hash of the names, so they depend only on the input, yet are in random
+    order along any path.
     """
 
     nodes: DataFrame

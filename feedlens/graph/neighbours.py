@@ -21,8 +21,11 @@ def go_betweens(graph: FollowGraph, pairs: DataFrame) -> DataFrame:
         "true AS value",
     )
     ids = pairs.selectExpr(f"concat('>', {first}) AS a", f"concat('<', {second}) AS b")
+    kind = pairs.schema[first].dataType.simpleString()
     return common_members(ids, sets).selectExpr(
-        f"substring(a, 2) AS {first}", f"substring(b, 2) AS {second}", "member"
+        f"cast(substring(a, 2) AS {kind}) AS {first}",
+        f"cast(substring(b, 2) AS {kind}) AS {second}",
+        "member",
     )
 
 

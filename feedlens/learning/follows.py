@@ -36,8 +36,12 @@ def predict_follows(
     """
     asked = valid_requests(requests).where("is_follow AND follower != followee")
     asked = asked.where(F.col("ts") < cutoff).select(PAIR).distinct()
+    # There are many times more paths than edges, so they are made of numbers rather than names.
+    numbered = graph.numbered(by_name=True)
+    graph = FollowGraph(numbered.nodes.selectExpr("id AS username"), numbered.edges.toDF(*PAIR))
     for side in PAIR:
-        asked = lookup(asked, graph.nodes.toDF(side), side, "left_semi")
+        asked = lookup(asked, numbered.nodes.toDF(side, "id"), side)
+        asked = asked.withColumn(side, F.col("id")).select(PAIR)
     new_edges = materialize(asked.join(graph.edges, PAIR, "left_anti"))
 
     rates = _fit_rates(graph, new_edges)
@@ -46,12 +50,12 @@ def predict_follows(
 
     grown = FollowGraph(graph.nodes, graph.edges.union(new_edges))
     # Following back is a two-step path too, through a middle that only the account itself links to.
-    first = grown.edges.selectExpr("follower AS origin", "concat('>', followee) AS via").union(
-        grown.nodes.selectExpr("username", "concat('<', username)")
+    first = grown.edges.selectExpr("follower AS origin", "2 * followee AS via").union(
+        grown.nodes.selectExpr("username", "2 * username + 1")
     )
     second = grown.edges.selectExpr(
-        f"""stack(2, concat('>', follower), followee, {weight["paths"]}L,
-                     concat('<', followee), follower, {weight["follows_back"]}L)
+        f"""stack(2, 2 * follower, followee, {weight["paths"]}L,
+                     2 * followee + 1, follower, {weight["follows_back"]}L)
             AS (via, target, weight)"""
     )
     popularity = grown.nodes.toDF("followee").join(grown.audiences(), "followee", "left")
@@ -61,9 +65,9 @@ def predict_follows(
     )
     prior = Prior(grown.nodes.toDF("origin"), materialize(popularity))
     best = TwoSteps(first, second, prior).strongest(k, not_suggestible(grown))
-    return best.selectExpr(
-        "origin AS username", "rnk", "target AS candidate", f"weight * {unit!r}D AS score"
-    )
+    best = lookup(best, numbered.nodes.toDF("username", "origin"), "origin")
+    best = lookup(best, numbered.nodes.toDF("candidate", "target"), "target")
+    return best.selectExpr("username", "rnk", "candidate", f"weight * {unit!r}D AS score")
 
 
 def _fit_rates(graph: FollowGraph, new_edges: DataFrame) -> dict[str, float]:

@@ -13,17 +13,18 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from feedlens.scaling.hot_keys import annotate
+from feedlens.scaling.hot_keys import NO_HOT_KEYS, HotKeys, annotate
 from feedlens.scaling.joins import fan_out, join_loads, lookup
 from feedlens.scaling.ordering import ranked, top_k, with_positions
-from feedlens.session import shuffle_partitions
+from feedlens.session import hot_rows, partitions_for, shuffle_partitions
 from feedlens.sources.scratch import ScratchTable, materialize
 
 _SIGNATURE_BITS = 63
 _HUB_COUNTS = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, _SIGNATURE_BITS)
+_IS_SIGNED = "signature > 0 AS via_hub"
 
 
 @dataclass(frozen=True)
@@ -83,9 +84,10 @@ def _bits_of(signatures: DataFrame) -> DataFrame:
 
 
 def _add_up(paths: DataFrame, *keys: str) -> DataFrame:
-    """One row per key, with the ``signature`` and ``prior`` that all its paths have in common."""
+    """One row per key, with what all its paths know about their ends."""
     sums = [F.sum(name).alias(name) for name in ("weight", "paths")]
-    constants = [F.max(name).alias(name) for name in ("signature", "prior") if name not in keys]
+    known = [name for name in ("signature", "prior", "via_hub", "banned") if name in paths.columns]
+    constants = [F.max(name).alias(name) for name in known if name not in keys]
     return paths.groupBy(*keys).agg(*sums, *constants)
 
 
@@ -104,7 +106,7 @@ def _leaders(
         wanted = wanted.withColumn("depth", F.zeroifnull("count") + k)
     places = wanted.selectExpr("origin", "signature", "explode(sequence(1L, depth)) AS rnk")
     return lookup(places, ranking, ["signature", "rnk"]).selectExpr(
-        "origin", "signature", "target", "prior", "0 AS weight", "0 AS paths"
+        "origin", "signature", "target", "prior", "0 AS weight", "0 AS paths", _IS_SIGNED
     )
 
 
@@ -121,12 +123,14 @@ class TwoSteps:
     ``first`` has distinct rows ``(origin, via)``, and ``second`` one row ``(via, target, weight)``
     per link, with a positive weight. Both are read several times.
 
-    Whatever a path needs to know about its ends, the origin's signature and the target's prior, is
-    attached to the links beforehand, because there are far fewer links than paths.
+    Whatever a path needs to know about its ends, their hubs and the target's prior, is attached to
+    the links beforehand, because there are far fewer links than paths.
     """
 
     def __init__(self, first: DataFrame, second: DataFrame, prior: Prior | None = None):
         hubs = _Hubs.find(first, second, "origin", lambda signatures, hub: signatures * hub.rights)
+        onward = second.groupBy("via").agg(F.expr("count(*) AS paths"))
+        reached = hubs.mark(second).where("hub_bit > 0") if hubs.chosen else None
         second = second.withColumn("paths", F.lit(1))
         if prior is None:
             second = second.withColumn("prior", F.lit(0))
@@ -136,15 +140,22 @@ class TwoSteps:
         self._prior = prior
         self._signatures = hubs.signatures
         self._through_hubs = None
+        plain_first = hubs.mark(first).where("hub_bit = 0") if hubs.chosen else first
         if hubs.chosen:
             first, second = hubs.mark(first), hubs.mark(second)
             hub_paths = fan_out(_bits_of(self._signatures), second.where("hub_bit > 0"), "hub_bit")
             self._through_hubs = materialize(_add_up(hub_paths, "signature", "target"))
             first, second = (side.where("hub_bit = 0").drop("hub_bit") for side in (first, second))
             first = lookup(first, self._signatures, "origin", "left").fillna(0, ["signature"])
+            reached = reached.groupBy("target").agg(F.expr("bit_or(hub_bit) AS hubs"))
+            second = lookup(second, materialize(reached), "target", "left").fillna(0, ["hubs"])
         else:
             first = first.withColumn("signature", F.lit(0))
-        self._ordinary = fan_out(first, second, "via", hubs.others).drop("via")
+            second = second.withColumn("hubs", F.lit(0))
+        ordinary = fan_out(first, second, "via", hubs.others)
+        via_hub = F.expr("signature & hubs > 0")
+        self._ordinary = ordinary.withColumn("via_hub", via_hub).drop("via", "hubs")
+        self._path_counts = lookup(plain_first, onward, "via")
 
     def strongest(self, k: int, excluded: DataFrame | None = None) -> DataFrame:
         """``(origin, target, weight, paths, rnk)``: each origin's ``k`` heaviest targets.
@@ -152,7 +163,7 @@ class TwoSteps:
         ``weight`` is the target's prior plus the sum over its paths, and ties go to the lowest
         target. The pairs ``(origin, target)`` in ``excluded`` take no place.
         """
-        paths = self._ordinary
+        paths = self._ordinary.withColumn("signature", F.expr("if(via_hub, signature, 0)"))
         if self._signatures is not None:
             shared = self._through_hubs, ["signature"], [F.expr("weight + prior").desc(), "target"]
             ranking = top_k(*shared, k) if excluded is None else ranked(*shared)
@@ -163,9 +174,16 @@ class TwoSteps:
                 "signature", "target", "weight AS prior", "position + 1 AS rnk"
             )
             paths = paths.unionByName(_leaders(origins, ranking, k, excluded))
-        totals = _add_up(paths, "origin", "target")
         if excluded is not None:
-            totals = totals.join(excluded, ["origin", "target"], "left_anti")
+            bans = excluded.selectExpr("origin", "target", "true AS banned")
+            paths = paths.unionByName(bans, allowMissingColumns=True)
+        totals = _add_up(self._by_origin(paths), "origin", "piece", "target")
+        if excluded is not None:
+            totals = totals.where("banned IS NULL")
+        # A total that no hub adds to is final, so only the best of those need to go any further.
+        rivals = Window.partitionBy("origin", "piece")
+        place = F.row_number().over(rivals.orderBy(F.expr("weight + prior").desc(), "target"))
+        totals = totals.withColumn("place", place).where(f"via_hub OR place <= {k}")
         if self._signatures is not None:
             totals = self._with_hub_paths(totals)
         totals = totals.selectExpr("origin", "target", "weight + prior AS weight", "paths")
@@ -185,6 +203,20 @@ class TwoSteps:
             .agg(F.expr("sum(targets) AS targets"))
         )
 
+    def _by_origin(self, paths: DataFrame) -> DataFrame:
+        """Bring each origin's paths together. A hot origin's are cut by target into ``piece``s."""
+        spark = paths.sparkSession
+        table, size = ScratchTable(spark), F.sum("paths")
+        sizes = self._path_counts.groupBy("origin").agg(size.alias("paths"))
+        sizes = table.write(sizes, size=size, largest=F.max("paths"))
+        is_skewed = (table.metrics["largest"] or 0) > hot_rows(spark)
+        hot = HotKeys.of(sizes, ["origin"], weight="paths") if is_skewed else NO_HOT_KEYS
+        table.discard()
+        paths = hot.with_pieces(paths, ["origin"]) if hot else paths.withColumn("_pieces", F.lit(1))
+        paths = paths.withColumn("piece", F.expr("pmod(xxhash64(target), _pieces)")).drop("_pieces")
+        tasks = partitions_for(spark, table.metrics["size"] or 0)
+        return paths.repartition(tasks, "origin", "piece")
+
     def _with_hub_paths(self, totals: DataFrame) -> DataFrame:
         shared = self._through_hubs.selectExpr("signature", "target", "struct(weight, paths) hub")
         return lookup(totals, shared, ["signature", "target"], "left").withColumns(
