@@ -16,7 +16,8 @@ from feedlens.operators.follows import PAIR, follow_edges, is_following
 from feedlens.operators.posts import LIVE, with_time
 from feedlens.scaling.hot_keys import HotKeys
 from feedlens.scaling.joins import counted_loads, fan_out, lookup
-from feedlens.scaling.ordering import ranked, top_k
+from feedlens.scaling.ordering import ranked, top_k, with_positions
+from feedlens.session import hot_rows, partitions_for
 from feedlens.sources.scratch import ScratchTable, materialize
 
 PAGE_SIZE = 10
@@ -24,6 +25,7 @@ PAGE_SIZE = 10
 PostOrder = Literal["time", "text"]
 _SORT_COLUMNS = {"time": "created_ts", "text": "created_at"}
 _FEW_AUTHORS_BYTES = 4 << 20
+_POSTS_PER_BUNDLE = 256
 
 
 def newest_first(order: PostOrder = "time") -> list[Column]:
@@ -77,18 +79,56 @@ def _posts_per_edge(edges: DataFrame, posts: DataFrame) -> DataFrame:
     return lookup(edges, posts.groupBy("username").count().toDF("followee", "posts"), "followee")
 
 
+def _numbered(posts: DataFrame, order: list[Column]) -> DataFrame:
+    """Store the posts with ``_nth``, their place among their author's, unless they have it."""
+    if "_nth" in posts.columns:
+        return posts
+    authored = posts.where("username IS NOT NULL")
+    return materialize(ranked(authored, ["username"], order, name="_nth"))
+
+
 def _timelines(edges: DataFrame, posts: DataFrame, order: list[Column]) -> DataFrame:
     """One count of posts per author reveals long timelines and hot authors before any is built."""
-    table = ScratchTable(posts.sparkSession)
+    spark = posts.sparkSession
+    table = ScratchTable(spark)
     name_bytes = F.expr("coalesce(sum(octet_length(followee) + 8), 0)")
-    edges = table.write(_posts_per_edge(edges, posts), name_bytes=name_bytes)
+    edges = table.write(_posts_per_edge(edges, posts), name_bytes=name_bytes, size=F.sum("posts"))
     edges = edges.withColumnsRenamed({"follower": "viewer", "followee": "username"})
     if table.metrics["name_bytes"] <= _FEW_AUTHORS_BYTES:
         # For a handful of viewers, most posts can be dropped before they are shuffled.
         posts = posts.join(F.broadcast(edges.select("username")), "username", "left_semi")
+    hot_viewers, size = HotKeys.of(edges, ["viewer"], weight="posts"), table.metrics["size"] or 0
+    if size > 10 * hot_rows(spark):
+        tasks = partitions_for(spark, size)
+        return _in_bundles(edges, _numbered(posts, order), order, hot_viewers, tasks)
     hot_authors = counted_loads(edges, ["username"], "posts")
     delivered = fan_out(edges.drop("posts"), posts, "username", hot_authors)
-    return ranked(delivered, ["viewer"], order, HotKeys.of(edges, ["viewer"], weight="posts"))
+    return ranked(delivered, ["viewer"], order, hot_viewers)
+
+
+def _in_bundles(
+    edges: DataFrame, posts: DataFrame, order: list[Column], hot_viewers: HotKeys, tasks: int
+) -> DataFrame:
+    """Timelines of many tasks' worth, built without shuffling a post once for every follower.
+
+    An author's posts go to each viewer as bundles of their positions among all posts, and come
+    back as bundles of their ranks in that timeline. Only then is their content copied.
+    """
+    key, size = ["username", "_bundle"], _POSTS_PER_BUNDLE
+    shown = [name for name in posts.columns if name not in ("username", "_nth")]
+    viewer = [name for name in edges.columns if name not in ("username", "posts")]
+    edges = edges.withColumn("_bundle", F.expr(f"explode(sequence(0L, (posts - 1) div {size}))"))
+    loads = counted_loads(edges.withColumn("posts", F.least("posts", F.lit(size))), key, "posts")
+    posts = posts.withColumn("_bundle", F.expr(f"(_nth - 1) div {size}"))
+
+    positions = with_positions(posts.select(key), [*order, "_nth"], "_position")
+    bundles = positions.groupBy(key).agg(F.collect_list("_position").alias("_position"))
+    delivered = fan_out(edges.drop("posts"), bundles, key, loads).repartition(tasks, "viewer")
+    delivered = delivered.withColumn("_position", F.explode("_position"))
+    ranks = ranked(delivered, ["viewer"], ["_position"], hot_viewers).groupBy(*key, *viewer)
+    ranks = ranks.agg(F.sort_array(F.collect_list("rnk")).alias("_ranks"))
+    rank = F.expr(f"_ranks[int((_nth - 1) % {size})] AS rnk")
+    return fan_out(ranks, posts, key, loads).select("username", *viewer, *shown, rank)
 
 
 def order_feed(edges: DataFrame, posts: DataFrame, order: PostOrder = "time") -> DataFrame:
@@ -140,10 +180,11 @@ def account_pages(
     )
     order = [*newest_first(), F.asc("origin")]
     edges = lookup(edges.select(PAIR), usernames(accounts, "follower"), "follower", "left_semi")
+    shown, posts = posts.columns, _numbered(posts, order)
     home = _timelines(edges, posts, order)
-    profile = top_k(named(posts, usernames(accounts)), ["username"], order, k)
-    return home.selectExpr("viewer AS owner_name", "'home' AS page", "rnk", *posts.columns).union(
-        profile.selectExpr("username", "'profile'", "rnk", *posts.columns)
+    profile = named(posts.where(f"_nth <= {k}"), usernames(accounts))
+    return home.selectExpr("viewer AS owner_name", "'home' AS page", "rnk", *shown).union(
+        profile.selectExpr("username", "'profile'", "_nth", *shown)
     )
 
 
