@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.graph.blocks import blocked
 from feedlens.graph.model import FollowGraph, messaging
 from feedlens.operators.hashtags import distinct_hashtags
 from feedlens.scaling.joins import lookup
@@ -54,15 +55,17 @@ def influence_rank(
     """
     numbered = graph.numbered()
     table = ScratchTable(graph.nodes.sparkSession)
-    with _walking(numbered.edges, damping) as walk:
-        restarts = walk(numbered.nodes.selectExpr("id", "1D AS base"), _STEPS_PER_WRITE - 1)
-        base = reduce(DataFrame.union, restarts).groupBy("id").agg(F.expr("sum(base) AS base"))
+    steps = range(_STEPS_PER_WRITE + 1)
+    with blocked(numbered.edges) as blocks:
+        restarts = blocks.walk(numbered.nodes.selectExpr("id", "1D AS base"), steps[:-1], damping)
+        base = restarts.groupBy("id").agg(F.expr("sum(base) AS base"))
         state, guess, ages, guaranteed = table.write(base), "base", range(0), None
         while True:
             # x0 is the newest result and d0 the change that led to it; x1 and d1 came before.
             ages = range(min(len(ages) + 1, _REMEMBERED))
             history = [f"{part}{age - 1} AS {part}{age}" for age in ages[1:] for part in "xd"]
-            carried = walk(state.selectExpr("id", f"{guess} AS carried"), _STEPS_PER_WRITE)[-1]
+            guessed = state.selectExpr("id", f"{guess} AS carried")
+            carried = blocks.walk(guessed, steps[-1:], damping)
             result = "base + coalesce(carried, 0)"
             state = table.write(
                 state.join(carried, "id", "left").selectExpr(
