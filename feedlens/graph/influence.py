@@ -1,7 +1,5 @@
 """Influence as the share of time that a random walk along follows spends at each account."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
@@ -9,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.graph.blocks import blocked
-from feedlens.graph.model import FollowGraph, messaging
+from feedlens.graph.model import FollowGraph
 from feedlens.operators.hashtags import distinct_hashtags
 from feedlens.scaling.joins import lookup
 from feedlens.sources.scratch import ScratchTable, materialize
@@ -20,26 +18,6 @@ _STEPS_PER_WRITE = 4
 _REMEMBERED = 5
 
 
-@contextmanager
-def _walking(edges: DataFrame, damping: float) -> Iterator[Callable[[DataFrame, int], list]]:
-    """Give a function from scores and a number of steps to the scores after 0, 1, 2, ... steps.
-
-    Scores are all columns but ``id``. In a step, each node passes the share ``damping`` of them to
-    its followees in equal parts. The rest is lost, as is everything at a node without followees.
-    """
-    shares = edges.groupBy("src").agg(F.expr(f"{damping}D / count(*) AS share"))
-    with messaging(lookup(edges, shares, "src")) as send:
-
-        def walk(scores: DataFrame, steps: int) -> list[DataFrame]:
-            sums = [F.expr(f"sum(share * {c}) AS {c}") for c in scores.columns if c != "id"]
-            trail = [scores]
-            for _ in range(steps):
-                trail.append(send(trail[-1]).groupBy(F.expr("dst AS id")).agg(*sums))
-            return trail
-
-        yield walk
-
-
 def influence_rank(
     graph: FollowGraph, damping: float = DAMPING, tolerance: float = 1e-8
 ) -> DataFrame:
@@ -125,12 +103,11 @@ def topic_influence(
     ]
     homes = users.where(F.col("tag").isin([row.tag for row in leading])).groupBy("id").agg(*starts)
     parts = [materialize(homes.withColumn("age", F.lit(0)))]
-    with _walking(numbered.edges, damping) as walk:
+    with blocked(numbered.edges) as blocks:
         for age in range(0, steps, _STEPS_PER_WRITE):
             newest = parts[-1].where(f"age = {age}").drop("age")
-            trail = walk(newest, min(_STEPS_PER_WRITE, steps - age))
-            aged = [scores.withColumn("age", F.lit(n)) for n, scores in enumerate(trail, age)]
-            parts.append(materialize(reduce(DataFrame.union, aged[1:])))
+            trail = blocks.walk(newest, range(1, min(_STEPS_PER_WRITE, steps - age) + 1), damping)
+            parts.append(materialize(trail.withColumn("age", F.expr(f"int(age + {age})"))))
     spread = reduce(DataFrame.union, parts)
 
     left = spread.groupBy("age").agg(*(F.sum(column).alias(column) for column in tags)).collect()

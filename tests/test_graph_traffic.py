@@ -36,3 +36,12 @@ def test_influence_rank(spark, graph, followees):
         scores = dict(rows_of(influence.influence_rank(graph)))
     assert scores == pytest.approx(graphs.walk_scores(followees, followees, 300), rel=1e-7)
     assert 0 < traffic["rows"] < 6 * EDGES
+
+
+def test_topic_influence(spark, graph, followees):
+    users = list(followees)[:9]
+    posts = frame(spark, "posts", [(n, name, None, "#a", None) for n, name in enumerate(users)])
+    with shuffled(spark) as traffic:
+        scores = dict(rows_of(influence.topic_influence(graph, posts).drop("tag")))
+    assert scores == pytest.approx(graphs.walk_scores(followees, users, 20), rel=1e-9)
+    assert 0 < traffic["rows"] < 6 * EDGES
