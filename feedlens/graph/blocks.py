@@ -155,6 +155,10 @@ class BlockedGraph:
         """
         return self._spread(scores, ages, "DOUBLE", np.add, damping)
 
+    def lowest(self, labels: DataFrame, ages: range) -> DataFrame:
+        """In the same way, the lowest of the whole numbers that reach each node along its edges."""
+        return self._spread(labels, ages, "BIGINT", np.minimum, None)
+
     def _spread(
         self, nodes: DataFrame, ages: range, sql_type: str, combine: np.ufunc, damping: float | None
     ) -> DataFrame:

@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.graph.model import FollowGraph, messaging, relabel
+from feedlens.graph.blocks import blocked
+from feedlens.graph.model import FollowGraph, relabel
 from feedlens.scaling.joins import lookup
 from feedlens.sources.scratch import ScratchTable, materialize
 
@@ -20,14 +21,16 @@ def _lowest_ancestors(edges: DataFrame) -> DataFrame:
     """
     ends = edges.selectExpr("explode(array(src, dst)) AS id").distinct()
     labels = materialize(ends).selectExpr("id", "id AS label")
-    lowest = [F.expr("min(label) AS label"), F.expr("min(if(src = dst, label, NULL)) AS before")]
+    last_two = range(_STEPS_PER_WRITE - 1, _STEPS_PER_WRITE + 1)
+    is_newest = f"age = {_STEPS_PER_WRITE}"
+    # No label ever rises, so their sum stays the same only if none has changed.
+    change = F.expr(f"sum(cast(if({is_newest}, label, -label) AS DECIMAL(28)))")
     table = ScratchTable(edges.sparkSession)
     # Every node also sends to itself, and so keeps its label unless a lower one arrives.
-    with messaging(edges.select("src", "dst").union(labels)) as send:
+    with blocked(edges.select("src", "dst").union(labels)) as blocks:
         while True:
-            for _ in range(_STEPS_PER_WRITE):
-                labels = send(labels).groupBy(F.expr("dst AS id")).agg(*lowest)
-            labels = table.write(labels, changed=F.expr("count_if(label < before)")).drop("before")
+            labels = table.write(blocks.lowest(labels, last_two), changed=change)
+            labels = labels.where(is_newest).drop("age")
             if not table.metrics["changed"]:
                 return labels
             labels = relabel(labels, labels)

@@ -4,10 +4,10 @@ import random
 
 import pytest
 
-from feedlens.graph import influence
+from feedlens.graph import components, influence
 from feedlens.graph.model import FollowGraph
 from tests.support import graphs
-from tests.support.frames import frame, rows_of
+from tests.support.frames import assert_rows, frame, rows_of
 from tests.support.traffic import shuffled
 
 NODES, EDGES = 200, 4000
@@ -45,3 +45,13 @@ def test_topic_influence(spark, graph, followees):
         scores = dict(rows_of(influence.topic_influence(graph, posts).drop("tag")))
     assert scores == pytest.approx(graphs.walk_scores(followees, users, 20), rel=1e-9)
     assert 0 < traffic["rows"] < 6 * EDGES
+
+
+def _circles(followees):
+    return [(name, f"u00{number % 2}", NODES // 2) for number, name in enumerate(followees)]
+
+
+def test_strong_components(spark, graph, followees):
+    with shuffled(spark) as traffic:
+        assert_rows(components.follow_strong_components(graph), _circles(followees))
+    assert 0 < traffic["rows"] < 8 * EDGES
