@@ -159,6 +159,36 @@ class BlockedGraph:
         """In the same way, the lowest of the whole numbers that reach each node along its edges."""
         return self._spread(labels, ages, "BIGINT", np.minimum, None)
 
+    def with_neighbours(
+        self, nodes: DataFrame, decide: Callable[[int, Block, Values], pa.Table], schema: str
+    ) -> DataFrame:
+        """The rows of ``decide(number, block, values)`` for each block of an undirected graph.
+
+        ``values`` has the whole numbers that ``nodes`` gives to the block's own nodes and to all
+        their neighbours, in order of id. Every end of an edge must be in ``nodes``.
+        """
+        layout = self.layout
+
+        def tell(number: int, block: Block, values: Values) -> Iterator[Parcel]:
+            yield number, 0, values
+            places = np.searchsorted(values.ids, block.sources)
+            firsts = np.searchsorted(block.targets % layout.blocks, np.arange(1, layout.blocks))
+            cuts = np.append(block.starts, len(block.senders))[firsts]
+            for other, senders in enumerate(np.split(block.senders, cuts)):
+                if other != number:
+                    yield other, 0, values.take(places[np.flatnonzero(np.bincount(senders))])
+
+        def in_blocks(work: Callable[[int, Block, Values], pa.Table]) -> Callable:
+            def apply(parcels: pa.Table, packed: pa.Table) -> pa.Table:
+                values = _unwrap(parcels, "int64", np.minimum)[0]
+                return work(parcels["block"][0].as_py(), _unpack(packed), values)
+
+            return apply
+
+        parcels = self._parcels(nodes, "int64")
+        told = self._deliver(parcels, in_blocks(lambda *block: _wrap(tell(*block))), _PARCELS)
+        return self._deliver(told, in_blocks(decide), schema)
+
     def _spread(
         self, nodes: DataFrame, ages: range, sql_type: str, combine: np.ufunc, damping: float | None
     ) -> DataFrame:

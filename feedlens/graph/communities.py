@@ -8,10 +8,13 @@ sums, so the same input gives the same communities on any cluster.
 from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.graph.model import FollowGraph, Send, messaging, relabel
+from feedlens.graph.blocks import Block, BlockedGraph, Values, blocked, run_starts
+from feedlens.graph.model import FollowGraph, relabel
 from feedlens.scaling.joins import lookup
 from feedlens.sources.scratch import ScratchTable, materialize
 
@@ -58,11 +61,11 @@ def _move_nodes(
     within_nodes = links.where("src = dst").agg(F.sum("weight")).first()[0] or 0
     kept, spare = ScratchTable(links.sparkSession), ScratchTable(links.sparkSession)
     best_quality, share, idle = -1.0, _MOVING_SHARE, 0
-    with messaging(lookup(links.where("src != dst"), degrees.toDF("dst", "degree"), "dst")) as send:
+    with blocked(links.where("src != dst")) as blocks:
         while idle < _IDLE_SWEEPS and kept.metrics.get("restless") != 0:
             seed = next(seeds)
             trial = spare.write(
-                _wishes(nodes, send, ends, seed),
+                _wishes(nodes, blocks, ends, seed),
                 inside=F.sum("inside"),
                 squares=F.expr("sum(cast(degree AS DECIMAL(18)) * cast(volume AS DECIMAL(18)))"),
                 restless=F.expr("count_if(wish != label)"),
@@ -80,14 +83,13 @@ def _move_nodes(
     return best.select("id", "label"), best_quality
 
 
-def _wishes(nodes: DataFrame, send: Send, ends: int, seed: int) -> DataFrame:
+def _wishes(nodes: DataFrame, blocks: BlockedGraph, ends: int, seed: int) -> DataFrame:
     """Each node's best community as ``wish``, beside what the present modularity is made of."""
     placed = lookup(nodes, nodes.groupBy("label").agg(F.expr("sum(degree) AS volume")), "label")
-    own = placed.selectExpr("id", "degree", "label", "volume", "0L AS weight", "true AS is_own")
-    offers = send(placed.drop("degree"))
+    placed = placed.selectExpr("id", "degree", "label", "volume", f"xxhash64(label, {seed}) luck")
     gain = f"weight - double(degree) * (volume - if(is_own, degree, 0)) / {ends}"
     return (
-        own.union(offers.selectExpr("dst", "degree", "label", "volume", "weight", "false"))
+        _choices(placed, blocks, ends)
         .groupBy("id", "degree", "label", "volume")
         .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(is_own) AS is_own"))
         .groupBy("id", "degree")
@@ -100,6 +102,46 @@ def _wishes(nodes: DataFrame, send: Send, ends: int, seed: int) -> DataFrame:
     )
 
 
+def _choices(placed: DataFrame, blocks: BlockedGraph, ends: int) -> DataFrame:
+    """The ``weight`` of each node's links into its own community and into the best other one.
+
+    No block has all links of a hot node, so it gets partial weights for all communities around it.
+    """
+    layout, names = blocks.layout, ["id", "degree", "label", "volume", "weight"]
+
+    def choose(number: int, block: Block, nodes: Values) -> pa.Table:
+        degree, label, volume, luck = nodes.columns
+        # Nodes go by their place in the block, and communities by the place of one member.
+        _, members, community = np.unique(label, return_index=True, return_inverse=True)
+        node = np.searchsorted(nodes.ids, block.sources)[block.senders]
+        linked = members[community[np.searchsorted(nodes.ids, block.targets)]]
+        pairs = node * len(label) + np.repeat(linked, np.diff(block.starts, append=len(node)))
+        order = np.argsort(pairs)
+        starts = run_starts(pairs[order])
+        weight = np.add.reduceat(block.weights[order], starts)
+        node, member = np.divmod(pairs[order[starts]], len(label))
+
+        is_hot, is_own = layout.is_hot(nodes.ids)[node], label[node] == label[member]
+        gain = weight - degree[node].astype(float) * volume[member] / ends
+        best = np.flatnonzero(~is_hot & ~is_own)
+        for merit in (gain, luck[member]):
+            starts = run_starts(node[best])
+            highest = np.maximum.reduceat(merit[best], starts)
+            best = best[merit[best] == np.repeat(highest, np.diff(starts, append=len(best)))]
+        inside = np.zeros_like(degree)
+        inside[node[is_own & ~is_hot]] = weight[is_own & ~is_hot]
+
+        own = np.flatnonzero(nodes.ids % layout.blocks == number)
+        offers = np.append(best, np.flatnonzero(is_hot))
+        node, member = np.append(own, node[offers]), np.append(own, member[offers])
+        weight = np.append(inside[own], weight[offers])
+        columns = [nodes.ids[node], degree[node], label[member], volume[member], weight]
+        return pa.table([*columns, np.arange(len(node)) < len(own)], [*names, "is_own"])
+
+    schema = ", ".join([*(f"{name} BIGINT" for name in names), "is_own BOOLEAN"])
+    return blocks.with_neighbours(placed, choose, schema)
+
+
 def _merge(links: DataFrame, members: DataFrame) -> DataFrame:
     """The links between communities. Those inside one become a link to itself."""
     for end in ("src", "dst"):

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from feedlens.graph import components, influence
+from feedlens.graph import communities, components, influence
 from feedlens.graph.model import FollowGraph
 from tests.support import graphs
 from tests.support.frames import assert_rows, frame, rows_of
@@ -55,3 +55,9 @@ def test_strong_components(spark, graph, followees):
     with shuffled(spark) as traffic:
         assert_rows(components.follow_strong_components(graph), _circles(followees))
     assert 0 < traffic["rows"] < 8 * EDGES
+
+
+def test_communities(spark, graph, followees):
+    with shuffled(spark) as traffic:
+        assert_rows(communities.follow_communities(graph), _circles(followees))
+    assert 0 < traffic["rows"] < 25 * EDGES
