@@ -72,7 +72,7 @@ class WordEncoder:
     def _tokenize_words(self, words: pa.LargeStringArray) -> pa.ListArray:
         """Words are passed as phrases, which costs less, and told apart by their tokens' bytes."""
         data, bounds = _buffers(words)
-        is_cut = ~_word_starts(data)[bounds]
+        is_cut = ~_word_starts(data, bounds)[bounds]
         is_cut[::_WORDS_PER_PHRASE] = True
         ids = self._tokenize(_view(data, bounds[is_cut])).values
         token_ends = np.cumsum(self._token_bytes[ids.to_numpy()])
@@ -105,17 +105,19 @@ def _splits_at_words(definition: dict) -> bool:
 def _cut(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
     """The words of all texts, and where each text begins and ends among them."""
     data, bounds = _buffers(texts)
-    is_cut = _word_starts(data)
+    is_cut = _word_starts(data, bounds)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return _view(data, cuts), np.searchsorted(cuts, bounds)
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
+def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each offset up to the end, whether it has a space or line break before a word."""
     is_start = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     is_start[spaces] = _STARTS_WORD[data[spaces + 1]]
+    # What follows the last byte of a string belongs to the next one.
+    is_start[bounds[bounds > 0] - 1] = False
     return is_start
 
 

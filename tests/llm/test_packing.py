@@ -106,3 +106,9 @@ def test_sequences_hold_every_odd_row(spark, ids_of):
 
 def test_an_empty_table_gives_no_pieces(spark):
     assert_rows(pack_documents(documents(spark, []), tokenizer_file(PACKING_TOKENIZER)), [])
+
+
+@pytest.mark.parametrize("texts", [["\n\n", "1"], ["qzx\n", "\n", "xzq"], ["qxz\n\n", "", "zxq"]])
+def test_trailing_white_space_does_not_begin_the_next_texts_word(encoder, ids_of, texts):
+    found = encoder.encode(pa.array(texts))
+    assert [ids.tolist() for ids in found] == [ids_of(text) for text in texts]
