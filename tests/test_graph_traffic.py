@@ -39,7 +39,7 @@ def test_influence_rank(spark, graph, followees):
 
 
 def test_topic_influence(spark, graph, followees):
-    users = list(followees)[:9]
+    users = sorted(followees)[:9]
     posts = frame(spark, "posts", [(n, name, None, "#a", None) for n, name in enumerate(users)])
     with shuffled(spark) as traffic:
         scores = dict(rows_of(influence.topic_influence(graph, posts).drop("tag")))
@@ -48,7 +48,7 @@ def test_topic_influence(spark, graph, followees):
 
 
 def _circles(followees):
-    return [(name, f"u00{number % 2}", NODES // 2) for number, name in enumerate(followees)]
+    return [(name, f"u00{n % 2}", NODES // 2) for n, name in enumerate(sorted(followees))]
 
 
 def test_strong_components(spark, graph, followees):
