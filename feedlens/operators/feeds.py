@@ -14,7 +14,7 @@ from feedlens.functions.times import display_time
 from feedlens.operators.accounts import current_accounts, find_users, named, usernames
 from feedlens.operators.follows import PAIR, follow_edges, is_following
 from feedlens.operators.posts import LIVE, with_time
-from feedlens.scaling.hot_keys import HotKeys
+from feedlens.scaling.hot_keys import ALL_HOT_KEYS, NO_HOT_KEYS, HotKeys
 from feedlens.scaling.joins import counted_loads, fan_out, lookup
 from feedlens.scaling.ordering import ranked, top_k, with_positions
 from feedlens.session import hot_rows, partitions_for
@@ -75,8 +75,14 @@ def followed_posts(edges: DataFrame, posts: DataFrame) -> DataFrame:
     return fan_out(subscriptions, posts, "username")
 
 
+def _source(posts: DataFrame) -> list[str]:
+    """The columns that name what a timeline merges: authors, or pieces of their posts."""
+    return [name for name in ("username", "_piece") if name in posts.columns]
+
+
 def _posts_per_edge(edges: DataFrame, posts: DataFrame) -> DataFrame:
-    return lookup(edges, posts.groupBy("username").count().toDF("followee", "posts"), "followee")
+    counts = posts.groupBy(_source(posts)).agg(F.count("*").alias("posts"))
+    return lookup(edges, counts.withColumnRenamed("username", "followee"), "followee")
 
 
 def _numbered(posts: DataFrame, order: list[Column]) -> DataFrame:
@@ -87,6 +93,24 @@ def _numbered(posts: DataFrame, order: list[Column]) -> DataFrame:
     return materialize(ranked(authored, ["username"], order, name="_nth"))
 
 
+def _numbered_in_pieces(posts: DataFrame, order: list[Column]) -> DataFrame:
+    """Store the posts with ``_piece``, the id of some of their author's, and ``_nth`` within it.
+
+    Only a hot author has several pieces. Numbering those as one would take two more passes over
+    all posts, and a timeline can merge them just as it merges authors.
+    """
+    authored = posts.where("username IS NOT NULL")
+    hot, piece = HotKeys.of(authored, ["username"]), F.lit(0)
+    if hot:
+        authored = hot.with_pieces(authored, ["username"])
+        piece = F.expr("pmod(xxhash64(post_id), _pieces)")
+    dealt = authored.withColumn("_piece", piece)
+    numbered = ranked(dealt, ["username", "_piece"], order, NO_HOT_KEYS, name="_nth")
+    # A piece's rows leave the window one after another, so they all get the first one's row id.
+    piece_id = F.expr("monotonically_increasing_id() - (_nth - 1) AS _piece")
+    return materialize(numbered.select(*posts.columns, piece_id, "_nth"))
+
+
 def _timelines(edges: DataFrame, posts: DataFrame, order: list[Column]) -> DataFrame:
     """One count of posts per author reveals long timelines and hot authors before any is built."""
     spark = posts.sparkSession
@@ -101,8 +125,9 @@ def _timelines(edges: DataFrame, posts: DataFrame, order: list[Column]) -> DataF
     if size > 10 * hot_rows(spark):
         tasks = partitions_for(spark, size)
         return _in_bundles(edges, _numbered(posts, order), order, hot_viewers, tasks)
-    hot_authors = counted_loads(edges, ["username"], "posts")
-    delivered = fan_out(edges.drop("posts"), posts, "username", hot_authors)
+    source = _source(posts)
+    hot_authors = counted_loads(edges, source, "posts")
+    delivered = fan_out(edges.drop("posts"), posts, source, hot_authors).drop("_piece")
     return ranked(delivered, ["viewer"], order, hot_viewers)
 
 
@@ -114,19 +139,33 @@ def _in_bundles(
     An author's posts go to each viewer as bundles of their positions among all posts, and come
     back as bundles of their ranks in that timeline. Only then is their content copied.
     """
-    key, size = ["username", "_bundle"], _POSTS_PER_BUNDLE
-    shown = [name for name in posts.columns if name not in ("username", "_nth")]
-    viewer = [name for name in edges.columns if name not in ("username", "posts")]
+    source, size = _source(posts), _POSTS_PER_BUNDLE
+    key = ["_piece" if "_piece" in source else "username", "_bundle"]
+    shown = [name for name in posts.columns if name not in (*source, "_nth")]
+    viewer = [name for name in edges.columns if name not in (*source, "posts")]
     edges = edges.withColumn("_bundle", F.expr(f"explode(sequence(0L, (posts - 1) div {size}))"))
     loads = counted_loads(edges.withColumn("posts", F.least("posts", F.lit(size))), key, "posts")
     posts = posts.withColumn("_bundle", F.expr(f"(_nth - 1) div {size}"))
 
     positions = with_positions(posts.select(key), [*order, "_nth"], "_position")
     bundles = positions.groupBy(key).agg(F.collect_list("_position").alias("_position"))
-    delivered = fan_out(edges.drop("posts"), bundles, key, loads).repartition(tasks, "viewer")
-    delivered = delivered.withColumn("_position", F.explode("_position"))
-    ranks = ranked(delivered, ["viewer"], ["_position"], hot_viewers).groupBy(*key, *viewer)
-    ranks = ranks.agg(F.sort_array(F.collect_list("rnk")).alias("_ranks"))
+    ordinary = edges
+    if hot_viewers:
+        # Hot timelines are ranked in passes of their own, which needn't build all the others too.
+        edges, bundles = hot_viewers.with_pieces(edges, ["viewer"]), materialize(bundles)
+        ordinary = edges.where("_pieces = 1")
+
+    def deliver(follows: DataFrame) -> DataFrame:
+        return fan_out(follows.select(*key, *viewer), bundles, key, loads)
+
+    def ranks_in(delivered: DataFrame, hot: HotKeys) -> DataFrame:
+        delivered = delivered.withColumn("_position", F.explode("_position"))
+        places = ranked(delivered, ["viewer"], ["_position"], hot).groupBy(*key, *viewer)
+        return places.agg(F.sort_array(F.collect_list("rnk")).alias("_ranks"))
+
+    ranks = ranks_in(deliver(ordinary).repartition(tasks, "viewer"), NO_HOT_KEYS)
+    if hot_viewers:
+        ranks = ranks.union(ranks_in(deliver(edges.where("_pieces > 1")), ALL_HOT_KEYS))
     rank = F.expr(f"_ranks[int((_nth - 1) % {size})] AS rnk")
     return fan_out(ranks, posts, key, loads).select("username", *viewer, *shown, rank)
 
@@ -180,11 +219,12 @@ def account_pages(
     )
     order = [*newest_first(), F.asc("origin")]
     edges = lookup(edges.select(PAIR), usernames(accounts, "follower"), "follower", "left_semi")
-    shown, posts = posts.columns, _numbered(posts, order)
+    shown, posts = posts.columns, _numbered_in_pieces(posts, order)
     home = _timelines(edges, posts, order)
-    profile = named(posts.where(f"_nth <= {k}"), usernames(accounts))
+    newest = ranked(posts.where(f"_nth <= {k}"), ["username"], order, NO_HOT_KEYS)
+    profile = named(newest.where(f"rnk <= {k}"), usernames(accounts))
     return home.selectExpr("viewer AS owner_name", "'home' AS page", "rnk", *shown).union(
-        profile.selectExpr("username", "'profile'", "_nth", *shown)
+        profile.selectExpr("username", "'profile'", "rnk", *shown)
     )
 
 

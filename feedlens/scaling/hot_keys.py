@@ -66,4 +66,15 @@ class HotKeys:
         return annotate(rows, keys, {"_pieces": self.pieces}, default=1)
 
 
+class _AllHotKeys(HotKeys):
+    """For a table that holds only hot groups, so that it isn't read again for ordinary ones."""
+
+    def __bool__(self) -> bool:
+        return True
+
+    def with_pieces(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return rows.withColumn("_pieces", F.lit(4 * shuffle_partitions(rows.sparkSession)))
+
+
 NO_HOT_KEYS = HotKeys({})
+ALL_HOT_KEYS = _AllHotKeys({})

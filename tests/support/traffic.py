@@ -1,4 +1,4 @@
-"""Measuring how much a job shuffles."""
+"""Measuring how much a job reads and shuffles."""
 
 import uuid
 from collections import Counter
@@ -9,7 +9,10 @@ from tests.support.frames import settings
 
 @contextmanager
 def shuffled(spark):
-    """Count the ``rows`` and ``bytes`` that the block shuffles, if no table can be broadcast."""
+    """Count the ``rows`` and ``bytes`` that the block shuffles, if no table can be broadcast.
+
+    ``scanned`` counts the rows that it reads from files, intermediate tables included.
+    """
     context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -24,3 +27,4 @@ def shuffled(spark):
     for number in filter(tracker.getStageInfo, {n for job in jobs for n in job.stageIds}):
         stage = engine.statusStore().lastStageAttempt(number)
         totals.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+        totals.update(scanned=stage.inputRecords())
