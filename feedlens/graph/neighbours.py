similar_accounts: shuffle fewer, narrower pairs

Symptom: Finding similar accounts shuffled 549 MB for an accounts table of 15 MB.
Evidence: With 100,746 accounts, 6.8 million pairs of names took 183 MB, and those that qualified went through four more shuffles in both directions, 278 MB in all.
Fix: Pairs carry ids that sort like the names. A pair is scored before it is mirrored, repeats are removed within the ranking's own shuffle, and only the winners get their names back. No broadcast is forced.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1019 -> 734 s, shuffle 6.67 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.89 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 505 -> 640 MB; at 6 GB of input CPU 5662 -> 3569 s, shuffle 53.81 -> 23.11 GB, spill 0.58 -> 0.23 GB, read 5.46 -> 6.20 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 974 -> 1250 MB; with hot keys, at 1 GB of input CPU 1015 -> 771 s, shuffle 6.67 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.89 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 505 -> 640 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlens.graph.model import FollowGraph
 from feedlens.scaling.hubs import Overlaps, TwoSteps
 from feedlens.scaling.joins import common_members, fan_out, flag_matches, lookup
-from feedlens.scaling.ordering import top_k
+from feedlens.scaling.ordering import top_k, with_positions
 from feedlens.sources.scratch import materialize
 
 
@@ -66,22 +66,32 @@ def follow_suggestions(graph: FollowGraph, k: int = 10) -> DataFrame:
 
 def similar_accounts(graph: FollowGraph, k: int = 10, min_shared: int = 2) -> DataFrame:
     """For each account, the ``k`` others whose audience is most like its own, by Jaccard ratio."""
-    members = graph.edges.selectExpr("follower AS via", "followee AS item", "1 AS weight")
-    overlaps = Overlaps.of(members, min_shared)
-    audiences = materialize(graph.audiences())
-    pairs = overlaps.direct.selectExpr("stack(2, a, b, b, a) AS (a, b)", "shared")
+    # There are many times more pairs than edges, so they are made of ids that sort like the names.
+    accounts = graph.audiences().where(f"audience >= {min_shared}")
+    accounts = with_positions(accounts, ["followee"], "item")
+    audiences, names = accounts.select("item", "audience"), accounts.select("item", "followee")
+    members = lookup(graph.edges, names, "followee").selectExpr("follower AS via", "item")
+    overlaps = Overlaps.of(materialize(members).withColumn("weight", F.lit(1)), min_shared)
+
+    closest_first, scores = [F.desc("jaccard"), "b"], ["shared", "jaccard"]
+    pairs = _with_jaccard(overlaps.direct, audiences)
+    pairs = pairs.selectExpr("stack(2, a, b, b, a) AS (a, b)", *scores)
     if overlaps.classes is not None:
-        pairs = pairs.unionByName(_best_through_hubs(overlaps, audiences, k))
-        pairs = pairs.groupBy("a", "b").agg(F.max("shared").alias("shared"))
+        by_hubs = _with_jaccard(_best_through_hubs(overlaps, audiences, k), audiences)
+        # A direct pair may come a second time, with only the hubs' part of its overlap, so the
+        # best k pairs are among the best 2k rows.
+        pairs = top_k(pairs.unionByName(by_hubs), ["a"], closest_first, 2 * k)
+        pairs = pairs.groupBy("a", "b").agg(*(F.max(name).alias(name) for name in scores))
+    best = top_k(pairs, ["a"], closest_first, k)
+    best = lookup(best, names.toDF("a", "username"), "a")
+    best = lookup(best, names.toDF("b", "similar_name"), "b")
+    return best.select("username", "similar_name", *scores, "rnk")
+
+
+def _with_jaccard(pairs: DataFrame, audiences: DataFrame) -> DataFrame:
     for side in "ab":
         pairs = lookup(pairs, audiences.toDF(side, f"{side}_size"), side)
-    scored = pairs.selectExpr(
-        "a AS username",
-        "b AS similar_name",
-        "shared",
-        "shared / (a_size + b_size - shared) AS jaccard",
-    )
-    return top_k(scored, ["username"], [F.desc("jaccard"), "similar_name"], k)
+    return pairs.selectExpr("a", "b", "shared", "shared / (a_size + b_size - shared) AS jaccard")
 
 
 def _best_through_hubs(overlaps: Overlaps, audiences: DataFrame, k: int) -> DataFrame:
