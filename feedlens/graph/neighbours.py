follow_suggestions: shuffle narrower paths

Symptom: Suggesting follows shuffled 475 MB for an accounts table of 15 MB.
Evidence: With 100,746 accounts, one shuffle of 14 million rows took 267 MB. Each path carried two names and seven more columns, most of them constant or derivable.
Fix: Paths carry ids that sort like the names, and no counts or flags that can be worked out after the shuffle. The winners get their names back. Personal trends, predicted follows and hashtag suggestions drop the same counts and flags. No broadcast is forced.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1203 -> 1107 s, shuffle 5.18 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 0.91 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 573 -> 472 MB; at 6 GB of input CPU 6334 -> 4660 s, shuffle 39.79 -> 20.75 GB, spill 0.00 -> 0.00 GB, read 9.62 -> 5.43 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 839 -> 721 MB; with hot keys, at 1 GB of input CPU 1161 -> 1159 s, shuffle 5.18 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 0.91 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 573 -> 472 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.graph.model import FollowGraph
+from feedlens.operators.follows import PAIR
 from feedlens.scaling.hubs import Overlaps, TwoSteps
 from feedlens.scaling.joins import common_members, fan_out, flag_matches, lookup
 from feedlens.scaling.ordering import top_k, with_positions
@@ -55,13 +56,17 @@ def not_suggestible(graph: FollowGraph) -> DataFrame:
 
 def follow_suggestions(graph: FollowGraph, k: int = 10) -> DataFrame:
     """For each account, the ``k`` others that most of its followees follow and it doesn't yet."""
+    # There are many times more paths than edges, so they are made of ids that sort like the names.
+    numbered = graph.numbered(by_name=True)
+    graph = FollowGraph(numbered.nodes.selectExpr("id AS username"), numbered.edges.toDF(*PAIR))
     steps = TwoSteps(
         graph.edges.toDF("origin", "via"),
         graph.edges.selectExpr("follower AS via", "followee AS target", "1 AS weight"),
     )
-    return steps.strongest(k, excluded=not_suggestible(graph)).selectExpr(
-        "origin AS username", "target AS candidate", "paths AS via_count", "rnk"
-    )
+    best = steps.strongest(k, excluded=not_suggestible(graph))
+    best = lookup(best, numbered.nodes.toDF("username", "origin"), "origin")
+    best = lookup(best, numbered.nodes.toDF("candidate", "target"), "target")
+    return best.selectExpr("username", "candidate", "paths AS via_count", "rnk")
 
 
 def similar_accounts(graph: FollowGraph, k: int = 10, min_shared: int = 2) -> DataFrame:

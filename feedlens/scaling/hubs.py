@@ -24,7 +24,6 @@ from feedlens.sources.scratch import ScratchTable, materialize
 
 _SIGNATURE_BITS = 63
 _HUB_COUNTS = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, _SIGNATURE_BITS)
-_IS_SIGNED = "signature > 0 AS via_hub"
 
 
 @dataclass(frozen=True)
@@ -86,7 +85,7 @@ def _bits_of(signatures: DataFrame) -> DataFrame:
 def _add_up(paths: DataFrame, *keys: str) -> DataFrame:
     """One row per key, with what all its paths know about their ends."""
     sums = [F.sum(name).alias(name) for name in ("weight", "paths")]
-    known = [name for name in ("signature", "prior", "via_hub", "banned") if name in paths.columns]
+    known = [name for name in ("signature", "prior", "banned") if name in paths.columns]
     constants = [F.max(name).alias(name) for name in known if name not in keys]
     return paths.groupBy(*keys).agg(*sums, *constants)
 
@@ -106,7 +105,7 @@ def _leaders(
         wanted = wanted.withColumn("depth", F.zeroifnull("count") + k)
     places = wanted.selectExpr("origin", "signature", "explode(sequence(1L, depth)) AS rnk")
     return lookup(places, ranking, ["signature", "rnk"]).selectExpr(
-        "origin", "signature", "target", "prior", "0 AS weight", "0 AS paths", _IS_SIGNED
+        "origin", "signature", "target", "prior", "0 AS weight"
     )
 
 
@@ -163,7 +162,8 @@ class TwoSteps:
         ``weight`` is the target's prior plus the sum over its paths, and ties go to the lowest
         target. The pairs ``(origin, target)`` in ``excluded`` take no place.
         """
-        paths = self._ordinary.withColumn("signature", F.expr("if(via_hub, signature, 0)"))
+        signature = "if(via_hub, signature, 0) AS signature"
+        paths = self._ordinary.selectExpr("target", "origin", "weight", signature, "prior")
         if self._signatures is not None:
             shared = self._through_hubs, ["signature"], [F.expr("weight + prior").desc(), "target"]
             ranking = top_k(*shared, k) if excluded is None else ranked(*shared)
@@ -175,15 +175,19 @@ class TwoSteps:
             )
             paths = paths.unionByName(_leaders(origins, ranking, k, excluded))
         if excluded is not None:
-            bans = excluded.selectExpr("origin", "target", "true AS banned")
-            paths = paths.unionByName(bans, allowMissingColumns=True)
-        totals = _add_up(self._by_origin(paths), "origin", "piece", "target")
+            paths = paths.unionByName(excluded.select("origin", "target"), allowMissingColumns=True)
+        paths = self._by_origin(paths.drop("prior") if self._prior is None else paths)
+        # The weight tells what a row is: positive for a path, 0 for a leader and null for a ban.
+        kinds = {"paths": F.expr("int(weight > 0)"), "banned": F.isnull("weight")}
+        totals = _add_up(paths.withColumns(kinds), "origin", "piece", "target")
         if excluded is not None:
-            totals = totals.where("banned IS NULL")
+            totals = totals.where("NOT banned")
+        if self._prior is None:
+            totals = totals.withColumn("prior", F.lit(0))
         # A total that no hub adds to is final, so only the best of those need to go any further.
         rivals = Window.partitionBy("origin", "piece")
         place = F.row_number().over(rivals.orderBy(F.expr("weight + prior").desc(), "target"))
-        totals = totals.withColumn("place", place).where(f"via_hub OR place <= {k}")
+        totals = totals.withColumn("place", place).where(f"signature > 0 OR place <= {k}")
         if self._signatures is not None:
             totals = self._with_hub_paths(totals)
         totals = totals.selectExpr("origin", "target", "weight + prior AS weight", "paths")

@@ -1,6 +1,7 @@
 """Rankings of an account's neighbours: what they hold, and how much they shuffle."""
 
 import random
+from collections import Counter
 from itertools import permutations
 
 import pytest
@@ -8,12 +9,14 @@ import pytest
 from feedlens.graph import neighbours
 from feedlens.graph.model import FollowGraph
 from feedlens.plans.catalog import all_queries
-from tests.support.frames import assert_matches_sql, assert_rows, frame, statement_for
+from tests.support.frames import assert_matches_sql, assert_rows, frame, settings, statement_for
 from tests.support.traffic import shuffled
 from tests.support.world import write_tables
 
-RANKINGS = ["similar_accounts"]
+RANKINGS = ["similar_accounts", "follow_suggestions"]
 NODES, DEGREE, NAME_BYTES = 300, 30, 200
+# Among few tasks, the copies of a list lie so close together that they compress away.
+MANY_TASKS = {"spark.sql.shuffle.partitions": "32"}
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +50,17 @@ def test_similar_accounts_shuffle_no_name_per_pair(spark, graph, followees):
     assert 0 < traffic["bytes"] < NODES * DEGREE**2 * NAME_BYTES / 4
 
 
+def test_follow_suggestions_shuffle_no_name_per_path(spark, graph, followees):
+    expected = []
+    for name, middles in followees.items():
+        paths = Counter(other for middle in middles for other in followees[middle])
+        best = sorted((-paths[other], other) for other in set(paths) - middles - {name})[:10]
+        expected += [(name, other, -count, rnk) for rnk, (count, other) in enumerate(best, 1)]
+    with settings(spark, MANY_TASKS), shuffled(spark) as traffic:
+        assert_rows(neighbours.follow_suggestions(graph), expected)
+    assert 0 < traffic["bytes"] < NODES * DEGREE**2 * NAME_BYTES / 4
+
+
 @pytest.mark.parametrize("query", RANKINGS)
 def test_odd_names_nulls_and_repeats(spark, tmp_path, either_path, query):
     # The accounts are made up for the test. The last two names sort the other way in UTF-16.
